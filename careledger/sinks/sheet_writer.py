@@ -1,0 +1,121 @@
+"""Task-side helper that wraps columns of cell texts in sheet markup and zips it."""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import zipfile
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
+
+# Cell kinds. The numbers index the cell styles below.
+TEXT, NUMBER, DATE, TIMESTAMP = None, 0, 1, 2
+
+# A sheet ends before it needs the zip format's 64-bit extension, which some readers refuse.
+_MAX_SHEET_BYTES = 1_900_000_000
+# Stands for the row number until the row's place in a sheet is known. No escaped text holds it.
+_ROW = "<>"
+
+_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_PACKAGE = "http://schemas.openxmlformats.org/package/2006"
+_LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+_FIXED_PARTS = {
+    "[Content_Types].xml": f"""<Types xmlns="{_PACKAGE}/content-types">
+<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>
+<Default Extension="xml" ContentType="application/xml"/>
+<Override PartName="/xl/workbook.xml" ContentType="{_TYPE}.sheet.main+xml"/>
+<Override PartName="/xl/styles.xml" ContentType="{_TYPE}.styles+xml"/>
+<Override PartName="/xl/worksheets/sheet1.xml" ContentType="{_TYPE}.worksheet+xml"/></Types>""",
+    "_rels/.rels": f"""<Relationships xmlns="{_PACKAGE}/relationships">
+<Relationship Id="rId1" Type="{_LINK}/officeDocument" Target="xl/workbook.xml"/></Relationships>""",
+    "xl/_rels/workbook.xml.rels": f"""<Relationships xmlns="{_PACKAGE}/relationships">
+<Relationship Id="rId1" Type="{_LINK}/worksheet" Target="worksheets/sheet1.xml"/>
+<Relationship Id="rId2" Type="{_LINK}/styles" Target="styles.xml"/></Relationships>""",
+    "xl/workbook.xml": f"""<workbook xmlns="{_MAIN}" xmlns:r="{_LINK}">
+<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>""",
+    "xl/styles.xml": f"""<styleSheet xmlns="{_MAIN}">
+<fonts count="1"><font><sz val="11"/><name val="Calibri"/></font></fonts>
+<fills count="1"><fill><patternFill patternType="none"/></fill></fills>
+<borders count="1"><border/></borders><cellStyleXfs count="1"><xf numFmtId="0"/></cellStyleXfs>
+<cellXfs count="3"><xf numFmtId="0"/><xf numFmtId="14" applyNumberFormat="1"/>
+<xf numFmtId="22" applyNumberFormat="1"/></cellXfs></styleSheet>""",
+}
+
+_NEEDS_ESCAPE = r"[&<>\x00-\x08\x0b-\x1f\x{fffe}\x{ffff}]|_x"
+_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"} | {
+    chr(code): f"_x{code:04X}_" for code in [*range(32), 0xFFFE, 0xFFFF] if chr(code) not in "\t\n\r"
+}
+
+
+def open_filesystem(location: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a qualified location, and the location's path within it."""
+    scheme, rest = location.split(":", 1)
+    authority, _, path = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest[1:])
+    filesystem, base = FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}/")
+    return filesystem, f"{base.rstrip('/')}/{path}"
+
+
+def row_markup(columns: Sequence[pa.Array], kinds: Sequence[int | None]) -> list[bytes]:
+    """The markup of each row of a batch, built a column at a time. Null cells are omitted."""
+    cells = [
+        _cells(column.cast(pa.string()), kind, f'<c r="{_letters(index)}{_ROW}"')
+        for index, (column, kind) in enumerate(zip(columns, kinds))
+    ]
+    parts = (f'<row r="{_ROW}">', *cells, "</row>", "")
+    rows = pc.binary_join_element_wise(*parts, null_handling="replace")
+    return rows.cast(pa.binary()).to_pylist()
+
+
+def write_sheet(location: str, header: bytes, rows: Iterator[bytes], max_rows: int) -> int:
+    """Write rows as one workbook until they run out or the sheet is full; return how many.
+
+    The file is written under a hidden name and appears only once it is complete.
+    """
+    filesystem, path = open_filesystem(location)
+    folder, name = posixpath.split(path)
+    draft, count, size = f"{folder}/.{name}.draft", 0, 0
+    filesystem.create_dir(folder)
+    with (
+        filesystem.open_output_stream(draft, compression=None) as stream,
+        zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package,
+    ):
+        for part, markup in _FIXED_PARTS.items():
+            package.writestr(part, markup)
+        with io.BufferedWriter(package.open("xl/worksheets/sheet1.xml", "w"), 1 << 18) as sheet:
+            sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+            sheet.write(header.replace(_ROW.encode(), b"1"))
+            for count, row in enumerate(rows, start=1):
+                size += sheet.write(row.replace(_ROW.encode(), b"%d" % (count + 1)))
+                if count == max_rows or size > _MAX_SHEET_BYTES:
+                    break
+            sheet.write(b"</sheetData></worksheet>")
+    filesystem.move(draft, path)
+    return count
+
+
+def _cells(values: pa.Array, kind: int | None, opening: str) -> pa.Array:
+    if kind is TEXT:
+        opening += ' t="inlineStr"><is><t xml:space="preserve">'
+        return pc.binary_join_element_wise(opening, _escaped(values), "</t></is></c>", "")
+    numbers = pc.binary_join_element_wise(f'{opening} s="{kind}"><v>', values, "</v></c>", "")
+    is_number = pc.match_substring_regex(values, r"^-?[0-9.]+(E[-+]?[0-9]+)?$")
+    return pc.if_else(is_number, numbers, _cells(values, TEXT, opening))
+
+
+def _escaped(values: pa.Array) -> pa.Array:
+    """Escape markup, and spell characters that XML forbids in the ``_x0001_`` form of workbooks."""
+    affected = pc.fill_null(pc.match_substring_regex(values, _NEEDS_ESCAPE), False)
+    if not affected.true_count:
+        return values
+    texts = pc.replace_substring_regex(values.filter(affected), "_(x[0-9A-Fa-f]{4})", r"_x005F_\1")
+    for character, escape in _ESCAPES.items():
+        texts = pc.replace_substring(texts, character, escape)
+    return pc.replace_with_mask(values, affected, texts)
+
+
+def _letters(index: int) -> str:
+    return (_letters(index // 26 - 1) if index >= 26 else "") + chr(65 + index % 26)
