@@ -91,10 +91,7 @@ def run_appointment_job(
     validate_reports(inputs.reports, f"{output}/invalid_rows")
     pieces = [piece for report in written for piece in report]
     bundle.commit(base, sheets["summary"].schema, pieces, replacing=REPORT_NAMES)
-    sizes = [
-        (name, sum(piece.rows for piece in report), len(report[0].columns) - 1)
-        for name, report in zip(sheets, written)
-    ]
+    sizes = [(name, *bundle.size(name)) for name in REPORT_NAMES]
     return literal_frame(spark, sizes, "report string, row_count bigint, column_count int")
 
 

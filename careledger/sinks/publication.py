@@ -37,10 +37,6 @@ class Piece(NamedTuple):
     schema: str
     rows: int | None = None
 
-    @property
-    def columns(self) -> list[str]:
-        return _parse_schema(self.schema).names
-
 
 class Batch(NamedTuple):
     """One of a writer's numbered deliveries. Committing it a second time does nothing."""
@@ -108,6 +104,14 @@ class Publication(ABC):
             found[piece.dataset].append(f"{self.root}/{piece.path}")
         return dict(found)
 
+    def size(self, name: str) -> tuple[int, int]:
+        """A dataset's number of rows, and of columns besides the key."""
+        pieces = [piece for piece in self.manifest().pieces if piece.dataset == name]
+        if pieces and all(piece.rows is not None for piece in pieces):
+            return sum(piece.rows for piece in pieces), len(_parse_schema(pieces[0].schema)) - 1
+        rows = self.read([name])
+        return rows.count(), len(rows.columns) - 1
+
     def superseded(self) -> list[str]:
         """The folders of runs that no current dataset uses, a run still in progress included."""
         used = {piece.path.split("/")[1] for piece in self.manifest().pieces}
@@ -191,11 +195,13 @@ class Publication(ABC):
     def _empty(self, schema: StructType) -> DataFrame:
         return literal_frame(self.spark, [], schema)
 
-    def _gather(self, rows: DataFrame) -> DataFrame:
+    def _gather(self, rows: DataFrame, names: Collection[str]) -> DataFrame:
         """Bring each dataset's rows together, in several tasks if the dataset is large."""
-        if is_small(rows):
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.key)
-        return rows.hint("rebalance", self.key)
+        if not is_small(rows):
+            return rows.hint("rebalance", self.key)
+        # Rebalancing would leave a small input in one task, to create all its files one by one.
+        tasks = 1 if len(names) == 1 else self.spark.sparkContext.defaultParallelism
+        return rows.repartition(tasks, self.key)
 
     def _partition_pieces(self, run: str, schema: StructType) -> list[Piece]:
         """The folders that a write partitioned by the key has left in a run's folder."""

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careledger.functions.expressions import quoted
-from careledger.sinks.publication import Piece, Publication, new_run
+from careledger.sinks.publication import Batch, Piece, Publication, new_run
 
 MAX_PIECES = 32
 
@@ -20,7 +20,7 @@ class StoredTable(Publication):
 
     def write(self, rows: DataFrame, names: Collection[str] = ()) -> list[Piece]:
         run = new_run()
-        self._gather(rows).write.partitionBy(self.key).parquet(f"{self.root}/{run}")
+        self._gather(rows, names).write.partitionBy(self.key).parquet(f"{self.root}/{run}")
         return self._partition_pieces(run, rows.schema)
 
     def _scan(self, pieces: list[Piece], schema: StructType) -> DataFrame:
@@ -35,6 +35,20 @@ class StoredTable(Publication):
         """The partitions that rows fall in; their number is bounded by the calendar or buckets."""
         return sorted(row[0] for row in rows.select(self.key).distinct().collect())
 
+    def replace_matching(
+        self, rows: DataFrame, withdrawn: DataFrame, batch: Batch | None = None
+    ) -> None:
+        """Add rows, and drop the stored rows that equal a ``withdrawn`` row in all of its columns.
+
+        Only the partitions that hold a dropped row are rewritten.
+        """
+        stale = []
+        if self.exists():
+            stale = self.keys_of(self.read().join(withdrawn, withdrawn.columns, "left_semi"))
+        if stale:
+            rows = rows.unionByName(self.read(stale).join(withdrawn, withdrawn.columns, "left_anti"))
+        self.append(rows, batch, replacing=stale)
+
     def compact(self, max_pieces: int = MAX_PIECES) -> None:
         """Rewrite the partitions that appends have left in more than ``max_pieces`` pieces."""
         manifest = self.manifest()
@@ -43,6 +57,11 @@ class StoredTable(Publication):
             self.replace(self.read(scattered), scattered, manifest.stamps)
 
 
-def hash_bucket(column: str, buckets: int) -> Column:
-    """A partition key for a table that is updated by a column with too many values to list."""
+def hash_bucket(spark: SparkSession, column: str) -> Column:
+    """A partition key from a column with too many values to give each a partition.
+
+    There are as many buckets as shuffle partitions. :meth:`StoredTable.replace_matching` finds rows
+    by value, so that number may change from one run to the next.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return F.pmod(F.xxhash64(column), buckets).cast("string")

@@ -82,7 +82,7 @@ class WorkbookDatasets(Publication):
         cells = [f"{to_cell(quoted(f.name), f.dataType)} AS _{i}" for i, f in enumerate(fields)]
         with Scratch(self.spark, "workbooks") as scratch:
             files = (
-                self._arrange(rows, scratch)
+                self._arrange(rows, names, scratch)
                 .selectExpr(quoted(key), *cells)
                 .mapInArrow(write_partition, "name string, path string, rows bigint")
                 .collect()
@@ -99,10 +99,10 @@ class WorkbookDatasets(Publication):
         rows = super().read(names)
         return rows.withColumnRenamed(_POSITION, position) if position else rows.drop(_POSITION)
 
-    def _arrange(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
+    def _arrange(self, rows: DataFrame, names: Collection[str], scratch: Scratch) -> DataFrame:
         ascending = [F.asc_nulls_last(name) for name in self.order]
         if not self.order or is_small(rows):
-            return self._gather(rows).sortWithinPartitions(self.key, *ascending)
+            return self._gather(rows, names).sortWithinPartitions(self.key, *ascending)
         # Sizing the datasets and sampling their ranges each take a pass over the rows.
         rows = scratch.materialise(rows)
         sizes = dict(rows.groupBy(self.key).count().collect())

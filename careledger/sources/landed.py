@@ -51,10 +51,7 @@ def parse_files(files: DataFrame, with_records: bool = True) -> DataFrame:
     ``row_count`` of an accepted file, and per record its ``row_no`` from 1 and its ``cells``. A
     file that yields no record still has one row, with a null ``row_no``.
     """
-    carried = [name for name in files.columns if name not in ("content", "width")]
-    texts = _parse_csv(files.where("format = 'csv'"), carried, with_records)
-    workbooks = _parse_workbooks(files.where("format = 'xlsx'"), carried, with_records)
-    return texts.unionByName(workbooks)
+    return parse_csv(files, with_records).unionByName(parse_workbooks(files, with_records))
 
 
 def file_verdicts(parsed: DataFrame) -> DataFrame:
@@ -68,6 +65,10 @@ def bind_records(parsed: DataFrame, leading: Sequence[str], layout: Sequence[str
     return parsed.where("row_no IS NOT NULL").selectExpr(*leading, *cells)
 
 
+def _carried(files: DataFrame) -> list[str]:
+    return [name for name in files.columns if name not in ("content", "width")]
+
+
 def _all_records(more_fields: Column) -> Column:
     """A pattern for a whole text whose records each have one field and so many more."""
     return F.concat(
@@ -82,7 +83,8 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), plain).otherwise(field)
 
 
-def _parse_csv(files: DataFrame, carried: Sequence[str], with_records: bool) -> DataFrame:
+def parse_csv(files: DataFrame, with_records: bool = True) -> DataFrame:
+    """:func:`parse_files` for the CSV files alone, in built-in functions throughout."""
     text = F.col("text")
     decoded = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), "\\A\ufeff", "")
     verdict = (
@@ -93,12 +95,13 @@ def _parse_csv(files: DataFrame, carried: Sequence[str], with_records: bool) ->
     )
     records = F.when(F.col("verdict") == "ok", F.regexp_extract_all(text, F.lit(_RECORD), 1))
     judged = (
-        files.withColumn("text", decoded)
+        files.where("format = 'csv'")
+        .withColumn("text", decoded)
         .withColumn("verdict", verdict)
         .withColumn("records", records)
         .withColumn("row_count", F.expr("array_size(records) - 1L"))
     )
-    outcome = [*carried, "verdict", "row_count"]
+    outcome = [*_carried(files), "verdict", "row_count"]
     if not with_records:
         return judged.selectExpr(
             *outcome, "CAST(NULL AS bigint) AS row_no", "CAST(NULL AS array<string>) AS cells"
@@ -109,7 +112,9 @@ def _parse_csv(files: DataFrame, carried: Sequence[str], with_records: bool) ->
     ).select(*outcome, F.expr("index + 1L AS row_no"), F.transform(fields, _unquoted).alias("cells"))
 
 
-def _parse_workbooks(files: DataFrame, carried: Sequence[str], with_records: bool) -> DataFrame:
+def parse_workbooks(files: DataFrame, with_records: bool = True) -> DataFrame:
+    """:func:`parse_files` for the workbooks alone, of which only the first sheet counts."""
+    files, carried = files.where("format = 'xlsx'"), _carried(files)
     schema = StructType([*files.select(*carried).schema, *StructType.fromDDL(_RESULT)])
     names = schema.names
 
