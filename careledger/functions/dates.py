@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from careledger.functions.expressions import ColumnOrName, as_column
 
-_DAY_FIRST = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+_DAY_FIRST = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 _DURATION = r"\A(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
 
 
+def _three_parts(text: Column, separator: str) -> tuple[Column, Column, Column]:
+    """Split on bytes, which is several times faster than a regular expression's groups."""
+    middle = F.substring_index(F.substring_index(text, separator, 2), separator, -1)
+    return F.substring_index(text, separator, 1), middle, F.substring_index(text, separator, -1)
+
+
 def _or_fail(parsed: Column, text: Column, what: str) -> Column:
     failure = F.raise_error(F.concat(F.lit(f"invalid {what}: "), text))
     return F.coalesce(parsed, F.when(text != "", failure))
@@ -24,7 +30,7 @@ def parse_day_first(column: ColumnOrName, strict: bool = False) -> Column:
     Null and empty text give null. Other text gives null too, or fails the job if ``strict``.
     """
     text = as_column(column)
-    year_first = F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1")
+    year_first = F.concat_ws("-", *reversed(_three_parts(text, "/")))
     parsed = F.when(text.rlike(_DAY_FIRST), year_first.try_cast("date"))
     return _or_fail(parsed, text, "date") if strict else parsed
 
@@ -35,9 +41,8 @@ def duration_minutes(column: ColumnOrName, strict: bool = False) -> Column:
     Null and empty text give null. Other text gives null too, or fails the job if ``strict``.
     """
     text = as_column(column)
-    hours = F.substring_index(text, ":", 1).try_cast("int")
-    minutes = F.substring_index(F.substring_index(text, ":", 2), ":", -1).try_cast("int")
-    parsed = F.when(text.rlike(_DURATION), hours * 60 + minutes)
+    hours, minutes, _ = _three_parts(text, ":")
+    parsed = F.when(text.rlike(_DURATION), hours.try_cast("int") * 60 + minutes.try_cast("int"))
     return _or_fail(parsed, text, "duration") if strict else parsed
 
 

@@ -13,9 +13,8 @@ from careledger.functions.expressions import ColumnOrName, as_column
 TEXT_LIMIT = 1000
 CUT_MARKER = "...[TRUNCADO]"
 
-_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
-# The look-behind tries each run of inner spaces once, which keeps the match linear.
-_OUTER_SPACE = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
+# Every Unicode white-space character; the last is U+3000.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def title_case(column: ColumnOrName, expected: Sequence[str] = ()) -> Column:
@@ -34,7 +33,7 @@ def title_case(column: ColumnOrName, expected: Sequence[str] = ()) -> Column:
 
 def normalise_key(column: ColumnOrName) -> Column:
     """Lower-case a lookup key and strip outer white space, tabs and no-break spaces included."""
-    return F.regexp_replace(F.lower(column), _OUTER_SPACE, "")
+    return F.btrim(F.lower(column), F.lit(_WHITE_SPACE))
 
 
 def cut_text(column: ColumnOrName, limit: int = TEXT_LIMIT, marker: str = CUT_MARKER) -> Column:

@@ -30,8 +30,9 @@ def enrich(
     ``row_id`` and ``other_id`` name columns that tell apart the rows sharing a key, from which a
     repeatable salt is drawn. Leave ``other_id`` empty if ``other`` has one row per key.
 
-    A small ``other`` is broadcast. Otherwise the sides are shuffled, and each hot key becomes a
-    grid of tasks that join one slice of its left rows with one slice of its right rows.
+    ``other`` is broadcast only if the files behind it are small, never on an estimate. Otherwise
+    the sides are sorted and merged, and each hot key becomes a grid of tasks that join one slice of
+    its left rows with one slice of its right rows.
     """
     if not nulls_match:
         other = drop_null_keys(other, on)
@@ -39,11 +40,11 @@ def enrich(
         return _left_join(rows, F.broadcast(other), on, nulls_match)
     grid = _hot_key_grid(hot_keys(rows, on), hot_keys(other, on) if other_id else None, on)
     if grid is None:
-        return _left_join(rows, other, on, nulls_match)
+        return _left_join(rows, other.hint("merge"), on, nulls_match)
 
     left = _salted(rows, grid, on, row_id, own="_left_slice", repeated="_right_slice")
     right = _salted(other, grid, on, other_id or on, own="_right_slice", repeated="_left_slice")
-    right = right.drop("_copies").withColumn("_matched", F.lit(True))
+    right = right.drop("_copies").withColumn("_matched", F.lit(True)).hint("merge")
     joined = _left_join(left, right, [*on, "_left_slice", "_right_slice"], nulls_match)
     # A key that is hot on the right has partners, so a miss only means that a slice was empty.
     return joined.where("_matched OR _copies = 1").drop(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from careledger.functions.expressions import ColumnOrName, as_column, quoted
-from careledger.operators.skew import chunk_number
+from careledger.operators.skew import Cuts
 
 
 @dataclass(frozen=True)
@@ -75,37 +75,33 @@ def look_back(
     are equal to each other, as in any window.
     """
     order = [as_column(term) for term in order]
-    chunk = chunk_number(rows, keys, order)
-    if chunk is None:
+    cuts = Cuts.find(rows, keys, order)
+    if cuts is None:
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({n: w.over_earlier(w.value, window) for n, w in wanted.items()})
 
-    chunked = rows.withColumn("_chunk", chunk)
-    carried = _carried_into_chunks(chunked, keys, order, wanted)
-    same_chunk = [F.col(key).eqNullSafe(F.col(f"_from.{key}")) for key in keys]
-    same_chunk.append(F.col("_chunk") == F.col("_from._chunk"))
-    window = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    window = Window.partitionBy("_chunk", *keys).orderBy(*order)
     return (
-        chunked.withColumns({n: w.over_earlier(w.value, window) for n, w in wanted.items()})
-        .join(F.broadcast(carried), same_chunk, "left")
+        cuts.number(rows, "_chunk")
+        .withColumns({n: w.over_earlier(w.value, window) for n, w in wanted.items()})
+        .join(F.broadcast(_carried_into_chunks(rows, cuts, order, wanted)), "_chunk", "left")
         .withColumns({n: w.with_carried(F.col(n), F.col(f"_from.{n}")) for n, w in wanted.items()})
         .drop("_chunk", "_from")
     )
 
 
 def _carried_into_chunks(
-    chunked: DataFrame, keys: Sequence[str], order: Sequence[Column], wanted: dict[str, LookBack]
+    rows: DataFrame, cuts: Cuts, order: Sequence[Column], wanted: dict[str, LookBack]
 ) -> DataFrame:
-    """One row per chunk of a hot group, so a few per shuffle partition, with what precedes it."""
-    place = F.struct(*order)
+    """One row per chunk of a hot group, so a bounded number, with what the chunks before it hold."""
     totals = (
-        chunked.where("_chunk IS NOT NULL")
-        .groupBy(*keys, "_chunk")
-        .agg(*[w.of_chunk(w.value, place).alias(name) for name, w in wanted.items()])
+        cuts.number(rows.where(cuts.may_be_hot), "_chunk")
+        .groupBy("_chunk")
+        .agg(*[w.of_chunk(w.value, F.struct(*order)).alias(name) for name, w in wanted.items()])
     )
-    window = Window.partitionBy(*keys).orderBy("_chunk")
+    window = Window.partitionBy(cuts.group_of(F.col("_chunk"))).orderBy("_chunk")
     before = [w.over_earlier(F.col(name), window).alias(name) for name, w in wanted.items()]
-    return totals.select(F.struct(*keys, "_chunk", *before).alias("_from"))
+    return totals.select("_chunk", *before).select("_chunk", F.struct(*wanted).alias("_from"))
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName, pick) -> DataFrame:

@@ -1,15 +1,17 @@
 """Finding the groups that are too large for one task, so that windows and joins can split them.
 
 Work is measured in *chunks*: a quarter of an even shuffle partition's rows. One sample of the
-key columns shows which groups hold more than a chunk. A table has only so many chunks, so what
-is learnt about them is bounded by the number of shuffle partitions and not by the data.
+key columns shows which groups hold more than a chunk. A table has at most ``MAX_CHUNKS`` chunks,
+so what is learnt about them, and broadcast, does not grow with the data.
 
 The sample only decides how rows are spread. Results are the same whatever it finds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ SMALL_INPUT_BYTES = ("spark.careledger.smallInputBytes", 8 << 20)
 MIN_CHUNK_ROWS = ("spark.careledger.minChunkRows", 20_000)
 
 CHUNKS_PER_PARTITION = 4
+MAX_CHUNKS = 16_384
 SAMPLES_PER_CHUNK = 32
 
 
@@ -49,67 +52,91 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if few_splits else rows
 
 
-def _sample(rows: DataFrame) -> tuple[DataFrame, int] | None:
-    """A uniform sample and how many of its rows stand for a chunk, if any group can be hot."""
-    if rows.isStreaming or is_small(rows):
-        return None
-    total = rows.count()
-    chunks = CHUNKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunk_rows = max(_setting(rows, MIN_CHUNK_ROWS), total // chunks)
-    if total <= chunk_rows:
-        return None
-    per_chunk = min(SAMPLES_PER_CHUNK, chunk_rows)
-    return rows.sample(fraction=per_chunk / chunk_rows, seed=0), per_chunk
+@contextmanager
+def _sampled(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """A uniform sample of bounded size, and how many of its rows stand for one chunk.
+
+    The input is scanned once, at the finest rate that could be needed, and thinned afterwards.
+    """
+    least = _setting(rows, MIN_CHUNK_ROWS)
+    per_chunk = min(SAMPLES_PER_CHUNK, least)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = per_chunk * min(CHUNKS_PER_PARTITION * partitions, MAX_CHUNKS)
+    finest = rows.sample(fraction=per_chunk / least, seed=0).persist()
+    try:
+        yield finest.sample(fraction=wanted / max(finest.count(), wanted), seed=1 << 32), per_chunk
+    finally:
+        finest.unpersist()
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that hold more than a chunk, with their number of ``chunks``; None if none does.
 
-    The result is a fixed local table, so retried tasks all see the same keys.
+    The result is a fixed local table, so that retried tasks all see the same keys.
     """
-    sampled = _sample(rows.select(*keys))
-    if sampled is None:
+    if is_small(rows):
         return None
-    sample, per_chunk = sampled
-    chunks = F.ceil(F.count("*") / per_chunk).cast("int").alias("chunks")
-    hot = sample.groupBy(*keys).agg(chunks).where("chunks > 1")
-    found = hot.toArrow()
+    with _sampled(rows.select(*keys)) as (sample, per_chunk):
+        chunks = F.ceil(F.count("*") / per_chunk).cast("int").alias("chunks")
+        hot = sample.groupBy(*keys).agg(chunks).where("chunks > 1")
+        found = hot.toArrow()
     return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
-def chunk_number(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Column | None:
-    """A number that cuts each hot group into consecutive ranges of ``order``; None if none is hot.
+@dataclass(frozen=True)
+class Cuts:
+    """The places at which the hot groups of a table are cut into consecutive chunks.
 
-    It never decreases along the order within a group, and is null in groups of ordinary size.
+    A row's ``place`` is its group and its order within it, and ``bounds`` is the sorted array of the
+    ``size`` places that are cuts. Only rows that ``may_be_hot`` search it.
     """
-    ranks = [column.alias(f"rank_{index}") for index, column in enumerate(order)]
-    group = F.xxhash64(*keys)
-    place = F.struct(group.alias("group"), *ranks)
-    places = rows.select(place.alias("place"))
-    sampled = _sample(places)
-    if sampled is None:
-        return None
-    sample, per_chunk = sampled
-    cuts = (
-        sample.selectExpr("place", "row_number() OVER (PARTITION BY place.group ORDER BY place) n")
-        .where(F.col("n") % per_chunk == 0)
-        .orderBy("place")
-        .select("place.group", F.to_json("place").alias("json"))
-        .collect()
-    )
-    if not cuts:
-        return None
-    listed = "[" + ",".join(cut.json for cut in cuts) + "]"
-    bounds = F.from_json(F.lit(listed), ArrayType(places.schema["place"].dataType))
-    is_hot = group.isin(sorted({cut.group for cut in cuts}))
-    return F.when(is_hot, _count_below(bounds, len(cuts), place))
-
-
-def _count_below(bounds: Column, size: int, value: Column) -> Column:
-    """Binary search: how many elements of a sorted array are less than the value."""
-
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(bounds, below + step) < value, below + step).otherwise(below)
 
-    steps = [1 << bit for bit in reversed(range(size.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    place: Column
+    bounds: Column
+    size: int
+    may_be_hot: Column
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Cuts | None:
+        """Cut after every chunk's worth of a group's sampled rows; None if no group has that many."""
+        if is_small(rows):
+            return None
+        # Places compare by hash first, which is quicker than by the keys.
+        hashed = F.xxhash64(*keys)
+        ranks = [column.alias(f"rank_{index}") for index, column in enumerate(order)]
+        place = F.struct(hashed.alias("hash"), *ranks, F.struct(*keys).alias("group"))
+        places = rows.select(place.alias("place"))
+        along = "OVER (PARTITION BY place.hash ORDER BY place)"
+        with _sampled(places) as (sample, per_chunk):
+            # Should two groups share a hash, only one of them is cut.
+            is_cut = f"row_number() {along} % {per_chunk} = 0 AND place.group = first(place.group) {along}"
+            chosen = sample.withColumn("is_cut", F.expr(is_cut)).where("is_cut").orderBy("place")
+            cuts = chosen.select("place.hash", F.to_json("place").alias("json")).collect()
+        if not cuts:
+            return None
+        listed = F.lit("[" + ",".join(cut.json for cut in cuts) + "]")
+        bounds = F.from_json(listed, ArrayType(places.schema["place"].dataType))
+        return cls(place, bounds, len(cuts), hashed.isin(sorted({cut.hash for cut in cuts})))
+
+    def number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's chunk, which rises along a hot group and is null in every other group."""
+        place = F.col("_place")
+
+        def bisect(below: Column, step: Column) -> Column:
+            is_past = F.try_element_at(self.bounds, below + step) < place
+            return F.when(is_past, below + step).otherwise(below)
+
+        def chunk(below: Column) -> Column:
+            # Between two groups' cuts lie the last chunk of one and the first chunk of the other.
+            last, first = below * 2, below * 2 + 1
+            return F.when(self.group_of(first) == place["group"], first).when(
+                self.group_of(last) == place["group"], last
+            )
+
+        steps = F.lit([1 << bit for bit in reversed(range(self.size.bit_length()))])
+        found = F.when(place.isNotNull(), F.aggregate(steps, F.lit(0), bisect, chunk))
+        placed = rows.withColumn("_place", F.when(self.may_be_hot, self.place))
+        return placed.withColumn(name, found).drop("_place")
+
+    def group_of(self, chunk: Column) -> Column:
+        return F.get(self.bounds, F.shiftright(chunk - 1, 1))["group"]

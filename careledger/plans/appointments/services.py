@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger import layouts
@@ -20,9 +20,15 @@ def normalised_lookup(services: DataFrame) -> DataFrame:
     return blank_to_null(services, layouts.SERVICES).withColumn("service", normalise_key("service"))
 
 
+def _service_key() -> Column:
+    """A normalised service that is never null; no lower-cased text equals the stand-in."""
+    return F.coalesce("service", F.lit("NULL"))
+
+
 def winning_entries(services: DataFrame) -> DataFrame:
-    """Each normalised key's mapping, taken whole from its first row in the sheet."""
-    return first_per_key(normalised_lookup(services), ["service"], "row_ord").drop("row_ord")
+    """Each normalised service's mapping, taken whole from its first row in the sheet."""
+    keyed = normalised_lookup(services).withColumn("service_key", _service_key())
+    return first_per_key(keyed, ["service_key"], "row_ord").drop("row_ord")
 
 
 def lookup_dimension(services: DataFrame) -> DataFrame:
@@ -46,9 +52,10 @@ def map_services(rows: DataFrame, services: DataFrame) -> DataFrame:
 
     A null service matches a null key, and repeated keys never multiply rows.
     """
-    keyed = rows.withColumn("service", normalise_key("service"))
-    lookup = winning_entries(services)
-    mapped = enrich(keyed, lookup, ["service"], row_id=["row_ord"], nulls_match=True)
+    normalised = rows.withColumn("service", normalise_key("service"))
+    keyed = normalised.withColumn("service_key", _service_key())
+    lookup = winning_entries(services).drop("service")
+    mapped = enrich(keyed, lookup, ["service_key"], row_id=["row_ord"]).drop("service_key")
     return mapped.withColumn("incomplete", ~all_present(MAPPED))
 
 
