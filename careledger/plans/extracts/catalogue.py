@@ -75,7 +75,7 @@ def run_catalogue(
 ) -> DataFrame:
     """Run every descriptor for one night, and return the record kept in ``target/run_record``.
 
-    Each job publishes in ``target/job_<id>``, as CSV if its format says so and else as XLSX. Its
+    Each job publishes in ``target/job_<id>``, in its format, or as XLSX if that is unknown. Its
     status is ``published``, ``invalid``, ``unknown_source`` or ``failed``, and no job stops another.
     With ``resume``, a job that has already published for this night is not run again.
     """

@@ -25,13 +25,14 @@ from careledger.plans.extracts.windows import (
 )
 from careledger.sinks.csv_files import CsvDatasets
 from careledger.sinks.publication import Publication
+from careledger.sinks.tables import StoredTable
 from careledger.sinks.workbooks import WorkbookDatasets
 from careledger.sources.extracts import Source, snapshot_extract, window_extract, year_extract
 
 Selection = Callable[[DataFrame, str, Sequence[Run]], DataFrame]
 Transform = Callable[[Mapping[str, DataFrame]], Mapping[str, DataFrame]]
 
-FILE_FORMATS = {"csv": CsvDatasets, "xlsx": WorkbookDatasets}
+FILE_FORMATS = {"csv": CsvDatasets, "xlsx": WorkbookDatasets, "parquet": StoredTable}
 
 
 def named(rows: DataFrame, dataset: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.operators.joins import enrich
+from careledger.plans.appointments.inputs import clean_report
 from careledger.plans.indicators.waits import waited_bookings
 
 LEVELS = ("specialty_name", "site", "doctor_id")
@@ -23,6 +24,11 @@ def past_requests(bookings: DataFrame) -> DataFrame:
     return waited_bookings(bookings, "row_ord", *LEVELS).where("wait_days >= 0")
 
 
+def new_requests(bookings: DataFrame) -> DataFrame:
+    """Raw bookings as :func:`score` takes them, whether or not they have dates yet."""
+    return clean_report(bookings, ["row_ord", *LEVELS])
+
+
 def train(requests: DataFrame, location: str) -> DataFrame:
     """Learn all levels in one pass over a histogram of waits, and save them at a new location."""
     histogram = requests.groupBy(*LEVELS, "wait_days").agg(F.count("*").alias("times"))
