@@ -81,12 +81,12 @@ def run_catalogue(
     """
     spark, night = descriptors.sparkSession, run_date.isoformat()
     resolved = resolve_windows(with_run_dates(descriptors, run_date))
-    # As text, so that a descriptor with an absurd offset fails by itself and not in this collect.
+    # As text, so that a date beyond Python's range fails its own job and not the whole night.
     bounds = {n: resolved[n].cast("string") for n in ("window_start", "window_end", "window_upper")}
 
     def publish(job: Row) -> _Outcome:
         if job.dataset is None:
-            return _Outcome("invalid", message="the name or a day offset is missing")
+            return _Outcome("invalid", message="the name, the year or a day offset is unusable")
         sink = FILE_FORMATS.get(job.format, FILE_FORMATS["xlsx"])
         published = sink(spark, f"{target}/job_{job.job_id}")
         if not resume or published.manifest().stamps.get(job.dataset) != night:

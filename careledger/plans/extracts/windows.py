@@ -17,8 +17,12 @@ from careledger.session import literal_frame
 from careledger.sinks.publication import Publication
 from careledger.sources.extracts import event_day, within_days
 
+# A backfill commits half a year of daily datasets at a time, so a stop loses no more than that.
 RUNS_PER_COMMIT = 186
 
+# A day offset beyond this leaves the calendar, and counts as unset.
+_MAX_OFFSET = 700_000
+
 # The column that dates each known source's rows. Stock is a current state, and has none.
 SOURCE_DATES = {
     "bookings": "appt_date",
@@ -83,10 +87,12 @@ def resolve_windows(jobs: DataFrame) -> DataFrame:
     A snapshot has no window. A fixed year overrides the offsets. Otherwise all three offsets are
     needed, and without them the job has neither window nor dataset.
     """
-    days = calendar.day_window(*map(F.col, ["run_date", "start_day", "end_day", "add_day"]))
+    offsets = ["start_day", "end_day", "add_day"]
+    days = calendar.day_window(F.col("run_date"), *map(F.col, offsets))
     grain, year = F.col("grain"), F.col("fixed_year")
     is_snapshot, has_year = grain == "snapshot", year.isNotNull()
-    lacks_offset = ~all_present(["start_day", "end_day", "add_day"])
+    in_range = [F.col(name).between(-_MAX_OFFSET, _MAX_OFFSET) for name in offsets]
+    lacks_offset = ~all_present(offsets) | ~F.least(*in_range)
     choices = zip(calendar.year_window(year), calendar.month_window(days), days)
     bounds = {
         f"window_{name}": F.when(is_snapshot, None)

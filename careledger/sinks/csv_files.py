@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from careledger import storage
-from careledger.functions.expressions import quoted
-from careledger.sinks.publication import Piece, Publication, new_run, schema_text
+from careledger.sinks.publication import BLANK_PARTITION, Piece, Publication, new_run, schema_text
 from careledger.sources.reports import CSV_DIALECT
 
 # A file with quoted line breaks is read by one task, so none is allowed to grow large.
@@ -46,11 +45,9 @@ class CsvDatasets(Publication):
         header = io.StringIO()
         writer = csv.writer(header, quoting=csv.QUOTE_ALL, lineterminator="\n")
         writer.writerow(column for column in schema.names if column != self.key)
-        folder = f"{run}/{self.key}={quote(name, safe='') or '__HIVE_DEFAULT_PARTITION__'}"
+        folder = f"{run}/{self.key}={quote(name, safe='') or BLANK_PARTITION}"
         storage.create_text(self.spark, f"{self.root}/{folder}/part-00000.csv", header.getvalue())
         return Piece(name, folder, schema_text(schema), rows=0)
 
     def _scan(self, pieces: list[Piece], schema: StructType) -> DataFrame:
-        reader = self._partition_reader(schema).options(**_OPTIONS)
-        rows = reader.csv([f"{self.root}/{piece.path}" for piece in pieces])
-        return rows.selectExpr(*map(quoted, schema.names))
+        return self._scan_partitions(pieces, schema, format="csv", **_OPTIONS)

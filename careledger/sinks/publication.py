@@ -28,6 +28,9 @@ from careledger.operators.columns import append_by_name
 from careledger.operators.skew import is_small
 from careledger.session import literal_frame
 
+# The folder name under which Spark stores an empty key.
+BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Piece(NamedTuple):
     """A file or folder of a dataset, relative to the publication's root."""
@@ -209,12 +212,16 @@ class Publication(ABC):
         folders = storage.list_names(self.spark, f"{self.root}/{run}")
         names = {f: unquote(f.removeprefix(prefix)) for f in folders if f.startswith(prefix)}
         return [
-            Piece("" if name == "__HIVE_DEFAULT_PARTITION__" else name, f"{run}/{folder}", text)
+            Piece("" if name == BLANK_PARTITION else name, f"{run}/{folder}", text)
             for folder, name in names.items()
         ]
 
-    def _partition_reader(self, schema: StructType):
-        return self.spark.read.schema(schema).option("basePath", f"{self.root}/data")
+    def _scan_partitions(self, pieces: list[Piece], schema: StructType, **options) -> DataFrame:
+        folders = [f"{self.root}/{piece.path}" for piece in pieces]
+        rows = self.spark.read.load(folders, schema=schema, basePath=f"{self.root}/data", **options)
+        if not all(piece.dataset for piece in pieces):
+            rows = rows.fillna({self.key: ""})
+        return rows.selectExpr(*map(quoted, schema.names))
 
 
 def new_run() -> str:

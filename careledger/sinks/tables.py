@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from careledger.functions.expressions import quoted
 from careledger.sinks.publication import Batch, Piece, Publication, new_run
 
 MAX_PIECES = 32
@@ -24,8 +23,7 @@ class StoredTable(Publication):
         return self._partition_pieces(run, rows.schema)
 
     def _scan(self, pieces: list[Piece], schema: StructType) -> DataFrame:
-        rows = self._partition_reader(schema).parquet(*[f"{self.root}/{p.path}" for p in pieces])
-        return rows.selectExpr(*map(quoted, schema.names))
+        return self._scan_partitions(pieces, schema, format="parquet")
 
     def read_or_empty(self, like: DataFrame, names: Collection[str] | None = None) -> DataFrame:
         """As :meth:`read`, but a table that was never written is empty, with ``like``'s columns."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 import io
 from collections.abc import Iterator, Sequence
 from itertools import islice
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,14 +34,19 @@ _RECORDS_PER_BATCH = 5000
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder: its ``path`` within the folder, ``landed_at`` and ``content``."""
+    """Every file under a folder: its ``path`` within the folder, and its ``content``."""
     folder = storage.qualified(spark, folder)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
-        F.substr("path", F.lit(len(folder.rstrip("/")) + 2)).alias("path"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("landed_at"),
-        "content",
-    )
+    # Spark lists a file of no bytes but gives no row for it, and such a delivery is a faulty one.
+    listed = literal_frame(spark, [(unquote(uri),) for uri in listed_files(files)], "path string")
+    blank = listed.join(files, "path", "left_anti").withColumn("content", F.lit(b""))
+    within = F.substr("path", F.lit(len(folder.rstrip("/")) + 2))
+    return files.select("path", "content").unionByName(blank).withColumn("path", within)
+
+
+def listed_files(scan: DataFrame) -> list[str]:
+    """The sorted URIs that Spark has listed for a scan, spelt as in its ``_metadata.file_path``."""
+    return sorted(uri.replace(":///", ":/", 1) for uri in scan.inputFiles())
 
 
 def parse_files(files: DataFrame, with_records: bool = True) -> DataFrame:

@@ -16,7 +16,13 @@ from careledger.layouts import LayoutError, report_schema
 from careledger.operators.columns import blank_to_null, positional_rename
 from careledger.operators.joins import enrich
 from careledger.session import literal_frame
-from careledger.sources.landed import FORMATS, bind_records, file_verdicts, parse_files
+from careledger.sources.landed import (
+    FORMATS,
+    bind_records,
+    file_verdicts,
+    listed_files,
+    parse_files,
+)
 
 # Headed CSV with doubled quotes. Left to its defaults, Spark would rewrite line ends inside quotes
 # and drop a NUL character next to a quote.
@@ -88,7 +94,7 @@ def csv_scan(
     parsed = parsed.where("_misshapen IS NULL")
     # A split holds fewer records than bytes, so its offset plus a place in it keeps file order.
     splits = parsed.groupBy("_file", "_offset").agg(F.min("_serial").alias("_first"))
-    splits = scratch.materialise(splits.join(_file_ranks(spark, text.inputFiles()), "_file"))
+    splits = scratch.materialise(splits.join(_file_ranks(text), "_file"))
     return enrich(parsed, splits, ["_file", "_offset"], row_id=["_serial"]).selectExpr(
         "_base + _offset + _serial - _first + 1 AS row_ord", *layout
     )
@@ -107,12 +113,11 @@ def workbook_scan(spark: SparkSession, location: str, layout: Sequence[str]) ->
     count, fault = found.first()
     if fault or count < max(len(files.inputFiles()), 1):
         raise LayoutError(f"{fault or location + ' is empty'}; expected {len(layout)} columns")
-    ranked = enrich(parsed, _file_ranks(spark, files.inputFiles()), ["_file"], row_id=["row_no"])
+    ranked = enrich(parsed, _file_ranks(files), ["_file"], row_id=["row_no"])
     return bind_records(ranked, ["_base + row_no AS row_ord"], layout)
 
 
-def _file_ranks(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """Each file's first possible ``row_ord``, by the name under which its rows report it."""
-    names = sorted(name.replace(":///", ":/", 1) for name in files)
-    bases = [(name, rank * _FILE_STRIDE) for rank, name in enumerate(names)]
-    return literal_frame(spark, bases, "_file string, _base bigint")
+def _file_ranks(scan: DataFrame) -> DataFrame:
+    """Each file's first possible ``row_ord``."""
+    bases = [(name, rank * _FILE_STRIDE) for rank, name in enumerate(listed_files(scan))]
+    return literal_frame(scan.sparkSession, bases, "_file string, _base bigint")
