@@ -52,6 +52,15 @@ def enrich(
     )
 
 
+def having_partner(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], *, row_id: Sequence[str], keep: bool = True
+) -> DataFrame:
+    """The rows whose key occurs in ``other`` or, without ``keep``, those whose key does not."""
+    keys = other.select(*on).distinct().withColumn("_found", F.lit(True))
+    marked = enrich(rows, keys, on, row_id=row_id)
+    return marked.where(F.isnotnull("_found") == keep).drop("_found")
+
+
 def _left_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], nulls_match: bool
 ) -> DataFrame:

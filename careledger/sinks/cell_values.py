@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from careledger.sinks.sheet_writer import DATE, NUMBER, TEXT, TIMESTAMP
+from careledger.sinks.sheet_markup import DATE, NUMBER, TEXT, TIMESTAMP
 
 _EPOCH = "'1899-12-30'"
 _FIRST_SHOWN = "'1900-03-01'"

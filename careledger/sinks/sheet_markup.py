@@ -1,11 +1,14 @@
-"""Task-side helper that wraps columns of cell texts in sheet markup and zips it."""
+"""Task-side helper that wraps columns of cell texts in zipped sheet markup, and unwraps them."""
 
 from __future__ import annotations
 
+import html
 import io
 import posixpath
+import re
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +22,7 @@ _MAX_SHEET_BYTES = 1_900_000_000
 # Stands for the row number until the row's place in a sheet is known. No escaped text holds it.
 _ROW = "<>"
 
+_SHEET = "xl/worksheets/sheet1.xml"
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -45,10 +49,13 @@ _FIXED_PARTS = {
 <xf numFmtId="22" applyNumberFormat="1"/></cellXfs></styleSheet>""",
 }
 
-_NEEDS_ESCAPE = r"[&<>\x00-\x08\x0b-\x1f\x{fffe}\x{ffff}]|_x"
-_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"} | {
-    chr(code): f"_x{code:04X}_" for code in [*range(32), 0xFFFE, 0xFFFF] if chr(code) not in "\t\n\r"
-}
+# Markup is escaped as entities. A character that XML forbids takes the `_x0001_` form of workbooks,
+# and so does an underscore that would otherwise be read as the start of one.
+_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+_UNSAFE = re.compile(r"[&<>\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
+_ESCAPE = re.compile(r"&[#\w]+;|_x([0-9A-F]{4})_")
+# Captures nothing for a null cell, and the value behind its `>` for any other.
+_WRITTEN_CELL = re.compile(rb'<c r="\w+"(?:/>|[^>]*><(?:v|is><t[^>]*)(>[^<]*))')
 
 
 def open_filesystem(location: str) -> tuple[FileSystem, str]:
@@ -60,13 +67,12 @@ def open_filesystem(location: str) -> tuple[FileSystem, str]:
 
 
 def row_markup(columns: Sequence[pa.Array], kinds: Sequence[int | None]) -> list[bytes]:
-    """The markup of each row of a batch, built a column at a time. Null cells are omitted."""
+    """The markup of each row of a batch, built a column at a time."""
     cells = [
         _cells(column.cast(pa.string()), kind, f'<c r="{_letters(index)}{_ROW}"')
         for index, (column, kind) in enumerate(zip(columns, kinds))
     ]
-    parts = (f'<row r="{_ROW}">', *cells, "</row>", "")
-    rows = pc.binary_join_element_wise(*parts, null_handling="replace")
+    rows = pc.binary_join_element_wise(f'<row r="{_ROW}">', *cells, "</row>", "")
     return rows.cast(pa.binary()).to_pylist()
 
 
@@ -85,7 +91,7 @@ def write_sheet(location: str, header: bytes, rows: Iterator[bytes], max_rows: i
     ):
         for part, markup in _FIXED_PARTS.items():
             package.writestr(part, markup)
-        with io.BufferedWriter(package.open("xl/worksheets/sheet1.xml", "w"), 1 << 18) as sheet:
+        with io.BufferedWriter(package.open(_SHEET, "w"), 1 << 18) as sheet:
             sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
             sheet.write(header.replace(_ROW.encode(), b"1"))
             for count, row in enumerate(rows, start=1):
@@ -97,24 +103,50 @@ def write_sheet(location: str, header: bytes, rows: Iterator[bytes], max_rows: i
     return count
 
 
-def _cells(values: pa.Array, kind: int | None, opening: str) -> pa.Array:
-    if kind is TEXT:
-        opening += ' t="inlineStr"><is><t xml:space="preserve">'
-        return pc.binary_join_element_wise(opening, _escaped(values), "</t></is></c>", "")
-    numbers = pc.binary_join_element_wise(f'{opening} s="{kind}"><v>', values, "</v></c>", "")
-    is_number = pc.match_substring_regex(values, r"^-?[0-9.]+(E[-+]?[0-9]+)?$")
-    return pc.if_else(is_number, numbers, _cells(values, TEXT, opening))
+def read_sheet(location: str, width: int) -> Iterator[pa.Array]:
+    """The data rows of a workbook that :func:`write_sheet` made, in blocks.
+
+    Its markup is known, so one pattern finds the cells, many times faster than an XML parser.
+    """
+    filesystem, path = open_filesystem(location)
+    with filesystem.open_input_file(path) as stream, zipfile.ZipFile(stream).open(_SHEET) as sheet:
+        unfinished, header_cells = b"", width
+        while block := sheet.read(1 << 23):
+            rows, _, unfinished = (unfinished + block).rpartition(b"</row>")
+            if found := _WRITTEN_CELL.findall(rows):
+                marked, header_cells = pa.array(found, pa.string())[header_cells:], 0
+                texts = pc.if_else(pc.equal(marked, ""), None, pc.utf8_slice_codeunits(marked, 1))
+                texts = _rewrite(texts, "&|_x", partial(_ESCAPE.sub, _unescape))
+                yield pa.ListArray.from_arrays(range(0, len(texts) + 1, width), texts)
 
 
-def _escaped(values: pa.Array) -> pa.Array:
-    """Escape markup, and spell characters that XML forbids in the ``_x0001_`` form of workbooks."""
-    affected = pc.fill_null(pc.match_substring_regex(values, _NEEDS_ESCAPE), False)
+def _cells(values: pa.Array, kind: int | None, opening: str) -> pa.Array:
+    join = pc.binary_join_element_wise
+    tag = pc.if_else(pc.match_substring_regex(values, r"^\s|\s$"), '<t xml:space="preserve">', "<t>")
+    texts = _rewrite(values, r"[&<>\x00-\x1f\x{fffe}\x{ffff}]|_x", partial(_UNSAFE.sub, _escape))
+    cells = join(f'{opening} t="inlineStr"><is>', tag, texts, "</t></is></c>", "")
+    if kind is not TEXT:
+        is_number = pc.match_substring_regex(values, r"^-?[0-9.]+(E[-+]?[0-9]+)?$")
+        numbers = join(f'{opening} s="{kind}"><v>', values, "</v></c>", "")
+        cells = pc.if_else(is_number, numbers, cells)
+    return cells.fill_null(f"{opening}/>")
+
+
+def _rewrite(values: pa.Array, pattern: str, change: Callable[[str], str]) -> pa.Array:
+    """Apply a Python function to just the few values that match a pattern."""
+    affected = pc.match_substring_regex(values, pattern).fill_null(False)
     if not affected.true_count:
         return values
-    texts = pc.replace_substring_regex(values.filter(affected), "_(x[0-9A-Fa-f]{4})", r"_x005F_\1")
-    for character, escape in _ESCAPES.items():
-        texts = pc.replace_substring(texts, character, escape)
-    return pc.replace_with_mask(values, affected, texts)
+    changed = pa.array(map(change, values.filter(affected).to_pylist()), pa.string())
+    return pc.replace_with_mask(values, affected, changed)
+
+
+def _escape(found: re.Match) -> str:
+    return _ENTITIES.get(found[0]) or f"_x{ord(found[0]):04X}_"
+
+
+def _unescape(found: re.Match) -> str:
+    return chr(int(found[1], 16)) if found[1] else html.unescape(found[0])
 
 
 def _letters(index: int) -> str:

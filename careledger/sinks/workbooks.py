@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from itertools import chain, groupby, islice
+from functools import partial
+from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -22,8 +23,7 @@ from careledger.operators.skew import is_small
 from careledger.session import literal_frame
 from careledger.sinks.cell_values import cell_kind, from_cell, to_cell
 from careledger.sinks.publication import Piece, Publication, new_run, schema_text
-from careledger.sinks.sheet_writer import TEXT, open_filesystem, row_markup, write_sheet
-from careledger.sources.sheet_reader import first_sheet
+from careledger.sinks.sheet_markup import TEXT, read_sheet, row_markup, write_sheet
 from careledger.storage import Scratch
 
 # A sheet has 1,048,576 rows, and the header takes one.
@@ -125,8 +125,11 @@ class WorkbookDatasets(Publication):
         listing = literal_frame(self.spark, files, "name string, location string, first bigint")
         if written.total() > SHEET_ROWS:
             listing = listing.repartition(min(len(files), written.total() * 8 // SHEET_ROWS))
-        rows = listing.mapInArrow(_read_files, "name string, position bigint, cells array<string>")
         fields = [field for field in schema if field.name != self.key]
+        rows = listing.mapInArrow(
+            partial(_read_files, width=len(fields)),
+            "name string, position bigint, cells array<string>",
+        )
         values = {f.name: from_cell(f"get(cells, {i})", f.dataType) for i, f in enumerate(fields)}
         columns = [f"{values.get(name, 'name')} AS {quoted(name)}" for name in schema.names]
         return rows.selectExpr(*columns, f"position AS {_POSITION}")
@@ -137,17 +140,11 @@ def _file_path(run: str, key: str, name: str, part: str) -> str:
     return f"{run}/{key}={safe}/{safe}-{part}.xlsx"
 
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-        filesystem, path = open_filesystem(file["location"])
-        position = file["first"]
-        with filesystem.open_input_file(path) as stream:
-            rows = islice(first_sheet(stream, show_dates=False), 1, None)
-            while block := list(islice(rows, _ROWS_PER_BATCH)):
-                columns = {
-                    "name": pa.repeat(file["name"], len(block)),
-                    "position": pa.array(range(position, position + len(block)), pa.int64()),
-                    "cells": pa.array(block, pa.list_(pa.string())),
-                }
-                yield pa.record_batch(columns)
-                position += len(block)
+        first = file["first"]
+        for cells in read_sheet(file["location"], width):
+            positions = pa.array(range(first, first + len(cells)), pa.int64())
+            names = pa.repeat(file["name"], len(cells))
+            yield pa.record_batch({"name": names, "position": positions, "cells": cells})
+            first += len(cells)

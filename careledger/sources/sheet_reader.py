@@ -27,11 +27,11 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|\\.|\[(?![hms]+\])[^\]]*\]')
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
-def first_sheet(source: BinaryIO, show_dates: bool = True) -> Iterator[list[str | None]]:
+def first_sheet(source: BinaryIO) -> Iterator[list[str | None]]:
     """Yield each row's cells by position, with None for an omitted cell.
 
-    Numbers keep their stored digits. With ``show_dates``, date cells become ``dd/MM/yyyy`` and
-    time cells ``HH:mm:ss``. One block of rows is held in memory at a time.
+    Date cells become ``dd/MM/yyyy`` and time cells ``HH:mm:ss``; other numbers keep their stored
+    digits. One block of rows is held in memory at a time.
     """
     with zipfile.ZipFile(source) as package:
         book_part = _links(package, "")["officeDocument"]
@@ -43,7 +43,7 @@ def first_sheet(source: BinaryIO, show_dates: bool = True) -> Iterator[list[str
         shared, formats = [], {}
         if "sharedStrings" in links:
             shared = [_text(item) for item in _children(package, links["sharedStrings"], "*")]
-        if show_dates and "styles" in links:
+        if "styles" in links:
             formats = _date_formats(book, ElementTree.fromstring(package.read(links["styles"])))
 
         for row in _children(package, sheet_part, "*/{*}sheetData"):
@@ -57,7 +57,7 @@ def first_sheet(source: BinaryIO, show_dates: bool = True) -> Iterator[list[str
                         value = shared[int(value)]
                     elif kind == "n" and (show := formats.get(cell.get("s", "0"))):
                         value = show(float(value))
-                    elif kind == "d" and show_dates:
+                    elif kind == "d":
                         value = _day_first(dt.datetime.fromisoformat(value))
                 if address := cell.get("r"):
                     cells += [None] * (_column_index(address) - len(cells))

@@ -5,12 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careledger.plans.appointments.detail import (
-    PAIR_COLUMNS,
-    agenda_partners,
-    has_visit_type_error,
-    pair_with_agenda,
-)
+from careledger.plans.appointments.detail import has_visit_type_error
 from careledger.plans.appointments.inputs import clean_report
 from careledger.plans.appointments.services import map_services
 from careledger.plans.appointments.slots import slot_bookings, slot_labels
@@ -18,7 +13,6 @@ from careledger.plans.incremental.derived import DailyResult
 from careledger.plans.incremental.summaries import running_summary
 from careledger.sinks.publication import Batch
 from careledger.sinks.tables import StoredTable
-from careledger.storage import Scratch
 from careledger.streaming.runner import StreamJob
 
 
@@ -55,52 +49,3 @@ def audit_stream(bookings: DataFrame, services: DataFrame, root: str) -> StreamJ
         table.compact()
 
     return StreamJob(clean_report(bookings, columns), root, absorb, table.read)
-
-
-def enrichment_stream(bookings: DataFrame, agenda: DataFrame, root: str) -> StreamJob:
-    """Pair two streams on booking id, whichever side comes first and with no limit on the gap.
-
-    A stream-to-stream outer join needs a watermark, and cannot take back an unmatched row. Here each
-    batch adds only its new pairs, and rewrites only the bookings that still wait for a partner.
-    """
-    spark = bookings.sparkSession
-    received = StoredTable(spark, f"{root}/received", key="side")
-    enriched = StoredTable(spark, f"{root}/result", key="state")
-    state = """CASE WHEN agenda_row_ord IS NOT NULL THEN 'matched'
-                    WHEN booking_id IS NULL THEN 'without_id' ELSE 'waiting' END"""
-
-    def bookings_of(rows: DataFrame) -> DataFrame:
-        return rows.where("row_ord IS NOT NULL").select("row_ord", "booking_id")
-
-    def partners_of(rows: DataFrame) -> DataFrame:
-        return rows.where("side = 'agenda'").drop("side", "row_ord")
-
-    def changes(new: DataFrame) -> DataFrame:
-        old = received.read_or_empty(new)
-        arrived = pair_with_agenda(
-            bookings_of(new), _sharing_ids(partners_of(old), bookings_of(new)).unionByName(partners_of(new))
-        )
-        revisited = _sharing_ids(bookings_of(old.where("side = 'bookings'")), partners_of(new))
-        rows = arrived.unionByName(pair_with_agenda(revisited, partners_of(new)))
-        rows = rows.select(*PAIR_COLUMNS, F.expr(state).alias("state"))
-        waiting = enriched.read_or_empty(rows, ["waiting"])
-        return rows.unionByName(_sharing_ids(waiting, partners_of(new), "left_anti"))
-
-    def absorb(rows: DataFrame, batch: Batch) -> None:
-        with Scratch(spark, "enrichment") as scratch:
-            new = scratch.materialise(rows)
-            # The result is committed first, so until then `received` holds just the earlier batches.
-            if not enriched.manifest().holds(batch):
-                enriched.append(changes(new), batch, replacing=["waiting"])
-            received.append(new.where("booking_id IS NOT NULL"), batch)
-        received.compact()
-        enriched.compact()
-
-    sides = clean_report(bookings, ["row_ord", "booking_id", "'bookings' AS side"]).unionByName(
-        agenda_partners(agenda).withColumn("side", F.lit("agenda")), allowMissingColumns=True
-    )
-    return StreamJob(sides, root, absorb, lambda: enriched.read().select(*PAIR_COLUMNS))
-
-
-def _sharing_ids(rows: DataFrame, others: DataFrame, how: str = "left_semi") -> DataFrame:
-    return rows.join(others.select("booking_id"), "booking_id", how)

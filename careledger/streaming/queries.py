@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careledger.sources.tables import read_table, stream_table
 from careledger.storage import scratch_folder
-from careledger.streaming import appointments, deliveries, extracts
+from careledger.streaming import appointments, deliveries, enrichment, extracts
 
 
 def _root(spark: SparkSession, root: str | None) -> str:
@@ -32,7 +32,7 @@ def stream_slot_rebookings(spark: SparkSession, data_dir: str, root: str | None
 def stream_agenda_enrich(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A stream of bookings enriched from a stream of agenda entries."""
     bookings, agenda = (stream_table(spark, data_dir, name) for name in ("bookings", "agenda"))
-    return appointments.enrichment_stream(bookings, agenda, _root(spark, root)).catch_up()
+    return enrichment.enrichment_stream(bookings, agenda, _root(spark, root)).catch_up()
 
 
 def stream_booking_audits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
