@@ -42,8 +42,8 @@ def tally_bookings(inputs: AppointmentInputs, labelled: bool = True) -> DataFram
             *[F.expr(f"sum({flag}) AS {name}") for name, flag in _BY_ASSIGNMENT.items()],
         )
     )
-    weighted = enrich(bookings, matches, by_id, row_id=["row_ord"]).fillna({"copies": 1})
-    return fill_mapping(map_services(weighted, inputs.services))
+    mapped = fill_mapping(map_services(bookings, inputs.services))
+    return enrich(mapped, matches, by_id, row_id=["row_ord"]).fillna({"copies": 1})
 
 
 def tally_detail(detail: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from careledger.functions.calendar import month_key, or_undated
 from careledger.operators.sequences import last_per_key
+from careledger.plans.incremental.periods import period_table
 from careledger.sinks.tables import StoredTable
 from careledger.storage import Scratch
 
@@ -21,7 +22,7 @@ def merge_issues(load: DataFrame, target: str) -> StoredTable:
     and only a period that loses a row is rewritten. Equal or lower revisions change nothing, so
     loads may be replayed or arrive in any order.
     """
-    table = StoredTable(load.sparkSession, target, key="period")
+    table = period_table(load.sparkSession, target)
     latest = current_revisions(load).select(or_undated(month_key("issued_at")).alias("period"), "*")
     if not table.exists():
         table.append(latest)

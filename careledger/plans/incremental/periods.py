@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.functions.calendar import month_key
@@ -16,6 +16,10 @@ from careledger.sinks.tables import StoredTable
 REFRESH_STARTS_AT = dt.time(3, 0)
 
 
+def period_table(spark: SparkSession, root: str) -> StoredTable:
+    return StoredTable(spark, root, key="period", gather=False)
+
+
 def by_period(rows: DataFrame, date_column: str) -> DataFrame:
     """The dated rows, led by their month as ``period``."""
     dated = rows.where(F.col(date_column).isNotNull())
@@ -29,7 +33,7 @@ def publish_periods(
 
     A requested period without rows is cleared. Rows of other periods are ignored.
     """
-    table, dated = StoredTable(rows.sparkSession, target, key="period"), by_period(rows, date_column)
+    table, dated = period_table(rows.sparkSession, target), by_period(rows, date_column)
     if periods is None:
         table.overwrite(dated)
     else:

@@ -34,7 +34,8 @@ class CsvDatasets(Publication):
 
     def write(self, rows: DataFrame, names: Collection[str] = ()) -> list[Piece]:
         run = new_run()
-        writer = self._gather(rows, names).write.options(**_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE)
+        arranged = rows if len(names) == 1 else self._gather(rows, names)
+        writer = arranged.write.options(**_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE)
         writer.partitionBy(self.key).csv(f"{self.root}/{run}")
         pieces = self._partition_pieces(run, rows.schema)
         for name in sorted(set(names) - {piece.dataset for piece in pieces}):

@@ -103,13 +103,12 @@ def write_sheet(location: str, header: bytes, rows: Iterator[bytes], max_rows: i
     return count
 
 
-def read_sheet(location: str, width: int) -> Iterator[pa.Array]:
+def read_sheet(content: bytes, width: int) -> Iterator[pa.Array]:
     """The data rows of a workbook that :func:`write_sheet` made, in blocks.
 
     Its markup is known, so one pattern finds the cells, many times faster than an XML parser.
     """
-    filesystem, path = open_filesystem(location)
-    with filesystem.open_input_file(path) as stream, zipfile.ZipFile(stream).open(_SHEET) as sheet:
+    with zipfile.ZipFile(io.BytesIO(content)).open(_SHEET) as sheet:
         unfinished, header_cells = b"", width
         while block := sheet.read(1 << 23):
             rows, _, unfinished = (unfinished + block).rpartition(b"</row>")

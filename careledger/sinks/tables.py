@@ -15,11 +15,21 @@ MAX_PIECES = 32
 
 
 class StoredTable(Publication):
-    """A Parquet table partitioned by its key. A filter on the key prunes the files read."""
+    """A Parquet table partitioned by its key. A filter on the key prunes the files read.
+
+    Rows are first gathered by key, so that a partition gets a few full files and not one from every
+    task. A table of few, large partitions gets full files anyway, and turns ``gather`` off to save
+    that shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str = "dataset", gather: bool = True):
+        super().__init__(spark, root, key)
+        self.gather = gather
 
     def write(self, rows: DataFrame, names: Collection[str] = ()) -> list[Piece]:
         run = new_run()
-        self._gather(rows, names).write.partitionBy(self.key).parquet(f"{self.root}/{run}")
+        arranged = self._gather(rows, names) if self.gather else rows
+        arranged.write.partitionBy(self.key).parquet(f"{self.root}/{run}")
         return self._partition_pieces(run, rows.schema)
 
     def _scan(self, pieces: list[Piece], schema: StructType) -> DataFrame:

@@ -1,6 +1,6 @@
 """Datasets as compressed XLSX workbooks, written and read back by the executors.
 
-Executors reach the files through Arrow's file systems: a shared mount, HDFS or an object store.
+Executors write the files through Arrow's file systems: a shared mount, HDFS or an object store.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 
 from careledger.functions.expressions import quoted
 from careledger.operators.skew import is_small
-from careledger.session import literal_frame
 from careledger.sinks.cell_values import cell_kind, from_cell, to_cell
 from careledger.sinks.publication import Piece, Publication, new_run, schema_text
 from careledger.sinks.sheet_markup import TEXT, read_sheet, row_markup, write_sheet
@@ -28,7 +27,6 @@ from careledger.storage import Scratch
 
 # A sheet has 1,048,576 rows, and the header takes one.
 SHEET_ROWS = 1_048_575
-_ROWS_PER_BATCH = 2000
 _POSITION = "_position"
 
 
@@ -118,16 +116,17 @@ class WorkbookDatasets(Publication):
         return super()._empty(schema).drop(*self.hidden).withColumn(_POSITION, F.expr("0L"))
 
     def _scan(self, pieces: list[Piece], schema: StructType) -> DataFrame:
-        written, files = Counter(), []
-        for piece in pieces:
-            files.append((piece.dataset, f"{self.root}/{piece.path}", written[piece.dataset] + 1))
+        filled = [piece for piece in pieces if piece.rows]
+        if not filled:
+            return self._empty(schema)
+        written, starts = Counter(), {}
+        for piece in filled:
+            starts[piece.path] = piece.dataset, written[piece.dataset] + 1
             written[piece.dataset] += piece.rows
-        listing = literal_frame(self.spark, files, "name string, location string, first bigint")
-        if written.total() > SHEET_ROWS:
-            listing = listing.repartition(min(len(files), written.total() * 8 // SHEET_ROWS))
         fields = [field for field in schema if field.name != self.key]
-        rows = listing.mapInArrow(
-            partial(_read_files, width=len(fields)),
+        files = self.spark.read.load([f"{self.root}/{path}" for path in starts], "binaryFile")
+        rows = files.select(F.substring_index("path", "/", -4), "content").mapInArrow(
+            partial(_read_files, starts=starts, width=len(fields)),
             "name string, position bigint, cells array<string>",
         )
         values = {f.name: from_cell(f"get(cells, {i})", f.dataType) for i, f in enumerate(fields)}
@@ -137,14 +136,16 @@ class WorkbookDatasets(Publication):
 
 def _file_path(run: str, key: str, name: str, part: str) -> str:
     safe = quote(name, safe="")[:150]
-    return f"{run}/{key}={safe}/{safe}-{part}.xlsx"
+    return f"{run}/{key}={safe}/{safe.lstrip('._')}-{part}.xlsx"
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-        first = file["first"]
-        for cells in read_sheet(file["location"], width):
+def _read_files(
+    batches: Iterator[pa.RecordBatch], starts: Mapping[str, tuple[str, int]], width: int
+) -> Iterator[pa.RecordBatch]:
+    for path, content in chain.from_iterable(zip(*batch.columns) for batch in batches):
+        name, first = starts[path.as_py()]
+        for cells in read_sheet(content.as_py(), width):
             positions = pa.array(range(first, first + len(cells)), pa.int64())
-            names = pa.repeat(file["name"], len(cells))
+            names = pa.repeat(name, len(cells))
             yield pa.record_batch({"name": names, "position": positions, "cells": cells})
             first += len(cells)

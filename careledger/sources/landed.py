@@ -84,10 +84,20 @@ def _all_records(more_fields: Column) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
+    between = F.substring(field, 2, F.length(field) - 2)
     inner = F.regexp_extract(field, rf'\A"({_IN_QUOTES})"', 1)
     after = F.substr(field, F.length(inner) + 3)
-    plain = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)
-    return F.when(field.startswith('"'), plain).otherwise(field)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(~between.contains('"'), between)
+        .otherwise(F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after))
+    )
+
+
+def _fields(record: Column) -> Column:
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    plain = F.split(record, ",")
+    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(plain)
 
 
 def parse_csv(files: DataFrame, with_records: bool = True) -> DataFrame:
@@ -113,10 +123,9 @@ def parse_csv(files: DataFrame, with_records: bool = True) -> DataFrame:
         return judged.selectExpr(
             *outcome, "CAST(NULL AS bigint) AS row_no", "CAST(NULL AS array<string>) AS cells"
         )
-    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     return judged.selectExpr(
         *outcome, "posexplode_outer(slice(records, 2, int(row_count))) AS (index, record)"
-    ).select(*outcome, F.expr("index + 1L AS row_no"), F.transform(fields, _unquoted).alias("cells"))
+    ).select(*outcome, F.expr("index + 1L AS row_no"), _fields(F.col("record")).alias("cells"))
 
 
 def parse_workbooks(files: DataFrame, with_records: bool = True) -> DataFrame:

@@ -41,7 +41,7 @@ def booking_exceptions(bookings: DataFrame, services: DataFrame) -> DataFrame:
 
 def audit_stream(bookings: DataFrame, services: DataFrame, root: str) -> StreamJob:
     """Append each arriving booking's exceptions to a table."""
-    table = StoredTable(bookings.sparkSession, f"{root}/result", key="audit")
+    table = StoredTable(bookings.sparkSession, f"{root}/result", key="audit", gather=False)
     columns = ["row_ord", "booking_id", "site", "service", "visit_type", "patient_id"]
 
     def absorb(rows: DataFrame, batch: Batch) -> None:

@@ -26,8 +26,8 @@ _STATE = """CASE WHEN agenda_row_ord IS NOT NULL THEN 'matched'
 def enrichment_stream(bookings: DataFrame, agenda: DataFrame, root: str) -> StreamJob:
     """Keep each booking paired with its agenda rows so far, or once with nulls if it has none."""
     spark = bookings.sparkSession
-    received = StoredTable(spark, f"{root}/received", key="side")
-    enriched = StoredTable(spark, f"{root}/result", key="state")
+    received = StoredTable(spark, f"{root}/received", key="side", gather=False)
+    enriched = StoredTable(spark, f"{root}/result", key="state", gather=False)
 
     def absorb(rows: DataFrame, batch: Batch) -> None:
         with Scratch(spark, "enrichment") as scratch:

@@ -9,15 +9,14 @@ from careledger.functions.calendar import REPORTING_ZONE
 from careledger.operators.columns import cut_long_text
 from careledger.plans.extracts.jobs import RECORD_USAGE
 from careledger.plans.incremental.derived import DailyResult
-from careledger.plans.incremental.periods import by_period
+from careledger.plans.incremental.periods import by_period, period_table
 from careledger.sinks.publication import Batch
-from careledger.sinks.tables import StoredTable
 from careledger.streaming.runner import StreamJob
 
 
 def period_stream(source: DataFrame, date_column: str, root: str) -> StreamJob:
     """Add each arriving row, with long text cut, to its own month of a published table."""
-    table = StoredTable(source.sparkSession, f"{root}/result", key="period")
+    table = period_table(source.sparkSession, f"{root}/result")
 
     def absorb(rows: DataFrame, batch: Batch) -> None:
         table.append(rows, batch)
@@ -53,4 +52,8 @@ def usage_stream(usage: DataFrame, root: str) -> StreamJob:
         )
 
     stored = DailyResult(usage.sparkSession, root, F.col("usage_date"), count)
-    return StreamJob(entries, root, stored.absorb, stored.read)
+
+    def absorb(rows: DataFrame, batch: Batch) -> None:
+        stored.absorb(rows.distinct(), batch)
+
+    return StreamJob(entries, root, absorb, stored.read)

@@ -11,6 +11,7 @@ from types import SimpleNamespace
 import pytest
 
 from careledger import storage
+from careledger.operators.skew import input_bytes
 from careledger.session import literal_frame
 from careledger.sinks import workbooks
 from careledger.sinks.csv_files import CsvDatasets
@@ -144,6 +145,12 @@ def test_an_ordered_dataset_runs_on_across_full_sheets(spark, out, request, larg
     assert dict(placed.collect()) == {n: n for n in range(1, 1000)} | {1000: None}
 
 
+def test_a_workbook_scan_is_sized_by_its_files(spark, out):
+    published = WorkbookDatasets(spark, out)
+    published.overwrite(numbers(spark, a=range(5000)))
+    assert input_bytes(published.read()) == local_files(published, "a")[0].stat().st_size
+
+
 def test_files_left_by_a_lost_task_are_never_read(spark, out, monkeypatch):
     write_sheet = workbooks.write_sheet
 
