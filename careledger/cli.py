@@ -17,12 +17,14 @@ from careledger.plans.deliveries import files, folders
 from careledger.plans.deliveries import queries as delivery_queries
 from careledger.plans.extracts import catalogue, jobs, publishing
 from careledger.plans.extracts import queries as extract_queries
+from careledger.plans.extracts.selections import current_issues
 from careledger.plans.extracts.windows import SOURCE_DATES, Days
 from careledger.plans.forecasts import no_show, wait_days
 from careledger.plans.forecasts import queries as forecast_queries
 from careledger.plans.incremental import corrections, periods
 from careledger.plans.indicators import queries as indicator_queries
 from careledger.session import build_session
+from careledger.sinks.tables import StoredTable
 from careledger.sources import extracts
 from careledger.sources.landed import read_files
 from careledger.sources.reports import read_report
@@ -81,7 +83,9 @@ def nightly(spark: SparkSession, args: Arguments) -> None:
     """Run a standing extract for one night, or for every night up to --until."""
     publish, *tables = NIGHTLY[args.job]
     sources = [read_table(spark, args.data, table) for table in tables]
-    publish(spark, *sources, args.output, Days(args.date, args.until or args.date), resume=args.resume)
+    publish(
+        spark, *sources, args.output, Days(args.date, args.until or args.date), resume=args.resume
+    )
 
 
 def inventory(spark: SparkSession, args: Arguments) -> None:
@@ -97,7 +101,9 @@ def obligations(spark: SparkSession, args: Arguments) -> None:
 
 def night(spark: SparkSession, args: Arguments) -> int:
     """Run every job of the descriptor table for one night; exits with 1 if any failed."""
-    extractor = catalogue.from_tables({name: table_location(args.data, name) for name in SOURCE_DATES})
+    extractor = catalogue.from_tables(
+        {name: table_location(args.data, name) for name in SOURCE_DATES}
+    )
     descriptors = read_table(spark, args.data, "extract_jobs")
     record = catalogue.run_catalogue(descriptors, extractor, args.output, args.date, args.resume)
     record.groupBy("status").count().show()
@@ -116,8 +122,10 @@ def window(spark: SparkSession, args: Arguments) -> None:
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Refresh the open months of the drug issues; without --look-back, load every month."""
-    issues, current = read_table(spark, args.data, "pharmacy_issues"), corrections.current_revisions
-    periods.refresh_periods(issues, "issued_at", args.output, args.date, args.look_back, current)
+    issues = read_table(spark, args.data, "pharmacy_issues")
+    periods.refresh_periods(
+        issues, "issued_at", args.output, args.date, args.look_back, current_issues
+    )
 
 
 def merge(spark: SparkSession, args: Arguments) -> None:
@@ -135,7 +143,9 @@ def train(spark: SparkSession, args: Arguments) -> None:
 def score(spark: SparkSession, args: Arguments) -> None:
     """Score bookings with the saved models."""
     bookings = read_table(spark, args.data, "bookings")
-    chances = no_show.score(no_show.booking_features(bookings), no_show.load(f"{args.models}/no_show"))
+    chances = no_show.score(
+        no_show.booking_features(bookings), no_show.load(f"{args.models}/no_show")
+    )
     waits = wait_days.score(
         wait_days.new_requests(bookings), wait_days.load(spark, f"{args.models}/wait_days")
     )
@@ -145,7 +155,9 @@ def score(spark: SparkSession, args: Arguments) -> None:
 
 def report(spark: SparkSession, args: Arguments) -> None:
     """Publish one report, audit or indicator under its name."""
-    publishing.publish_whole(REPORTS[args.report](spark, args.data), args.report, args.output, args.format)
+    publishing.publish_whole(
+        REPORTS[args.report](spark, args.data), args.report, args.output, args.format
+    )
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
@@ -153,6 +165,15 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     STREAMS[args.stream](spark, args.data, args.output)
 
 
+def status(spark: SparkSession, args: Arguments) -> None:
+    """List a published folder's current files by dataset, and the runs that are superseded."""
+    published = StoredTable(spark, args.output)
+    for dataset, locations in sorted(published.locations().items()):
+        print(dataset, *locations, sep="\n  ")
+    if superseded := published.superseded():
+        print("(superseded)", *superseded, sep="\n  ")
+
+
 _REPORT_FILE = "a .csv, .xlsx or .parquet location, or a stem: its CSV, else its workbook"
 _OPTIONS = {
     "job": {"choices": NIGHTLY},
@@ -192,6 +213,7 @@ _COMMANDS = {
     score: "--data --models --format",
     report: "report --data --format",
     stream: "stream --data",
+    status: "",
 }
 
 
@@ -199,7 +221,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="careledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, options in _COMMANDS.items():
-        usage = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        usage = commands.add_parser(
+            command.__name__, help=command.__doc__, description=command.__doc__
+        )
         usage.set_defaults(command=command)
         for option in [*options.split(), "--output"]:
             usage.add_argument(option, **_OPTIONS[option])

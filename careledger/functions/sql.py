@@ -12,7 +12,8 @@ def key(text: str) -> str:
 
 
 def day(text: str) -> str:
-    return rf"""CASE WHEN regexp_full_match({text}, '\d\d?/\d\d?/\d{{4}}') AND {text} NOT LIKE '%/0000'
+    return rf"""CASE WHEN regexp_full_match({text}, '\d\d?/\d\d?/\d{{4}}')
+        AND {text} NOT LIKE '%/0000'
         THEN CAST(try_strptime({text}, '%d/%m/%Y') AS DATE) END"""
 
 

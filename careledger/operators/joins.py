@@ -53,7 +53,9 @@ def enrich(
 
 
 def having_partner(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], *, row_id: Sequence[str], keep: bool = True
+    rows: DataFrame, other: DataFrame, on: Sequence[
+        str
+    ], *, row_id: Sequence[str], keep: bool = True
 ) -> DataFrame:
     """The rows whose key occurs in ``other`` or, without ``keep``, those whose key does not."""
     keys = other.select(*on).distinct().withColumn("_found", F.lit(True))
@@ -61,6 +63,20 @@ def having_partner(
     return marked.where(F.isnotnull("_found") == keep).drop("_found")
 
 
+def narrow_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Leave out rows of a large table that no row of a batch can match, without shuffling it.
+
+    The batch's range of keys is pushed into the scan, which skips most files where keys rise with
+    time, and a small batch's keys are broadcast as well. Rows that cannot match may remain.
+    """
+    if is_small(history):
+        return history
+    keys = batch.select(key).where(F.col(key).cast("string") != "")
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+    in_range = history.where(F.col(key).between(F.lit(low), F.lit(high)))
+    return in_range.join(F.broadcast(keys), key, "left_semi") if is_small(batch) else in_range
+
+
 def _left_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], nulls_match: bool
 ) -> DataFrame:

@@ -11,16 +11,18 @@ from careledger.storage import Scratch
 BLOCK_WORDS = 2000
 
 _CLOSEST_IN_BLOCK = """
-    array_min(transform(words, word -> struct(levenshtein(text, word) AS distance, word AS word)))"""
+    array_min(transform(words, w -> struct(levenshtein(text, w) AS distance, w AS word)))"""
 
 
-def nearest_word(rows: DataFrame, vocabulary: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+def nearest_word(
+    rows: DataFrame, vocabulary: DataFrame, block_words: int = BLOCK_WORDS
+) -> DataFrame:
     """Add the vocabulary's ``word`` at the least Levenshtein ``distance`` from each row's ``text``.
 
-    ``rows`` must be distinct. Ties go to the smallest word; a null text or an empty vocabulary gives
-    nulls. Every text is first compared with one block of ``block_words`` words sent to all tasks,
-    which settles a vocabulary of that size. With a larger one, the distance found bounds the length
-    of any better word, and the blocks of those lengths are searched as well.
+    ``rows`` must be distinct. Ties go to the smallest word; a null text or an empty vocabulary
+    gives nulls. Every text is first compared with one block of ``block_words`` words sent to all
+    tasks, which settles a vocabulary of that size. With a larger one, the distance found bounds the
+    length of any better word, and the blocks of those lengths are searched as well.
     """
     vocabulary = vocabulary.select("word").where("word IS NOT NULL").distinct()
     size = vocabulary.count()

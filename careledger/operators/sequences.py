@@ -93,7 +93,7 @@ def look_back(
 def _carried_into_chunks(
     rows: DataFrame, cuts: Cuts, order: Sequence[Column], wanted: dict[str, LookBack]
 ) -> DataFrame:
-    """One row per chunk of a hot group, so a bounded number, with what the chunks before it hold."""
+    """One row per chunk of a hot group, so a bounded number, with what precedes the chunk."""
     totals = (
         cuts.number(rows.where(cuts.may_be_hot), "_chunk")
         .groupBy("_chunk")

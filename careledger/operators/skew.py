@@ -24,6 +24,7 @@ MIN_CHUNK_ROWS = ("spark.careledger.minChunkRows", 20_000)
 CHUNKS_PER_PARTITION = 4
 MAX_CHUNKS = 16_384
 SAMPLES_PER_CHUNK = 32
+_SMALL_INPUTS_PER_PARTITION = 8
 
 
 def _setting(rows: DataFrame, setting: tuple[str, int]) -> int:
@@ -41,15 +42,19 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """True if the inputs are small enough to broadcast, or for one task to take them whole."""
+    """True if the inputs are small enough to broadcast, and too small for any group to be hot."""
     return input_bytes(rows) <= _setting(rows, SMALL_INPUT_BYTES)
 
 
+def fits_one_partition(rows: DataFrame) -> bool:
+    """True if the inputs together are no more than Spark would give to a single task."""
+    return input_bytes(rows) <= _SMALL_INPUTS_PER_PARTITION * _setting(rows, SMALL_INPUT_BYTES)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input that has fewer splits than there are cores, ahead of costly row work."""
+    """Spread an input that Spark would leave in one task, ahead of costly row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    few_splits = input_bytes(rows) <= cores * _setting(rows, SMALL_INPUT_BYTES)
-    return rows.repartition(cores) if few_splits else rows
+    return rows.repartition(cores) if fits_one_partition(rows) else rows
 
 
 @contextmanager
@@ -87,8 +92,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 class Cuts:
     """The places at which the hot groups of a table are cut into consecutive chunks.
 
-    A row's ``place`` is its group and its order within it, and ``bounds`` is the sorted array of the
-    ``size`` places that are cuts. Only rows that ``may_be_hot`` search it.
+    A row's ``place`` is its group and its order within it, and ``bounds`` is the sorted array of
+    the ``size`` places that are cuts. Only rows that ``may_be_hot`` search it.
     """
 
     place: Column
@@ -98,7 +103,7 @@ class Cuts:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Cuts | None:
-        """Cut after every chunk's worth of a group's sampled rows; None if no group has that many."""
+        """Cut after every chunk's worth of a group's sampled rows; None if no group has any."""
         if is_small(rows):
             return None
         # Places compare by hash first, which is quicker than by the keys.
@@ -109,7 +114,8 @@ class Cuts:
         along = "OVER (PARTITION BY place.hash ORDER BY place)"
         with _sampled(places) as (sample, per_chunk):
             # Should two groups share a hash, only one of them is cut.
-            is_cut = f"row_number() {along} % {per_chunk} = 0 AND place.group = first(place.group) {along}"
+            is_cut = f"""row_number() {along} % {per_chunk} = 0
+                         AND place.group = first(place.group) {along}"""
             chosen = sample.withColumn("is_cut", F.expr(is_cut)).where("is_cut").orderBy("place")
             cuts = chosen.select("place.hash", F.to_json("place").alias("json")).collect()
         if not cuts:

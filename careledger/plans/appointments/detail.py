@@ -59,8 +59,8 @@ def pair_with_agenda(
 def appointment_rows(inputs: AppointmentInputs, labelled: bool = True) -> DataFrame:
     """Every booking and open slot, cleaned and enriched: what the row-level reports select from.
 
-    ``appt_date`` is parsed, with its text kept as ``appt_date_text``; the mapping is not filled yet.
-    Without ``labelled`` there is no ``rebooking``, which saves the audits a shuffle.
+    ``appt_date`` is parsed, with its text kept as ``appt_date_text``; the mapping is not filled
+    yet. Without ``labelled`` there is no ``rebooking``, which saves the audits a shuffle.
     """
     scope = inputs.scope
     bookings = clean_report(inputs.bookings).withColumns(

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.functions.calendar import month_key, or_undated
 from careledger.functions.dates import format_day_first
 from careledger.layouts import DETAIL_HEADERS, SUMMARY_HEADERS
+from careledger.operators.columns import blank_to_null, text_columns
 from careledger.plans.appointments import detail
 from careledger.plans.appointments.inputs import AppointmentInputs
 from careledger.plans.appointments.quality import failing_rows, require_valid, validate_reports
@@ -67,13 +70,18 @@ def report_workbooks(
 
 
 def run_appointment_job(
-    spark: SparkSession, bookings: str, agenda: str, services: str, output: str, strict: bool = False
+    spark: SparkSession,
+    bookings: str,
+    agenda: str,
+    services: str,
+    output: str,
+    strict: bool = False,
 ) -> DataFrame:
     """Read the three inputs and publish the five reports as workbooks in ``output/reports``.
 
     The five replace the last run's together. Rows with an invalid date or duration are processed
-    with a null there and copied to ``output/invalid_rows``; with ``strict`` they stop the job before
-    anything is written. Returns each report's row and column count.
+    with a null there and copied to ``output/invalid_rows``; with ``strict`` they stop the job
+    before anything is written. Returns each report's row and column count.
     """
     inputs = AppointmentInputs.from_locations(spark, bookings, agenda, services)
     if strict:
@@ -87,8 +95,8 @@ def run_appointment_job(
             rows = sheets[name].withColumn("dataset", F.lit(name))
             return report_workbooks(spark, bundle.root, name).write(rows, [name])
 
-        written = run_together(spark, write, sheets)
-    validate_reports(inputs.reports, f"{output}/invalid_rows")
+        review = partial(validate_reports, inputs.reports, f"{output}/invalid_rows")
+        *written, _ = run_together(spark, [*[partial(write, name) for name in sheets], review])
     pieces = [piece for report in written for piece in report]
     bundle.commit(base, sheets["summary"].schema, pieces, replacing=REPORT_NAMES)
     sizes = [(name, *bundle.size(name)) for name in REPORT_NAMES]
@@ -113,6 +121,12 @@ def export_summary(summary: DataFrame, root: str, sheet_rows: int = SHEET_ROWS)
     return workbooks
 
 
+def read_export(workbooks: WorkbookDatasets) -> DataFrame:
+    """An export as its readers see it: each row's ``position``, and null for every blank cell."""
+    rows = workbooks.read(position="position")
+    return blank_to_null(rows, text_columns(rows))
+
+
 def _with_day_first_dates(detailed: DataFrame) -> DataFrame:
     spelt = {name: format_day_first(name) for name in ("booked_on", "appt_date", "birth_date")}
     return detailed.withColumns({"appt_day": F.col("appt_date"), **spelt})

@@ -76,7 +76,9 @@ def validate_reports(
 def category_spellings(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Every spelling of every category, its title-cased form, and whether the summary knows it."""
     spellings = {
-        name: rows.unpivot([], [c for c in CATEGORIES if c in rows.columns], "column_name", "raw_value")
+        name: rows.unpivot(
+            [], [c for c in CATEGORIES if c in rows.columns], "column_name", "raw_value"
+        )
         for name, rows in reports.items()
     }
     keys = ["report", "column_name", "raw_value"]
@@ -97,7 +99,9 @@ def reconcile_ids(bookings: DataFrame, agenda: DataFrame) -> DataFrame:
     Both reports go through one aggregation, so there is no join for a repeated id to multiply.
     """
     both = _tagged({"bookings": bookings, "agenda": agenda}).where("booking_id <> ''")
-    rows = parse_dates(clean_report(both, ["report", "booking_id", "appt_date", "status"]), "appt_date")
+    rows = parse_dates(
+        clean_report(both, ["report", "booking_id", "appt_date", "status"]), "appt_date"
+    )
     issue = """
         CASE WHEN agenda_rows = 0 THEN 'missing_in_agenda'
              WHEN booking_rows = 0 THEN 'missing_in_bookings'

@@ -158,7 +158,9 @@ def summary_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 def payer_scoped_summary(spark: SparkSession, data_dir: str, payer: str | None = None) -> DataFrame:
     """The summary computed from one payer's rows alone, by default the busiest payer's."""
     inputs = _inputs(spark, data_dir)
-    return summary.summarise(tally_bookings(inputs.for_payer(payer or busiest_payer(inputs.bookings))))
+    return summary.summarise(
+        tally_bookings(inputs.for_payer(payer or busiest_payer(inputs.bookings)))
+    )
 
 
 def summary_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,12 +171,13 @@ def summary_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def detail_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the detail as monthly workbooks in slot order, and read them back."""
     workbooks = exports.export_detail(_inputs(spark, data_dir), scratch_folder(spark, "detail"))
-    rows = workbooks.read(position="position")
-    return rows.selectExpr("dataset AS workbook", "position", *detail.DETAIL_COLUMNS)
+    return exports.read_export(workbooks).selectExpr(
+        "dataset AS workbook", "position", *detail.DETAIL_COLUMNS
+    )
 
 
 def summary_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the summary as one ordered workbook under its published headers, and read it back."""
     rows = appointment_summary(spark, data_dir)
     workbook = exports.export_summary(rows, scratch_folder(spark, "summary"))
-    return workbook.read(position="position").selectExpr("position", *rows.columns)
+    return exports.read_export(workbook).selectExpr("position", *rows.columns)

@@ -32,7 +32,7 @@ def winning_entries(services: DataFrame) -> DataFrame:
 
 
 def lookup_dimension(services: DataFrame) -> DataFrame:
-    """The winning row of each key, its number of ``entries``, and whether they are ``conflicting``."""
+    """Each key's winning row, its number of ``entries``, and whether they are ``conflicting``."""
     mapping = F.struct(*MAPPED)
     keys = normalised_lookup(services).groupBy("service")
     return keys.agg(

@@ -126,7 +126,7 @@ def _group_tables(match: str = "true") -> str:
         "aff_contributory": "Contributivo", "aff_other": "Otro",
     }
     waits = ", ".join(
-        f"CAST(coalesce(sum(wait_days) FILTER (visit_type = '{value}'), 0) AS BIGINT) AS wait_{name}"
+        f"coalesce(sum(wait_days) FILTER (visit_type = '{value}'), 0)::BIGINT AS wait_{name}"
         for name, value in visits.items()
     )
     return f"""
@@ -161,7 +161,8 @@ def summary_where_matched(match: str = "true", missing: str = "NULL") -> str:
     return f"""{_group_tables(match)}
     SELECT {_GROUP}, assigned AS scheduled,
            assigned - {" - ".join(f"coalesce({name}, {missing})" for name in lost)} AS effective,
-           assigned, {", ".join(f"coalesce({m}, {missing}) AS {m.split('.')[-1]}" for m in measures)}
+           assigned,
+           {", ".join(f"coalesce({m}, {missing}) AS {m.split('.')[-1]}" for m in measures)}
     FROM {_joined(*tables)}"""
 
 
@@ -177,7 +178,8 @@ SELECT labels.*,
 FROM labels JOIN totals USING ({_GROUP})"""
 
 ATTENDED_BREAKDOWN = f"""{_group_tables()}
-SELECT * EXCLUDE (labelled, cancelled, not_seen, no_show) REPLACE (coalesce(attended, 0) AS attended)
+SELECT * EXCLUDE (labelled, cancelled, not_seen, no_show)
+         REPLACE (coalesce(attended, 0) AS attended)
 FROM {_joined("statuses", "seen_visits", "affiliations", "assignments")}"""
 
 _MEAN_WAITS = """
@@ -198,13 +200,14 @@ FROM grid LEFT JOIN keyed USING ({_GROUP}, status) GROUP BY ALL"""
 
 SUMMARY_EXTENDED = f"""
 SELECT *, assigned / 3 AS reported_hours, {_MEAN_WAITS},
-       CASE WHEN booked_first + booked_followup = assigned THEN 'Ok' ELSE 'Error' END AS visit_check,
-       CASE WHEN aff_linked + aff_subsidised + aff_contributory + aff_other
-                 = attended_first + attended_followup THEN 'Ok' ELSE 'Error' END AS affiliation_check
+       if(booked_first + booked_followup = assigned, 'Ok', 'Error') AS visit_check,
+       if(aff_linked + aff_subsidised + aff_contributory + aff_other
+          = attended_first + attended_followup, 'Ok', 'Error') AS affiliation_check
 FROM ({APPOINTMENT_SUMMARY})"""
 
 SUMMARY_CHECKS = f"""
-SELECT {_GROUP}, assigned, reported_hours, visit_check, affiliation_check FROM ({SUMMARY_EXTENDED})"""
+SELECT {_GROUP}, assigned, reported_hours, visit_check, affiliation_check
+FROM ({SUMMARY_EXTENDED})"""
 
 BUSIEST_PAYER_SUMMARY = f"""
 WITH busiest AS (
@@ -222,7 +225,9 @@ FROM (SELECT {month("appt_date")} AS period, * FROM ({SUMMARY_ZERO_FILLED}))
 GROUP BY ROLLUP (period, site, service_line) HAVING count(*) > 0"""
 
 SUMMARY_IN_KEY_ORDER = f"""
-SELECT row_number() OVER (ORDER BY {_GROUP}) AS position, * FROM ({APPOINTMENT_SUMMARY})"""
+SELECT row_number() OVER (ORDER BY {_GROUP}) AS position,
+       * REPLACE (nullif(service_line, '') AS service_line)
+FROM ({APPOINTMENT_SUMMARY})"""
 
 DETAIL_IN_MONTHLY_WORKBOOKS = f"""
 SELECT 'detail_' || coalesce({month("d.appt_date")}, 'undated') AS workbook,
@@ -232,7 +237,7 @@ SELECT 'detail_' || coalesce({month("d.appt_date")}, 'undated') AS workbook,
        * EXCLUDE (row_ord, agenda_row_ord)
          REPLACE (strftime(booked_on, '%d/%m/%Y') AS booked_on,
                   strftime(appt_date, '%d/%m/%Y') AS appt_date,
-                  strftime(birth_date, '%d/%m/%Y') AS birth_date)
+                  strftime(birth_date, '%d/%m/%Y') AS birth_date, {blanks(layouts.SERVICES)})
 FROM ({_detail()}) d"""
 
 CATEGORY_SPELLINGS = f"""

@@ -68,19 +68,24 @@ _BOOKED_AND_WAITED = {
 }
 
 
-def _per_group(tallies: DataFrame, measures: Mapping[str, str], scope: Sequence[str] = ()) -> DataFrame:
+def _per_group(
+    tallies: DataFrame, measures: Mapping[str, str], scope: Sequence[str] = ()
+) -> DataFrame:
     groups = drop_null_keys(tallies, GROUP).groupBy(*scope, *GROUP)
     return groups.agg(*[F.expr(f"{measure} AS {name}") for name, measure in measures.items()])
 
 
 def summarise(
-    tallies: DataFrame, scope: Sequence[str] = (), *, fill_missing: bool = False, extras: bool = False
+    tallies: DataFrame, scope: Sequence[
+        str
+    ] = (), *, fill_missing: bool = False, extras: bool = False
 ) -> DataFrame:
     """The 22-column summary. Rows with a null key, open slots among them, belong to no group.
 
     ``effective`` is what remains of the assigned appointments without repeat bookings of a slot,
-    attended extras and patients not seen. A row can count under two of these, so it may be negative.
-    ``fill_missing`` puts 0 for every null measure first. ``extras`` adds five derived columns.
+    attended extras and patients not seen. A row can count under two of these, so it may be
+    negative. ``fill_missing`` puts 0 for every null measure first. ``extras`` adds five derived
+    columns.
     """
     counts = {
         **_ASSIGNED,
@@ -108,7 +113,9 @@ def with_mean_waits(summary: DataFrame) -> DataFrame:
     """Days waited per booking, for first visits and follow-ups; 0 where there are no bookings."""
     return summary.withColumns(
         {
-            f"mean_wait_{visit}": F.expr(f"if(booked_{visit} = 0, 0, wait_{visit} / booked_{visit})")
+            f"mean_wait_{visit}": F.expr(
+                f"if(booked_{visit} = 0, 0, wait_{visit} / booked_{visit})"
+            )
             for visit in ("first", "followup")
         }
     )
@@ -160,4 +167,6 @@ def roll_up_months(summary: DataFrame) -> DataFrame:
     depth = F.expr("int(3 - bit_count(grouping_id())) AS depth")
     # The rollup repeats its input once per level, so it gets months and not days.
     months = summary.withColumn("period", month_key("appt_date")).groupBy(*levels).agg(*totals)
-    return months.rollup(*levels).agg(depth, *totals).selectExpr("depth", *levels, *SUMMARY_MEASURES)
+    return months.rollup(*levels).agg(depth, *totals).selectExpr(
+        "depth", *levels, *SUMMARY_MEASURES
+    )

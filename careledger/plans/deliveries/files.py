@@ -79,7 +79,7 @@ def check_files(files: DataFrame, quarantine: str) -> DataFrame:
 
 
 def scan_format(files: DataFrame, report: str, file_format: str, rejects: str) -> DataFrame:
-    """The records of one report in one format; rejected files are listed in the table ``rejects``."""
+    """The records of one report in one format; the table ``rejects`` lists the faulty files."""
     spark, parse = files.sparkSession, {"csv": parse_csv, "xlsx": parse_workbooks}[file_format]
     wanted = describe_files(files).where(F.col("report") == report).drop("folder", "report")
     parsed = Scratch(spark, "report-scan").materialise(parse(wanted))
@@ -89,10 +89,12 @@ def scan_format(files: DataFrame, report: str, file_format: str, rejects: str) -
 
 
 def scan_preferred(files: DataFrame, report: str, unusable: str) -> DataFrame:
-    """Each folder's records of one report; folders without any are listed in the table ``unusable``."""
+    """Each folder's records of one report; the table ``unusable`` lists folders that lack it."""
     spark, described = files.sparkSession, describe_files(files)
     parsed = Scratch(spark, "report-scan").materialise(
         parse_preferred(described.where(F.col("report") == report))
     )
-    StoredTable(spark, unusable, key="reason").overwrite(unusable_reports(described, parsed, [report]))
+    StoredTable(spark, unusable, key="reason").overwrite(
+        unusable_reports(described, parsed, [report])
+    )
     return bind_records(parsed, ["folder", "format", "row_no"], REPORTS[report])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from careledger.layouts import REPORTS
@@ -26,7 +28,9 @@ def report_on_folders(files: DataFrame, services: DataFrame, output: str) -> dic
         skipped = scratch.materialise(unusable_reports(described, parsed, REPORTS))
         usable = parsed.join(skipped.select("folder"), "folder", "left_anti")
         bookings, agenda = (
-            bind_records(usable.where(f"report = '{name}'"), ["folder", "row_no AS row_ord"], layout)
+            bind_records(
+                usable.where(f"report = '{name}'"), ["folder", "row_no AS row_ord"], layout
+            )
             for name, layout in REPORTS.items()
         )
         inputs = AppointmentInputs(bookings, agenda, services, scope=("folder",))
@@ -38,5 +42,5 @@ def report_on_folders(files: DataFrame, services: DataFrame, output: str) -> dic
             tables[name].replace_matching(rows, described.select("folder"))
             tables[name].compact()
 
-        run_together(spark, store, tables)
+        run_together(spark, [partial(store, name) for name in tables])
     return tables

@@ -1,4 +1,5 @@
 """What plain DuckDB SQL can state about landed files; it cannot parse their bytes."""
 
 DOWNLOAD_LINKS = """
-SELECT path, regexp_extract(share_url, '^[^?]*') || '?download=1' AS download_url FROM report_files"""
+SELECT path, regexp_extract(share_url, '^[^?]*') || '?download=1' AS download_url
+FROM report_files"""

@@ -45,8 +45,10 @@ def extract_volumes(plan: DataFrame, sources: Mapping[str, DataFrame]) -> DataFr
     )
 
 
-def missed_rows(sources: Mapping[str, DataFrame], look_backs: tuple[int, ...] = (1, 15)) -> DataFrame:
-    """Per source and month, the rows recorded after a look-back of so many days closed the month."""
+def missed_rows(
+    sources: Mapping[str, DataFrame], look_backs: tuple[int, ...] = (1, 15)
+) -> DataFrame:
+    """Per source and month, the rows recorded after each look-back had closed the month."""
     lateness = F.datediff("recorded_on", F.last_day("day"))
     missed = [
         sum_or_zero(F.when(lateness >= days, F.col("arrived"))).alias(f"missed_by_{days}")
@@ -59,7 +61,7 @@ def missed_rows(sources: Mapping[str, DataFrame], look_backs: tuple[int, ...] =
 
 
 def cut_losses(tables: Mapping[str, DataFrame], limit: int = TEXT_LIMIT) -> DataFrame:
-    """Per text column, how much the cut removes. Each table is scanned once, without a wide shuffle."""
+    """Per text column, how much the cut removes, from one scan of each table."""
 
     def of_column(name: str):
         length = F.length(quoted(name))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -71,13 +72,17 @@ def from_procedures(call: Procedures, routines: Mapping[str, str]) -> Extractor:
 
 
 def run_catalogue(
-    descriptors: DataFrame, extractor: Extractor, target: str, run_date: dt.date, resume: bool = True
+    descriptors: DataFrame,
+    extractor: Extractor,
+    target: str,
+    run_date: dt.date,
+    resume: bool = True,
 ) -> DataFrame:
     """Run every descriptor for one night, and return the record kept in ``target/run_record``.
 
     Each job publishes in ``target/job_<id>``, in its format, or as XLSX if that is unknown. Its
-    status is ``published``, ``invalid``, ``unknown_source`` or ``failed``, and no job stops another.
-    With ``resume``, a job that has already published for this night is not run again.
+    status is ``published``, ``invalid``, ``unknown_source`` or ``failed``, and no job stops
+    another. With ``resume``, a job that has already published for this night is not run again.
     """
     spark, night = descriptors.sparkSession, run_date.isoformat()
     resolved = resolve_windows(with_run_dates(descriptors, run_date))
@@ -104,7 +109,8 @@ def run_catalogue(
             outcome = _Outcome("failed", message=f"{type(error).__name__}: {error}")
         return night, job.job_id, job.dataset, *outcome
 
-    outcomes = run_together(spark, attempt, resolved.withColumns(bounds).collect())
+    jobs = resolved.withColumns(bounds).collect()
+    outcomes = run_together(spark, [partial(attempt, job) for job in jobs])
     record = StoredTable(spark, f"{target}/run_record", key="run_date")
     record.replace(literal_frame(spark, outcomes, _RECORD), [night])
     return record.read([night])

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,9 @@ from careledger.storage import Scratch
 OUTPATIENT = NightlyJob("summary", "appt_date", dt.time(1, 0))
 CONSULTS = NightlyJob("consults", "requested_at", dt.time(1, 10), monthly=True)
 DISCHARGES = NightlyJob("discharges", "discharged_at", dt.time(1, 10), monthly=True)
-READMISSIONS = NightlyJob("readmissions", "admitted_at", dt.time(1, 10), start_day=-15, monthly=True)
+READMISSIONS = NightlyJob(
+    "readmissions", "admitted_at", dt.time(1, 10), start_day=-15, monthly=True
+)
 PRODUCTION = NightlyJob("production", "served_at", dt.time(2, 0), monthly=True, grain="month")
 RECORD_USAGE = NightlyJob("usage", "written_at", dt.time(2, 30))
 CONSUMPTION = NightlyJob("consumption", "issued_at", dt.time(3, 0), monthly=True)
@@ -149,7 +152,7 @@ def _summarise_days(
     def keep(name: str) -> None:
         publish_runs(report_workbooks(spark, f"{target}/work/{name}", name), sheets[name], runs)
 
-    bookings, agenda = run_together(spark, staged, sources)
+    bookings, agenda = run_together(spark, [partial(staged, name) for name in sources])
     sheets = build_sheets(AppointmentInputs(bookings, agenda, services, ("dataset",)), scratch)
-    run_together(spark, keep, [name for name in sheets if name != "summary"])
+    run_together(spark, [partial(keep, name) for name in sheets if name != "summary"])
     return sheets["summary"]

@@ -1,4 +1,4 @@
-"""The monthly production report, which the production job applies unless given another transform."""
+"""The monthly production report: the production job's transform, unless it is given another."""
 
 from __future__ import annotations
 
@@ -30,7 +30,9 @@ def production_report(lines: DataFrame) -> DataFrame:
     )
     services = (
         per_diagnosis.groupBy("line_id")
-        .agg(F.max("service").alias("service"), F.expr("count_if(diagnosis_code <> '') AS diagnoses"))
+        .agg(
+            F.max("service").alias("service"), F.expr("count_if(diagnosis_code <> '') AS diagnoses")
+        )
         .select("service.*", "diagnoses")
     )
     measures = [

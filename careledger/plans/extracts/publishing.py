@@ -18,6 +18,7 @@ from careledger.plans.extracts.windows import (
     Days,
     NightlyJob,
     Run,
+    Selection,
     pending_runs,
     publish_runs,
     rows_of_runs,
@@ -29,7 +30,6 @@ from careledger.sinks.tables import StoredTable
 from careledger.sinks.workbooks import WorkbookDatasets
 from careledger.sources.extracts import Source, snapshot_extract, window_extract, year_extract
 
-Selection = Callable[[DataFrame, str, Sequence[Run]], DataFrame]
 Transform = Callable[[Mapping[str, DataFrame]], Mapping[str, DataFrame]]
 
 FILE_FORMATS = {"csv": CsvDatasets, "xlsx": WorkbookDatasets, "parquet": StoredTable}
@@ -39,7 +39,9 @@ def named(rows: DataFrame, dataset: str) -> DataFrame:
     return rows.select(F.lit(dataset).alias("dataset"), "*")
 
 
-def extract_runs(spark: SparkSession, job: NightlyJob, source: Source, runs: Sequence[Run]) -> DataFrame:
+def extract_runs(
+    spark: SparkSession, job: NightlyJob, source: Source, runs: Sequence[Run]
+) -> DataFrame:
     """The rows dated in each run's window, asking the source only for the days that they span."""
     spanned = window_extract(spark, source, job.date_column, *span_of(runs))
     return rows_of_runs(spanned, job.date_column, runs)
@@ -75,13 +77,17 @@ def stage(
 ) -> list[str]:
     """Keep each run's extract as ``name_START_END``, and return those names in the runs' order."""
     staged = [
-        run._replace(dataset=f"{name}_{run.days.first:%Y%m%d}_{run.days.last:%Y%m%d}") for run in runs
+        run._replace(
+            dataset=f"{name}_{run.days.first:%Y%m%d}_{run.days.last:%Y%m%d}"
+        ) for run in runs
     ]
     publish_runs(staging, extract_runs(staging.spark, job, source, staged), staged)
     return [run.dataset for run in staged]
 
 
-def apply_transform(inputs: Mapping[str, DataFrame], transform: Transform, result: str) -> DataFrame:
+def apply_transform(
+    inputs: Mapping[str, DataFrame], transform: Transform, result: str
+) -> DataFrame:
     """Run a user's step from named tables to named tables, and pick the one to publish."""
     outputs = transform(inputs)
     if result not in outputs:
@@ -119,7 +125,9 @@ def extract_transform_publish(
     return published
 
 
-def publish_whole(rows: DataFrame, name: str, target: str, file_format: str = "xlsx") -> Publication:
+def publish_whole(
+    rows: DataFrame, name: str, target: str, file_format: str = "xlsx"
+) -> Publication:
     """Replace one dataset with these rows, uncut, and leave the target's other datasets alone."""
     published = FILE_FORMATS[file_format](rows.sparkSession, target)
     published.replace(named(rows, name), [name])
@@ -133,4 +141,6 @@ def publish_snapshot(spark: SparkSession, name: str, source: Source, target: str
 def publish_year(
     spark: SparkSession, name: str, source: Source, year_column: str, year: int, target: str
 ) -> Publication:
-    return publish_whole(year_extract(spark, source, year_column, year), f"{name}_{year:04}", target)
+    return publish_whole(
+        year_extract(spark, source, year_column, year), f"{name}_{year:04}", target
+    )

@@ -142,7 +142,8 @@ UNION ALL SELECT 'discharges', CAST(discharged_at AS DATE), recorded_at FROM dis
 UNION ALL SELECT 'production_lines', CAST(served_at AS DATE), recorded_at FROM production_lines
 UNION ALL SELECT 'record_usage', CAST(written_at AS DATE), recorded_at FROM record_usage
 UNION ALL SELECT 'pharmacy_issues', CAST(issued_at AS DATE), recorded_at FROM pharmacy_issues"""
-_RECORDED = "'inpatient_consults', 'discharges', 'production_lines', 'record_usage', 'pharmacy_issues'"
+_RECORDED = """
+    'inpatient_consults', 'discharges', 'production_lines', 'record_usage', 'pharmacy_issues'"""
 
 NIGHTLY_EXTRACT_VOLUMES = f"""
 SELECT job_id, run_date, count(*) FILTER (recorded_at < run_date + TIME '05:00') AS seen_rows,
@@ -154,7 +155,8 @@ GROUP BY job_id, run_date"""
 
 LATE_ROWS_MISSED = f"""
 SELECT source, {month("dated")} AS period, count(*) AS row_count,
-       count(*) FILTER (lateness >= 1) AS missed_by_1, count(*) FILTER (lateness >= 15) AS missed_by_15,
+       count(*) FILTER (lateness >= 1) AS missed_by_1,
+       count(*) FILTER (lateness >= 15) AS missed_by_15,
        CAST(max(lateness) AS INT) AS max_lateness
 FROM (SELECT *, {_LOCAL_DAY} - last_day(dated) AS lateness FROM ({_EVENTS}) WHERE dated IS NOT NULL)
 GROUP BY source, period"""
@@ -168,7 +170,8 @@ WITH source_rows AS (
     UNION ALL SELECT 'obligations', make_date(fiscal_year, 1, 1) FROM obligations),
 jobs AS (
     SELECT *, CASE WHEN dataset IS NULL THEN 'invalid'
-                   WHEN source IN ({_RECORDED}, 'bookings', 'agenda', 'pharmacy_stock', 'obligations')
+                   WHEN source IN ({_RECORDED},
+                                   'bookings', 'agenda', 'pharmacy_stock', 'obligations')
                    THEN 'published' ELSE 'unknown_source' END AS status
     FROM ({BACKFILL_PLAN}) JOIN extract_jobs USING (job_id) WHERE run_date = DATE '2026-03-10')
 SELECT job_id, dataset, status, CASE WHEN status = 'published' THEN count(r.source) END AS row_count

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from zoneinfo import ZoneInfo
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.functions import calendar
+from careledger.functions.dates import wall_time
 from careledger.functions.expressions import all_present
 from careledger.session import literal_frame
 from careledger.sinks.publication import Publication
@@ -76,6 +77,10 @@ class Run(NamedTuple):
     instant: dt.datetime
 
 
+# Picks the rows of several runs from a source, given its date column; see `rows_of_runs`.
+Selection = Callable[[DataFrame, str, Sequence[Run]], DataFrame]
+
+
 def with_run_dates(descriptors: DataFrame, nights: Days | dt.date) -> DataFrame:
     first, last = Days.of(nights)
     return descriptors.withColumn("run_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
@@ -165,13 +170,17 @@ def rows_of_runs(rows: DataFrame, date_column: str, runs: Sequence[Run]) -> Data
     A source with ``recorded_at`` shows a run only what was saved by its start. The broadcast side
     has one row per run and day, so its size follows from the arguments and not from the data.
     """
-    days = [(run.dataset, day, run.instant) for run in runs for day in run.days.each()]
-    wanted = literal_frame(rows.sparkSession, days, "dataset string, _day date, _run timestamp_ntz")
-    in_window = [event_day(rows, date_column) == F.col("_day")]
-    if "recorded_at" in rows.columns:
-        in_window.append(F.col("recorded_at") <= F.col("_run"))
-    return (
-        rows.where(within_days(rows, date_column, *span_of(runs)))
-        .join(F.broadcast(wanted), in_window)
-        .select("dataset", rows["*"])
-    )
+    spanned = rows.where(within_days(rows, date_column, *span_of(runs)))
+    if len(runs) == 1:
+        (run,) = runs
+        placed = spanned.withColumns(
+            {"dataset": F.lit(run.dataset), "_run": wall_time(run.instant)}
+        )
+    else:
+        days = [(run.dataset, day, run.instant) for run in runs for day in run.days.each()]
+        wanted = literal_frame(
+            rows.sparkSession, days, "dataset string, _day date, _run timestamp_ntz"
+        )
+        placed = spanned.join(F.broadcast(wanted), event_day(rows, date_column) == F.col("_day"))
+    seen = placed.where("recorded_at <= _run") if "recorded_at" in rows.columns else placed
+    return seen.select("dataset", rows["*"])

@@ -41,4 +41,6 @@ def forecast_days(
     kept = weeks - 2 * (weeks // 4)
     middle = F.slice(F.sort_array(history), weeks // 4 + 1, kept)
     forecast = F.aggregate(middle, F.lit(0.0), lambda total, count: total + count) / kept
-    return days.select("site", "appt_date", booked_on(day).alias("actual"), forecast.alias("forecast"))
+    return days.select(
+        "site", "appt_date", booked_on(day).alias("actual"), forecast.alias("forecast")
+    )

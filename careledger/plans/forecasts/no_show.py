@@ -29,7 +29,7 @@ _RIDGE = 10.0
 
 
 def booking_features(bookings: DataFrame) -> DataFrame:
-    """Each raw booking's features, with ``no_show`` true, false, or null if it has no such outcome."""
+    """Each raw booking's features, with a null ``no_show`` unless it was attended or missed."""
     columns = ["row_ord", "status", "booked_on", "appt_date", "birth_date", *_CATEGORIES]
     dated = with_wait_days(parse_dates(clean_report(bookings, columns), "birth_date"))
     return dated.selectExpr(

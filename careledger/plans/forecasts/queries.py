@@ -28,7 +28,9 @@ def no_show_model(spark: SparkSession, data_dir: str, cut_off: dt.date = CUT_OFF
 
 def wait_days_model(spark: SparkSession, data_dir: str, cut_off: dt.date = CUT_OFF) -> DataFrame:
     """Each later booking's actual and predicted wait."""
-    earlier, later = _split(wait_days.past_requests(read_table(spark, data_dir, "bookings")), cut_off)
+    earlier, later = _split(
+        wait_days.past_requests(read_table(spark, data_dir, "bookings")), cut_off
+    )
     model = wait_days.train(earlier, scratch_folder(spark, "wait-model"))
     return wait_days.score(later, model).select("row_ord", "wait_days", "predicted_wait")
 

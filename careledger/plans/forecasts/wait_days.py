@@ -43,7 +43,9 @@ def train(requests: DataFrame, location: str) -> DataFrame:
 
 def load(spark: SparkSession, location: str) -> DataFrame:
     keys = ", ".join(f"{name} string" for name in LEVELS)
-    return spark.read.schema(f"{keys}, bookings bigint, median_wait double, depth int").parquet(location)
+    return spark.read.schema(
+        f"{keys}, bookings bigint, median_wait double, depth int"
+    ).parquet(location)
 
 
 def score(requests: DataFrame, model: DataFrame) -> DataFrame:
@@ -55,7 +57,9 @@ def score(requests: DataFrame, model: DataFrame) -> DataFrame:
         level = model.where(F.col("depth") == depth).selectExpr(
             *keys, "median_wait", f"bookings / (bookings + {half_trust}) AS trust"
         )
-        blend = F.expr("predicted_wait * (1 - coalesce(trust, 0)) + coalesce(trust * median_wait, 0)")
+        blend = F.expr(
+            "predicted_wait * (1 - coalesce(trust, 0)) + coalesce(trust * median_wait, 0)"
+        )
         known = enrich(scored, level, keys, row_id=["row_ord"], nulls_match=True)
         scored = known.withColumn("predicted_wait", blend).drop("median_wait", "trust")
     return scored

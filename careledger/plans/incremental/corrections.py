@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from careledger.functions.calendar import month_key, or_undated
+from careledger.operators.joins import narrow_to
 from careledger.operators.sequences import last_per_key
 from careledger.plans.incremental.periods import period_table
 from careledger.sinks.tables import StoredTable
@@ -28,7 +29,7 @@ def merge_issues(load: DataFrame, target: str) -> StoredTable:
         table.append(latest)
         return table
     stored = table.read().selectExpr("issue_id", "revision AS stored_revision")
-    compared = latest.join(stored, "issue_id", "left")
+    compared = latest.join(narrow_to(stored, load, "issue_id"), "issue_id", "left")
     with Scratch(load.sparkSession, "corrections") as scratch:
         winners = scratch.materialise(
             compared.where("stored_revision IS NULL OR revision > stored_revision")

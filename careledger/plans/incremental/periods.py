@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.functions.calendar import month_key
-from careledger.functions.dates import wall_time
-from careledger.plans.extracts.windows import Days, run_instant
+from careledger.plans.extracts.windows import (
+    Days,
+    NightlyJob,
+    Run,
+    Selection,
+    plan_runs,
+    rows_of_runs,
+    run_instant,
+)
 from careledger.sinks.tables import StoredTable
 
 REFRESH_STARTS_AT = dt.time(3, 0)
@@ -41,26 +48,27 @@ def publish_periods(
     return table
 
 
-def open_periods(run_date: dt.date, look_back: int) -> list[str]:
-    """The months from that of ``look_back`` days ago to that of yesterday."""
-    days = Days(run_date - dt.timedelta(look_back), run_date - dt.timedelta(1))
-    return sorted({f"{day:%Y%m}" for day in days.each()})
-
-
 def refresh_periods(
     source: DataFrame,
     date_column: str,
     target: str,
     run_date: dt.date,
     look_back: int | None,
-    transform: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    select: Selection = rows_of_runs,
     starts_at: dt.time = REFRESH_STARTS_AT,
 ) -> StoredTable:
-    """Replace the open months with ``transform`` of what the source had recorded at the run's start.
+    """Replace the open months with what ``select`` takes from the source at the run's start.
 
-    Late and corrected rows are absorbed while their month is open; closed months never change. A
-    ``look_back`` of None loads every month, as a first run does.
+    The months from that of ``look_back`` days ago to that of yesterday are open. They absorb late
+    and corrected rows, and closed months never change. A ``look_back`` of None loads every month,
+    as a first run does.
     """
-    seen = source.where(F.col("recorded_at") <= wall_time(run_instant(run_date, starts_at)))
-    periods = None if look_back is None else open_periods(run_date, look_back)
-    return publish_periods(transform(seen), date_column, target, periods)
+    if look_back is None:
+        run = Run("all", Days(dt.date.min, dt.date.max), run_instant(run_date, starts_at))
+        periods = None
+    else:
+        job = NightlyJob("open", date_column, starts_at, start_day=-look_back, monthly=True)
+        (run,) = plan_runs(source.sparkSession, job, run_date)
+        periods = sorted({f"{day:%Y%m}" for day in run.days.each()})
+    rows = select(source, date_column, [run]).drop("dataset")
+    return publish_periods(rows, date_column, target, periods)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careledger.plans.incremental.corrections import current_revisions
+from careledger.plans.extracts.selections import current_issues
 from careledger.plans.incremental.periods import refresh_periods
 from careledger.sources.tables import read_table
 from careledger.storage import scratch_folder
@@ -22,7 +22,7 @@ def refresh_open_periods(
 ) -> DataFrame:
     """The drug issues by month after a full load and later refreshes of the open months."""
     issues, target = read_table(spark, data_dir, "pharmacy_issues"), scratch_folder(spark, "issues")
-    table = refresh_periods(issues, "issued_at", target, loaded_on, None, current_revisions)
+    table = refresh_periods(issues, "issued_at", target, loaded_on, None, current_issues)
     for run_date in refreshed_on:
-        refresh_periods(issues, "issued_at", target, run_date, look_back, current_revisions)
+        refresh_periods(issues, "issued_at", target, run_date, look_back, current_issues)
     return table.read()

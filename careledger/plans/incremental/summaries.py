@@ -5,13 +5,14 @@ The day is part of both the slot and the summary's key, so a day can be recomput
 
 from __future__ import annotations
 
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.functions.calendar import day_key
 from careledger.functions.dates import parse_day_first
+from careledger.operators.joins import narrow_to
 from careledger.plans.appointments.inputs import AppointmentInputs, clean_report
 from careledger.plans.appointments.services import MAPPED, map_services
 from careledger.plans.appointments.summary import summarise
@@ -26,12 +27,15 @@ def _summary_by_day(inputs: AppointmentInputs) -> DataFrame:
     return summarise(tally_bookings(inputs)).withColumn("day", day_key("appt_date"))
 
 
-def running_summary(agenda: DataFrame, services: DataFrame, root: str) -> DailyResult:
-    """A summary that absorbs raw bookings. A late one can relabel its neighbours in other groups."""
+def _summary_of_some_days(bookings: DataFrame, agenda: DataFrame, services: DataFrame) -> DataFrame:
+    """A booking's partner may be dated on any day, so the agenda is narrowed by id, not by date."""
+    reachable = narrow_to(agenda, bookings, "booking_id")
+    return _summary_by_day(AppointmentInputs(bookings, reachable, services))
 
-    def derive(bookings: DataFrame) -> DataFrame:
-        return _summary_by_day(AppointmentInputs(bookings, agenda, services))
 
+def running_summary(agenda: DataFrame, services: DataFrame, root: str) -> DailyResult:
+    """A summary that absorbs raw bookings; a late one can relabel neighbours in other groups."""
+    derive = partial(_summary_of_some_days, agenda=agenda, services=services)
     return DailyResult(agenda.sparkSession, root, parse_day_first("appt_date"), derive)
 
 
@@ -40,7 +44,7 @@ def add_load(inputs: AppointmentInputs, number: int, root: str) -> DailyResult:
 
     def derive(received: DataFrame) -> DataFrame:
         loads = received.groupBy("day").agg(F.max("load").alias("last_load"))
-        summary = _summary_by_day(replace(inputs, bookings=received))
+        summary = _summary_of_some_days(received, inputs.agenda, inputs.services)
         # One row per touched day, so the calendar bounds the broadcast.
         return summary.join(F.broadcast(loads), "day")
 
@@ -66,8 +70,8 @@ def restate_summary(inputs: AppointmentInputs, edited: DataFrame, target: str) -
     day = day_key(parse_day_first("appt_date"))
     days = table.keys_of(_remapped(inputs, edited).select(day.alias("day")).dropna())
     before = table.read(days)
-    affected = replace(inputs, bookings=inputs.bookings.where(day.isin(days)), services=edited)
-    table.replace(_summary_by_day(affected), days)
+    affected = inputs.bookings.where(day.isin(days))
+    table.replace(_summary_of_some_days(affected, inputs.agenda, edited), days)
     return _moved_groups(before, table.read(days))
 
 

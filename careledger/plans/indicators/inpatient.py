@@ -55,7 +55,7 @@ def with_previous_stay(
 
 
 def trace_chains(stays: DataFrame) -> DataFrame:
-    """Each stay's ``index_stay_id`` at the start of its chain, its ``depth``, and the chain's size."""
+    """Each stay's ``index_stay_id`` at the start of its chain, its ``depth``, and chain size."""
     linked = with_previous_stay(stays.select(*_TIMELINE)).select("stay_id", "previous_stay_id")
     links = Scratch(stays.sparkSession, "readmissions").materialise(linked)
     roots = trace_roots(links, "stay_id", "previous_stay_id")
@@ -91,7 +91,9 @@ def monthly_figures(stays: DataFrame, consults: DataFrame) -> DataFrame:
             F.sum("response").alias("response"),
         )
     )
-    discharged = with_previous_stay(stays.where("discharged_at IS NOT NULL").select(*_TIMELINE, "site"))
+    discharged = with_previous_stay(
+        stays.where("discharged_at IS NOT NULL").select(*_TIMELINE, "site")
+    )
     length = _seconds_forward("admitted_at", "discharged_at")
     months = merge_measures(discharged, [per_stay], ["stay_id"]).groupBy(
         month_key("discharged_at").alias("period"), "site"

@@ -48,7 +48,9 @@ def access_by_locality(bookings: DataFrame, agenda: DataFrame) -> DataFrame:
     places = ["locality_name", "nationality"]
     columns = ["row_ord", "booking_id", "patient_id", "status", "booked_on", "appt_date"]
     dated = with_wait_days(clean_report(bookings, columns)).where("appt_date IS NOT NULL")
-    matches = agenda_partners(agenda).groupBy("booking_id", *places).agg(F.count("*").alias("copies"))
+    matches = agenda_partners(agenda).groupBy("booking_id", *places).agg(
+        F.count("*").alias("copies")
+    )
     weighted = enrich(dated, matches, ["booking_id"], row_id=["row_ord"], other_id=places)
     measures = [
         "sum(copies) AS appointments",
@@ -59,7 +61,9 @@ def access_by_locality(bookings: DataFrame, agenda: DataFrame) -> DataFrame:
     ]
     groups = weighted.fillna({"copies": 1}).groupBy(month_key("appt_date").alias("period"), *places)
     return groups.agg(*map(F.expr, measures)).selectExpr(
-        "* EXCEPT (mean_wait)", "try_divide(no_show, attended + no_show) AS no_show_rate", "mean_wait"
+        "* EXCEPT (mean_wait)",
+        "try_divide(no_show, attended + no_show) AS no_show_rate",
+        "mean_wait",
     )
 
 

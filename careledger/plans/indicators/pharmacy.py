@@ -13,7 +13,9 @@ from careledger.operators.sequences import last_per_key
 from careledger.sources.extracts import within_days
 
 
-def stock_cover(issues: DataFrame, stock: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+def stock_cover(
+    issues: DataFrame, stock: DataFrame, first_day: dt.date, last_day: dt.date
+) -> DataFrame:
     """Days of usable stock per store and drug, at the rate consumed between the two days.
 
     Each issue counts in its highest revision, and returns subtract. A lot that expires by the last
@@ -32,7 +34,9 @@ def stock_cover(issues: DataFrame, stock: DataFrame, first_day: dt.date, last_da
         F.when(is_expired, 0).otherwise(on_hand).alias("usable_stock"),
         F.when(is_expired, on_hand).alias("expired_stock"),
     )
-    totals = [sum_or_zero(name).alias(name) for name in ("consumed", "usable_stock", "expired_stock")]
+    totals = [
+        sum_or_zero(name).alias(name) for name in ("consumed", "usable_stock", "expired_stock")
+    ]
     cover = F.expr(f"if(consumed > 0, usable_stock * {days} / consumed, NULL)")
     per_drug = drop_null_keys(append_by_name(consumed, lots), keys).groupBy(*keys).agg(*totals)
     return per_drug.withColumn("days_of_cover", cover)

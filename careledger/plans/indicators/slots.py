@@ -33,15 +33,17 @@ def utilisation(agenda: DataFrame) -> DataFrame:
             sum_or_zero(F.when(is_booked, minutes)).alias("booked_minutes"),
             sum_or_zero(F.when(is_attended, minutes)).alias("attended_minutes"),
         )
-        .withColumn("utilisation", F.expr("try_divide(attended_minutes, open_minutes + booked_minutes)"))
+        .withColumn(
+            "utilisation", F.expr("try_divide(attended_minutes, open_minutes + booked_minutes)")
+        )
     )
 
 
 def cancellation_recovery(bookings: DataFrame) -> DataFrame:
     """Per month, site and specialty: cancellations, those rebooked, and those later attended.
 
-    One running count gives both answers without pairing rows. The cancellations before a slot's last
-    booking were rebooked, and those before its last attended booking were recovered.
+    One running count gives both answers without pairing rows. The cancellations before a slot's
+    last booking were rebooked, and those before its last attended booking were recovered.
     """
     is_cancelled, before = F.col("status") == CANCELLED, F.col("cancelled_before")
     ordered = within_slots(

@@ -1,4 +1,4 @@
-"""The exact indicators in plain DuckDB SQL, with self-joins and recursion where they are simplest."""
+"""The exact indicators in plain DuckDB SQL, with self-joins and recursion where simplest."""
 
 from careledger.functions.sql import day, minutes, month
 from careledger.plans.appointments.sql import (
@@ -42,7 +42,8 @@ GROUP BY ALL"""
 
 SLOT_UTILISATION = f"""
 SELECT {month("dated")} AS period, site, doctor_id,
-       count(*) FILTER (booked_on IS NULL) AS open_entries, count(*) FILTER (booked) AS booked_entries,
+       count(*) FILTER (booked_on IS NULL) AS open_entries,
+       count(*) FILTER (booked) AS booked_entries,
        CAST(coalesce(sum(length) FILTER (booked_on IS NULL), 0) AS BIGINT) AS open_minutes,
        CAST(coalesce(sum(length) FILTER (booked), 0) AS BIGINT) AS booked_minutes,
        CAST(coalesce(sum(length) FILTER (booked AND status = 'Atendida'), 0) AS BIGINT)
@@ -80,14 +81,16 @@ SELECT {_PERIOD}, locality_name, nationality, count(*) AS appointments,
        count(DISTINCT patient_id) AS patients, count(*) FILTER (status = 'Atendida') AS attended,
        count(*) FILTER (status = 'Incumplida') AS no_show,
        no_show / nullif(attended + no_show, 0) AS no_show_rate, avg(wait_days) AS mean_wait
-FROM ({APPOINTMENT_DETAIL}) WHERE appt_date IS NOT NULL GROUP BY period, locality_name, nationality"""
+FROM ({APPOINTMENT_DETAIL}) WHERE appt_date IS NOT NULL
+GROUP BY period, locality_name, nationality"""
 
 _PREVIOUS_STAYS = """
 SELECT s.*, p.stay_id AS previous_stay_id
 FROM discharges s LEFT JOIN discharges p
   ON p.patient_id = s.patient_id AND p.admitted_at < s.admitted_at
  AND p.discharged_at BETWEEN s.admitted_at - INTERVAL 360 HOUR AND s.admitted_at
-QUALIFY row_number() OVER (PARTITION BY s.stay_id ORDER BY p.discharged_at DESC, p.stay_id DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY s.stay_id
+                           ORDER BY p.discharged_at DESC, p.stay_id DESC) = 1"""
 
 READMISSION_CHAINS = f"""
 WITH RECURSIVE links AS MATERIALIZED ({_PREVIOUS_STAYS}),
@@ -116,7 +119,8 @@ of_consults AS (
     FROM stays JOIN (SELECT DISTINCT * FROM inpatient_consults) USING (stay_id)
     GROUP BY period, stays.site)
 SELECT s.*, coalesce(consults, 0) AS consults, mean_response_hours
-FROM of_stays s LEFT JOIN of_consults c ON c.period = s.period AND c.site IS NOT DISTINCT FROM s.site"""
+FROM of_stays s
+LEFT JOIN of_consults c ON c.period = s.period AND c.site IS NOT DISTINCT FROM s.site"""
 
 PHARMACY_STOCK_COVER = """
 WITH used AS (

@@ -50,7 +50,9 @@ def first_visit_trend(bookings: DataFrame, days: int = 28) -> DataFrame:
     The window runs over daily totals, so a partition of it has at most one row per calendar day.
     """
     keys = ["site", "specialty_name"]
-    visits = waited_bookings(bookings, *keys, "visit_type").where(F.col("visit_type") == FIRST_VISIT)
+    visits = waited_bookings(bookings, *keys, "visit_type").where(
+        F.col("visit_type") == FIRST_VISIT
+    )
     daily = (
         drop_null_keys(visits, keys)
         .groupBy(*keys, "appt_date")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
@@ -38,10 +37,8 @@ def literal_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def run_together(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so one's last tasks leave no cores idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [job.result() for job in pending]

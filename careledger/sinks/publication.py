@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from careledger import storage
 from careledger.functions.expressions import quoted
 from careledger.operators.columns import append_by_name
-from careledger.operators.skew import is_small
+from careledger.operators.skew import fits_one_partition
 from careledger.session import literal_frame
 
 # The folder name under which Spark stores an empty key.
@@ -142,7 +142,7 @@ class Publication(ABC):
         names: Collection[str],
         stamps: Mapping[str, str] | None = None,
     ) -> list[Piece]:
-        """Make the named datasets hold exactly these rows, even none, and leave all others alone."""
+        """Make the named datasets hold exactly these rows, even none; others are left alone."""
         base = self.manifest()
         pieces = self.write(rows, names)
         if strays := {piece.dataset for piece in pieces} - set(names):
@@ -191,7 +191,9 @@ class Publication(ABC):
             stamps=kept_stamps | dict(stamps or {}),
             batches=base.batches | ({batch.writer: batch.number} if batch else {}),
         )
-        storage.create_text(self.spark, self._manifest_location(manifest.version), manifest.to_json())
+        storage.create_text(
+            self.spark, self._manifest_location(manifest.version), manifest.to_json()
+        )
 
     def _manifest_location(self, version: int) -> str:
         return f"{self.root}/manifests/{version:010}.json"
@@ -201,7 +203,7 @@ class Publication(ABC):
 
     def _gather(self, rows: DataFrame, names: Collection[str]) -> DataFrame:
         """Bring each dataset's rows together, in several tasks if the dataset is large."""
-        if not is_small(rows):
+        if not fits_one_partition(rows):
             return rows.hint("rebalance", self.key)
         # Rebalancing would leave a small input in one task, to create all its files one by one.
         tasks = 1 if len(names) == 1 else self.spark.sparkContext.defaultParallelism

@@ -119,16 +119,20 @@ def read_sheet(content: bytes, width: int) -> Iterator[pa.Array]:
                 yield pa.ListArray.from_arrays(range(0, len(texts) + 1, width), texts)
 
 
-def _cells(values: pa.Array, kind: int | None, opening: str) -> pa.Array:
-    join = pc.binary_join_element_wise
-    tag = pc.if_else(pc.match_substring_regex(values, r"^\s|\s$"), '<t xml:space="preserve">', "<t>")
+def _cells(column: pa.Array, kind: int | None, opening: str) -> pa.Array:
+    """A column's cells, with each distinct value marked up once."""
+    encoded, join = column.dictionary_encode(), pc.binary_join_element_wise
+    values = encoded.dictionary
+    tag = pc.if_else(
+        pc.match_substring_regex(values, r"^\s|\s$"), '<t xml:space="preserve">', "<t>"
+    )
     texts = _rewrite(values, r"[&<>\x00-\x1f\x{fffe}\x{ffff}]|_x", partial(_UNSAFE.sub, _escape))
     cells = join(f'{opening} t="inlineStr"><is>', tag, texts, "</t></is></c>", "")
     if kind is not TEXT:
         is_number = pc.match_substring_regex(values, r"^-?[0-9.]+(E[-+]?[0-9]+)?$")
         numbers = join(f'{opening} s="{kind}"><v>', values, "</v></c>", "")
         cells = pc.if_else(is_number, numbers, cells)
-    return cells.fill_null(f"{opening}/>")
+    return cells.take(encoded.indices).fill_null(f"{opening}/>")
 
 
 def _rewrite(values: pa.Array, pattern: str, change: Callable[[str], str]) -> pa.Array:

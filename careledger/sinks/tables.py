@@ -54,7 +54,9 @@ class StoredTable(Publication):
         if self.exists():
             stale = self.keys_of(self.read().join(withdrawn, withdrawn.columns, "left_semi"))
         if stale:
-            rows = rows.unionByName(self.read(stale).join(withdrawn, withdrawn.columns, "left_anti"))
+            rows = rows.unionByName(
+                self.read(stale).join(withdrawn, withdrawn.columns, "left_anti")
+            )
         self.append(rows, batch, replacing=stale)
 
     def compact(self, max_pieces: int = MAX_PIECES) -> None:

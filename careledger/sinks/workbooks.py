@@ -74,7 +74,9 @@ class WorkbookDatasets(Publication):
                     # Each attempt has its own files, and only a finished task's are committed.
                     part = f"{task.partitionId():07}-{sheet:04}-{task.taskAttemptId()}"
                     path = _file_path(run, key, name, part)
-                    count = write_sheet(f"{root}/{path}", header, chain([first], markup), sheet_rows)
+                    count = write_sheet(
+                        f"{root}/{path}", header, chain([first], markup), sheet_rows
+                    )
                     yield pa.record_batch({"name": [name], "path": [path], "rows": [count]})
 
         cells = [f"{to_cell(quoted(f.name), f.dataType)} AS _{i}" for i, f in enumerate(fields)]
@@ -89,7 +91,9 @@ class WorkbookDatasets(Publication):
         pieces = sorted(Piece(name, path, text, count) for name, path, count in files)
         for name in sorted(set(names) - {piece.dataset for piece in pieces}):
             path = _file_path(run, key, name, "empty")
-            pieces.append(Piece(name, path, text, write_sheet(f"{root}/{path}", header, iter(()), 1)))
+            pieces.append(
+                Piece(name, path, text, write_sheet(f"{root}/{path}", header, iter(()), 1))
+            )
         return pieces
 
     def read(self, names: Collection[str] | None = None, position: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampType
 
 from careledger.functions.calendar import REPORTING_ZONE
-from careledger.functions.dates import parse_day_first, wall_time
+from careledger.functions.dates import parse_day_first
 from careledger.functions.expressions import quoted
 
 ONE_DAY = dt.timedelta(days=1)
@@ -73,7 +73,9 @@ class DatabaseTable:
         moments = (start + span * step / self.connections for step in range(self.connections + 1))
         edges = sorted({moment.strftime(literal) for moment in moments})
         name = f'"{column.name}"'
-        return self.read(spark, [f"{name} >= {a} AND {name} < {b}" for a, b in zip(edges, edges[1:])])
+        return self.read(
+            spark, [f"{name} >= {a} AND {name} < {b}" for a, b in zip(edges, edges[1:])]
+        )
 
 
 # A DataFrame, a database table, or the location of a Parquet table.
@@ -106,7 +108,7 @@ def event_day(rows: DataFrame, date_column: str) -> Column:
 
 
 def within_days(rows: DataFrame, date_column: str, first_day: dt.date, last_day: dt.date) -> Column:
-    """True if :func:`event_day` lies in the window, in a form that a source can filter by itself."""
+    """True if :func:`event_day` lies in the window, in a form that a source can filter by."""
     column = F.col(quoted(date_column))
     kind = rows.select(column).schema[0].dataType
     if isinstance(kind, (StringType, DateType)):
@@ -114,11 +116,10 @@ def within_days(rows: DataFrame, date_column: str, first_day: dt.date, last_day:
     if isinstance(kind, NumericType):
         first_year = first_day.year + (first_day > dt.date(first_day.year, 1, 1))
         return column.between(first_year, last_day.year)
+    # A cast to a zoneless timestamp ignores the zone, so one spelling serves both kinds.
     start, stop = (
-        F.lit(f"{day} 00:00:00 {REPORTING_ZONE}").cast(kind)
-        if isinstance(kind, TimestampType)
-        else wall_time(day)
-        for day in (first_day, last_day + ONE_DAY)
+        F.concat(day.cast("string"), F.lit(f" 00:00:00 {REPORTING_ZONE}")).cast(kind)
+        for day in (F.lit(first_day.isoformat()), F.date_add(F.lit(last_day), 1))
     )
     return (column >= start) & (column < stop)
 
@@ -150,8 +151,8 @@ class DatabaseProcedures:
     """Calls routines inside a database, one connection per call.
 
     Spark reads a query and not a bare ``EXEC``, so ``template`` says how the database selects from
-    a routine. It gets the routine's quoted ``name``, its ``arguments`` as SQL literals, and ``call``,
-    the whole ``EXEC`` statement as a SQL literal. Typical templates:
+    a routine. It gets the routine's quoted ``name``, its ``arguments`` as SQL literals, and
+    ``call``, the whole ``EXEC`` statement as a SQL literal. Typical templates:
 
     - ``SELECT * FROM {name}({arguments})`` for a table-valued function
     - ``SELECT * FROM OPENQUERY(loopback, {call})`` for a procedure behind a linked server

@@ -103,7 +103,9 @@ def _fields(record: Column) -> Column:
 def parse_csv(files: DataFrame, with_records: bool = True) -> DataFrame:
     """:func:`parse_files` for the CSV files alone, in built-in functions throughout."""
     text = F.col("text")
-    decoded = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), "\\A\ufeff", "")
+    decoded = F.regexp_replace(
+        F.try_validate_utf8(F.col("content").cast("string")), "\\A\ufeff", ""
+    )
     verdict = (
         F.when(text.isNull() | text.rlike(r"\A(?:\r?\n)*+\z"), "unreadable")
         .when(F.rlike(text, _all_records(F.format_string("{%d}", F.col("width") - 1))), "ok")

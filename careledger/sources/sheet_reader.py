@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import posixpath
 import re
 import zipfile
@@ -40,7 +41,7 @@ def first_sheet(source: BinaryIO) -> Iterator[list[str | None]]:
         value_tag, inline_tag = prefix + "v", prefix + "is"
         sheet = book.findall("{*}sheets/{*}sheet")[0]
         (sheet_part,) = [links[link] for name, link in sheet.items() if name.endswith("}id")]
-        shared, formats = [], {}
+        shared, formats, column_index = [], {}, functools.cache(_column_index)
         if "sharedStrings" in links:
             shared = [_text(item) for item in _children(package, links["sharedStrings"], "*")]
         if "styles" in links:
@@ -59,9 +60,12 @@ def first_sheet(source: BinaryIO) -> Iterator[list[str | None]]:
                         value = show(float(value))
                     elif kind == "d":
                         value = _day_first(dt.datetime.fromisoformat(value))
-                if address := cell.get("r"):
-                    cells += [None] * (_column_index(address) - len(cells))
-                cells.append(value)
+                letters = cell.get("r", "").rstrip("0123456789")
+                if not letters or (index := column_index(letters)) == len(cells):
+                    cells.append(value)
+                else:
+                    cells += [None] * (index + 1 - len(cells))
+                    cells[index] = value
             yield cells
 
 
@@ -100,9 +104,9 @@ def _text(item: ElementTree.Element) -> str:
     return _ESCAPED_CHARACTER.sub(lambda m: chr(int(m[1], 16)), text) if "_x" in text else text
 
 
-def _column_index(address: str) -> int:
+def _column_index(letters: str) -> int:
     index = 0
-    for letter in address.rstrip("0123456789")[:3]:
+    for letter in letters[:3]:
         index = index * 26 + ord(letter) - 64
     return index - 1
 

@@ -16,7 +16,9 @@ from careledger.sinks.tables import StoredTable
 from careledger.streaming.runner import StreamJob
 
 
-def summary_stream(bookings: DataFrame, agenda: DataFrame, services: DataFrame, root: str) -> StreamJob:
+def summary_stream(
+    bookings: DataFrame, agenda: DataFrame, services: DataFrame, root: str
+) -> StreamJob:
     """Keep the summary current, recomputing the days that each batch touches."""
     stored = running_summary(agenda, services, root)
     return StreamJob(bookings, root, stored.absorb, stored.read)
@@ -32,7 +34,9 @@ def rebooking_stream(bookings: DataFrame, root: str) -> StreamJob:
 
 def booking_exceptions(bookings: DataFrame, services: DataFrame) -> DataFrame:
     """One row per cleaned booking and ``audit`` that it fails: ``unmapped`` or ``visit_type``."""
-    failed = F.array(F.when(F.col("incomplete"), "unmapped"), F.when(has_visit_type_error(), "visit_type"))
+    failed = F.array(
+        F.when(F.col("incomplete"), "unmapped"), F.when(has_visit_type_error(), "visit_type")
+    )
     audited = map_services(bookings, services).withColumn("audit", F.explode(failed))
     return audited.where("audit IS NOT NULL").select(
         "row_ord", "audit", "booking_id", "site", "service", "visit_type"

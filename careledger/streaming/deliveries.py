@@ -37,7 +37,9 @@ def landed_report_stream(files: DataFrame, root: str) -> StreamJob:
             current = parsed.join(outranked, ["folder", "format"], "left_anti")
             rows = bind_records(current, ["folder", "format", "row_no"], BOOKINGS)
             superseded = verdicts.where("format = 'csv'").select("folder")
-            records.replace_matching(rows.withColumn("bucket", hash_bucket(spark, "folder")), superseded, batch)
+            records.replace_matching(
+                rows.withColumn("bucket", hash_bucket(spark, "folder")), superseded, batch
+            )
         for table in (records, arrivals, quarantine):
             table.compact()
 

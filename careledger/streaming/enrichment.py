@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.operators.columns import append_by_name
-from careledger.operators.joins import having_partner
+from careledger.operators.joins import having_partner, narrow_to
 from careledger.plans.appointments.detail import PAIR_COLUMNS, agenda_partners, pair_with_agenda
 from careledger.plans.appointments.inputs import clean_report
 from careledger.sinks.publication import Batch
@@ -34,7 +34,7 @@ def enrichment_stream(bookings: DataFrame, agenda: DataFrame, root: str) -> Stre
             new = scratch.materialise(rows)
             # The result is committed first; until then `received` holds only earlier batches.
             if not enriched.manifest().holds(batch):
-                pairs = _new_pairs(new, received.read_or_empty(new))
+                pairs = _new_pairs(new, narrow_to(received.read_or_empty(new), new, "booking_id"))
                 waiting = _with_ids_of(enriched.read_or_empty(pairs, ["waiting"]), new, keep=False)
                 enriched.append(pairs.unionByName(waiting), batch, replacing=["waiting"])
             received.append(new.where("booking_id IS NOT NULL"), batch)
@@ -61,11 +61,7 @@ def _with_ids_of(bookings: DataFrame, new: DataFrame, keep: bool = True) -> Data
 
 
 def _new_pairs(new: DataFrame, old: DataFrame) -> DataFrame:
-    """New bookings with all their partners, and old bookings with their new ones.
-
-    The history is first narrowed to the batch's ids, so a small batch never shuffles it.
-    """
-    known = having_partner(_partners(old), _bookings(new), ["booking_id"], row_id=["agenda_row_ord"])
-    arrived = pair_with_agenda(_bookings(new), known.unionByName(_partners(new)))
+    """New bookings with all their partners, and old bookings with their new ones."""
+    arrived = pair_with_agenda(_bookings(new), _partners(new.unionByName(old)))
     revisited = pair_with_agenda(_with_ids_of(_bookings(old), new), _partners(new))
     return arrived.unionByName(revisited).selectExpr(*PAIR_COLUMNS, _STATE)

@@ -16,14 +16,18 @@ def _root(spark: SparkSession, root: str | None) -> str:
     return root or scratch_folder(spark, "stream")
 
 
-def stream_appointment_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_appointment_summary(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """The appointment summary, kept up to date from a stream of bookings."""
     bookings = stream_table(spark, data_dir, "bookings")
     agenda, services = (read_table(spark, data_dir, name) for name in ("agenda", "services"))
     return appointments.summary_stream(bookings, agenda, services, _root(spark, root)).catch_up()
 
 
-def stream_slot_rebookings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_slot_rebookings(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Every booking's slot label, revised as late bookings arrive."""
     bookings = stream_table(spark, data_dir, "bookings")
     return appointments.rebooking_stream(bookings, _root(spark, root)).catch_up()
@@ -54,7 +58,9 @@ def stream_period_refresh(spark: SparkSession, data_dir: str, root: str | None =
     return extracts.period_stream(consults, "requested_at", _root(spark, root)).catch_up()
 
 
-def stream_record_usage_daily(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_record_usage_daily(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Clinical-record usage per day, site and kind, counting repeated deliveries once."""
     usage = stream_table(spark, data_dir, "record_usage")
     return extracts.usage_stream(usage, _root(spark, root)).catch_up()

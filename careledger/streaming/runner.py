@@ -39,7 +39,9 @@ class StreamJob:
             return self.read()
         except FileNotFoundError:
             # Nothing has arrived yet; an empty batch gives the tables their columns.
-            self.absorb(literal_frame(self.source.sparkSession, [], self.source.schema), Batch("empty"))
+            self.absorb(
+                literal_frame(self.source.sparkSession, [], self.source.schema), Batch("empty")
+            )
             return self.read()
 
     def _absorb_numbered(self, rows: DataFrame, number: int) -> None:

@@ -1,4 +1,4 @@
-"""Small made-up tables that are all edge cases: hot keys, ties, nulls, blanks and boundary times."""
+"""Small made-up tables that are all edge cases: hot keys, ties, nulls, blanks, boundary times."""
 
 from __future__ import annotations
 
@@ -25,12 +25,15 @@ _REPORT_VALUES = {
     "payer": ["A"] * 4 + ["a", "B", "", None],
     "patient_id": ["P1"] * 4 + ["P2", "P3", "", None],
     "status": ["CANCELADA", "cancelada", "ATENDIDA", "Atendida", "INATENCION", "INATENCIÓN",
-               "INCUMPLIDA", "REPROGRAMADA", "no reprogramada", "SITE", "a.b`c", " CANCELADA", "", None],
+               "INCUMPLIDA", "REPROGRAMADA", "no reprogramada", "SITE", "a.b`c", " CANCELADA",
+               "", None],
     "visit_type": ["PRIMER VEZ", "primer vez", "CONTROL", "REMISION", "1RA VEZ", "", None],
     "affiliation": ["SUBSIDIADO", "contributivo", "VINCULADO", "OTRO", "NO_ASEGURADO", "", None],
     "assignment_type": ["EXTRA", "normal", "OTRA", "", None],
     "duration": ["00:20:00", "1:2:3", "24:00:00", "00:60:00", "20", "", None],
-    "service": ["GENERAL"] * 4 + ["\tgeneral\xa0", "Odontología", "odontologia", "null", " ", "", None],
+    "service": ["GENERAL"] * 4 + [
+        "\tgeneral\xa0", "Odontología", "odontologia", "null", " ", "", None
+    ],
     "nationality": ["CO", "VE", "", None],
     "locality_name": ["L1", "L2", None],
     "patient_name": ['Ana "la" <Díaz> & _x0041_', "two\r\nlines\x01", None],
@@ -41,7 +44,9 @@ _DAYS = [dt.datetime(2025, 12, 31), dt.datetime(2026, 1, 17), dt.datetime(2026,
          dt.datetime(2026, 3, 10), dt.datetime(2026, 4, 1)]
 _NUDGES = [dt.timedelta(microseconds=n) for n in (-1, 0, 0, 1)]
 _EVENTS = [day + nudge for day in _DAYS for nudge in _NUDGES] + [dt.datetime(2000, 1, 1), None]
-_RUN_HOURS = [dt.timedelta(hours=h, minutes=m) for h, m in ((5, 0), (6, 10), (7, 0), (7, 30), (8, 0))]
+_RUN_HOURS = [
+    dt.timedelta(hours=h, minutes=m) for h, m in ((5, 0), (6, 10), (7, 0), (7, 30), (8, 0))
+]
 _RECORDED = [day + hour + nudge for day in _DAYS for hour in _RUN_HOURS for nudge in _NUDGES]
 _MONEY = [Decimal("0.01"), Decimal("-12.50"), Decimal("1234567890123456.78"), None]
 _CODES = ["001"] * 3 + ["002", "", None]
@@ -65,41 +70,60 @@ def write_awkward_tables(folder: Path, rows: int = 240) -> str:
         "bookings": draw(**_REPORT_VALUES),
         "agenda": draw(rows // 4, **_REPORT_VALUES),
         "services": [
-            {"service": " General", "specialty_group": "G", "service_line": "L", "service_class": "C"},
+            {
+                "service": " General",
+                "specialty_group": "G",
+                "service_line": "L",
+                "service_class": "C",
+            },
+            {"service": "\t", "service_class": "C"},
             *draw(8, service=["GENERAL", "odontología", " ", "", None], specialty_group=mapped,
                   service_line=mapped, service_class=mapped),
         ][:rows],
         "report_files": [
-            {"path": f"d{number}/notes.txt", "landed_at": _DAYS[0], "share_url": url, "content": b""}
+            {
+                "path": f"d{number}/notes.txt",
+                "landed_at": _DAYS[0],
+                "share_url": url,
+                "content": b"",
+            }
             for number, url in enumerate([None, "", "a?b?c", "a#b", "?"][:rows])
         ],
         "extract_jobs": draw(
             rows // 8, name=["a", "a", "b/../é", "", None], format=["csv", "xlsx", "pdf", None],
-            source=["discharges", "record_usage", "agenda", "pharmacy_stock", "obligations", "x", None],
+            source=[
+                "discharges", "record_usage", "agenda", "pharmacy_stock", "obligations", "x", None
+            ],
             start_day=[-1, -15, -75, 3, None], end_day=[-1, -1, 5, None], add_day=[0, 1, 1, None],
             monthly=[True, False, None], fixed_year=[None, None, None, 2026],
             grain=["range", "month", "year", "snapshot", "Snapshot", None],
         ),
-        "discharges": draw(patient_id=_CODES, site=_CODES, admitted_at=_EVENTS, discharged_at=_EVENTS,
-                           summary_note=_NOTES, recorded_at=_RECORDED),
+        "discharges": draw(
+            patient_id=_CODES, site=_CODES, admitted_at=_EVENTS, discharged_at=_EVENTS,
+            summary_note=_NOTES, recorded_at=_RECORDED),
         "inpatient_consults": with_copies("consult_id", draw(
-            stay_id=[1, 1, 1, 2, 3, 999, None], site=_CODES, requested_at=_EVENTS, answered_at=_EVENTS,
+            stay_id=[
+                1, 1, 1, 2, 3, 999, None
+            ], site=_CODES, requested_at=_EVENTS, answered_at=_EVENTS,
             reason=_NOTES, reply=_NOTES, recorded_at=_RECORDED)),
         "production_lines": draw(
             line_id=[1] * 20 + list(range(40)), invoice_no=_CODES, patient_id=_CODES, site=_CODES,
-            diagnosis_code=_CODES, served_at=_EVENTS, quantity=_COUNTS, amount=_MONEY, remark=_NOTES,
-            recorded_at=_RECORDED),
+            diagnosis_code=_CODES, served_at=_EVENTS, quantity=_COUNTS, amount=_MONEY,
+            remark=_NOTES, recorded_at=_RECORDED),
         "record_usage": with_copies("entry_id", draw(
             record_kind=["history", "register", "History", "", None], doctor_id=_CODES, site=_CODES,
             written_at=_EVENTS, remark=_NOTES, recorded_at=_RECORDED)),
         "pharmacy_issues": with_copies(
-            "revision", [row | {"issue_id": chance.choice([1] * 20 + list(range(40)))} for row in issues]),
+            "revision", [
+                row | {"issue_id": chance.choice([1] * 20 + list(range(40)))} for row in issues
+            ]),
         "pharmacy_stock": draw(
             store_id=[1, 3, None], drug_code=_CODES, on_hand=_COUNTS, unit_cost=_MONEY,
             expires_on=[dt.date(2026, 3, 31), dt.date(2026, 4, 1), dt.date(1900, 1, 1), None],
             storage_note=_NOTES),
-        "obligations": draw(obligation_id=[1, 2], contract_no=_CODES, fiscal_year=[2025, 2026, None],
-                            issued_on=[dt.date(2025, 12, 31), None], amount=_MONEY, subject=_NOTES),
+        "obligations": draw(
+            obligation_id=[1, 2], contract_no=_CODES, fiscal_year=[2025, 2026, None],
+            issued_on=[dt.date(2025, 12, 31), None], amount=_MONEY, subject=_NOTES),
     }
     for name, made in tables.items():
         pq.write_table(arrow_table(name, made), folder / f"{name}.parquet")

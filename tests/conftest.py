@@ -58,7 +58,9 @@ def empty(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(spark):
     """Make small inputs take the paths of large ones: no broadcasts, and hot groups split."""
-    large = {SMALL_INPUT_BYTES[0]: 0, MIN_CHUNK_ROWS[0]: 2, "spark.sql.autoBroadcastJoinThreshold": -1}
+    large = {
+        SMALL_INPUT_BYTES[0]: 0, MIN_CHUNK_ROWS[0]: 2, "spark.sql.autoBroadcastJoinThreshold": -1
+    }
     with settings(spark, large):
         yield
 

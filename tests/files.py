@@ -30,19 +30,25 @@ def package_bytes(rows: str, shared: str = "", styles: str = "", from_1904: bool
     """A workbook whose first sheet, stored as its second part, has the given row markup."""
 
     def links(**targets):
-        listed = [f'<Relationship Id="{i}" Type="{LINK}/{k}" Target="{t}"/>' for i, (k, t) in targets.items()]
+        listed = [
+            f'<Relationship Id="{i}" Type="{LINK}/{k}" Target="{t}"/>'
+            for i, (k, t) in targets.items()
+        ]
         return f"<Relationships>{''.join(listed)}</Relationships>"
 
     parts = {
         "_rels/.rels": links(r1=("officeDocument", "xl/workbook.xml")),
         "xl/_rels/workbook.xml.rels": links(
-            r1=("worksheet", "worksheets/sheet1.xml"), r2=("worksheet", "/xl/worksheets/sheet2.xml"),
+            r1=("worksheet", "worksheets/sheet1.xml"), r2=(
+                "worksheet", "/xl/worksheets/sheet2.xml"
+            ),
             r3=("styles", "styles.xml"), r4=("sharedStrings", "sharedStrings.xml")),
         "xl/workbook.xml": f"""<workbook xmlns="{MAIN}" xmlns:r="{LINK}">
             <workbookPr date1904="{from_1904:d}"/>
             <sheets><sheet name="B" r:id="r2"/><sheet name="A" r:id="r1"/></sheets></workbook>""",
         "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{MAIN}"><sheetData/></worksheet>',
-        "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>',
+        "xl/worksheets/sheet2.xml": f"""<worksheet xmlns="{MAIN}">
+            <sheetData>{rows}</sheetData></worksheet>""",
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{shared}</sst>',
         "xl/styles.xml": f'<styleSheet xmlns="{MAIN}">{styles}</styleSheet>',
     }
@@ -91,14 +97,18 @@ def sheet_rows(content: bytes) -> list[list[str | None]]:
         return minidom.parseString(package.read(f"xl/{part}")).getElementsByTagName(tag)
 
     def text(node, tag):
-        return "".join(t.data for element in node.getElementsByTagName(tag) for t in element.childNodes)
+        return "".join(
+            t.data for element in node.getElementsByTagName(tag) for t in element.childNodes
+        )
 
     first = elements("workbook.xml", "sheet")[0].getAttribute("r:id")
     links = elements("_rels/workbook.xml.rels", "Relationship")
     (sheet,) = [link.getAttribute("Target") for link in links if link.getAttribute("Id") == first]
     shared = [text(item, "t") for item in elements("sharedStrings.xml", "si")]
     styles = elements("styles.xml", "cellXfs")[0].getElementsByTagName("xf")
-    from_1904 = [p for p in elements("workbook.xml", "workbookPr") if p.getAttribute("date1904") == "1"]
+    from_1904 = [
+        p for p in elements("workbook.xml", "workbookPr") if p.getAttribute("date1904") == "1"
+    ]
     epoch = dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 30)
     letters = [a + chr(b) for a in ("", "A", "B") for b in range(65, 91)]
 

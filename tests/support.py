@@ -23,7 +23,7 @@ def schema_of(name: str) -> StructType:
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
-    """Rows of a declared table. Omitted columns are null, but for the first, which counts from 1."""
+    """Rows of a declared table. Omitted columns are null, but the first counts from 1."""
     schema = to_arrow_schema(schema_of(name))
     return pa.Table.from_pylist([{schema.names[0]: n} | r for n, r in enumerate(rows, 1)], schema)
 

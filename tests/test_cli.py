@@ -12,7 +12,9 @@ from tests.support import stored_rows
 
 @pytest.fixture
 def run(spark, tiny, out, tmp_path):
-    return lambda command: main([*shlex.split(command.format(data=tiny, tmp=tmp_path, out=out)), "--output", out])
+    return lambda command: main(
+        [*shlex.split(command.format(data=tiny, tmp=tmp_path, out=out)), "--output", out]
+    )
 
 
 @pytest.mark.parametrize(
@@ -21,13 +23,17 @@ def run(spark, tiny, out, tmp_path):
         ("appointments --bookings {data}/bookings.parquet --agenda {data}/agenda.parquet"
          " --services {data}/services.parquet", "summary-*.xlsx"),
         ("validate --data {data}", "*.parquet"),
-        ("nightly consults --data {data} --date 2026-02-01 --until 2026-02-02", "consults_20260201_20260228-*.xlsx"),
+        (
+            "nightly consults --data {data} --date 2026-02-01 --until 2026-02-02",
+            "consults_20260201_20260228-*.xlsx",
+        ),
         ("nightly production --data {data} --date 2026-02-01 --resume", "production_202601-*.xlsx"),
         ("inventory --data {data}", "inventory-*.xlsx"),
         ("obligations --data {data} --year 2025", "obligations_2025-*.xlsx"),
         ("night --data {data} --date 2026-03-10", "run_date=2026-03-10"),
         ("window --source {data}/discharges.parquet --column admitted_at --name stays"
-         " --date 2026-01-01 --until 2026-01-31 --format csv", "dataset=stays_20260101_20260131/*.csv"),
+         " --date 2026-01-01 --until 2026-01-31 --format csv",
+         "dataset=stays_20260101_20260131/*.csv"),
         ("refresh --data {data} --date 2026-03-10 --look-back 15", "period=202602"),
         ("merge --data {data}", "period=202601"),
         ("report wait_trend --data {data} --format parquet", "dataset=wait_trend/*.parquet"),
@@ -40,11 +46,22 @@ def test_command(run, out, command, written):
     assert list(Path(out).rglob(written))
 
 
+def test_status_tells_current_files_from_superseded_runs(run, capsys):
+    for _ in range(2):
+        run("inventory --data {data}")
+    run("status")
+    dataset, file, heading, old_run = map(str.strip, capsys.readouterr().out.splitlines())
+    assert (dataset, heading) == ("inventory", "(superseded)")
+    assert file.endswith(".xlsx") and not file.startswith(old_run)
+
+
 def test_train_and_then_score(spark, run, tiny, out):
     run("train --data {data}")
     run("score --data {data} --models '{out}' --format parquet")
     scored = StoredTable(spark, out)
-    assert scored.size("no_show")[0] == scored.size("wait_days")[0] == len(stored_rows(tiny, "bookings"))
+    assert scored.size("no_show")[0] == scored.size("wait_days")[0] == len(
+        stored_rows(tiny, "bookings")
+    )
 
 
 def test_deliveries(spark, run, tiny, out, tmp_path):

@@ -15,7 +15,9 @@ FEBRUARY = dt.date(2026, 2, 1), dt.date(2026, 2, 28)
 
 @pytest.fixture(scope="module")
 def lines(spark, awkward):
-    columns = ["line_id", "served_at", "date(served_at) AS served_on", "amount", "site", "recorded_at"]
+    columns = [
+        "line_id", "served_at", "date(served_at) AS served_on", "amount", "site", "recorded_at"
+    ]
     return read_table(spark, awkward, "production_lines").selectExpr(*columns)
 
 
@@ -28,7 +30,9 @@ def database(lines):
 
 @pytest.mark.parametrize("split_column", [None, "line_id"])
 @pytest.mark.parametrize("date_column", ["served_at", "served_on"])
-def test_a_window_is_read_in_parallel_and_filtered_by_the_database(spark, lines, database, date_column, split_column):
+def test_a_window_is_read_in_parallel_and_filtered_by_the_database(
+    spark, lines, database, date_column, split_column
+):
     source = extracts.DatabaseTable(database, "lines", split_column, connections=5)
     rows = extracts.window_extract(spark, source, date_column, *FEBRUARY)
     expected = bag(extracts.window_extract(spark, lines, date_column, *FEBRUARY))
@@ -41,19 +45,27 @@ def test_adjacent_windows_share_and_lose_no_row_in_any_session_zone(spark, lines
     edges = [dt.date(2000, 1, 1), dt.date(2026, 2, 1), dt.date(2026, 3, 1), dt.date(2027, 1, 1)]
     for zone, first, after in zip(["UTC", "Asia/Tokyo", "America/Bogota"], edges, edges[1:]):
         with settings(spark, {"spark.sql.session.timeZone": zone}):
-            found += bag(extracts.window_extract(spark, source, "served_at", first, after - dt.timedelta(1)))
+            found += bag(
+                extracts.window_extract(spark, source, "served_at", first, after - dt.timedelta(1))
+            )
     assert found == bag(lines.where("served_at IS NOT NULL"))
 
 
 def test_a_year_and_a_snapshot(spark, lines, database):
     source = extracts.DatabaseTable(database, "lines", "line_id", connections=3)
     assert bag(extracts.snapshot_extract(spark, source)) == bag(lines)
-    assert bag(extracts.year_extract(spark, source, "served_at", 2025)) == bag(lines.where("year(served_at) = 2025"))
+    assert bag(extracts.year_extract(spark, source, "served_at", 2025)) == bag(
+        lines.where("year(served_at) = 2025")
+    )
 
 
 def test_a_nightly_job_takes_a_database_table(spark, lines, database, out):
     published = [
-        bag(jobs.publish_production(spark, source, f"{out}/{index}", dt.date(2026, 3, 1), dict).read())
+        bag(
+            jobs.publish_production(
+                spark, source, f"{out}/{index}", dt.date(2026, 3, 1), dict
+            ).read()
+        )
         for index, source in enumerate([lines, extracts.DatabaseTable(database, "lines")])
     ]
     assert published[0] and published[0] == published[1]
@@ -69,5 +81,6 @@ def test_a_routine_is_called_through_its_template(spark, lines, database):
 def test_routine_names_and_arguments_are_quoted(database):
     linked = extracts.DatabaseProcedures(database, "SELECT * FROM OPENQUERY(loopback, {call})")
     assert linked.statement('dbo.BY "WARD"', "20260201", "20260301") == (
-        """SELECT * FROM OPENQUERY(loopback, 'EXEC "dbo"."BY ""WARD\"\"\" ''20260201'', ''20260301''')"""
+        "SELECT * FROM OPENQUERY(loopback, "
+        """'EXEC "dbo"."BY ""WARD\"\"\" ''20260201'', ''20260301''')"""
     )

@@ -54,17 +54,24 @@ def test_distinct_patients_are_within_five_percent(spark, data_dir):
 
 def test_distinct_patients_stay_close_far_beyond_the_size_of_a_sketch(spark):
     visits = spark.range(900_000).selectExpr(
-        "string(id % 400000) AS patient_id", "string(id % 3) AS site", "'1/2/2026' AS appt_date", "'ATENDIDA' AS status"
+        "string(id % 400000) AS patient_id",
+        "string(id % 3) AS site",
+        "'1/2/2026' AS appt_date",
+        "'ATENDIDA' AS status",
     )
     overall = patients.distinct_patients(visits).where("period IS NULL AND site IS NULL").first()
     assert overall.patients == pytest.approx(400_000, rel=0.05)
 
 
-@pytest.mark.parametrize("scale, least_area, calibration", [("sf0.01", 0.56, 0.05), ("sf0.1", 0.62, 0.03)])
+@pytest.mark.parametrize(
+    "scale, least_area, calibration", [("sf0.01", 0.56, 0.05), ("sf0.1", 0.62, 0.03)]
+)
 def test_no_show_model_ranks_and_is_calibrated(spark, data_root, scale, least_area, calibration):
     scored = queries.no_show_model(spark, str(data_root / scale)).toPandas()
     missed, kept = scored.no_show.sum(), (~scored.no_show).sum()
-    area = (scored.probability.rank()[scored.no_show].sum() - missed * (missed + 1) / 2) / (missed * kept)
+    area = (
+        scored.probability.rank()[scored.no_show].sum() - missed * (missed + 1) / 2
+    ) / (missed * kept)
     assert area >= least_area
     assert scored.probability.mean() == pytest.approx(scored.no_show.mean(), abs=calibration)
 
@@ -76,7 +83,9 @@ def test_wait_model_beats_the_overall_median(spark, data_root, scale):
     median = past.wait_days[past.appt_date < CUT_OFF].median()
     scored = queries.wait_days_model(spark, data_dir).toPandas()
     assert len(scored) == (past.appt_date >= CUT_OFF).sum()
-    assert (scored.predicted_wait - scored.wait_days).abs().mean() <= 0.85 * (median - scored.wait_days).abs().mean()
+    assert (
+        scored.predicted_wait - scored.wait_days
+    ).abs().mean() <= 0.85 * (median - scored.wait_days).abs().mean()
 
 
 @pytest.mark.parametrize("scale, ratio", [("sf0.01", 1.0), ("sf0.1", 0.9)])
@@ -96,12 +105,17 @@ def test_forecast_beats_each_sites_mean(spark, data_root, scale, ratio):
 def test_forecasts_ignore_the_days_that_they_forecast(spark, small):
     bookings, last_day = read_table(spark, small, "bookings"), CUT_OFF.replace(day=31)
     without_march = bookings.where("NOT endswith(appt_date, '3/2026')")
-    forecasts = [bag(demand.forecast_days(b, CUT_OFF, last_day).drop("actual")) for b in (bookings, without_march)]
+    forecasts = [
+        bag(demand.forecast_days(b, CUT_OFF, last_day).drop("actual"))
+        for b in (bookings, without_march)
+    ]
     assert forecasts[0] == forecasts[1]
 
 
 @pytest.mark.parametrize("history", ["awkward", "empty"])
-def test_saved_models_score_unseen_bookings_without_looking_at_the_outcome(spark, request, history, out):
+def test_saved_models_score_unseen_bookings_without_looking_at_the_outcome(
+    spark, request, history, out
+):
     past = read_table(spark, request.getfixturevalue(history), "bookings")
     outcomes = [{"status": "ATENDIDA", "admission_id": "I1"}, {"status": "INCUMPLIDA"}, {}]
     new = table(spark, "bookings", [{"site": "NUEVA"} | outcome for outcome in outcomes])

@@ -61,24 +61,34 @@ def test_a_resumed_backfill_completes_the_rest_without_redoing_any(spark, tiny,
     assert len(done) == 2
     resumed = jobs.publish_discharges(spark, stays, out, SEASON, resume=True)
     assert all(resumed.locations()[name] == files for name, files in done.items())
-    assert bag(resumed.read()) == bag(jobs.publish_discharges(spark, stays, f"{out}2", SEASON).read())
+    assert bag(resumed.read()) == bag(
+        jobs.publish_discharges(spark, stays, f"{out}2", SEASON).read()
+    )
 
 
 def line(line_id, diagnosis_code, amount, **others):
     moments = {"served_at": YESTERDAY, "recorded_at": YESTERDAY, "quantity": 1, "patient_id": "P"}
-    return {"line_id": line_id, "diagnosis_code": diagnosis_code, "amount": Decimal(amount)} | moments | others
+    return {
+        "line_id": line_id, "diagnosis_code": diagnosis_code, "amount": Decimal(amount)
+    } | moments | others
 
 
 def test_production_counts_a_service_once_whatever_its_diagnoses(spark):
-    lines = [line(1, "A", 10), line(1, "B", 10), line(1, "B", 10), line(2, None, -4, invoice_no="F1")]
+    lines = [
+        line(1, "A", 10), line(1, "B", 10), line(1, "B", 10), line(2, None, -4, invoice_no="F1")
+    ]
     (row,) = production_report(table(spark, "production_lines", lines)).collect()
     assert (row.period, row.services, row.reversals, row.patients) == ("202602", 2, 1, 1)
-    assert (row.diagnoses, row.undiagnosed_services, row.amount, row.uninvoiced_amount) == (2, 1, 6, 10)
+    assert (
+        row.diagnoses, row.undiagnosed_services, row.amount, row.uninvoiced_amount
+    ) == (2, 1, 6, 10)
 
 
 def test_a_transform_sees_one_staged_month_and_its_failure_changes_nothing(spark, out):
     january = {"served_at": dt.datetime(2026, 1, 5), "recorded_at": dt.datetime(2026, 1, 6)}
-    lines = table(spark, "production_lines", [line(1, "A", 10), line(2, "A", 5), line(3, "A", 1, **january)])
+    lines = table(
+        spark, "production_lines", [line(1, "A", 10), line(2, "A", 5), line(3, "A", 1, **january)]
+    )
     nights = Days(dt.date(2026, 2, 1), NIGHT)
 
     def count(tables):
@@ -92,7 +102,9 @@ def test_a_transform_sees_one_staged_month_and_its_failure_changes_nothing(spark
         jobs.publish_production(spark, lines, out, NIGHT, count, "absent")
     with pytest.raises(Exception, match="broken"):
         jobs.publish_production(
-            spark, lines, out, NIGHT, lambda t: {"production": t["production"].where("isnull(raise_error('broken'))")}
+            spark, lines, out, NIGHT, lambda t: {
+                "production": t["production"].where("isnull(raise_error('broken'))")
+            }
         )
     assert dict(published.read().collect()) == {"production_202601": 1, "production_202602": 2}
     by_default = jobs.publish_production(spark, lines, out, NIGHT, staging_format="csv")
@@ -100,7 +112,9 @@ def test_a_transform_sees_one_staged_month_and_its_failure_changes_nothing(spark
 
 
 def test_the_inventory_follows_only_a_successful_consumption_run(spark, tiny, out):
-    issues, stock = (read_table(spark, tiny, name) for name in ("pharmacy_issues", "pharmacy_stock"))
+    issues, stock = (
+        read_table(spark, tiny, name) for name in ("pharmacy_issues", "pharmacy_stock")
+    )
     with pytest.raises(Exception, match="revision"):
         jobs.publish_pharmacy(spark, issues.drop("revision"), stock, out, NIGHT)
     assert not WorkbookDatasets(spark, out).exists()
@@ -114,7 +128,9 @@ def test_a_year_replaces_only_itself(spark, out):
     rows = table(spark, "obligations", [{"fiscal_year": year} for year in (2025, 2026, 2026, None)])
     for year in (2025, 2026, 2026):
         published = jobs.publish_obligations(spark, rows, out, year)
-    assert Counter(values(published.read(), "dataset")) == {"obligations_2025": 1, "obligations_2026": 2}
+    assert Counter(values(published.read(), "dataset")) == {
+        "obligations_2025": 1, "obligations_2026": 2
+    }
 
 
 def test_a_zoned_timestamp_falls_on_its_day_in_the_reporting_zone(spark):
@@ -125,16 +141,28 @@ def test_a_zoned_timestamp_falls_on_its_day_in_the_reporting_zone(spark):
 
 def test_the_outpatient_night_stages_and_keeps_its_work_but_publishes_the_summary(spark, out):
     visit = {"booking_id": "1", "payer": "A", "site": "S", "service": "s", "status": "ATENDIDA"}
-    bookings = table(spark, "bookings", [visit | {"appt_date": day} for day in ("1/2/2026", "2/2/2026")])
-    entry = {"booking_id": "1", "booked_on": "x", "appt_date": "02/02/2026", "assignment_type": "EXTRA"}
-    agenda, services = table(spark, "agenda", [entry]), table(spark, "services", [{"service": "s", "service_class": "C"}])
+    bookings = table(
+        spark, "bookings", [visit | {"appt_date": day} for day in ("1/2/2026", "2/2/2026")]
+    )
+    entry = {
+        "booking_id": "1", "booked_on": "x", "appt_date": "02/02/2026", "assignment_type": "EXTRA"
+    }
+    agenda, services = table(spark, "agenda", [entry]), table(
+        spark, "services", [{"service": "s", "service_class": "C"}]
+    )
     first, second = "summary_20260201_20260201", "summary_20260202_20260202"
 
-    published = jobs.publish_outpatient(spark, bookings, agenda, services, out, Days(NIGHT, dt.date(2026, 2, 3)))
-    assert dict(published.read().select("dataset", "effective").collect()) == {first: None, second: 0}
+    published = jobs.publish_outpatient(
+        spark, bookings, agenda, services, out, Days(NIGHT, dt.date(2026, 2, 3))
+    )
+    assert dict(
+        published.read().select("dataset", "effective").collect()
+    ) == {first: None, second: 0}
     staged = CsvDatasets(spark, f"{out}/staging/agenda")
     assert sorted(staged.locations()) == ["agenda_20260201_20260201", "agenda_20260202_20260202"]
-    assert sorted(values(WorkbookDatasets(spark, f"{out}/work/unmapped").read(), "dataset")) == [first, second]
+    assert sorted(
+        values(WorkbookDatasets(spark, f"{out}/work/unmapped").read(), "dataset")
+    ) == [first, second]
 
     jobs.publish_outpatient(spark, bookings.where("false"), agenda, services, out, NIGHT)
     assert values(published.read(), "dataset") == [second]
@@ -159,25 +187,37 @@ def test_a_bad_job_stops_no_other_and_a_restart_runs_only_the_unfinished(spark,
         return record.orderBy("job_id").collect()
 
     first = run(record_usage=usage, discharges=f"{out}/unreachable")
-    assert [job.status for job in first] == ["published", "failed", "invalid", "unknown_source", "invalid"]
+    assert [job.status for job in first] == [
+        "published", "failed", "invalid", "unknown_source", "invalid"
+    ]
     assert "unreachable" in first[1].message
     second = run(record_usage=usage.where("false"), discharges=stays)
     assert second[0] == first[0] and second[0].row_count == usage.count()
     assert second[1].status == "published"
     assert list(local_files(CsvDatasets(spark, f"{out}/job_1"), "record_usage")[0].glob("*.csv"))
-    assert local_files(WorkbookDatasets(spark, f"{out}/job_2"), second[1].dataset)[0].suffix == ".xlsx"
+    assert local_files(
+        WorkbookDatasets(spark, f"{out}/job_2"), second[1].dataset
+    )[0].suffix == ".xlsx"
 
 
 def test_routines_get_their_window_or_year_and_any_result_lands(spark, out):
-    spark.sql("""CREATE OR REPLACE TEMPORARY FUNCTION echo(a STRING DEFAULT NULL, b STRING DEFAULT NULL)
+    spark.sql("""CREATE OR REPLACE TEMPORARY FUNCTION
+                 echo(a STRING DEFAULT NULL, b STRING DEFAULT NULL)
                  RETURNS TABLE RETURN SELECT a AS low, b AS high""")
     descriptors = table(spark, "extract_jobs", [
         descriptor("s", add_day=0), descriptor("s", monthly=True), descriptor("s", fixed_year=2026),
         descriptor("s", fixed_year=2026, grain="snapshot"),
     ])
-    catalogue.run_catalogue(descriptors, catalogue.from_procedures(spark_procedures, {"s": "echo"}), out, NIGHT)
-    landed = [publishing.FILE_FORMATS["xlsx"](spark, f"{out}/job_{n}").read().first() for n in (1, 2, 3, 4)]
+    catalogue.run_catalogue(
+        descriptors, catalogue.from_procedures(spark_procedures, {"s": "echo"}), out, NIGHT
+    )
+    landed = [
+        publishing.FILE_FORMATS["xlsx"](spark, f"{out}/job_{n}").read().first()
+        for n in (1, 2, 3, 4)
+    ]
     assert landed == [
-        ("s_20260201_20260201", "20260201", "20260201"), ("s_20260201_20260228", "20260201", "20260301"),
+        ("s_20260201_20260201", "20260201", "20260201"), (
+            "s_20260201_20260228", "20260201", "20260301"
+        ),
         ("s_2026", "2026", None), ("s", None, None),
     ]

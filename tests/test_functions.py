@@ -22,11 +22,17 @@ def apply(spark, function, texts):
 
 
 def texts_of(*pieces):
-    return st.lists(st.lists(st.sampled_from(pieces), max_size=7).map("".join), min_size=50, max_size=200)
+    return st.lists(
+        st.lists(st.sampled_from(pieces), max_size=7).map("".join), min_size=50, max_size=200
+    )
 
 
 @in_batches
-@given(texts_of("a", "Ñ", "ó", "ß", "ǆ", "CONTROL", "1", "-", "_", "'", " ", "\t", "\xa0", "$", "\\", "😀"))
+@given(
+    texts_of(
+        "a", "Ñ", "ó", "ß", "ǆ", "CONTROL", "1", "-", "_", "'", " ", "\t", "\xa0", "$", "\\", "😀"
+    )
+)
 def test_title_case_agrees_with_python(spark, texts):
     expected = [t.title() for t in texts]
     assert apply(spark, text.title_case, texts) == expected
@@ -34,7 +40,9 @@ def test_title_case_agrees_with_python(spark, texts):
 
 
 @in_batches
-@given(texts_of("A", "Ñ", "í", " ", "\t", "\n", "\xa0", "\x1c", "\x85", " ", "　", "​"))
+@given(
+    texts_of("A", "Ñ", "í", " ", "\t", "\n", "\xa0", "\x1c", "\x85", "\u2003", "\u3000", "\u200b")
+)
 def test_normalise_key_agrees_with_python(spark, texts):
     assert apply(spark, text.normalise_key, texts) == [t.lower().strip() for t in texts]
 
@@ -67,7 +75,9 @@ def test_dates_parse_exactly(spark):
 def test_durations_parse_exactly(spark):
     valid = {"01:20:59": 80, "0:0:0": 0, "23:59:59": 1439}
     invalid = ["24:00:00", "0:60:0", "0:0:60", "00:20", " 0:20:0", "0:20:0\n", "", None]
-    assert apply(spark, dates.duration_minutes, [*valid, *invalid]) == [*valid.values(), *[None] * 8]
+    assert apply(spark, dates.duration_minutes, [*valid, *invalid]) == [
+        *valid.values(), *[None] * 8
+    ]
 
 
 @pytest.mark.parametrize("parse", [dates.parse_day_first, dates.duration_minutes])
@@ -89,7 +99,9 @@ def test_strict_parsing_passes_blanks_and_fails_on_anything_else(spark, parse):
     ],
 )
 def test_windows_at_month_and_year_ends(spark, run_date, start_day, add_day, monthly, expected):
-    job = {"name": "j", "start_day": start_day, "end_day": -1, "add_day": add_day, "monthly": monthly}
+    job = {
+        "name": "j", "start_day": start_day, "end_day": -1, "add_day": add_day, "monthly": monthly
+    }
     jobs = with_run_dates(table(spark, "extract_jobs", [job]), dt.date.fromisoformat(run_date))
     now = dates.wall_time(dt.datetime.fromisoformat(f"{run_date} 06:00"))
     *found, dataset = resolve_windows(jobs).select(
@@ -103,5 +115,7 @@ def test_windows_at_month_and_year_ends(spark, run_date, start_day, add_day, mon
 
 def test_the_local_day_starts_at_five_utc(spark):
     moments = ["2026-03-08 04:59:59.999999", "2026-03-08 05:00:00"]
-    days = apply(spark, lambda column: calendar.local_date(F.col(column).cast("timestamp_ntz")), moments)
+    days = apply(
+        spark, lambda column: calendar.local_date(F.col(column).cast("timestamp_ntz")), moments
+    )
     assert days == [dt.date(2026, 3, 7), dt.date(2026, 3, 8)]

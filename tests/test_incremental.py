@@ -9,6 +9,7 @@ import pytest
 from careledger.plans.appointments.inputs import AppointmentInputs
 from careledger.plans.appointments.summary import summarise
 from careledger.plans.appointments.tallies import tally_bookings
+from careledger.plans.extracts.selections import current_issues
 from careledger.plans.incremental import corrections, periods, summaries
 from careledger.sources.tables import read_table
 from tests.support import Stopped, bag, stop_at_commit, table
@@ -16,7 +17,12 @@ from tests.support import Stopped, bag, stop_at_commit, table
 
 def issue(issue_id, revision, month, recorded_at=dt.datetime(2026, 1, 1)):
     issued_at = dt.datetime(2026, month, 5) if month else None
-    return {"issue_id": issue_id, "revision": revision, "issued_at": issued_at, "recorded_at": recorded_at}
+    return {
+        "issue_id": issue_id,
+        "revision": revision,
+        "issued_at": issued_at,
+        "recorded_at": recorded_at,
+    }
 
 
 def held(stored):
@@ -31,7 +37,9 @@ def changed(before, stored):
 def test_republishing_clears_empty_periods_and_survives_a_stop(spark, out, monkeypatch):
     rows = table(spark, "pharmacy_issues", [issue(n, 1, n) for n in range(4)])
     stored = periods.publish_periods(rows, "issued_at", out)
-    before, corrected = stored.locations(), table(spark, "pharmacy_issues", [issue(1, 2, 1), issue(3, 2, 3)])
+    before, corrected = stored.locations(), table(
+        spark, "pharmacy_issues", [issue(1, 2, 1), issue(3, 2, 3)]
+    )
     with stop_at_commit(monkeypatch), pytest.raises(Stopped):
         periods.publish_periods(corrected, "issued_at", out, ["202601", "202602"])
     assert not changed(before, stored)
@@ -42,10 +50,16 @@ def test_republishing_clears_empty_periods_and_survives_a_stop(spark, out, monke
 
 def test_a_refresh_absorbs_corrections_only_while_their_month_is_open(spark, out):
     late = dt.datetime(2026, 3, 2)
-    rows = table(spark, "pharmacy_issues", [issue(1, 1, 1), issue(1, 2, 1, late), issue(2, 1, 2), issue(2, 2, 3, late)])
+    rows = table(
+        spark,
+        "pharmacy_issues",
+        [issue(1, 1, 1), issue(1, 2, 1, late), issue(2, 1, 2), issue(2, 2, 3, late)],
+    )
 
     def refresh(day, look_back):
-        return periods.refresh_periods(rows, "issued_at", out, dt.date(2026, 3, day), look_back, corrections.current_revisions)
+        return periods.refresh_periods(
+            rows, "issued_at", out, dt.date(2026, 3, day), look_back, current_issues
+        )
 
     before = refresh(1, None).locations()
     assert held(refresh(16, 15)) == [("202601", 1, 1), ("202602", 2, 1), ("202603", 2, 2)]
@@ -53,12 +67,24 @@ def test_a_refresh_absorbs_corrections_only_while_their_month_is_open(spark, out
     assert changed(before, stored) == {"202602", "202603"}
 
 
+def test_a_first_load_takes_every_month_of_the_calendar(spark, out):
+    ends = [
+        {"issued_at": at, "recorded_at": dt.datetime.min}
+        for at in (dt.datetime.min, dt.datetime.max)
+    ]
+    rows = table(spark, "pharmacy_issues", ends)
+    stored = periods.refresh_periods(rows, "issued_at", out, dt.date(2026, 3, 1), None)
+    assert sorted(stored.locations()) == ["000101", "999912"]
+
+
 def test_a_merge_moves_corrected_issues_and_leaves_other_periods_alone(spark, out, monkeypatch):
     def merge(*rows):
         return corrections.merge_issues(table(spark, "pharmacy_issues", list(rows)), out)
 
     stored = merge(issue(1, 1, 1), issue(2, 5, 2), issue(3, 1, 3), issue(4, 1, 3))
-    before, load = stored.locations(), [issue(1, 2, None), issue(1, 2, None), issue(2, 4, 4), issue(3, 2, 3)]
+    before, load = stored.locations(), [
+        issue(1, 2, None), issue(1, 2, None), issue(2, 4, 4), issue(3, 2, 3)
+    ]
     with stop_at_commit(monkeypatch), pytest.raises(Stopped):
         merge(*load)
     merge(*load)
@@ -74,10 +100,14 @@ def test_loads_may_be_merged_in_any_order(spark, awkward, out, as_if_large):
     assert bag(stored.read().select(*issues.columns)) == bag(corrections.current_revisions(issues))
 
 
-def test_loads_of_bookings_add_up_to_the_full_summary_through_stops_and_replays(spark, awkward, out, monkeypatch):
+def test_loads_of_bookings_add_up_to_the_full_summary_through_stops_and_replays(
+    spark, awkward, out, monkeypatch, as_if_large
+):
     inputs = AppointmentInputs.from_tables(spark, awkward)
     is_late = "appt_date <=> '01/02/2026'"
-    first, second = (replace(inputs, bookings=inputs.bookings.where(c)) for c in (f"NOT {is_late}", is_late))
+    first, second = (
+        replace(inputs, bookings=inputs.bookings.where(c)) for c in (f"NOT {is_late}", is_late)
+    )
     before = summaries.add_load(first, 1, out).result.locations()
     with stop_at_commit(monkeypatch, 2), pytest.raises(Stopped):
         summaries.add_load(second, 2, out)
@@ -91,17 +121,31 @@ def test_loads_of_bookings_add_up_to_the_full_summary_through_stops_and_replays(
 
 def test_an_edited_lookup_restates_only_the_days_that_use_a_changed_service(spark, out):
     used = {"1/2/2026": "same", "2/2/2026": " MOVED", "3/2/2026": "dropped", "4/2/2026": None}
-    bookings = table(spark, "bookings", [{"appt_date": d, "service": s, "payer": "A", "site": "S"} for d, s in used.items()])
+    bookings = table(
+        spark,
+        "bookings",
+        [{"appt_date": d, "service": s, "payer": "A", "site": "S"} for d, s in used.items()],
+    )
 
     def lookup(classes):
-        return table(spark, "services", [{"service": s, "service_line": "L", "service_class": c} for s, c in classes.items()])
-
-    inputs = AppointmentInputs(bookings, table(spark, "agenda", []), lookup({"same": "C", "moved": "C", "dropped": "C"}))
+        return table(
+            spark,
+            "services",
+            [{"service": s, "service_line": "L", "service_class": c} for s, c in classes.items()],
+        )
+
+    inputs = AppointmentInputs(
+        bookings, table(spark, "agenda", []), lookup({"same": "C", "moved": "C", "dropped": "C"})
+    )
     edited = lookup({"Same": "C", "moved": "D", None: "C"})
     stored = summaries.publish_summary(inputs, out)
     before, moved = stored.locations(), summaries.restate_summary(inputs, edited, out)
-    assert bag(moved.selectExpr("day(appt_date)", "service_class", "assigned_before", "assigned_after")) == Counter(
+    assert bag(
+        moved.selectExpr("day(appt_date)", "service_class", "assigned_before", "assigned_after")
+    ) == Counter(
         [(2, "C", 1, 0), (2, "D", 0, 1), (3, "C", 1, 0), (4, "C", 0, 1)]
     )
     assert changed(before, stored) == {"20260202", "20260203", "20260204"}
-    assert bag(stored.read().drop("day")) == bag(summarise(tally_bookings(replace(inputs, services=edited))))
+    assert bag(stored.read().drop("day")) == bag(
+        summarise(tally_bookings(replace(inputs, services=edited)))
+    )

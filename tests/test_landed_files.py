@@ -24,7 +24,9 @@ from tests.support import bag, stored_rows, table, values
 def parse(spark, contents, file_format):
     """The verdict and records of each two-column file, in order."""
     rows = [(index, content, file_format, 2) for index, content in enumerate(contents)]
-    parsed = parse_files(literal_frame(spark, rows, "n int, content binary, format string, width int"))
+    parsed = parse_files(
+        literal_frame(spark, rows, "n int, content binary, format string, width int")
+    )
     found = {row.n: (row.verdict, []) for row in file_verdicts(parsed).collect()}
     for n, _, *cells in sorted(bind_records(parsed, ["n", "row_no"], ["a", "b"]).collect()):
         found[n][1].append(tuple(cells))
@@ -34,7 +36,9 @@ def parse(spark, contents, file_format):
 def test_csv_rules(spark):
     # Made up for the test, several of them corrupt on purpose.
     cases = {
-        b'\xef\xbb\xbf"h",h\r\n007," a ""b"",\r\n\\"\r\n\r\n"",\n': ("ok", [("007", ' a "b",\r\n\\'), (None, None)]),
+        b'\xef\xbb\xbf"h",h\r\n007," a ""b"",\r\n\\"\r\n\r\n"",\n': (
+            "ok", [("007", ' a "b",\r\n\\'), (None, None)]
+        ),
         b'h,h\n5" nail,a\rb': ("ok", [('5" nail', "a\rb")]),
         b"\n\nh,h": ("ok", []),
         b"": ("unreadable", []),
@@ -51,7 +55,9 @@ def test_random_csv_text_agrees_with_a_character_by_character_reader(spark):
     chance = random.Random(5)
     pieces = ['"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é😀", " ", "\\", "\x85", "a,b\n"]
     contents = [
-        ("h,h\n" + "".join(chance.choices(pieces, k=chance.randrange(9)))).encode() for _ in range(4000)
+        (
+            "h,h\n" + "".join(chance.choices(pieces, k=chance.randrange(9)))
+        ).encode() for _ in range(4000)
     ]
     expected = [judge(content, "csv", 2) for content in contents]
     assert min(Counter(verdict for verdict, _ in expected).values()) > 100
@@ -124,14 +130,21 @@ def preferred(judged, report):
     chosen = {}
     for ending in ("xlsx", "csv"):
         suffix = f"/{report}.{ending}"
-        chosen |= {p.removesuffix(suffix): (ending, *judged[p]) for p in judged if p.endswith(suffix)}
-    return {folder: (ending, rows) for folder, (ending, verdict, rows) in chosen.items() if verdict == "ok"}
+        chosen |= {
+            p.removesuffix(suffix): (ending, *judged[p]) for p in judged if p.endswith(suffix)
+        }
+    return {
+        folder: (ending, rows)
+        for folder, (ending, verdict, rows) in chosen.items() if verdict == "ok"
+    }
 
 
 def test_file_check_on_the_sample(spark, small, judged):
     expected = {file["path"]: ("ignored", None) for file in stored_rows(small, "report_files")}
     expected |= {path: (v, len(rows) if v == "ok" else None) for path, (v, rows) in judged.items()}
-    assert bag(queries.landed_file_check(spark, small)) == Counter((p, *v) for p, v in expected.items())
+    assert bag(queries.landed_file_check(spark, small)) == Counter(
+        (p, *v) for p, v in expected.items()
+    )
 
 
 @pytest.mark.parametrize(
@@ -163,13 +176,17 @@ def test_all_folders_at_once_equal_each_folder_alone(spark, small, judged):
             table(spark, name, [dict(zip(layout, row)) for row in chosen[name][folder][1]])
             for name, layout in REPORTS.items()
         ]
-        alone = summarise(tally_bookings(AppointmentInputs(*reports, read_table(spark, small, "services"))))
+        alone = summarise(
+            tally_bookings(AppointmentInputs(*reports, read_table(spark, small, "services")))
+        )
         expected.update((folder, *row) for row in bag(alone))
     assert expected and bag(queries.landed_folder_reports(spark, small)) == expected
 
 
 def report(encode, layout, **cells):
-    complete = {"payer": "A", "site": "S", "appt_date": "1/2/2026", "service": "s", "booked_on": "1/1/2026"}
+    complete = {
+        "payer": "A", "site": "S", "appt_date": "1/2/2026", "service": "s", "booked_on": "1/1/2026"
+    }
     return encode([layout, [(complete | cells).get(name) for name in layout]])
 
 
@@ -212,9 +229,14 @@ def test_a_rerun_replaces_only_its_own_folders(spark, out):
     services = table(spark, "services", [{"service": "s", "service_class": "C"}])
 
     def run(**payers):
-        files = [{"path": f"{name}/agenda.csv", "content": report(csv_bytes, AGENDA)} for name in payers]
+        files = [
+            {"path": f"{name}/agenda.csv", "content": report(csv_bytes, AGENDA)} for name in payers
+        ]
         files += [
-            {"path": f"{name}/bookings.xlsx", "content": report(workbook_bytes, BOOKINGS, payer=payer)}
+            {
+                "path": f"{name}/bookings.xlsx",
+                "content": report(workbook_bytes, BOOKINGS, payer=payer),
+            }
             for name, payer in payers.items() if payer
         ]
         return report_on_folders(table(spark, "report_files", files), services, out)

@@ -32,13 +32,21 @@ def largest_task_share(rows):
 
 
 def test_projections(spark):
-    rows = literal_frame(spark, [("", " ", "abc", 12345), ("x", None, None, 1)], "`a.b` string, b string, c string, n int")
-    assert bag(columns.cut_long_text(rows, 2, "~")) == Counter([("", " ", "ab~", 12345), ("x", None, None, 1)])
+    rows = literal_frame(
+        spark,
+        [("", " ", "abc", 12345), ("x", None, None, 1)],
+        "`a.b` string, b string, c string, n int",
+    )
+    assert bag(columns.cut_long_text(rows, 2, "~")) == Counter(
+        [("", " ", "ab~", 12345), ("x", None, None, 1)]
+    )
     named = columns.blank_to_null(columns.positional_rename(rows, "abcn"), ["a", "b"])
     assert columns.incomplete_rows(named, ["a", "n"]).collect() == [(None, " ", "abc", 12345)]
     assert columns.fill_from(named, ["a", "b"], "c").first() == ("abc", " ", "abc", 12345)
     assert columns.ensure_columns(named, ["n", "z"]).first()[-2:] == (12345, 0)
-    assert columns.select_rename(named, [("n", "x"), ("n", "y z")]).first().asDict() == {"x": 12345, "y z": 12345}
+    assert columns.select_rename(
+        named, [("n", "x"), ("n", "y z")]
+    ).first().asDict() == {"x": 12345, "y z": 12345}
     with pytest.raises(LayoutError):
         columns.positional_rename(rows, "abc")
 
@@ -46,9 +54,16 @@ def test_projections(spark):
 def test_look_back_equals_a_loop_over_each_sorted_group(spark, either_size):
     chance = random.Random(1)
     # A null is skipped by the hash, so the first two groups collide on purpose.
-    groups = [("hot", None)] * 10 + [(None, "hot")] * 5 + [(None, None)] * 5 + [("k", str(n)) for n in range(9)]
+    groups = [("hot", None)] * 10 + [(None, "hot")] * 5 + [(None, None)] * 5 + [
+        ("k", str(n)) for n in range(9)
+    ]
     rows = [
-        (*chance.choice(groups), chance.choice([None, "9", "10", "é"]), n, chance.choice([None, 1, 2, n]))
+        (
+            *chance.choice(groups),
+            chance.choice([None, "9", "10", "é"]),
+            n,
+            chance.choice([None, 1, 2, n]),
+        )
         for n in range(1500)
     ]
     found = sequences.look_back(
@@ -78,23 +93,35 @@ def test_a_hot_group_is_spread_over_many_tasks(spark, as_if_large, unmerged_task
 @pytest.mark.parametrize("nulls_match", [False, True])
 def test_enrich_equals_a_nested_loop(spark, either_size, nulls_match):
     chance = random.Random(2)
-    left = [(chance.choice(["both", "left", None, str(n % 40)]), n) for n in range(300)] + [("right", 300)]
+    left = [
+        (chance.choice(["both", "left", None, str(n % 40)]), n) for n in range(300)
+    ] + [("right", 300)]
     right = [(chance.choice(["both", "right", None, str(n)]), n) for n in range(120)]
     joined = joins.enrich(
-        literal_frame(spark, left, "k string, l int"), literal_frame(spark, right, "k string, r int"),
+        literal_frame(spark, left, "k string, l int"), literal_frame(
+            spark, right, "k string, r int"
+        ),
         ["k"], row_id=["l"], other_id=["r"], nulls_match=nulls_match,
     )
     assert bag(joined) == Counter(
         (key, n, partner)
         for key, n in left
-        for partner in [r for k, r in right if k == key and (nulls_match or k is not None)] or [None]
+        for partner in [
+            r for k, r in right if k == key and (nulls_match or k is not None)
+        ] or [None]
     )
 
 
 @pytest.mark.parametrize(
-    "left_key, right_key", [("if(id % 2 = 0, 1, id)", "id"), ("if(id % 2 = 0, NULL, id)", "id"), ("id", "if(id % 2 = 0, 1, id)")]
+    "left_key, right_key", [
+        ("if(id % 2 = 0, 1, id)", "id"),
+        ("if(id % 2 = 0, NULL, id)", "id"),
+        ("id", "if(id % 2 = 0, 1, id)"),
+    ]
 )
-def test_a_hot_join_key_is_spread_over_many_tasks(spark, as_if_large, unmerged_tasks, left_key, right_key):
+def test_a_hot_join_key_is_spread_over_many_tasks(
+    spark, as_if_large, unmerged_tasks, left_key, right_key
+):
     left = spark.range(30_000).selectExpr("id AS l", f"{left_key} AS k")
     right = spark.range(30_000).selectExpr("id AS r", f"{right_key} AS k")
     assert largest_task_share(joins.enrich(left, right, ["k"], row_id=["l"], other_id=["r"])) < 0.1
@@ -102,19 +129,46 @@ def test_a_hot_join_key_is_spread_over_many_tasks(spark, as_if_large, unmerged_t
 
 def test_only_a_side_with_small_inputs_is_broadcast(spark):
     rows = spark.range(10)
-    assert "BroadcastHashJoin" in physical_plan(joins.enrich(rows, spark.range(1000), ["id"], row_id=["id"]))
+    assert "BroadcastHashJoin" in physical_plan(
+        joins.enrich(rows, spark.range(1000), ["id"], row_id=["id"])
+    )
     with settings(spark, {skew.SMALL_INPUT_BYTES[0]: 1000}):
-        assert "Broadcast" not in physical_plan(joins.enrich(rows, spark.range(1000), ["id"], row_id=["id"]))
+        assert "Broadcast" not in physical_plan(
+            joins.enrich(rows, spark.range(1000), ["id"], row_id=["id"])
+        )
+
+
+def test_history_is_narrowed_to_a_batch_without_a_shuffle(spark):
+    history, batch = spark.range(100_000), spark.range(500, 600, 10)
+    for small_bytes, expected in [(1000, range(500, 600, 10)), (0, range(500, 591))]:
+        with settings(spark, {skew.SMALL_INPUT_BYTES[0]: small_bytes}):
+            narrowed = joins.narrow_to(history, batch, "id")
+            assert joins.narrow_to(history, batch.where("false"), "id").isEmpty()
+        assert bag(narrowed) == Counter((n,) for n in expected)
+        assert "hashpartitioning" not in physical_plan(narrowed)
 
 
 def test_first_and_last_rows_are_taken_whole(spark):
-    rows = literal_frame(spark, [(2, None, "b"), (1, None, None), (3, "k", "c")], "n int, key string, v string")
-    assert bag(sequences.first_per_key(rows, ["key"], "n")) == Counter([(1, None, None), (3, "k", "c")])
-    assert bag(sequences.last_per_key(rows, ["key"], "n")) == Counter([(2, None, "b"), (3, "k", "c")])
+    rows = literal_frame(
+        spark, [(2, None, "b"), (1, None, None), (3, "k", "c")], "n int, key string, v string"
+    )
+    assert bag(sequences.first_per_key(rows, ["key"], "n")) == Counter(
+        [(1, None, None), (3, "k", "c")]
+    )
+    assert bag(sequences.last_per_key(rows, ["key"], "n")) == Counter(
+        [(2, None, "b"), (3, "k", "c")]
+    )
 
 
 def test_crosstab_fills_cells_and_keeps_awkward_categories_apart(spark):
-    made = [("g", "a", 1), ("g", "A", 2), ("g", "A", 3), ("h", "K", None), ("i", None, 1), (None, "z", 1)]
+    made = [
+        ("g", "a", 1),
+        ("g", "A", 2),
+        ("g", "A", 3),
+        ("h", "K", None),
+        ("i", None, 1),
+        (None, "z", 1),
+    ]
     rows = literal_frame(spark, made, "k string, category string, v int")
     counts = pivots.crosstab(rows, ["k"], "category", required=["x.y"])
     assert counts.wide.columns == ["k", "A", "K_", "a_", "x.y"]
@@ -130,9 +184,16 @@ def test_crosstab_fills_cells_and_keeps_awkward_categories_apart(spark):
 
 
 def test_roots_of_a_long_chain_and_a_wide_star(spark, either_size):
-    links = [(0, None), *[(n, n - 1) for n in range(1, 40)], *[(n, 7) for n in range(100, 200)], (500, None)]
+    links = [
+        (0, None),
+        *[(n, n - 1) for n in range(1, 40)],
+        *[(n, 7) for n in range(100, 200)],
+        (500, None),
+    ]
     roots = trace_roots(literal_frame(spark, links, "id bigint, parent bigint"), "id", "parent")
-    assert bag(roots) == Counter([*[(n, 0, n) for n in range(1, 40)], *[(n, 0, 8) for n in range(100, 200)]])
+    assert bag(roots) == Counter(
+        [*[(n, 0, n) for n in range(1, 40)], *[(n, 0, 8) for n in range(100, 200)]]
+    )
 
 
 @pytest.mark.parametrize("block_words", [3, 1000])
@@ -146,7 +207,9 @@ def test_nearest_word_is_exact_for_any_size_of_vocabulary(spark, block_words):
         return row[-1]
 
     chance = random.Random(3)
-    texts, words = ({"".join(chance.choices("abé😀", k=chance.randrange(12))) for _ in range(60)} for _ in "12")
+    texts, words = (
+        {"".join(chance.choices("abé😀", k=chance.randrange(12))) for _ in range(60)} for _ in "12"
+    )
     found = nearest_word(
         literal_frame(spark, [(t,) for t in [*texts, None]], "text string"),
         literal_frame(spark, [(w,) for w in [*words, None]], "word string"),

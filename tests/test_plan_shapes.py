@@ -24,7 +24,9 @@ def test_the_summary_reads_few_columns_and_joins_only_the_agenda_and_the_lookup(
 
 
 def test_a_window_filter_reaches_the_scan(spark, tiny):
-    assert re.search(r"PushedFilters: .*LessThan\(served_at", physical_plan(extracts.window_extract(spark, tiny)))
+    assert re.search(
+        r"PushedFilters: .*LessThan\(served_at", physical_plan(extracts.window_extract(spark, tiny))
+    )
 
 
 def test_landed_csv_is_parsed_without_python_or_a_shuffle(spark, tiny):

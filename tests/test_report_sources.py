@@ -22,7 +22,7 @@ def write(path, *services, width=4):
 
 def test_csv_text_is_kept_verbatim(spark, tmp_path):
     path = tmp_path / "a b é.csv"
-    path.write_bytes('﻿h,h,"h",h\r\n007,"x""y","1\r\n2",\r\n\r\n b ,"",\\,"4"\r\n'.encode())
+    path.write_bytes('\ufeffh,h,"h",h\r\n007,"x""y","1\r\n2",\r\n\r\n b ,"",\\,"4"\r\n'.encode())
     rows = read_report(spark, str(path), SERVICES).orderBy("row_ord").drop("row_ord").collect()
     assert rows == [("007", 'x"y', "1\r\n2", None), (" b ", None, "\\", "4")]
 

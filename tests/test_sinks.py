@@ -24,12 +24,34 @@ from tests.support import Stopped, bag, local_files, physical_plan, stop_at_comm
 
 each_sink = pytest.mark.parametrize("sink", [StoredTable, CsvDatasets, WorkbookDatasets])
 
-PIECES = ['"', ",", "\\", "\r", "\n", "\t", " ", "\x00", "\x1f", "é😀", "<>", "&amp;", "_x0041", "_", "￿"]
-TEXTS = ["".join(mix) for size in (1, 2, 3) for mix in itertools.product(PIECES, repeat=size)] + ["x" * 40_000]
-TYPED = "dataset string, at timestamp_ntz, day date, money decimal(18,2), big bigint, ratio double, flag boolean"
+PIECES = [
+    '"', ",", "\\", "\r", "\n", "\t", " ", "\x00", "\x1f", "é😀", "<>", "&amp;", "_x0041", "_",
+    "\uffff",
+]
+TEXTS = [
+    "".join(mix) for size in (1, 2, 3) for mix in itertools.product(PIECES, repeat=size)
+] + ["x" * 40_000]
+TYPED = """dataset string, at timestamp_ntz, day date, money decimal(18,2), big bigint,
+           ratio double, flag boolean"""
 TYPED_ROWS = [
-    ("d", dt.datetime(2026, 3, 8, 2, 30, 0, 1), dt.date(2026, 3, 8), Decimal("-9999999999999999.99"), -(2**63), 1e-300, True),
-    ("d", dt.datetime(9999, 12, 31, 23, 59, 59, 999999), dt.date(1900, 1, 1), Decimal("0.00"), 0, float("inf"), False),
+    (
+        "d",
+        dt.datetime(2026, 3, 8, 2, 30, 0, 1),
+        dt.date(2026, 3, 8),
+        Decimal("-9999999999999999.99"),
+        -(2**63),
+        1e-300,
+        True,
+    ),
+    (
+        "d",
+        dt.datetime(9999, 12, 31, 23, 59, 59, 999999),
+        dt.date(1900, 1, 1),
+        Decimal("0.00"),
+        0,
+        float("inf"),
+        False,
+    ),
     ("d", dt.datetime(1, 1, 1), dt.date(1900, 3, 1), None, None, None, None),
     ("d", None, None, None, None, None, None),
 ]
@@ -95,12 +117,16 @@ def test_a_batch_is_appended_once_and_compaction_keeps_the_rows(spark, out):
     table.append(numbers(spark, a=[9]), Batch("w", 2))
     assert sorted(values(table.read(), "n")) == [0, 1, 2]
     assert len(table.locations()["a"]) == 1
-    assert "PartitionFilters: [isnotnull(dataset" in physical_plan(table.read().where("dataset = 'a'"))
+    assert "PartitionFilters: [isnotnull(dataset" in physical_plan(
+        table.read().where("dataset = 'a'")
+    )
 
 
 @pytest.mark.parametrize("sink", [CsvDatasets, WorkbookDatasets])
 def test_text_and_typed_values_come_back_exactly(spark, out, sink):
-    texts = literal_frame(spark, [("d", t, t) for t in [*TEXTS, None]], "dataset string, `a.b` string, z string")
+    texts = literal_frame(
+        spark, [("d", t, t) for t in [*TEXTS, None]], "dataset string, `a.b` string, z string"
+    )
     for rows in (texts, literal_frame(spark, TYPED_ROWS, TYPED)):
         published = sink(spark, out)
         published.overwrite(rows)
@@ -119,11 +145,13 @@ def test_other_readers_see_the_same_text(spark, out):
     assert (local_files(as_csv, "none")[0] / "part-00000.csv").read_text() == '"t"\n'
     (file,) = local_files(as_workbook, "d")
     assert Counter(text for (text,) in first_sheet(file.open("rb"))) == expected
-    assert {part.compress_type for part in zipfile.ZipFile(file).infolist()} == {zipfile.ZIP_DEFLATED}
+    assert {
+        part.compress_type for part in zipfile.ZipFile(file).infolist()
+    } == {zipfile.ZIP_DEFLATED}
 
 
 def test_workbooks_keep_empty_text_and_any_other_type(spark, out):
-    rows = spark.sql("""SELECT 'd' AS dataset, '' AS blank, x'00ff' AS bytes, array(1, NULL) AS list,
+    rows = spark.sql("""SELECT 'd' AS dataset, '' AS blank, x'00ff' AS raw, array(1, NULL) AS list,
                         map('k', 1) AS pairs, TIMESTAMP '2025-11-02 09:30:00.000001Z' AS instant""")
     published = WorkbookDatasets(spark, out)
     published.overwrite(rows)
@@ -134,7 +162,9 @@ def test_workbooks_keep_empty_text_and_any_other_type(spark, out):
 def test_an_ordered_dataset_runs_on_across_full_sheets(spark, out, request, large):
     if large:
         request.getfixturevalue("as_if_large")
-    rows = numbers(spark, long=[None, *range(999, 0, -1)], exact=range(100), short=[2, 1]).repartition(5)
+    rows = numbers(
+        spark, long=[None, *range(999, 0, -1)], exact=range(100), short=[2, 1]
+    ).repartition(5)
     published = WorkbookDatasets(spark, out, headers={"n": "Número"}, order=["n"], sheet_rows=100)
     published.overwrite(rows)
     sheets = [sheet_rows(file.read_bytes()) for file in local_files(published, "long")]

@@ -1,4 +1,4 @@
-"""Each stream, fed shuffled rows in several batches and stopped on the way, ends as its SQL says."""
+"""Each stream, fed shuffled rows in batches and stopped on the way, ends as its SQL says."""
 
 import random
 from collections import Counter
@@ -37,7 +37,9 @@ def test_any_order_with_a_stop_and_a_replay(
     spark, awkward, tmp_path, monkeypatch, query, expected, streamed, commits_per_batch
 ):
     chance, root = random.Random(4), tmp_path / "out"
-    shuffled = {name: sorted(stored_rows(awkward, name), key=lambda _: chance.random()) for name in streamed}
+    shuffled = {
+        name: sorted(stored_rows(awkward, name), key=lambda _: chance.random()) for name in streamed
+    }
     for name in {"agenda", "services"} - set(streamed):
         deliver(tmp_path, name, 0, stored_rows(awkward, name))
 
@@ -47,7 +49,9 @@ def test_any_order_with_a_stop_and_a_replay(
         return query(spark, str(tmp_path), str(root))
 
     run(0)
-    with stop_at_commit(monkeypatch, commits_per_batch), pytest.raises(StreamingQueryException, match="stopped"):
+    with stop_at_commit(monkeypatch, commits_per_batch), pytest.raises(
+        StreamingQueryException, match="stopped"
+    ):
         run(1)
     assert_matches_sql(run(2), expected, awkward)
 
@@ -57,11 +61,19 @@ def test_any_order_with_a_stop_and_a_replay(
     assert_matches_sql(run(), expected, awkward)
 
 
-def test_an_unmatched_booking_is_withdrawn_when_its_partner_arrives(spark, tmp_path, out):
+def test_an_unmatched_booking_is_withdrawn_when_its_partner_arrives(
+    spark, tmp_path, out, as_if_large
+):
     def run(number, bookings, agenda):
-        deliver(tmp_path, "bookings", number, [{"row_ord": n, "booking_id": i} for n, i in bookings])
+        deliver(
+            tmp_path, "bookings", number, [{"row_ord": n, "booking_id": i} for n, i in bookings]
+        )
         deliver(tmp_path, "agenda", number, [{"row_ord": n, "booking_id": i} for n, i in agenda])
-        return bag(queries.stream_agenda_enrich(spark, str(tmp_path), out).select("row_ord", "agenda_row_ord"))
+        return bag(
+            queries.stream_agenda_enrich(spark, str(tmp_path), out).select(
+                "row_ord", "agenda_row_ord"
+            )
+        )
 
     assert run(0, [(1, "a"), (2, "")], [(7, "b"), (8, "")]) == Counter([(1, None), (2, None)])
     assert run(1, [(3, "b")], [(9, "a")]) == Counter([(1, 9), (2, None), (3, 7)])
@@ -70,17 +82,38 @@ def test_an_unmatched_booking_is_withdrawn_when_its_partner_arrives(spark, tmp_p
 def test_a_csv_supersedes_its_workbook_whichever_lands_first(spark, tmp_path, out):
     def run(number, *paths):
         rows = [BOOKINGS, ["x"] * len(BOOKINGS)]
-        files = [{"path": p, "content": (csv_bytes if p.endswith("csv") else workbook_bytes)(rows)} for p in paths]
+        files = [
+            {"path": p, "content": (csv_bytes if p.endswith("csv") else workbook_bytes)(rows)}
+            for p in paths
+        ]
         # The CSV of the folder `bad` is made up to be faulty.
         files = [f | {"content": b"\xff"} if f["path"] == "bad/bookings.csv" else f for f in files]
         deliver(tmp_path, "report_files", number, files)
-        return bag(queries.stream_landed_reports(spark, str(tmp_path), out).select("folder", "format"))
-
-    early = run(0, "a/bookings.xlsx", "b/bookings.csv", "bad/bookings.xlsx", "c/bookings.xlsx", "c/agenda.csv")
+        return bag(
+            queries.stream_landed_reports(spark, str(tmp_path), out).select("folder", "format")
+        )
+
+    early = run(
+        0,
+        "a/bookings.xlsx",
+        "b/bookings.csv",
+        "bad/bookings.xlsx",
+        "c/bookings.xlsx",
+        "c/agenda.csv",
+    )
     assert early == Counter([("a", "xlsx"), ("b", "csv"), ("bad", "xlsx"), ("c", "xlsx")])
-    late = run(1, "a/bookings.csv", "b/bookings.xlsx", "bad/bookings.csv", "d/bookings.csv", "d/bookings.xlsx")
+    late = run(
+        1,
+        "a/bookings.csv",
+        "b/bookings.xlsx",
+        "bad/bookings.csv",
+        "d/bookings.csv",
+        "d/bookings.xlsx",
+    )
     assert late == Counter([("a", "csv"), ("b", "csv"), ("c", "xlsx"), ("d", "csv")])
-    assert values(StoredTable(spark, f"{out}/quarantine", key="verdict").read(), "path") == ["bad/bookings.csv"]
+    assert values(
+        StoredTable(spark, f"{out}/quarantine", key="verdict").read(), "path"
+    ) == ["bad/bookings.csv"]
 
 
 def test_a_stream_starts_on_an_empty_folder_and_then_keeps_polling(spark, awkward, tmp_path, out):
@@ -91,7 +124,12 @@ def test_a_stream_starts_on_an_empty_folder_and_then_keeps_polling(spark, awkwar
     running = job.start(every="100 milliseconds")
     try:
         for number in (0, 1):
-            deliver(tmp_path, "inpatient_consults", number, stored_rows(awkward, "inpatient_consults")[number::2])
+            deliver(
+                tmp_path,
+                "inpatient_consults",
+                number,
+                stored_rows(awkward, "inpatient_consults")[number::2],
+            )
         running.processAllAvailable()
     finally:
         running.stop()
