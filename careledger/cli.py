@@ -21,7 +21,7 @@ from careledger.plans.extracts.selections import current_issues
 from careledger.plans.extracts.windows import SOURCE_DATES, Days
 from careledger.plans.forecasts import no_show, wait_days
 from careledger.plans.forecasts import queries as forecast_queries
-from careledger.plans.incremental import corrections, periods
+from careledger.plans.incremental import corrections, periods, summaries
 from careledger.plans.indicators import queries as indicator_queries
 from careledger.session import build_session
 from careledger.sinks.tables import StoredTable
@@ -116,8 +116,7 @@ def window(spark: SparkSession, args: Arguments) -> None:
     if args.url:
         source = extracts.DatabaseTable(extracts.Database(args.url), args.source)
     rows = extracts.window_extract(spark, source, args.column, *days)
-    name = f"{args.name}_{days.first:%Y%m%d}_{days.last:%Y%m%d}"
-    publishing.publish_whole(rows, name, args.output, args.format)
+    publishing.publish_whole(rows, days.label(args.name), args.output, args.format)
 
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
@@ -133,6 +132,20 @@ def merge(spark: SparkSession, args: Arguments) -> None:
     corrections.merge_issues(read_table(spark, args.data, "pharmacy_issues"), args.output)
 
 
+def load(spark: SparkSession, args: Arguments) -> None:
+    """Add the data folder's bookings, as a numbered load, to a stored summary."""
+    summaries.add_load(AppointmentInputs.from_tables(spark, args.data), args.number, args.output)
+
+
+def restate(spark: SparkSession, args: Arguments) -> None:
+    """Restate the summary, published first if need be, for the edited lookup in --services."""
+    inputs, target = AppointmentInputs.from_tables(spark, args.data), f"{args.output}/summary"
+    if not StoredTable(spark, target).exists():
+        summaries.publish_summary(inputs, target)
+    moved = summaries.restate_summary(inputs, read_report(spark, args.services, SERVICES), target)
+    publishing.publish_whole(moved, "moved_groups", args.output, args.format)
+
+
 def train(spark: SparkSession, args: Arguments) -> None:
     """Train the no-show and wait models on all bookings, and save them in a new folder."""
     bookings = read_table(spark, args.data, "bookings")
@@ -193,6 +206,7 @@ _OPTIONS = {
     "--date": {"required": True, "type": dt.date.fromisoformat, "help": "YYYY-MM-DD"},
     "--until": {"type": dt.date.fromisoformat, "help": "last date of a range"},
     "--year": {"required": True, "type": int},
+    "--number": {"required": True, "type": int, "help": "a load is only ever added once"},
     "--look-back": {"type": int, "help": "days for which a month stays open"},
     "--format": {"choices": publishing.FILE_FORMATS, "default": "xlsx"},
     "--strict": {"action": "store_true", "help": "fail on an invalid date or duration"},
@@ -209,6 +223,8 @@ _COMMANDS = {
     window: "--source --url --column --name --date --until --format",
     refresh: "--data --date --look-back",
     merge: "--data",
+    load: "--data --number",
+    restate: "--data --services --format",
     train: "--data",
     score: "--data --models --format",
     report: "report --data --format",

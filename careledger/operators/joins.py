@@ -53,9 +53,12 @@ def enrich(
 
 
 def having_partner(
-    rows: DataFrame, other: DataFrame, on: Sequence[
-        str
-    ], *, row_id: Sequence[str], keep: bool = True
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    *,
+    row_id: Sequence[str],
+    keep: bool = True,
 ) -> DataFrame:
     """The rows whose key occurs in ``other`` or, without ``keep``, those whose key does not."""
     keys = other.select(*on).distinct().withColumn("_found", F.lit(True))

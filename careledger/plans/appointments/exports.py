@@ -11,6 +11,7 @@ from careledger.functions.calendar import month_key, or_undated
 from careledger.functions.dates import format_day_first
 from careledger.layouts import DETAIL_HEADERS, SUMMARY_HEADERS
 from careledger.operators.columns import blank_to_null, text_columns
+from careledger.operators.skew import is_small
 from careledger.plans.appointments import detail
 from careledger.plans.appointments.inputs import AppointmentInputs
 from careledger.plans.appointments.quality import failing_rows, require_valid, validate_reports
@@ -110,15 +111,13 @@ def export_detail(
     rows = detail.detail_report(detail.appointment_rows(inputs), *_POSITIONS)
     name = F.concat(F.lit("detail_"), or_undated(month_key("appt_date")))
     workbooks = report_workbooks(rows.sparkSession, root, "detail", sheet_rows)
-    workbooks.overwrite(_with_day_first_dates(rows.withColumn("dataset", name)))
-    return workbooks
+    return _export(workbooks, _with_day_first_dates(rows.withColumn("dataset", name)))
 
 
 def export_summary(summary: DataFrame, root: str, sheet_rows: int = SHEET_ROWS) -> WorkbookDatasets:
     """Replace the export at ``root`` with the summary in key order, under its published headers."""
     workbooks = report_workbooks(summary.sparkSession, root, "summary", sheet_rows)
-    workbooks.overwrite(summary.withColumn("dataset", F.lit("summary")), ["summary"])
-    return workbooks
+    return _export(workbooks, summary.withColumn("dataset", F.lit("summary")), "summary")
 
 
 def read_export(workbooks: WorkbookDatasets) -> DataFrame:
@@ -127,6 +126,12 @@ def read_export(workbooks: WorkbookDatasets) -> DataFrame:
     return blank_to_null(rows, text_columns(rows))
 
 
+def _export(workbooks: WorkbookDatasets, rows: DataFrame, *names: str) -> WorkbookDatasets:
+    with Scratch(rows.sparkSession, "export") as scratch:
+        workbooks.overwrite(rows if is_small(rows) else scratch.materialise(rows), names)
+    return workbooks
+
+
 def _with_day_first_dates(detailed: DataFrame) -> DataFrame:
     spelt = {name: format_day_first(name) for name in ("booked_on", "appt_date", "birth_date")}
     return detailed.withColumns({"appt_day": F.col("appt_date"), **spelt})

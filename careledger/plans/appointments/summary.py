@@ -76,9 +76,11 @@ def _per_group(
 
 
 def summarise(
-    tallies: DataFrame, scope: Sequence[
-        str
-    ] = (), *, fill_missing: bool = False, extras: bool = False
+    tallies: DataFrame,
+    scope: Sequence[str] = (),
+    *,
+    fill_missing: bool = False,
+    extras: bool = False,
 ) -> DataFrame:
     """The 22-column summary. Rows with a null key, open slots among them, belong to no group.
 

@@ -10,8 +10,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from careledger.operators.columns import append_by_name
 from careledger.plans.extracts.publishing import FILE_FORMATS, named
-from careledger.plans.extracts.windows import SOURCE_DATES, resolve_windows, with_run_dates
+from careledger.plans.extracts.windows import SOURCE_DATES, Days, resolve_windows, with_run_dates
 from careledger.session import literal_frame, run_together
 from careledger.sinks.tables import StoredTable
 from careledger.sources.extracts import Procedures, Source, snapshot_extract, window_extract
@@ -44,33 +45,45 @@ def from_tables(
             return snapshot_extract(spark, source)
         if date_column is None:
             return snapshot_extract(spark, source).where("false")
-        days = map(dt.date.fromisoformat, (job.window_start, job.window_end))
-        return window_extract(spark, source, date_column, *days)
+        return window_extract(spark, source, date_column, *_window(job))
 
     return extract
 
 
-def from_procedures(call: Procedures, routines: Mapping[str, str]) -> Extractor:
+def from_procedures(
+    call: Procedures, routines: Mapping[str, str], days_per_call: int | None = None
+) -> Extractor:
     """Extract by calling the routine that ``routines`` names for a source, whatever it returns.
 
     A snapshot's routine gets no argument, a fixed year's gets the year, and any other gets the
-    window's start and upper bound as ``yyyyMMdd``.
+    window's start and upper bound as ``yyyyMMdd``. A database hands each call's result to one task,
+    so for routines that just select rows by date, ``days_per_call`` makes several calls of a
+    window.
     """
 
+    def argument_lists(job: Row) -> list[tuple[str, ...]]:
+        if job.grain == "snapshot":
+            return [()]
+        if job.fixed_year is not None:
+            return [(str(job.fixed_year),)]
+        window = _window(job)
+        beyond = dt.date.fromisoformat(job.window_upper) - window.last
+        spans = (days_per_call and window.split(days_per_call)) or [window]
+        return [(f"{first:%Y%m%d}", f"{last + beyond:%Y%m%d}") for first, last in spans]
+
     def extract(spark: SparkSession, job: Row) -> DataFrame | None:
         if job.source not in routines:
             return None
-        if job.grain == "snapshot":
-            arguments = []
-        elif job.fixed_year is not None:
-            arguments = [str(job.fixed_year)]
-        else:
-            arguments = [day.replace("-", "") for day in (job.window_start, job.window_upper)]
-        return call(spark, routines[job.source], *arguments)
+        results = [call(spark, routines[job.source], *given) for given in argument_lists(job)]
+        return append_by_name(*results)
 
     return extract
 
 
+def _window(job: Row) -> Days:
+    return Days(dt.date.fromisoformat(job.window_start), dt.date.fromisoformat(job.window_end))
+
+
 def run_catalogue(
     descriptors: DataFrame,
     extractor: Extractor,

@@ -76,11 +76,7 @@ def stage(
     staging: Publication, name: str, job: NightlyJob, source: Source, runs: Sequence[Run]
 ) -> list[str]:
     """Keep each run's extract as ``name_START_END``, and return those names in the runs' order."""
-    staged = [
-        run._replace(
-            dataset=f"{name}_{run.days.first:%Y%m%d}_{run.days.last:%Y%m%d}"
-        ) for run in runs
-    ]
+    staged = [run._replace(dataset=run.days.label(name)) for run in runs]
     publish_runs(staging, extract_runs(staging.spark, job, source, staged), staged)
     return [run.dataset for run in staged]
 
@@ -141,6 +137,5 @@ def publish_snapshot(spark: SparkSession, name: str, source: Source, target: str
 def publish_year(
     spark: SparkSession, name: str, source: Source, year_column: str, year: int, target: str
 ) -> Publication:
-    return publish_whole(
-        year_extract(spark, source, year_column, year), f"{name}_{year:04}", target
-    )
+    rows = year_extract(spark, source, year_column, year)
+    return publish_whole(rows, f"{name}_{year:04}", target)

@@ -31,9 +31,8 @@ def _tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[st
 def outpatient_nightly(spark: SparkSession, data_dir: str, nights: Days = SEASON) -> DataFrame:
     """Each night's appointment summary of the day before."""
     inputs = _tables(spark, data_dir, ["bookings", "agenda", "services"]).values()
-    return jobs.publish_outpatient(
-        spark, *inputs, scratch_folder(spark, "outpatient"), nights
-    ).read()
+    target = scratch_folder(spark, "outpatient")
+    return jobs.publish_outpatient(spark, *inputs, target, nights).read()
 
 
 def inpatient_consults_nightly(
@@ -47,16 +46,14 @@ def inpatient_consults_nightly(
 def discharges_nightly(spark: SparkSession, data_dir: str, nights: Days = SEASON) -> DataFrame:
     """The monthly datasets of discharges, as the last night leaves them."""
     source = read_table(spark, data_dir, "discharges")
-    return jobs.publish_discharges(
-        spark, source, scratch_folder(spark, "discharges"), nights
-    ).read()
+    target = scratch_folder(spark, "discharges")
+    return jobs.publish_discharges(spark, source, target, nights).read()
 
 
 def readmissions_nightly(spark: SparkSession, data_dir: str, nights: Days = SEASON) -> DataFrame:
     """The one- and two-month datasets of readmissions, as the last night leaves them."""
-    source, target = read_table(
-        spark, data_dir, "discharges"
-    ), scratch_folder(spark, "readmissions")
+    source = read_table(spark, data_dir, "discharges")
+    target = scratch_folder(spark, "readmissions")
     return jobs.publish_readmissions(spark, source, target, nights).read()
 
 
@@ -95,18 +92,16 @@ def pharmacy_inventory_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
 def obligations_yearly(spark: SparkSession, data_dir: str, year: int = 2026) -> DataFrame:
     """The published contract obligations of one fiscal year."""
     source = read_table(spark, data_dir, "obligations")
-    return jobs.publish_obligations(
-        spark, source, scratch_folder(spark, "obligations"), year
-    ).read()
+    target = scratch_folder(spark, "obligations")
+    return jobs.publish_obligations(spark, source, target, year).read()
 
 
 def catalogue_night_run(
     spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2026, 3, 10)
 ) -> DataFrame:
     """Run one night of every job descriptor, and return each job's outcome."""
-    descriptors, target = read_table(
-        spark, data_dir, "extract_jobs"
-    ), scratch_folder(spark, "night")
+    descriptors = read_table(spark, data_dir, "extract_jobs")
+    target = scratch_folder(spark, "night")
     extractor = catalogue.from_tables(_tables(spark, data_dir, SOURCE_DATES))
     record = catalogue.run_catalogue(descriptors, extractor, target, run_date)
     return record.select("job_id", "dataset", "status", "row_count")

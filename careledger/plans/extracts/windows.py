@@ -48,6 +48,14 @@ class Days(NamedTuple):
     def of(cls, days: Days | dt.date) -> Days:
         return cls(days, days) if isinstance(days, dt.date) else cls(*days)
 
+    def label(self, name: str) -> str:
+        return f"{name}_{self.first:%Y%m%d}_{self.last:%Y%m%d}"
+
+    def split(self, size: int) -> list[Days]:
+        """Consecutive spans of ``size`` days, of which the last may be shorter."""
+        span = dt.timedelta(size - 1)
+        return [Days(day, min(day + span, self.last)) for day in self.each()[::size]]
+
     def each(self) -> list[dt.date]:
         return [self.first + dt.timedelta(n) for n in range((self.last - self.first).days + 1)]
 

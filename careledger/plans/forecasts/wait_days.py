@@ -43,9 +43,8 @@ def train(requests: DataFrame, location: str) -> DataFrame:
 
 def load(spark: SparkSession, location: str) -> DataFrame:
     keys = ", ".join(f"{name} string" for name in LEVELS)
-    return spark.read.schema(
-        f"{keys}, bookings bigint, median_wait double, depth int"
-    ).parquet(location)
+    schema = f"{keys}, bookings bigint, median_wait double, depth int"
+    return spark.read.schema(schema).parquet(location)
 
 
 def score(requests: DataFrame, model: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ Executors write the files through Arrow's file systems: a shared mount, HDFS or
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -23,7 +24,6 @@ from careledger.operators.skew import is_small
 from careledger.sinks.cell_values import cell_kind, from_cell, to_cell
 from careledger.sinks.publication import Piece, Publication, new_run, schema_text
 from careledger.sinks.sheet_markup import TEXT, read_sheet, row_markup, write_sheet
-from careledger.storage import Scratch
 
 # A sheet has 1,048,576 rows, and the header takes one.
 SHEET_ROWS = 1_048_575
@@ -35,7 +35,8 @@ class WorkbookDatasets(Publication):
 
     Values read back exactly as written, empty text and microseconds included. ``headers`` gives
     columns their published names. ``order`` sorts each dataset, ascending with nulls last, across
-    all its files; ``hidden`` columns may take part in the order but are not written.
+    all its files; ``hidden`` columns may take part in the order but are not written. Ordering a
+    large input takes three passes over it, so materialise one that is costly to compute.
     """
 
     def __init__(
@@ -61,52 +62,28 @@ class WorkbookDatasets(Publication):
         kinds = [cell_kind(field.dataType) for field in fields]
         titles = [pa.array([self.headers.get(field.name, field.name)]) for field in fields]
         (header,) = row_markup(titles, [TEXT] * len(titles))
-        root, run, key, sheet_rows = self.root, new_run(), self.key, self.sheet_rows
-
-        def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            task = TaskContext.get()
-            named_rows = chain.from_iterable(
-                zip(batch[0].to_pylist(), row_markup(batch.columns[1:], kinds)) for batch in batches
-            )
-            for name, group in groupby(named_rows, itemgetter(0)):
-                markup = map(itemgetter(1), group)
-                for sheet, first in enumerate(markup):
-                    # Each attempt has its own files, and only a finished task's are committed.
-                    part = f"{task.partitionId():07}-{sheet:04}-{task.taskAttemptId()}"
-                    path = _file_path(run, key, name, part)
-                    count = write_sheet(
-                        f"{root}/{path}", header, chain([first], markup), sheet_rows
-                    )
-                    yield pa.record_batch({"name": [name], "path": [path], "rows": [count]})
-
+        files = _Files(self.root, f"{new_run()}/{self.key}", header, kinds, self.sheet_rows)
         cells = [f"{to_cell(quoted(f.name), f.dataType)} AS _{i}" for i, f in enumerate(fields)]
-        with Scratch(self.spark, "workbooks") as scratch:
-            files = (
-                self._arrange(rows, names, scratch)
-                .selectExpr(quoted(key), *cells)
-                .mapInArrow(write_partition, "name string, path string, rows bigint")
-                .collect()
-            )
+        written = (
+            self._arrange(rows, names)
+            .selectExpr(quoted(self.key), *cells)
+            .mapInArrow(files.write_partition, "name string, path string, rows bigint")
+            .collect()
+        )
+        for name in set(names) - {file.name for file in written}:
+            written.append(files.write(name, "empty", iter(())))
         text = schema_text(schema)
-        pieces = sorted(Piece(name, path, text, count) for name, path, count in files)
-        for name in sorted(set(names) - {piece.dataset for piece in pieces}):
-            path = _file_path(run, key, name, "empty")
-            pieces.append(
-                Piece(name, path, text, write_sheet(f"{root}/{path}", header, iter(()), 1))
-            )
-        return pieces
+        return sorted(Piece(name, path, text, count) for name, path, count in written)
 
     def read(self, names: Collection[str] | None = None, position: str | None = None) -> DataFrame:
         """The current rows; ``position`` names a column for each one's place in its dataset."""
         rows = super().read(names)
         return rows.withColumnRenamed(_POSITION, position) if position else rows.drop(_POSITION)
 
-    def _arrange(self, rows: DataFrame, names: Collection[str], scratch: Scratch) -> DataFrame:
+    def _arrange(self, rows: DataFrame, names: Collection[str]) -> DataFrame:
         ascending = [F.asc_nulls_last(name) for name in self.order]
         if not self.order or is_small(rows):
             return self._gather(rows, names).sortWithinPartitions(self.key, *ascending)
-        # Sizing the datasets and sampling their ranges each take a pass over the rows.
-        rows = scratch.materialise(rows)
         sizes = dict(rows.groupBy(self.key).count().collect())
         # Only a dataset that outgrows a sheet is cut into ranges; the others stay in one file.
         outgrown = F.col(self.key).isin([n for n, size in sizes.items() if size > self.sheet_rows])
@@ -138,15 +115,41 @@ class WorkbookDatasets(Publication):
         return rows.selectExpr(*columns, f"position AS {_POSITION}")
 
 
-def _file_path(run: str, key: str, name: str, part: str) -> str:
-    safe = quote(name, safe="")[:150]
-    return f"{run}/{key}={safe}/{safe.lstrip('._')}-{part}.xlsx"
+@dataclass(frozen=True)
+class _Files:
+    """What a task needs to write one run's workbooks. It reports one row per file."""
+
+    root: str
+    prefix: str
+    header: bytes
+    kinds: Sequence[int | None]
+    sheet_rows: int
+
+    def write(self, name: str, part: str, rows: Iterator[bytes]) -> tuple[str, str, int]:
+        safe = quote(name, safe="")[:150]
+        path = f"{self.prefix}={safe}/{safe.lstrip('._')}-{part}.xlsx"
+        return name, path, write_sheet(f"{self.root}/{path}", self.header, rows, self.sheet_rows)
+
+    def write_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, sheets = TaskContext.get(), itertools.count()
+        named_rows = itertools.chain.from_iterable(
+            zip(batch[0].to_pylist(), row_markup(batch.columns[1:], self.kinds))
+            for batch in batches
+        )
+        for name, group in itertools.groupby(named_rows, itemgetter(0)):
+            rows = map(itemgetter(1), group)
+            # A file takes as many rows as fit, and the next row begins another. Every attempt at a
+            # task names its own files, so only those of the attempt that finished are committed.
+            for first in rows:
+                part = f"{task.partitionId():07}-{next(sheets):05}-{task.taskAttemptId()}"
+                file = self.write(name, part, itertools.chain([first], rows))
+                yield pa.record_batch([[value] for value in file], ["name", "path", "rows"])
 
 
 def _read_files(
     batches: Iterator[pa.RecordBatch], starts: Mapping[str, tuple[str, int]], width: int
 ) -> Iterator[pa.RecordBatch]:
-    for path, content in chain.from_iterable(zip(*batch.columns) for batch in batches):
+    for path, content in itertools.chain.from_iterable(zip(*batch.columns) for batch in batches):
         name, first = starts[path.as_py()]
         for cells in read_sheet(content.as_py(), width):
             positions = pa.array(range(first, first + len(cells)), pa.int64())

@@ -28,8 +28,8 @@ class Database:
     def properties(self) -> dict[str, str]:
         return {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
 
-    def query(self, spark: SparkSession, statement: str, **options: str) -> DataFrame:
-        reader = spark.read.format("jdbc").options(**{**self.properties, **options})
+    def query(self, spark: SparkSession, statement: str) -> DataFrame:
+        reader = spark.read.format("jdbc").options(**self.properties)
         return reader.options(url=self.url, query=statement).load()
 
 

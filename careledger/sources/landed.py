@@ -125,9 +125,10 @@ def parse_csv(files: DataFrame, with_records: bool = True) -> DataFrame:
         return judged.selectExpr(
             *outcome, "CAST(NULL AS bigint) AS row_no", "CAST(NULL AS array<string>) AS cells"
         )
-    return judged.selectExpr(
-        *outcome, "posexplode_outer(slice(records, 2, int(row_count))) AS (index, record)"
-    ).select(*outcome, F.expr("index + 1L AS row_no"), _fields(F.col("record")).alias("cells"))
+    after_header = "slice(records, 2, int(row_count))"
+    listed = judged.selectExpr(*outcome, f"posexplode_outer({after_header}) AS (index, record)")
+    cells = _fields(F.col("record")).alias("cells")
+    return listed.select(*outcome, F.expr("index + 1L AS row_no"), cells)
 
 
 def parse_workbooks(files: DataFrame, with_records: bool = True) -> DataFrame:

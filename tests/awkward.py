@@ -102,10 +102,8 @@ def write_awkward_tables(folder: Path, rows: int = 240) -> str:
             patient_id=_CODES, site=_CODES, admitted_at=_EVENTS, discharged_at=_EVENTS,
             summary_note=_NOTES, recorded_at=_RECORDED),
         "inpatient_consults": with_copies("consult_id", draw(
-            stay_id=[
-                1, 1, 1, 2, 3, 999, None
-            ], site=_CODES, requested_at=_EVENTS, answered_at=_EVENTS,
-            reason=_NOTES, reply=_NOTES, recorded_at=_RECORDED)),
+            stay_id=[1, 1, 1, 2, 3, 999, None], site=_CODES, requested_at=_EVENTS,
+            answered_at=_EVENTS, reason=_NOTES, reply=_NOTES, recorded_at=_RECORDED)),
         "production_lines": draw(
             line_id=[1] * 20 + list(range(40)), invoice_no=_CODES, patient_id=_CODES, site=_CODES,
             diagnosis_code=_CODES, served_at=_EVENTS, quantity=_COUNTS, amount=_MONEY,

@@ -47,78 +47,12 @@ Odontologia,Oral,,Consulta"""
 
 DAY, N = dt.date(2024, 3, 5), None
 SUMMARY = [
-    (
-        "A",
-        DAY,
-        "Consulta",
-        "NORTE",
-        "Med General",
-        6,
-        1,
-        6,
-        2,
-        3,
-        1,
-        0,
-        1,
-        1,
-        0,
-        1,
-        1,
-        0,
-        2,
-        6,
-        4,
-        6,
-    ),
-    (
-        "A",
-        DAY,
-        "Consulta",
-        "NORTE",
-        "odontologia",
-        1,
-        N,
-        1,
-        0,
-        0,
-        0,
-        0,
-        0,
-        0,
-        1,
-        0,
-        0,
-        0,
-        0,
-        0,
-        0,
-        0,
-    ),
-    (
-        "B",
-        DAY,
-        "Consulta",
-        "NORTE",
-        "Med General",
-        2,
-        N,
-        2,
-        0,
-        1,
-        0,
-        1,
-        N,
-        N,
-        N,
-        N,
-        N,
-        N,
-        1,
-        4,
-        0,
-        0,
-    ),
+    ("A", DAY, "Consulta", "NORTE", "Med General",
+     6, 1, 6, 2, 3, 1, 0, 1, 1, 0, 1, 1, 0, 2, 6, 4, 6),
+    ("A", DAY, "Consulta", "NORTE", "odontologia",
+     1, N, 1, 0, 0, 0, 0, 0, 0, 1, 0, 0, 0, 0, 0, 0, 0),
+    ("B", DAY, "Consulta", "NORTE", "Med General",
+     2, N, 2, 0, 1, 0, 1, N, N, N, N, N, N, 1, 4, 0, 0),
 ]
 
 
@@ -148,9 +82,8 @@ def detail_of(inputs):
 def test_worked_case(spark):
     inputs = inputs_of(spark)
     rows = detail.appointment_rows(inputs)
-    assert bag(
-        detail.detail_report(rows).select("booking_id", "wait_days", "rebooking")
-    ) == Counter([
+    labels = detail.detail_report(rows).select("booking_id", "wait_days", "rebooking")
+    assert bag(labels) == Counter([
         ("101", 4, "Cancelada"), ("102", 2, "Reprogramada"), ("103", 1, "No Reprogramada"),
         ("104", 0, "Reprogramada"), ("105", 6, "Atendida"), ("106", -1, "Inatencion"),
         ("107", 4, "Cancelada"), ("108", 3, "Incumplida"), ("109", 4, "Atendida"),
@@ -190,9 +123,8 @@ def test_scoping_to_a_payer_hides_other_payers_cancellations(spark):
         bookings=[booking("1", "CANCELADA"), booking("2", "ATENDIDA", payer="B")],
         agenda=[{"booking_id": "2", "booked_on": "x", "payer": "B", "assignment_type": "EXTRA"}],
     )
-    assert values(
-        summary.summarise(tally_bookings(inputs)).where("payer = 'B'"), "effective"
-    ) == [-1]
+    whole = summary.summarise(tally_bookings(inputs))
+    assert values(whole.where("payer = 'B'"), "effective") == [-1]
     assert values(summary.summarise(tally_bookings(inputs.for_payer("B"))), "effective") == [0]
     assert busiest_payer(inputs.bookings) == "A"
 
@@ -240,9 +172,8 @@ def test_the_job_writes_five_workbooks_and_a_rerun_replaces_them(spark, files, o
         exports.run_appointment_job(spark, *only_one, out)
     assert bag(published.read(["summary"]).drop("dataset")) == Counter(SUMMARY)
 
-    assert values(
-        exports.run_appointment_job(spark, *only_one, out), "row_count"
-    ) == [1, 0, 0, 0, 1]
+    sizes = exports.run_appointment_job(spark, *only_one, out)
+    assert values(sizes, "row_count") == [1, 0, 0, 0, 1]
     (header,) = sheet_rows(local_files(published, "unmapped")[0].read_bytes())
     assert len(header) == 46
 

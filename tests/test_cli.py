@@ -35,6 +35,8 @@ def run(spark, tiny, out, tmp_path):
          " --date 2026-01-01 --until 2026-01-31 --format csv",
          "dataset=stays_20260101_20260131/*.csv"),
         ("refresh --data {data} --date 2026-03-10 --look-back 15", "period=202602"),
+        ("load --data {data} --number 1", "result/data/*/day=2026*"),
+        ("restate --data {data} --services {data}/services.parquet", "moved_groups-empty.xlsx"),
         ("merge --data {data}", "period=202601"),
         ("report wait_trend --data {data} --format parquet", "dataset=wait_trend/*.parquet"),
         ("stream stream_booking_audits --data {data}", "audit=unmapped"),

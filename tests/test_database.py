@@ -60,15 +60,10 @@ def test_a_year_and_a_snapshot(spark, lines, database):
 
 
 def test_a_nightly_job_takes_a_database_table(spark, lines, database, out):
-    published = [
-        bag(
-            jobs.publish_production(
-                spark, source, f"{out}/{index}", dt.date(2026, 3, 1), dict
-            ).read()
-        )
-        for index, source in enumerate([lines, extracts.DatabaseTable(database, "lines")])
-    ]
-    assert published[0] and published[0] == published[1]
+    night, source = dt.date(2026, 3, 1), extracts.DatabaseTable(database, "lines")
+    expected = bag(jobs.publish_production(spark, lines, f"{out}/files", night, dict).read())
+    published = jobs.publish_production(spark, source, f"{out}/database", night, dict)
+    assert expected and bag(published.read()) == expected
 
 
 def test_a_routine_is_called_through_its_template(spark, lines, database):

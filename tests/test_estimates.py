@@ -83,9 +83,8 @@ def test_wait_model_beats_the_overall_median(spark, data_root, scale):
     median = past.wait_days[past.appt_date < CUT_OFF].median()
     scored = queries.wait_days_model(spark, data_dir).toPandas()
     assert len(scored) == (past.appt_date >= CUT_OFF).sum()
-    assert (
-        scored.predicted_wait - scored.wait_days
-    ).abs().mean() <= 0.85 * (median - scored.wait_days).abs().mean()
+    error = (scored.predicted_wait - scored.wait_days).abs().mean()
+    assert error <= 0.85 * (median - scored.wait_days).abs().mean()
 
 
 @pytest.mark.parametrize("scale, ratio", [("sf0.01", 1.0), ("sf0.1", 0.9)])

@@ -9,6 +9,7 @@ import pytest
 from careledger.plans.extracts import catalogue, jobs, publishing
 from careledger.plans.extracts.production import production_report
 from careledger.plans.extracts.windows import Days, plan_runs
+from careledger.session import literal_frame
 from careledger.sinks.csv_files import CsvDatasets
 from careledger.sinks.workbooks import WorkbookDatasets
 from careledger.sources.extracts import spark_procedures, window_extract
@@ -68,9 +69,8 @@ def test_a_resumed_backfill_completes_the_rest_without_redoing_any(spark, tiny,
 
 def line(line_id, diagnosis_code, amount, **others):
     moments = {"served_at": YESTERDAY, "recorded_at": YESTERDAY, "quantity": 1, "patient_id": "P"}
-    return {
-        "line_id": line_id, "diagnosis_code": diagnosis_code, "amount": Decimal(amount)
-    } | moments | others
+    billed = {"line_id": line_id, "diagnosis_code": diagnosis_code, "amount": Decimal(amount)}
+    return billed | moments | others
 
 
 def test_production_counts_a_service_once_whatever_its_diagnoses(spark):
@@ -79,9 +79,8 @@ def test_production_counts_a_service_once_whatever_its_diagnoses(spark):
     ]
     (row,) = production_report(table(spark, "production_lines", lines)).collect()
     assert (row.period, row.services, row.reversals, row.patients) == ("202602", 2, 1, 1)
-    assert (
-        row.diagnoses, row.undiagnosed_services, row.amount, row.uninvoiced_amount
-    ) == (2, 1, 6, 10)
+    assert (row.diagnoses, row.undiagnosed_services) == (2, 1)
+    assert (row.amount, row.uninvoiced_amount) == (6, 10)
 
 
 def test_a_transform_sees_one_staged_month_and_its_failure_changes_nothing(spark, out):
@@ -155,14 +154,12 @@ def test_the_outpatient_night_stages_and_keeps_its_work_but_publishes_the_summar
     published = jobs.publish_outpatient(
         spark, bookings, agenda, services, out, Days(NIGHT, dt.date(2026, 2, 3))
     )
-    assert dict(
-        published.read().select("dataset", "effective").collect()
-    ) == {first: None, second: 0}
+    effective = dict(published.read().select("dataset", "effective").collect())
+    assert effective == {first: None, second: 0}
     staged = CsvDatasets(spark, f"{out}/staging/agenda")
     assert sorted(staged.locations()) == ["agenda_20260201_20260201", "agenda_20260202_20260202"]
-    assert sorted(
-        values(WorkbookDatasets(spark, f"{out}/work/unmapped").read(), "dataset")
-    ) == [first, second]
+    audit = WorkbookDatasets(spark, f"{out}/work/unmapped").read()
+    assert sorted(values(audit, "dataset")) == [first, second]
 
     jobs.publish_outpatient(spark, bookings.where("false"), agenda, services, out, NIGHT)
     assert values(published.read(), "dataset") == [second]
@@ -195,9 +192,8 @@ def test_a_bad_job_stops_no_other_and_a_restart_runs_only_the_unfinished(spark,
     assert second[0] == first[0] and second[0].row_count == usage.count()
     assert second[1].status == "published"
     assert list(local_files(CsvDatasets(spark, f"{out}/job_1"), "record_usage")[0].glob("*.csv"))
-    assert local_files(
-        WorkbookDatasets(spark, f"{out}/job_2"), second[1].dataset
-    )[0].suffix == ".xlsx"
+    (file,) = local_files(WorkbookDatasets(spark, f"{out}/job_2"), second[1].dataset)
+    assert file.suffix == ".xlsx"
 
 
 def test_routines_get_their_window_or_year_and_any_result_lands(spark, out):
@@ -221,3 +217,15 @@ def test_routines_get_their_window_or_year_and_any_result_lands(spark, out):
         ),
         ("s_2026", "2026", None), ("s", None, None),
     ]
+
+
+@pytest.mark.parametrize("add_day, uppers", [(0, ["0130", "0201"]), (1, ["0131", "0202"])])
+def test_a_window_can_be_spread_over_several_calls(spark, out, add_day, uppers):
+    def echo(spark, _, low, high):
+        return literal_frame(spark, [(low[4:], high[4:])], "low string, high string")
+
+    descriptors = table(spark, "extract_jobs", [descriptor("s", start_day=-5, add_day=add_day)])
+    extractor = catalogue.from_procedures(echo, {"s": "any"}, days_per_call=3)
+    catalogue.run_catalogue(descriptors, extractor, out, NIGHT)
+    calls = WorkbookDatasets(spark, f"{out}/job_1").read().select("low", "high")
+    assert sorted(calls.collect()) == list(zip(["0128", "0131"], uppers))

@@ -54,11 +54,8 @@ def test_csv_rules(spark):
 def test_random_csv_text_agrees_with_a_character_by_character_reader(spark):
     chance = random.Random(5)
     pieces = ['"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é😀", " ", "\\", "\x85", "a,b\n"]
-    contents = [
-        (
-            "h,h\n" + "".join(chance.choices(pieces, k=chance.randrange(9)))
-        ).encode() for _ in range(4000)
-    ]
+    bodies = ("".join(chance.choices(pieces, k=chance.randrange(9))) for _ in range(4000))
+    contents = [f"h,h\n{body}".encode() for body in bodies]
     expected = [judge(content, "csv", 2) for content in contents]
     assert min(Counter(verdict for verdict, _ in expected).values()) > 100
     assert parse(spark, contents, "csv") == expected

@@ -44,9 +44,8 @@ def test_projections(spark):
     assert columns.incomplete_rows(named, ["a", "n"]).collect() == [(None, " ", "abc", 12345)]
     assert columns.fill_from(named, ["a", "b"], "c").first() == ("abc", " ", "abc", 12345)
     assert columns.ensure_columns(named, ["n", "z"]).first()[-2:] == (12345, 0)
-    assert columns.select_rename(
-        named, [("n", "x"), ("n", "y z")]
-    ).first().asDict() == {"x": 12345, "y z": 12345}
+    twice = columns.select_rename(named, [("n", "x"), ("n", "y z")])
+    assert twice.first().asDict() == {"x": 12345, "y z": 12345}
     with pytest.raises(LayoutError):
         columns.positional_rename(rows, "abc")
 
@@ -93,9 +92,8 @@ def test_a_hot_group_is_spread_over_many_tasks(spark, as_if_large, unmerged_task
 @pytest.mark.parametrize("nulls_match", [False, True])
 def test_enrich_equals_a_nested_loop(spark, either_size, nulls_match):
     chance = random.Random(2)
-    left = [
-        (chance.choice(["both", "left", None, str(n % 40)]), n) for n in range(300)
-    ] + [("right", 300)]
+    left = [(chance.choice(["both", "left", None, str(n % 40)]), n) for n in range(300)]
+    left.append(("right", 300))
     right = [(chance.choice(["both", "right", None, str(n)]), n) for n in range(120)]
     joined = joins.enrich(
         literal_frame(spark, left, "k string, l int"), literal_frame(

@@ -28,9 +28,8 @@ PIECES = [
     '"', ",", "\\", "\r", "\n", "\t", " ", "\x00", "\x1f", "é😀", "<>", "&amp;", "_x0041", "_",
     "\uffff",
 ]
-TEXTS = [
-    "".join(mix) for size in (1, 2, 3) for mix in itertools.product(PIECES, repeat=size)
-] + ["x" * 40_000]
+TEXTS = ["".join(mix) for size in (1, 2, 3) for mix in itertools.product(PIECES, repeat=size)]
+TEXTS.append("x" * 40_000)
 TYPED = """dataset string, at timestamp_ntz, day date, money decimal(18,2), big bigint,
            ratio double, flag boolean"""
 TYPED_ROWS = [
@@ -145,9 +144,8 @@ def test_other_readers_see_the_same_text(spark, out):
     assert (local_files(as_csv, "none")[0] / "part-00000.csv").read_text() == '"t"\n'
     (file,) = local_files(as_workbook, "d")
     assert Counter(text for (text,) in first_sheet(file.open("rb"))) == expected
-    assert {
-        part.compress_type for part in zipfile.ZipFile(file).infolist()
-    } == {zipfile.ZIP_DEFLATED}
+    methods = {part.compress_type for part in zipfile.ZipFile(file).infolist()}
+    assert methods == {zipfile.ZIP_DEFLATED}
 
 
 def test_workbooks_keep_empty_text_and_any_other_type(spark, out):

@@ -111,9 +111,8 @@ def test_a_csv_supersedes_its_workbook_whichever_lands_first(spark, tmp_path, ou
         "d/bookings.xlsx",
     )
     assert late == Counter([("a", "csv"), ("b", "csv"), ("c", "xlsx"), ("d", "csv")])
-    assert values(
-        StoredTable(spark, f"{out}/quarantine", key="verdict").read(), "path"
-    ) == ["bad/bookings.csv"]
+    quarantined = StoredTable(spark, f"{out}/quarantine", key="verdict").read()
+    assert values(quarantined, "path") == ["bad/bookings.csv"]
 
 
 def test_a_stream_starts_on_an_empty_folder_and_then_keeps_polling(spark, awkward, tmp_path, out):
