@@ -21,7 +21,7 @@ from careledger.plans.extracts.selections import current_issues, readmitted_stay
 from careledger.plans.extracts.windows import Days, NightlyJob, Run, pending_runs, publish_runs
 from careledger.session import run_together
 from careledger.sinks.publication import Publication
-from careledger.sources.extracts import Source, snapshot_extract
+from careledger.sources.extracts import ONE_DAY, Source, snapshot_extract, window_extract
 from careledger.storage import Scratch
 
 OUTPATIENT = NightlyJob("summary", "appt_date", dt.time(1, 0))
@@ -66,7 +66,8 @@ def publish_record_usage(
     spark: SparkSession, source: Source, target: str, nights: Nights, **options
 ) -> Publication:
     """Yesterday's clinical forms, as one dataset for histories and one for registers."""
-    usage = snapshot_extract(spark, source)
+    days = [night - ONE_DAY for night in Days.of(nights)]
+    usage = window_extract(spark, source, RECORD_USAGE.date_column, *days)
     for kind in RECORD_KINDS:
         job = replace(RECORD_USAGE, name=f"{RECORD_USAGE.name}_{kind}")
         of_kind = usage.where(F.col("record_kind") == kind)

@@ -12,13 +12,16 @@ from pyspark.sql.types import StructType
 
 from careledger import storage
 from careledger.sinks.publication import BLANK_PARTITION, Piece, Publication, new_run, schema_text
-from careledger.sources.reports import CSV_DIALECT
 
 # A file with quoted line breaks is read by one task, so none is allowed to grow large.
 ROWS_PER_FILE = 1_000_000
 
 _OPTIONS = {
-    **CSV_DIALECT,
+    "header": True,
+    "escape": '"',
+    # Without these two, Spark drops a NUL next to a quote and rewrites line ends inside quotes.
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
     "mode": "FAILFAST",
     "multiLine": True,
     "quoteAll": True,

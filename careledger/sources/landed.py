@@ -12,24 +12,18 @@ from itertools import islice
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careledger import storage
 from careledger.operators.skew import use_all_cores
 from careledger.session import literal_frame
+from careledger.sources import csv_text
 from careledger.sources.sheet_reader import UNREADABLE, first_sheet
 
 FORMATS = ("csv", "xlsx")
 
-# The CSV grammar. Every repeat is possessive, so matching never backtracks and is linear in the
-# file. A quote only opens a field at its start, and a carriage return only counts before a LF.
-_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?>"{_IN_QUOTES}"|(?!")){_PLAIN}'
-_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)(?=\r?\n|\z)"
-
 _RESULT = "verdict string, row_count bigint, row_no bigint, cells array<string>"
 _RECORDS_PER_BATCH = 5000
 
@@ -76,48 +70,20 @@ def _carried(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name not in ("content", "width")]
 
 
-def _all_records(more_fields: Column) -> Column:
-    """A pattern for a whole text whose records each have one field and so many more."""
-    return F.concat(
-        F.lit(rf"\A(?:\r?\n|(?!\z){_FIELD}(?:,{_FIELD})"), more_fields, F.lit(r"+(?:\r?\n|\z))*+\z")
-    )
-
-
-def _unquoted(field: Column) -> Column:
-    between = F.substring(field, 2, F.length(field) - 2)
-    inner = F.regexp_extract(field, rf'\A"({_IN_QUOTES})"', 1)
-    after = F.substr(field, F.length(inner) + 3)
-    return (
-        F.when(~field.startswith('"'), field)
-        .when(~between.contains('"'), between)
-        .otherwise(F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after))
-    )
-
-
-def _fields(record: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    plain = F.split(record, ",")
-    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(plain)
-
-
 def parse_csv(files: DataFrame, with_records: bool = True) -> DataFrame:
     """:func:`parse_files` for the CSV files alone, in built-in functions throughout."""
     text = F.col("text")
-    decoded = F.regexp_replace(
-        F.try_validate_utf8(F.col("content").cast("string")), "\\A\ufeff", ""
-    )
     verdict = (
-        F.when(text.isNull() | text.rlike(r"\A(?:\r?\n)*+\z"), "unreadable")
-        .when(F.rlike(text, _all_records(F.format_string("{%d}", F.col("width") - 1))), "ok")
-        .when(F.rlike(text, _all_records(F.lit("*"))), "wrong_width")
+        F.when(text.isNull() | csv_text.is_blank(text), "unreadable")
+        .when(csv_text.is_well_formed(text, F.col("width")), "ok")
+        .when(csv_text.is_well_formed(text), "wrong_width")
         .otherwise("unreadable")
     )
-    records = F.when(F.col("verdict") == "ok", F.regexp_extract_all(text, F.lit(_RECORD), 1))
     judged = (
         files.where("format = 'csv'")
-        .withColumn("text", decoded)
+        .withColumn("text", csv_text.decode(F.col("content")))
         .withColumn("verdict", verdict)
-        .withColumn("records", records)
+        .withColumn("records", F.when(F.col("verdict") == "ok", csv_text.records(text)))
         .withColumn("row_count", F.expr("array_size(records) - 1L"))
     )
     outcome = [*_carried(files), "verdict", "row_count"]
@@ -127,7 +93,7 @@ def parse_csv(files: DataFrame, with_records: bool = True) -> DataFrame:
         )
     after_header = "slice(records, 2, int(row_count))"
     listed = judged.selectExpr(*outcome, f"posexplode_outer({after_header}) AS (index, record)")
-    cells = _fields(F.col("record")).alias("cells")
+    cells = csv_text.fields(F.col("record")).alias("cells")
     return listed.select(*outcome, F.expr("index + 1L AS row_no"), cells)
 
 

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from careledger import storage
 from careledger.layouts import LayoutError, report_schema
-from careledger.operators.columns import blank_to_null, positional_rename
 from careledger.operators.joins import enrich
+from careledger.operators.sequences import earlier_count, earlier_max, look_back
+from careledger.operators.skew import fits_one_partition
 from careledger.session import literal_frame
+from careledger.sources import csv_text
 from careledger.sources.landed import (
     FORMATS,
     bind_records,
@@ -24,12 +26,10 @@ from careledger.sources.landed import (
     parse_files,
 )
 
-# Headed CSV with doubled quotes. Left to its defaults, Spark would rewrite line ends inside quotes
-# and drop a NUL character next to a quote.
-CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
-
-# `row_ord` is the file's rank by name times this, plus a position that is below the file's size.
+# `row_ord` is the file's rank by name times this, plus the row's position in the file.
 _FILE_STRIDE = 1 << 42
+# A quote that is still open this far on is taken to be a fault, not the start of a value.
+_MAX_RECORD_BYTES = 1 << 29
 
 
 def read_report(spark: SparkSession, location: str, layout: Sequence[str]) -> DataFrame:
@@ -62,62 +62,87 @@ def parquet_scan(spark: SparkSession, location: str, layout: Sequence[str]) -> D
     return rows.selectExpr(*declared.names)
 
 
-def csv_scan(
-    spark: SparkSession, location: str, layout: Sequence[str], multiline: bool = True
-) -> DataFrame:
-    """Read CSV files of any size with Spark's own reader.
+def csv_scan(spark: SparkSession, location: str, layout: Sequence[str]) -> DataFrame:
+    """Read one CSV file or many, parsing them once into shared scratch space.
 
-    Turn ``multiline`` off if no value holds a line break, and a large file is split over many
-    tasks. The text is parsed once, into shared scratch space, which also fixes every position.
+    A large file is split over many tasks even if its values hold line breaks. That relies on its
+    quotes being paired, so a lone quote at the edge of a value is an error there.
+    """
+    files = spark.read.load(location, "binaryFile")
+    if fits_one_partition(files):
+        return _read_whole_files(files, "csv", layout)
+    scratch, record = storage.Scratch(spark, "csv"), F.col("record")
+    fits = F.size("cells") == len(layout)
+    fits &= ~record.contains('"') | csv_text.is_well_formed(record)
+    records = _join_lines(spark.read.text(location, lineSep="\n"), scratch)
+    split = records.withColumn("cells", csv_text.fields(record)).withColumn("fits", fits)
+    parsed = scratch.materialise(bind_records(split, ["_file", "row_no", "fits"], layout))
+    if fault := parsed.where("fits IS NOT TRUE").select("_file").first():
+        raise LayoutError(f"{fault[0]} has a record that is not {len(layout)} fields of UTF-8")
+    return _in_file_order(parsed.where("row_no > 0"), files, layout)
+
+
+def _join_lines(text: DataFrame, scratch: storage.Scratch) -> DataFrame:
+    """Each CSV ``record`` of a scan of lines, with a ``row_no`` that is 0 for a file's header.
+
+    A line continues a record if an odd number of the lines before it flip the quoting. Only such
+    records are grouped, and each is small.
     """
-    options = {**CSV_DIALECT, "multiLine": multiline}
-    text = spark.read.options(**options).csv(location)
-    positional_rename(text, layout)
-    declared = ", ".join(f"{name} string" for name in (*layout, "_misshapen"))
-    rows = (
-        spark.read.options(**options, columnNameOfCorruptRecord="_misshapen")
-        .schema(declared)
-        .csv(location)
-        .withColumn(layout[-1], F.regexp_replace(layout[-1], r"\r\z", ""))
+    line, flips, place, opener = map(F.col, ["line", "flips", "place", "opener"])
+    split = F.col("_metadata.file_block_start").alias("split")
+    # Written out, so that every later pass sees each line in the same place.
+    lines = scratch.materialise(
+        text.select(
+            csv_text.decode(F.col("value")).alias("line"),
+            F.col("_metadata.file_path").alias("_file"),
+            F.struct(split, F.monotonically_increasing_id().alias("serial")).alias("place"),
+        ).withColumn("flips", F.ifnull(csv_text.flips_quoting(line), F.lit(False)))
     )
-    scratch = storage.Scratch(spark, "csv")
-    parsed = scratch.materialise(
-        blank_to_null(rows, layout).selectExpr(
-            "*",
-            "_metadata.file_path AS _file",
-            "_metadata.file_block_start AS _offset",
-            "monotonically_increasing_id() AS _serial",
-        )
+    is_filled = line.isNull() | ~line.isin("", "\r")
+    counted = look_back(
+        lines,
+        ["_file"],
+        [place.split, place.serial],
+        row_no=earlier_count(is_filled),
+        flipped=earlier_count(flips),
+        opener=earlier_max(F.when(flips, place)),
     )
-    if fault := parsed.where("_misshapen <> ''").select("_file").first():
-        raise LayoutError(f"{fault[0]} has a record without exactly {len(layout)} fields")
-    parsed = parsed.where("_misshapen IS NULL")
-    # A split holds fewer records than bytes, so its offset plus a place in it keeps file order.
-    splits = parsed.groupBy("_file", "_offset").agg(F.min("_serial").alias("_first"))
-    splits = scratch.materialise(splits.join(_file_ranks(text), "_file"))
-    return enrich(parsed, splits, ["_file", "_offset"], row_id=["_serial"]).selectExpr(
-        "_base + _offset + _serial - _first + 1 AS row_ord", *layout
+    continues = (F.col("flipped") % 2 == 1) & (place.split - opener.split < _MAX_RECORD_BYTES)
+    in_order = F.sort_array(F.collect_list(F.struct(place, line)))["line"]
+    whole = F.when(F.every(line.isNotNull()), F.array_join(in_order, "\n"))
+    joined = (
+        counted.where(continues | flips)
+        .groupBy("_file", F.when(continues, opener).otherwise(place))
+        .agg(F.min("row_no").alias("row_no"), whole.alias("line"))
+        .select("_file", "row_no", "line")
     )
+    single = counted.where(is_filled & ~continues & ~flips).select(*joined.columns)
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return single.union(joined).select("_file", "row_no", record.alias("record"))
 
 
 def workbook_scan(spark: SparkSession, location: str, layout: Sequence[str]) -> DataFrame:
-    """Read the first sheet of one workbook or of many, in parallel, into shared scratch space."""
-    files = spark.read.format("binaryFile").load(location)
+    """Read the first sheet of one workbook or many, parsing them once into shared scratch space."""
+    return _read_whole_files(spark.read.load(location, "binaryFile"), "xlsx", layout)
+
+
+def _read_whole_files(files: DataFrame, file_format: str, layout: Sequence[str]) -> DataFrame:
     described = files.selectExpr(
-        "_metadata.file_path AS _file", "content", "'xlsx' AS format", f"{len(layout)} AS width"
-    )
-    parsed = storage.Scratch(spark, "xlsx").materialise(parse_files(described))
-    found = file_verdicts(parsed).agg(
-        F.count("*"), F.expr("min(concat(_file, ' is ', nullif(verdict, 'ok')))")
+        "_metadata.file_path AS _file",
+        "content",
+        f"'{file_format}' AS format",
+        f"{len(layout)} AS width",
     )
-    count, fault = found.first()
+    parsed = storage.Scratch(files.sparkSession, file_format).materialise(parse_files(described))
+    first_fault = F.expr("min(concat(_file, ' is ', nullif(verdict, 'ok')))")
+    count, fault = file_verdicts(parsed).agg(F.count("*"), first_fault).first()
     if fault or count < max(len(files.inputFiles()), 1):
-        raise LayoutError(f"{fault or location + ' is empty'}; expected {len(layout)} columns")
-    ranked = enrich(parsed, _file_ranks(files), ["_file"], row_id=["row_no"])
-    return bind_records(ranked, ["_base + row_no AS row_ord"], layout)
+        raise LayoutError(f"{fault or 'a file is empty'}; expected {len(layout)} columns")
+    return _in_file_order(bind_records(parsed, ["_file", "row_no"], layout), files, layout)
 
 
-def _file_ranks(scan: DataFrame) -> DataFrame:
-    """Each file's first possible ``row_ord``."""
-    bases = [(name, rank * _FILE_STRIDE) for rank, name in enumerate(listed_files(scan))]
-    return literal_frame(scan.sparkSession, bases, "_file string, _base bigint")
+def _in_file_order(records: DataFrame, files: DataFrame, layout: Sequence[str]) -> DataFrame:
+    bases = [(name, rank * _FILE_STRIDE) for rank, name in enumerate(listed_files(files))]
+    ranks = literal_frame(files.sparkSession, bases, "_file string, _base bigint")
+    ranked = enrich(records, ranks, ["_file"], row_id=["row_no"])
+    return ranked.selectExpr("_base + row_no AS row_ord", *layout)

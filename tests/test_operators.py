@@ -14,12 +14,6 @@ from careledger.session import literal_frame
 from tests.support import bag, physical_plan, settings
 
 
-@pytest.fixture(params=["small", "large"])
-def either_size(request):
-    if request.param == "large":
-        request.getfixturevalue("as_if_large")
-
-
 @pytest.fixture
 def unmerged_tasks(spark):
     with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32}):

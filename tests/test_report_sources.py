@@ -1,5 +1,6 @@
 """Reading one report or the lookup from a location."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -20,7 +21,7 @@ def write(path, *services, width=4):
     return str(path)
 
 
-def test_csv_text_is_kept_verbatim(spark, tmp_path):
+def test_csv_text_is_kept_verbatim(spark, tmp_path, either_size):
     path = tmp_path / "a b é.csv"
     path.write_bytes('\ufeffh,h,"h",h\r\n007,"x""y","1\r\n2",\r\n\r\n b ,"",\\,"4"\r\n'.encode())
     rows = read_report(spark, str(path), SERVICES).orderBy("row_ord").drop("row_ord").collect()
@@ -35,11 +36,21 @@ def test_row_order_follows_file_names_and_then_position(spark, tmp_path, ending)
     assert values(rows.orderBy("row_ord"), "service") == list("abcdefgh")
 
 
-def test_row_order_holds_when_one_csv_is_split_over_many_tasks(spark, tmp_path):
-    services = [str(number) for number in range(3000)]
+def test_one_csv_with_line_breaks_in_its_values_is_split_over_many_tasks(
+    spark, tmp_path, as_if_large
+):
+    chance = random.Random(6)
+    pieces = ['"', ",", "\n", "\r\n", "\n\n", "\r", "é", "plain", "plain", "plain"]
+    records = [
+        tuple("".join(chance.choices(pieces, k=chance.randrange(4))) or None for _ in SERVICES)
+        for _ in range(3000)
+    ]
+    records.append(("longer than a split\n" * 300, "a", "b", "c"))
+    path = tmp_path / "s.csv"
+    path.write_bytes(b'\xef\xbb\xbf"two\nlines",h,h,h\n5" nail,a,b,c\n' + csv_bytes(records))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        rows = csv_scan(spark, write(tmp_path / "s.csv", *services), SERVICES, multiline=False)
-    assert values(rows.orderBy("row_ord"), "service") == services
+        rows = csv_scan(spark, str(path), SERVICES)
+    assert rows.orderBy("row_ord").drop("row_ord").collect() == [('5" nail', *"abc"), *records]
 
 
 def test_a_stem_prefers_its_csv(spark, tmp_path):
@@ -66,9 +77,19 @@ def test_an_empty_file_fails_at_once(spark, tmp_path, ending):
         load_lookup(spark, str(tmp_path / "s"))
 
 
-def test_one_short_record_fails_the_file(spark, tmp_path):
-    (tmp_path / "s.csv").write_text("h,h,h,h\na,b,c,d\na,b,c\n")
-    with pytest.raises(LayoutError, match="record"):
+# Each record is made up to be faulty.
+@pytest.mark.parametrize("record", [b"a,b,c", b'a,b,c,"d', b"a,b,c,\xff"])
+def test_one_faulty_record_fails_the_file(spark, tmp_path, record, either_size):
+    (tmp_path / "s.csv").write_bytes(b"h,h,h,h\n" + record + b"\na,b,c,d\n")
+    with pytest.raises(LayoutError, match="s.csv"):
+        load_lookup(spark, str(tmp_path / "s"))
+
+
+def test_lone_quotes_never_merge_the_records_of_a_split_file_unnoticed(
+    spark, tmp_path, as_if_large
+):
+    (tmp_path / "s.csv").write_text('h,h,h,h\n5",b,c,d\na,b,c,d\n6",b,c,d\n')
+    with pytest.raises(LayoutError):
         load_lookup(spark, str(tmp_path / "s"))
 
 

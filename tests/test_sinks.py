@@ -156,10 +156,7 @@ def test_workbooks_keep_empty_text_and_any_other_type(spark, out):
     assert published.read().collect() == rows.collect()
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_an_ordered_dataset_runs_on_across_full_sheets(spark, out, request, large):
-    if large:
-        request.getfixturevalue("as_if_large")
+def test_an_ordered_dataset_runs_on_across_full_sheets(spark, out, either_size):
     rows = numbers(
         spark, long=[None, *range(999, 0, -1)], exact=range(100), short=[2, 1]
     ).repartition(5)
