@@ -5,11 +5,12 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careledger.layouts import SERVICES
+from careledger.layouts import SERVICES, LayoutError
 from careledger.plans.appointments import exports, quality
 from careledger.plans.appointments import queries as appointment_queries
 from careledger.plans.appointments.inputs import AppointmentInputs
@@ -181,6 +182,8 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 def status(spark: SparkSession, args: Arguments) -> None:
     """List a published folder's current files by dataset, and the runs that are superseded."""
     published = StoredTable(spark, args.output)
+    if not published.exists():
+        raise FileNotFoundError(f"nothing is published in {published.root}")
     for dataset, locations in sorted(published.locations().items()):
         print(dataset, *locations, sep="\n  ")
     if superseded := published.superseded():
@@ -244,4 +247,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         for option in [*options.split(), "--output"]:
             usage.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
-    return args.command(build_session(), args) or 0
+    if getattr(args, "until", None) and args.until < args.date:
+        parser.error("--until is before --date")
+    try:
+        return args.command(build_session(), args) or 0
+    except (LayoutError, quality.InvalidValueError, FileNotFoundError) as error:
+        print(f"careledger: {error}", file=sys.stderr)
+        return 1

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-# Session settings, with their defaults.
-SMALL_INPUT_BYTES = ("spark.careledger.smallInputBytes", 8 << 20)
-MIN_CHUNK_ROWS = ("spark.careledger.minChunkRows", 20_000)
+# Session settings.
+SMALL_INPUT_BYTES = "spark.careledger.smallInputBytes"
+MIN_CHUNK_ROWS = "spark.careledger.minChunkRows"
+_DEFAULTS = {SMALL_INPUT_BYTES: 8 << 20, MIN_CHUNK_ROWS: 20_000}
 
 CHUNKS_PER_PARTITION = 4
 MAX_CHUNKS = 16_384
@@ -27,9 +28,8 @@ SAMPLES_PER_CHUNK = 32
 _SMALL_INPUTS_PER_PARTITION = 8
 
 
-def _setting(rows: DataFrame, setting: tuple[str, int]) -> int:
-    name, default = setting
-    return int(rows.sparkSession.conf.get(name, str(default)))
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -20,7 +20,7 @@ from careledger.plans.appointments.tallies import tally_detail
 from careledger.plans.appointments.vocabulary import GROUP
 from careledger.session import literal_frame, run_together
 from careledger.sinks.publication import Piece
-from careledger.sinks.workbooks import SHEET_ROWS, WorkbookDatasets
+from careledger.sinks.workbooks import WorkbookDatasets
 from careledger.storage import Scratch
 
 _POSITIONS = ("row_ord", "agenda_row_ord")
@@ -28,6 +28,8 @@ _DETAIL_LAYOUT = {
     "headers": DETAIL_HEADERS,
     "order": ["appt_day" if name == "appt_date" else name for name in detail.DETAIL_ORDER],
     "hidden": ("appt_day", *_POSITIONS),
+    # A full sheet of 48 columns is a minute's work for one task, and too heavy to open.
+    "sheet_rows": 250_000,
 }
 _SHEET_LAYOUTS = {
     "detail": _DETAIL_LAYOUT,
@@ -63,11 +65,9 @@ def build_sheets(inputs: AppointmentInputs, scratch: Scratch) -> dict[str, DataF
     return reports | {"detail": _with_day_first_dates(reports["detail"])}
 
 
-def report_workbooks(
-    spark: SparkSession, root: str, report: str, sheet_rows: int = SHEET_ROWS
-) -> WorkbookDatasets:
+def report_workbooks(spark: SparkSession, root: str, report: str) -> WorkbookDatasets:
     """Workbooks with the headers and row order of one of the five reports."""
-    return WorkbookDatasets(spark, root, sheet_rows=sheet_rows, **_SHEET_LAYOUTS[report])
+    return WorkbookDatasets(spark, root, **_SHEET_LAYOUTS[report])
 
 
 def run_appointment_job(
@@ -104,19 +104,17 @@ def run_appointment_job(
     return literal_frame(spark, sizes, "report string, row_count bigint, column_count int")
 
 
-def export_detail(
-    inputs: AppointmentInputs, root: str, sheet_rows: int = SHEET_ROWS
-) -> WorkbookDatasets:
+def export_detail(inputs: AppointmentInputs, root: str) -> WorkbookDatasets:
     """Replace the export at ``root`` with one workbook of the detail per month, in slot order."""
     rows = detail.detail_report(detail.appointment_rows(inputs), *_POSITIONS)
     name = F.concat(F.lit("detail_"), or_undated(month_key("appt_date")))
-    workbooks = report_workbooks(rows.sparkSession, root, "detail", sheet_rows)
+    workbooks = report_workbooks(rows.sparkSession, root, "detail")
     return _export(workbooks, _with_day_first_dates(rows.withColumn("dataset", name)))
 
 
-def export_summary(summary: DataFrame, root: str, sheet_rows: int = SHEET_ROWS) -> WorkbookDatasets:
+def export_summary(summary: DataFrame, root: str) -> WorkbookDatasets:
     """Replace the export at ``root`` with the summary in key order, under its published headers."""
-    workbooks = report_workbooks(summary.sparkSession, root, "summary", sheet_rows)
+    workbooks = report_workbooks(summary.sparkSession, root, "summary")
     return _export(workbooks, summary.withColumn("dataset", F.lit("summary")), "summary")
 
 

@@ -34,12 +34,13 @@ BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Piece(NamedTuple):
-    """A file or folder of a dataset, relative to the publication's root."""
+    """A file or folder of a dataset, relative to the root; ``merges`` counts its compactions."""
 
     dataset: str
     path: str
     schema: str
     rows: int | None = None
+    merges: int = 0
 
 
 class Batch(NamedTuple):
@@ -128,13 +129,8 @@ class Publication(ABC):
         if manifest.schema is None:
             raise FileNotFoundError(f"nothing is published in {self.root}")
         wanted = None if names is None else set(names)
-        by_schema = defaultdict(list)
-        for piece in manifest.pieces:
-            if wanted is None or piece.dataset in wanted:
-                by_schema[piece.schema].append(piece)
-        if not by_schema:
-            return self._empty(_parse_schema(manifest.schema))
-        return append_by_name(*[self._scan(p, _parse_schema(s)) for s, p in by_schema.items()])
+        pieces = [piece for piece in manifest.pieces if wanted is None or piece.dataset in wanted]
+        return self._read_pieces(pieces) if pieces else self._empty(_parse_schema(manifest.schema))
 
     def replace(
         self,
@@ -198,6 +194,12 @@ class Publication(ABC):
     def _manifest_location(self, version: int) -> str:
         return f"{self.root}/manifests/{version:010}.json"
 
+    def _read_pieces(self, pieces: Collection[Piece]) -> DataFrame:
+        by_schema = defaultdict(list)
+        for piece in pieces:
+            by_schema[piece.schema].append(piece)
+        return append_by_name(*[self._scan(p, _parse_schema(s)) for s, p in by_schema.items()])
+
     def _empty(self, schema: StructType) -> DataFrame:
         return literal_frame(self.spark, [], schema)
 

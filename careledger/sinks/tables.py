@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,11 +61,22 @@ class StoredTable(Publication):
         self.append(rows, batch, replacing=stale)
 
     def compact(self, max_pieces: int = MAX_PIECES) -> None:
-        """Rewrite the partitions that appends have left in more than ``max_pieces`` pieces."""
-        manifest = self.manifest()
-        counts = Counter(piece.dataset for piece in manifest.pieces)
-        if scattered := [name for name, count in counts.items() if count > max_pieces]:
-            self.replace(self.read(scattered), scattered, manifest.stamps)
+        """Merge the pieces that appends have left in a partition, once there are too many.
+
+        Only pieces of one generation are merged, so a row is rewritten a logarithmic number of
+        times and a long history is not copied again for every few batches.
+        """
+        base = self.manifest()
+        counts = Counter((piece.dataset, piece.merges) for piece in base.pieces)
+        crowded = [p for p in base.pieces if counts[p.dataset, p.merges] > max_pieces]
+        if not crowded:
+            return
+        merges = min(piece.merges for piece in crowded)
+        merged = {piece for piece in crowded if piece.merges == merges}
+        rows = self._read_pieces(merged)
+        written = [piece._replace(merges=merges + 1) for piece in self.write(rows)]
+        remaining = replace(base, pieces=[piece for piece in base.pieces if piece not in merged])
+        self.commit(remaining, rows.schema, written, replacing=())
 
 
 def hash_bucket(spark: SparkSession, column: str) -> Column:

@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from careledger.operators.skew import MIN_CHUNK_ROWS, SMALL_INPUT_BYTES
 from careledger.session import build_session
 from tests.awkward import write_awkward_tables
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -60,10 +59,7 @@ def empty(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(spark):
     """Make small inputs take the paths of large ones: no broadcasts, and hot groups split."""
-    large = {
-        SMALL_INPUT_BYTES[0]: 0, MIN_CHUNK_ROWS[0]: 2, "spark.sql.autoBroadcastJoinThreshold": -1
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

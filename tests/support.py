@@ -14,8 +14,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from careledger.layouts import TABLE_SCHEMAS
+from careledger.operators.skew import MIN_CHUNK_ROWS, SMALL_INPUT_BYTES
 from careledger.sinks.publication import Publication
 
+AS_IF_LARGE = {SMALL_INPUT_BYTES: 0, MIN_CHUNK_ROWS: 2, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def schema_of(name: str) -> StructType:
     declared = TABLE_SCHEMAS[name]

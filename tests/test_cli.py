@@ -57,6 +57,15 @@ def test_status_tells_current_files_from_superseded_runs(run, capsys):
     assert file.endswith(".xlsx") and not file.startswith(old_run)
 
 
+def test_mistakes_are_explained_and_do_not_exit_with_success(run, capsys):
+    assert run("status") == 1
+    assert "nothing is published" in capsys.readouterr().err
+    assert run("appointments --bookings {data}/agenda.parquet --agenda x --services y") == 1
+    assert "differs from its layout" in capsys.readouterr().err
+    with pytest.raises(SystemExit, match="2"):
+        run("nightly consults --data {data} --date 2026-03-10 --until 2026-03-01")
+
+
 def test_train_and_then_score(spark, run, tiny, out):
     run("train --data {data}")
     run("score --data {data} --models '{out}' --format parquet")

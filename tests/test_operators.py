@@ -124,7 +124,7 @@ def test_only_a_side_with_small_inputs_is_broadcast(spark):
     assert "BroadcastHashJoin" in physical_plan(
         joins.enrich(rows, spark.range(1000), ["id"], row_id=["id"])
     )
-    with settings(spark, {skew.SMALL_INPUT_BYTES[0]: 1000}):
+    with settings(spark, {skew.SMALL_INPUT_BYTES: 1000}):
         assert "Broadcast" not in physical_plan(
             joins.enrich(rows, spark.range(1000), ["id"], row_id=["id"])
         )
@@ -133,7 +133,7 @@ def test_only_a_side_with_small_inputs_is_broadcast(spark):
 def test_history_is_narrowed_to_a_batch_without_a_shuffle(spark):
     history, batch = spark.range(100_000), spark.range(500, 600, 10)
     for small_bytes, expected in [(1000, range(500, 600, 10)), (0, range(500, 591))]:
-        with settings(spark, {skew.SMALL_INPUT_BYTES[0]: small_bytes}):
+        with settings(spark, {skew.SMALL_INPUT_BYTES: small_bytes}):
             narrowed = joins.narrow_to(history, batch, "id")
             assert joins.narrow_to(history, batch.where("false"), "id").isEmpty()
         assert bag(narrowed) == Counter((n,) for n in expected)

@@ -1,5 +1,7 @@
 """Every query with an exact result equals the plain SQL that states it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from careledger.plans.appointments import queries as appointments
@@ -14,7 +16,7 @@ from careledger.plans.indicators import queries as indicators
 from careledger.plans.indicators import sql as indicators_sql
 from careledger.streaming import queries as streams
 from careledger.streaming import sql as streams_sql
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 STATED = {
     appointments.appointment_summary: appointments_sql.APPOINTMENT_SUMMARY,
@@ -82,19 +84,26 @@ STATED = {
     indicators.pharmacy_stock_cover: indicators_sql.PHARMACY_STOCK_COVER,
 }
 
-every_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module", params=["small", "awkward", "empty"])
+def comparisons(request, spark):
+    """The selected queries' comparisons on one set of tables, running a few at a time.
 
-@every_query
-def test_on_the_sample_tables(spark, small, query):
-    assert_matches_sql(query(spark, small), STATED[query], small)
+    The awkward rows take the paths of large inputs, with their hot groups split.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(item.callspec.params["query"] for item in tests)
 
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), STATED[query], data_dir)
 
-@every_query
-def test_on_awkward_rows_with_hot_groups_split(spark, awkward, as_if_large, query):
-    assert_matches_sql(query(spark, awkward), STATED[query], awkward)
+    changes = AS_IF_LARGE if request.param == "awkward" else {}
+    with settings(spark, changes), ThreadPoolExecutor(4) as batch, ThreadPoolExecutor(1) as serial:
+        pools = {streams.__name__: serial}
+        yield {q: pools.get(q.__module__, batch).submit(compare, q) for q in selected}
 
 
-@every_query
-def test_on_empty_tables(spark, empty, query):
-    assert_matches_sql(query(spark, empty), STATED[query], empty)
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

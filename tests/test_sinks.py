@@ -115,7 +115,12 @@ def test_a_batch_is_appended_once_and_compaction_keeps_the_rows(spark, out):
     table.compact(max_pieces=2)
     table.append(numbers(spark, a=[9]), Batch("w", 2))
     assert sorted(values(table.read(), "n")) == [0, 1, 2]
-    assert len(table.locations()["a"]) == 1
+    (history,) = table.locations()["a"]
+    for number in (3, 4, 5):
+        table.append(numbers(spark, a=[number]), Batch("w", number))
+        table.compact(max_pieces=2)
+    assert len(table.locations()["a"]) == 2 and table.locations()["a"][0] == history
+    assert sorted(values(table.read(), "n")) == list(range(6))
     assert "PartitionFilters: [isnotnull(dataset" in physical_plan(
         table.read().where("dataset = 'a'")
     )
