@@ -36,6 +36,11 @@ def normalise_key(column: ColumnOrName) -> Column:
     return F.btrim(F.lower(column), F.lit(_WHITE_SPACE))
 
 
+def without_blanks(texts: ColumnOrName) -> Column:
+    """An array of texts with null in place of each empty one."""
+    return F.transform(texts, lambda text: F.when(text != "", text))
+
+
 def cut_text(column: ColumnOrName, limit: int = TEXT_LIMIT, marker: str = CUT_MARKER) -> Column:
     """Cut a text longer than ``limit`` code points and append the marker."""
     text = as_column(column)

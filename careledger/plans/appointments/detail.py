@@ -15,9 +15,14 @@ from careledger.functions.dates import duration_minutes, parse_day_first, wait_d
 from careledger.operators.columns import append_by_name, incomplete_rows
 from careledger.operators.joins import enrich
 from careledger.operators.sequences import earlier_count, look_back
-from careledger.plans.appointments.inputs import AppointmentInputs, clean_report, parse_dates
+from careledger.plans.appointments.inputs import (
+    AppointmentInputs,
+    clean_columns,
+    clean_report,
+    parse_dates,
+)
 from careledger.plans.appointments.services import MAPPED, fill_mapping, map_services
-from careledger.plans.appointments.slots import copy_label, label_rebookings
+from careledger.plans.appointments.slots import SLOT_INPUT, copy_label, label_rebookings
 from careledger.plans.appointments.vocabulary import REFERRAL, SLOT
 
 FROM_AGENDA = (
@@ -62,26 +67,41 @@ def appointment_rows(inputs: AppointmentInputs, labelled: bool = True) -> DataFr
     ``appt_date`` is parsed, with its text kept as ``appt_date_text``; the mapping is not filled
     yet. Without ``labelled`` there is no ``rebooking``, which saves the audits a shuffle.
     """
-    scope = inputs.scope
-    bookings = clean_report(inputs.bookings).withColumns(
+    booked = _labelled_pairs(inputs) if labelled else _plain_pairs(inputs)
+    # Open slots have neither id nor date, so they skip both shuffles.
+    slots = open_slot_rows(inputs.agenda, *inputs.scope, "row_ord")
+    unbooked = map_services(slots, inputs.services).withColumnRenamed("row_ord", "agenda_row_ord")
+    return append_by_name(booked, unbooked).withColumn("duration", duration_minutes("duration"))
+
+
+def _with_parsed_day(bookings: DataFrame) -> DataFrame:
+    return bookings.withColumns(
         {"appt_date_text": F.col("appt_date"), "appt_date": parse_day_first("appt_date")}
     )
-    partners = agenda_partners(inputs.agenda, scope)
-    if labelled:
-        bookings = label_rebookings(bookings, scope).drop("repeats_previous")
-        by_id = [*scope, "booking_id"]
-        partners = look_back(partners, by_id, ["agenda_row_ord"], _earlier=earlier_count())
+
+
+def _plain_pairs(inputs: AppointmentInputs) -> DataFrame:
     # The lookup comes first so that an audit's filter applies before the agenda join's shuffle.
-    booked = pair_with_agenda(map_services(bookings, inputs.services), partners, scope)
-    if labelled:
-        label = F.when(F.col("_earlier") > 0, copy_label()).otherwise(F.col("rebooking"))
-        booked = booked.withColumn("rebooking", label).drop("_earlier")
-    # Open slots have neither id nor date, so they skip both shuffles.
-    unbooked = (
-        map_services(open_slot_rows(inputs.agenda, *scope, "row_ord"), inputs.services)
-        .withColumnRenamed("row_ord", "agenda_row_ord")
+    bookings = map_services(_with_parsed_day(clean_report(inputs.bookings)), inputs.services)
+    return pair_with_agenda(bookings, agenda_partners(inputs.agenda, inputs.scope), inputs.scope)
+
+
+def _labelled_pairs(inputs: AppointmentInputs) -> DataFrame:
+    scope = inputs.scope
+    # Some columns are cleaned before the window and the rest after it. Together they generate a
+    # method too long for the JVM to compile, which then runs at about half the speed.
+    early = {*SLOT_INPUT, "visit_type", "affiliation"}
+    slotted = label_rebookings(_with_parsed_day(clean_columns(inputs.bookings, early)), scope)
+    bookings = clean_columns(slotted, set(layouts.BOOKINGS) - early)
+    partners = look_back(
+        agenda_partners(inputs.agenda, scope),
+        [*scope, "booking_id"],
+        ["agenda_row_ord"],
+        _earlier=earlier_count(),
     )
-    return append_by_name(booked, unbooked).withColumn("duration", duration_minutes("duration"))
+    pairs = pair_with_agenda(map_services(bookings, inputs.services), partners, scope)
+    label = F.when(F.col("_earlier") > 0, copy_label()).otherwise(F.col("rebooking"))
+    return pairs.withColumn("rebooking", label).drop("_earlier")
 
 
 def detail_report(rows: DataFrame, *carried: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from careledger.functions.calendar import month_key, or_undated
 from careledger.functions.dates import format_day_first
 from careledger.layouts import DETAIL_HEADERS, SUMMARY_HEADERS
-from careledger.operators.columns import blank_to_null, text_columns
 from careledger.operators.skew import is_small
 from careledger.plans.appointments import detail
 from careledger.plans.appointments.inputs import AppointmentInputs
@@ -108,24 +108,18 @@ def export_detail(inputs: AppointmentInputs, root: str) -> WorkbookDatasets:
     """Replace the export at ``root`` with one workbook of the detail per month, in slot order."""
     rows = detail.detail_report(detail.appointment_rows(inputs), *_POSITIONS)
     name = F.concat(F.lit("detail_"), or_undated(month_key("appt_date")))
-    workbooks = report_workbooks(rows.sparkSession, root, "detail")
-    return _export(workbooks, _with_day_first_dates(rows.withColumn("dataset", name)))
+    return _export(_with_day_first_dates(rows.withColumn("dataset", name)), root, "detail")
 
 
 def export_summary(summary: DataFrame, root: str) -> WorkbookDatasets:
     """Replace the export at ``root`` with the summary in key order, under its published headers."""
-    workbooks = report_workbooks(summary.sparkSession, root, "summary")
-    return _export(workbooks, summary.withColumn("dataset", F.lit("summary")), "summary")
+    return _export(summary.withColumn("dataset", F.lit("summary")), root, "summary", ["summary"])
 
 
-def read_export(workbooks: WorkbookDatasets) -> DataFrame:
-    """An export as its readers see it: each row's ``position``, and null for every blank cell."""
-    rows = workbooks.read(position="position")
-    return blank_to_null(rows, text_columns(rows))
-
-
-def _export(workbooks: WorkbookDatasets, rows: DataFrame, *names: str) -> WorkbookDatasets:
-    with Scratch(rows.sparkSession, "export") as scratch:
+def _export(rows: DataFrame, root: str, report: str, names: Sequence[str] = ()) -> WorkbookDatasets:
+    spark = rows.sparkSession
+    workbooks = WorkbookDatasets(spark, root, keep_empty_text=False, **_SHEET_LAYOUTS[report])
+    with Scratch(spark, "export") as scratch:
         workbooks.overwrite(rows if is_small(rows) else scratch.materialise(rows), names)
     return workbooks
 

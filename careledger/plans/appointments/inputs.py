@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,8 +65,13 @@ def clean_report(report: DataFrame, columns: Iterable[str] | None = None) -> Dat
     """A report, or just the named columns, with empty text null and categories title-cased."""
     if columns is not None:
         report = report.selectExpr(*dict.fromkeys(columns))
-    titled = {n: title_case(n, known) for n, known in CATEGORIES.items() if n in report.columns}
-    return blank_to_null(report, _REPORT_COLUMNS).withColumns(titled)
+    return clean_columns(report, report.columns)
+
+
+def clean_columns(report: DataFrame, names: Collection[str]) -> DataFrame:
+    """Clean the named columns as :func:`clean_report` does, and keep the others as they are."""
+    titled = {name: title_case(name, known) for name, known in CATEGORIES.items() if name in names}
+    return blank_to_null(report, _REPORT_COLUMNS.intersection(names)).withColumns(titled)
 
 
 def parse_dates(rows: DataFrame, *names: str) -> DataFrame:

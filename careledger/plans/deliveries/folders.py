@@ -27,11 +27,8 @@ def report_on_folders(files: DataFrame, services: DataFrame, output: str) -> dic
         parsed = scratch.materialise(parse_preferred(described))
         skipped = scratch.materialise(unusable_reports(described, parsed, REPORTS))
         usable = parsed.join(skipped.select("folder"), "folder", "left_anti")
-        bookings, agenda = (
-            bind_records(
-                usable.where(f"report = '{name}'"), ["folder", "row_no AS row_ord"], layout
-            )
-            for name, layout in REPORTS.items()
+        bookings, agenda = run_together(
+            spark, [partial(scratch.materialise, _records(usable, name)) for name in REPORTS]
         )
         inputs = AppointmentInputs(bookings, agenda, services, scope=("folder",))
         results = build_reports(inputs, scratch) | {"skipped": skipped}
@@ -44,3 +41,8 @@ def report_on_folders(files: DataFrame, services: DataFrame, output: str) -> dic
 
         run_together(spark, [partial(store, name) for name in tables])
     return tables
+
+
+def _records(parsed: DataFrame, report: str) -> DataFrame:
+    of_report = parsed.where(parsed.report == report)
+    return bind_records(of_report, ["folder", "row_no AS row_ord"], REPORTS[report])

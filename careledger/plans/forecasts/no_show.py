@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.operators.columns import append_by_name
-from careledger.plans.appointments.inputs import clean_report, parse_dates, with_wait_days
+from careledger.plans.appointments.inputs import clean_columns, parse_dates, with_wait_days
 from careledger.plans.appointments.vocabulary import ATTENDED, NO_SHOW
 from careledger.session import literal_frame
 
@@ -30,13 +30,12 @@ _RIDGE = 10.0
 
 def booking_features(bookings: DataFrame) -> DataFrame:
     """Each raw booking's features, with a null ``no_show`` unless it was attended or missed."""
-    columns = ["row_ord", "status", "booked_on", "appt_date", "birth_date", *_CATEGORIES]
-    dated = with_wait_days(parse_dates(clean_report(bookings, columns), "birth_date"))
+    dated = with_wait_days(parse_dates(clean_columns(bookings, ["status"]), "birth_date"))
     return dated.selectExpr(
         "row_ord",
         "appt_date",
         f"CASE status WHEN '{NO_SHOW}' THEN true WHEN '{ATTENDED}' THEN false END AS no_show",
-        *_CATEGORIES,
+        *[f"lower(nullif({name}, '')) AS {name}" for name in _CATEGORIES],
         *[f"{feature} AS {name}" for name, feature in _DERIVED.items()],
     )
 

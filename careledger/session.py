@@ -22,6 +22,8 @@ def build_session(
 ) -> SparkSession:
     """A session for the jobs. No result depends on its settings, so any other session will do."""
     builder = SparkSession.builder.appName("careledger").config("spark.ui.enabled", "false")
+    # The JVM would interpret a longer generated method; Spark then compiles the stage in parts.
+    builder = builder.config("spark.sql.codegen.hugeMethodLimit", "8000")
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

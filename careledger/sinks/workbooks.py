@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careledger.functions.expressions import quoted
+from careledger.functions.text import without_blanks
 from careledger.operators.skew import is_small
 from careledger.sinks.cell_values import cell_kind, from_cell, to_cell
 from careledger.sinks.publication import Piece, Publication, new_run, schema_text
@@ -33,10 +34,11 @@ _POSITION = "_position"
 class WorkbookDatasets(Publication):
     """One workbook per dataset, continued in further files when it outgrows a sheet or a task.
 
-    Values read back exactly as written, empty text and microseconds included. ``headers`` gives
-    columns their published names. ``order`` sorts each dataset, ascending with nulls last, across
-    all its files; ``hidden`` columns may take part in the order but are not written. Ordering a
-    large input takes three passes over it, so materialise one that is costly to compute.
+    Values read back exactly as written, to the microsecond; without ``keep_empty_text``, empty text
+    reads as null like any other blank cell. ``headers`` gives columns their published names.
+    ``order`` sorts each dataset, ascending with nulls last, across all its files; ``hidden``
+    columns may take part in the order but are not written. Ordering a large input takes three
+    passes over it, so materialise one that is costly to compute.
     """
 
     def __init__(
@@ -49,12 +51,13 @@ class WorkbookDatasets(Publication):
         order: Sequence[str] = (),
         hidden: Sequence[str] = (),
         sheet_rows: int = SHEET_ROWS,
+        keep_empty_text: bool = True,
     ):
         super().__init__(spark, root, key)
         if not 0 < sheet_rows <= SHEET_ROWS:
             raise ValueError(f"a sheet holds from 1 to {SHEET_ROWS} data rows")
         self.headers, self.order, self.hidden = headers or {}, order, hidden
-        self.sheet_rows = sheet_rows
+        self.sheet_rows, self.keep_empty_text = sheet_rows, keep_empty_text
 
     def write(self, rows: DataFrame, names: Collection[str] = ()) -> list[Piece]:
         schema = StructType([field for field in rows.schema if field.name not in self.hidden])
@@ -110,6 +113,8 @@ class WorkbookDatasets(Publication):
             partial(_read_files, starts=starts, width=len(fields)),
             "name string, position bigint, cells array<string>",
         )
+        if not self.keep_empty_text:
+            rows = rows.withColumn("cells", without_blanks("cells"))
         values = {f.name: from_cell(f"get(cells, {i})", f.dataType) for i, f in enumerate(fields)}
         columns = [f"{values.get(name, 'name')} AS {quoted(name)}" for name in schema.names]
         return rows.selectExpr(*columns, f"position AS {_POSITION}")

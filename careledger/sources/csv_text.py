@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from careledger.functions.text import without_blanks
+
 # Every repeat is possessive, so matching never backtracks and is linear in the text. A quote only
 # opens a field at its start, and a carriage return only ends one before a line feed.
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -48,10 +50,10 @@ def records(text: Column) -> Column:
 
 
 def fields(record: Column) -> Column:
-    """The values of a well-formed record."""
+    """The values of a well-formed record; an empty one, quoted or not, is null."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    plain = F.split(record, ",")
-    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(plain)
+    values = F.when(record.contains('"'), F.transform(quoted, _unquoted))
+    return without_blanks(values.otherwise(F.split(record, ",")))
 
 
 def _unquoted(field: Column) -> Column:

@@ -62,7 +62,7 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
 
 def bind_records(parsed: DataFrame, leading: Sequence[str], layout: Sequence[str]) -> DataFrame:
     """The records of a :func:`parse_files` result, named by position; empty cells are null."""
-    cells = [f"nullif(get(cells, {index}), '') AS {name}" for index, name in enumerate(layout)]
+    cells = [f"get(cells, {index}) AS {name}" for index, name in enumerate(layout)]
     return parsed.where("row_no IS NOT NULL").selectExpr(*leading, *cells)
 
 
@@ -137,7 +137,8 @@ def _read_sheet(content: bytes, width: int) -> tuple[str, list[pa.Array]]:
         blocks = []
         while block := list(islice(rows, _RECORDS_PER_BATCH)):
             fits = fits and not any(any(row[width:]) for row in block)
-            blocks.append(pa.array([row[:width] for row in block], pa.list_(pa.string())))
+            cells = [[cell or None for cell in row[:width]] for row in block]
+            blocks.append(pa.array(cells, pa.list_(pa.string())))
     except UNREADABLE:
         return "unreadable", []
     return ("ok", blocks) if fits else ("wrong_width", [])

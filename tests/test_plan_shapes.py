@@ -4,13 +4,14 @@ import re
 
 import pytest
 
+from careledger.operators.skew import SMALL_INPUT_BYTES
 from careledger.plans.appointments import queries as appointments
 from careledger.plans.deliveries.files import describe_files
 from careledger.plans.extracts import queries as extracts
 from careledger.plans.indicators import queries as indicators
 from careledger.sources.landed import parse_csv
 from careledger.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import physical_plan, settings
 
 
 def columns_read(plan):
@@ -50,3 +51,22 @@ def test_landed_csv_is_parsed_without_python_or_a_shuffle(spark, tiny):
 )
 def test_no_plan_pairs_all_rows_or_leaves_the_jvm(spark, awkward, as_if_large, query):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", physical_plan(query(spark, awkward)))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        appointments.appointment_summary,
+        appointments.appointment_detail,
+        appointments.unmapped_services,
+        appointments.visit_type_errors,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, tiny, query):
+    only_the_lookup_is_small = {SMALL_INPUT_BYTES: 10_000}
+    with settings(spark, only_the_lookup_is_small):
+        rows = query(spark, tiny)
+        rows.collect()
+    code = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
