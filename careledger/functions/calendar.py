@@ -52,14 +52,17 @@ def year_window(year: Column) -> DateWindow:
 
 
 def day_key(column: ColumnOrName) -> Column:
+    """The day of a date or zoneless timestamp as ``yyyyMMdd``."""
     return F.date_format(as_column(column).cast("date"), "yyyyMMdd")
 
 
 def month_key(column: ColumnOrName) -> Column:
+    """The month of a date or zoneless timestamp as ``yyyyMM``."""
     return F.date_format(as_column(column).cast("date"), "yyyyMM")
 
 
 def year_key(column: ColumnOrName) -> Column:
+    """The year of a date or zoneless timestamp as ``yyyy``."""
     return F.date_format(as_column(column).cast("date"), "yyyy")
 
 

@@ -47,6 +47,7 @@ def duration_minutes(column: ColumnOrName, strict: bool = False) -> Column:
 
 
 def format_day_first(column: ColumnOrName) -> Column:
+    """A date as the ``dd/MM/yyyy`` text that the reports use."""
     return F.date_format(column, "dd/MM/yyyy")
 
 

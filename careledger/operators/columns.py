@@ -41,6 +41,7 @@ def blank_to_null(rows: DataFrame, names: Collection[str]) -> DataFrame:
 
 
 def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in which none of the keys is null."""
     return rows.where(all_present(keys))
 
 

@@ -21,6 +21,7 @@ def _total(value: str | None) -> Column:
 
 
 def group_count(rows: DataFrame, keys: Sequence[str], name: str = "row_count") -> DataFrame:
+    """The number of rows in each group, in a column called ``name``."""
     return drop_null_keys(rows, keys).groupBy(*keys).agg(F.count("*").alias(name))
 
 

@@ -135,9 +135,8 @@ class Cuts:
         def chunk(below: Column) -> Column:
             # Between two groups' cuts lie the last chunk of one and the first chunk of the other.
             last, first = below * 2, below * 2 + 1
-            return F.when(self.group_of(first) == place["group"], first).when(
-                self.group_of(last) == place["group"], last
-            )
+            in_first, in_last = (self.group_of(n) == place["group"] for n in (first, last))
+            return F.when(in_first, first).when(in_last, last)
 
         steps = F.lit([1 << bit for bit in reversed(range(self.size.bit_length()))])
         found = F.when(place.isNotNull(), F.aggregate(steps, F.lit(0), bisect, chunk))
@@ -145,4 +144,5 @@ class Cuts:
         return placed.withColumn(name, found).drop("_place")
 
     def group_of(self, chunk: Column) -> Column:
+        """The keys of the hot group that a chunk number belongs to."""
         return F.get(self.bounds, F.shiftright(chunk - 1, 1))["group"]

@@ -89,7 +89,7 @@ def _plain_pairs(inputs: AppointmentInputs) -> DataFrame:
 def _labelled_pairs(inputs: AppointmentInputs) -> DataFrame:
     scope = inputs.scope
     # Some columns are cleaned before the window and the rest after it. Together they generate a
-    # method too long for the JVM to compile, which then runs at about half the speed.
+    # method too long for the JVM to compile, and the stage would run interpreted.
     early = {*SLOT_INPUT, "visit_type", "affiliation"}
     slotted = label_rebookings(_with_parsed_day(clean_columns(inputs.bookings, early)), scope)
     bookings = clean_columns(slotted, set(layouts.BOOKINGS) - early)

@@ -34,6 +34,7 @@ class AppointmentInputs:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> AppointmentInputs:
+        """The three inputs as a data folder holds them."""
         return cls(*[read_table(spark, data_dir, n) for n in ("bookings", "agenda", "services")])
 
     @classmethod

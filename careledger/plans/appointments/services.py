@@ -17,6 +17,7 @@ MAPPED = ("specialty_group", "service_line", "service_class")
 
 
 def normalised_lookup(services: DataFrame) -> DataFrame:
+    """Every row of the lookup, with empty cells null and its service normalised."""
     return blank_to_null(services, layouts.SERVICES).withColumn("service", normalise_key("service"))
 
 

@@ -108,6 +108,7 @@ def summarise(
 
 
 def with_reported_hours(summary: DataFrame) -> DataFrame:
+    """The hours that a group is reported as, at a flat rate and not from its durations."""
     return summary.withColumn("reported_hours", F.col("assigned") / APPOINTMENTS_PER_HOUR)
 
 

@@ -128,8 +128,9 @@ def publish_outpatient(
 ) -> Publication:
     """Yesterday's appointment summary, from that day's rows of the two reports alone.
 
-    Both extracts are staged as CSV under ``target/staging``. The detail and the three audits are
-    kept under ``target/work``, and only the summary is published.
+    The sources have the declared layouts, ``row_ord`` included. Both extracts are staged as CSV
+    under ``target/staging``. The detail and the three audits are kept under ``target/work``, and
+    only the summary is published.
     """
     published = report_workbooks(spark, target, "summary")
     sources, lookup = {"bookings": bookings, "agenda": agenda}, snapshot_extract(spark, services)

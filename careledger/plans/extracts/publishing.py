@@ -36,6 +36,7 @@ FILE_FORMATS = {"csv": CsvDatasets, "xlsx": WorkbookDatasets, "parquet": StoredT
 
 
 def named(rows: DataFrame, dataset: str) -> DataFrame:
+    """The rows as one dataset of a publication."""
     return rows.select(F.lit(dataset).alias("dataset"), "*")
 
 
@@ -131,11 +132,13 @@ def publish_whole(
 
 
 def publish_snapshot(spark: SparkSession, name: str, source: Source, target: str) -> Publication:
+    """Replace the dataset ``name`` with the source's whole current state."""
     return publish_whole(snapshot_extract(spark, source), name, target)
 
 
 def publish_year(
     spark: SparkSession, name: str, source: Source, year_column: str, year: int, target: str
 ) -> Publication:
+    """Replace the dataset ``name_yyyy`` with the source's rows of that year."""
     rows = year_extract(spark, source, year_column, year)
     return publish_whole(rows, f"{name}_{year:04}", target)

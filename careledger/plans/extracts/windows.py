@@ -49,6 +49,7 @@ class Days(NamedTuple):
         return cls(days, days) if isinstance(days, dt.date) else cls(*days)
 
     def label(self, name: str) -> str:
+        """The dataset name ``name_START_END``."""
         return f"{name}_{self.first:%Y%m%d}_{self.last:%Y%m%d}"
 
     def split(self, size: int) -> list[Days]:
@@ -90,6 +91,7 @@ Selection = Callable[[DataFrame, str, Sequence[Run]], DataFrame]
 
 
 def with_run_dates(descriptors: DataFrame, nights: Days | dt.date) -> DataFrame:
+    """Each descriptor once per night, with that night as its ``run_date``."""
     first, last = Days.of(nights)
     return descriptors.withColumn("run_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
 
@@ -169,6 +171,7 @@ def publish_runs(published: Publication, rows: DataFrame, runs: Sequence[Run]) -
 
 
 def span_of(runs: Sequence[Run]) -> Days:
+    """The shortest span that covers the windows of all the runs."""
     return Days(min(run.days.first for run in runs), max(run.days.last for run in runs))
 
 

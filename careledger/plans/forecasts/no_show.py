@@ -61,6 +61,7 @@ def train(features: DataFrame, location: str) -> PipelineModel:
 
 
 def load(location: str) -> PipelineModel:
+    """A model that :func:`train` saved."""
     return PipelineModel.load(location)
 
 

@@ -42,6 +42,7 @@ def train(requests: DataFrame, location: str) -> DataFrame:
 
 
 def load(spark: SparkSession, location: str) -> DataFrame:
+    """A model that :func:`train` saved."""
     keys = ", ".join(f"{name} string" for name in LEVELS)
     schema = f"{keys}, bookings bigint, median_wait double, depth int"
     return spark.read.schema(schema).parquet(location)

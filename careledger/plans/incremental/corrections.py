@@ -13,6 +13,7 @@ from careledger.storage import Scratch
 
 
 def current_revisions(issues: DataFrame) -> DataFrame:
+    """Each issue's highest revision, once, whenever it was recorded."""
     return last_per_key(issues, ["issue_id"], "revision")
 
 

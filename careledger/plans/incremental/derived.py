@@ -38,4 +38,5 @@ class DailyResult:
         self.received.compact()
 
     def read(self) -> DataFrame:
+        """The current result for all days."""
         return self.result.read().drop("day")

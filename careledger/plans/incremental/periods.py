@@ -24,6 +24,7 @@ REFRESH_STARTS_AT = dt.time(3, 0)
 
 
 def period_table(spark: SparkSession, root: str) -> StoredTable:
+    """The table at ``root``, stored by month."""
     return StoredTable(spark, root, key="period", gather=False)
 
 

@@ -16,6 +16,7 @@ _NESTED = (T.ArrayType, T.MapType, T.StructType)
 
 
 def cell_kind(data_type: T.DataType) -> int | None:
+    """The kind of cell that holds a type; whatever a sheet has no type for is text."""
     if isinstance(data_type, T.NumericType):
         return NUMBER
     return {T.DateType: DATE, T.TimestampNTZType: TIMESTAMP}.get(type(data_type), TEXT)

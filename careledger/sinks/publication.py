@@ -61,6 +61,7 @@ class Manifest:
     batches: dict[str, int] = field(default_factory=dict)
 
     def holds(self, batch: Batch | None) -> bool:
+        """True if the batch has already been committed."""
         return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
 
     def to_json(self) -> str:
@@ -94,6 +95,7 @@ class Publication(ABC):
         """Read pieces that share a schema."""
 
     def manifest(self) -> Manifest:
+        """The newest manifest, or an empty one of version 0 if nothing is published yet."""
         version = storage.last_numbered(self.spark, self._manifest_location)
         if not version:
             return Manifest()

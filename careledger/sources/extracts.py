@@ -29,6 +29,7 @@ class Database:
         return {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
 
     def query(self, spark: SparkSession, statement: str) -> DataFrame:
+        """The result of a statement, read over one connection."""
         reader = spark.read.format("jdbc").options(**self.properties)
         return reader.options(url=self.url, query=statement).load()
 
@@ -47,6 +48,7 @@ class DatabaseTable:
     connections: int = 16
 
     def read(self, spark: SparkSession, slices: list[str] | None = None) -> DataFrame:
+        """The table, split by its split column, or else by the given SQL conditions."""
         split = {"predicates": slices}
         if self.split_column:
             column = f'"{self.split_column}"'
@@ -64,6 +66,7 @@ class DatabaseTable:
     def read_window(
         self, spark: SparkSession, date_column: str, first_day: dt.date, last_day: dt.date
     ) -> DataFrame:
+        """At least the window's rows, split for parallel reading; the caller filters them."""
         whole = self.read(spark)
         column = whole.select(quoted(date_column)).schema[0]
         if self.split_column or last_day < first_day or isinstance(column.dataType, StringType):
@@ -162,6 +165,7 @@ class DatabaseProcedures:
     template: str = "SELECT * FROM {name}({arguments})"
 
     def statement(self, name: str, *arguments: str) -> str:
+        """The SQL that calls a routine with these arguments."""
         routine = ".".join('"' + part.replace('"', '""') + '"' for part in name.split("."))
         listed = ", ".join(map(_sql_text, arguments))
         call = _sql_text(f"EXEC {routine} {listed}".rstrip())

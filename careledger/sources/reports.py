@@ -73,7 +73,7 @@ def csv_scan(spark: SparkSession, location: str, layout: Sequence[str]) -> DataF
         return _read_whole_files(files, "csv", layout)
     scratch, record = storage.Scratch(spark, "csv"), F.col("record")
     fits = F.size("cells") == len(layout)
-    fits &= ~record.contains('"') | csv_text.is_well_formed(record)
+    fits &= ~record.contains('"') | csv_text.is_well_formed(record, F.lit(len(layout)))
     records = _join_lines(spark.read.text(location, lineSep="\n"), scratch)
     split = records.withColumn("cells", csv_text.fields(record)).withColumn("fits", fits)
     parsed = scratch.materialise(bind_records(split, ["_file", "row_no", "fits"], layout))

@@ -14,6 +14,7 @@ def table_location(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of a data folder's tables. Its schema is declared, so no job runs to infer it."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_location(data_dir, name))
 
 

@@ -85,10 +85,11 @@ def test_one_faulty_record_fails_the_file(spark, tmp_path, record, either_size):
         load_lookup(spark, str(tmp_path / "s"))
 
 
+@pytest.mark.parametrize("first", ['5",b,c,d', '5",b,c,d,e'])
 def test_lone_quotes_never_merge_the_records_of_a_split_file_unnoticed(
-    spark, tmp_path, as_if_large
+    spark, tmp_path, as_if_large, first
 ):
-    (tmp_path / "s.csv").write_text('h,h,h,h\n5",b,c,d\na,b,c,d\n6",b,c,d\n')
+    (tmp_path / "s.csv").write_text(f'h,h,h,h\n{first}\na,b,c,d\n6",b,c,d\n')
     with pytest.raises(LayoutError):
         load_lookup(spark, str(tmp_path / "s"))
 
