@@ -67,11 +67,11 @@ def assign_shards(
 
     labels = scratch.materialise(_level(sized.where("linked"), [0] * shards))
     for step in range(max_steps):
-        wishes = scratch.materialise(_wishes(labels, edges, step))
+        room = [int(total / shards * (1 + slack)) - load for load in _loads(labels, shards)]
+        wishes = scratch.materialise(_wishes(labels, edges, room, step))
         if wishes.isEmpty():
             break
         movers = scratch.materialise(_unopposed(wishes, edges))
-        room = [int(total / shards * (1 + slack)) - load for load in _loads(labels, shards)]
         moves = scratch.materialise(_admitted(movers, room))
         if moves.isEmpty():
             break
@@ -122,7 +122,7 @@ def _level(nodes: DataFrame, loads: Sequence[int]) -> DataFrame:
     return _in_line(nodes, "before", F.col("size"), 1).select("doc_id", "size", shard.alias("shard"))
 
 
-def _wishes(labels: DataFrame, edges: DataFrame, step: int) -> DataFrame:
+def _wishes(labels: DataFrame, edges: DataFrame, room: Sequence[int], step: int) -> DataFrame:
     """The nodes with more neighbours in another shard than in their own, and that ``target``."""
     theirs = labels.selectExpr("doc_id AS neighbour", "shard AS target")
     votes = (
@@ -131,22 +131,25 @@ def _wishes(labels: DataFrame, edges: DataFrame, step: int) -> DataFrame:
         .groupBy("doc_id", "target")
         .agg(F.count("*").alias("votes"))
     )
+    is_full = _numbers(room)[F.col("target")] < F.col("size")
     return (
         votes.join(labels, "doc_id")
         .groupBy("doc_id", "size", "shard")
         .agg(
             F.expr("max_by(target, struct(votes, -target)) AS target"),
             F.expr("max(votes) - max(if(target = shard, votes, 0)) AS gain"),
-            F.expr(f"struct(sum(votes) AS degree, xxhash64(doc_id, {step}) AS lot) AS turn"),
+            F.sum("votes").alias("degree"),
         )
         .where("gain > 0")
+        .withColumn("turn", F.struct(is_full, "degree", F.xxhash64("doc_id", F.lit(step))))
     )
 
 
 def _unopposed(wishes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Of neighbours that both want to move, only the one with fewer links may.
+    """Of neighbours that both want to move, only one may.
 
-    Its neighbours then stay where they were counted, so every move lowers the number of cut links.
+    One whose target has room goes first, and then the one with fewer links. Its neighbours stay
+    where they were counted, so every move lowers the number of cut links.
     """
     theirs = wishes.selectExpr("doc_id AS neighbour", "turn")
     rivals = enrich(edges, theirs, ["neighbour"], row_id=["doc_id"]).where("turn IS NOT NULL")
