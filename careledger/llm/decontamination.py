@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.llm import corpus
-from careledger.llm.inverted_index import build_index, search, words_of
+from careledger.llm.inverted_index import build_index, document_lengths, search, words_of
 from careledger.operators.joins import enrich
 from careledger.storage import Scratch
 
@@ -24,13 +24,14 @@ def find_contamination(
     share a ``doc_id`` are one document, rows without one are left out, other columns are ignored
     and an empty table gives no rows (see ``corpus``).
     """
-    texts = corpus.texts_of(docs)
-    postings = build_index(texts)
-    lengths = postings.groupBy("doc_id").count()
-    every_doc = texts.select("doc_id").join(lengths, "doc_id", "left")
-    return corpus.with_findings(every_doc, _hits(postings, benchmark, window, slop)).select(
+    scratch = Scratch(docs.sparkSession, "decontamination")
+    windows = scratch.materialise(_windows(benchmark, window))
+    postings = build_index(corpus.texts_of(docs), windows.select(F.explode("words").alias("word")))
+    found = search(postings, windows.select("phrase_id", "words").distinct(), slop)
+    hits = scratch.materialise(_hits(found, windows.select("phrase_id", "item_id")))
+    return corpus.with_findings(document_lengths(postings), hits).select(
         "doc_id",
-        F.zeroifnull("count").alias("n_words"),
+        "n_words",
         F.coalesce("hit_positions", F.array()).alias("hit_positions"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
     )
@@ -44,21 +45,22 @@ def drop_contaminated(
     return corpus.without(docs, found.where(F.size("hit_positions") > 0))
 
 
-def _hits(postings: DataFrame, benchmark: DataFrame, window: int, slop: int) -> DataFrame:
-    """A stored row for each document that holds any window."""
-    scratch = Scratch(postings.sparkSession, "decontamination")
-    starts = f"sequence(1, greatest(size(words) - {window} + 1, 1))"
-    windows = scratch.materialise(
-        benchmark.select("item_id", words_of(F.col("text")).alias("words"))
-        .where("size(words) > 0")
-        .selectExpr("item_id", f"explode(transform({starts}, n -> slice(words, n, {window}))) terms")
-        .withColumn("phrase_id", F.unhex(F.md5(F.concat_ws(" ", "terms"))))
-        .distinct()
+def _windows(benchmark: DataFrame, width: int) -> DataFrame:
+    """Each item's distinct windows. Equal windows of different items are one phrase."""
+    starts = f"sequence(1, greatest(size(item) - {width} + 1, 1))"
+    windows = f"array_distinct(transform({starts}, start -> slice(item, start, {width})))"
+    return (
+        benchmark.select("item_id", words_of(F.col("text")).alias("item"))
+        .where("size(item) > 0")
+        .selectExpr("item_id", f"explode({windows}) AS words")
+        .withColumn("phrase_id", F.xxhash64(F.concat_ws(" ", "words")))
     )
-    found = search(postings, windows.select("phrase_id", "terms").distinct(), slop)
-    items = windows.select("phrase_id", "item_id")
+
+
+def _hits(found: DataFrame, items: DataFrame) -> DataFrame:
+    """A row for each document that holds any window."""
     covered = "flatten(collect_set(sequence(start, end - 1)))"
-    return scratch.materialise(
+    return (
         enrich(found, items, ["phrase_id"], row_id=["doc_id"], other_id=["item_id"])
         .groupBy("doc_id")
         .agg(

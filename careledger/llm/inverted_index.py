@@ -1,7 +1,8 @@
 """A positional inverted index as a stored table, and phrase search by joining its lists.
 
 Only Spark's own functions run here. A posting is a row, so no term's list is ever gathered, and
-lists are intersected on document and position, so a frequent term is no hot key.
+lists are intersected on document and position, so a frequent term is no hot key. A term is the
+64-bit hash of a word.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from careledger.operators.joins import enrich
 from careledger.operators.skew import use_all_cores
 from careledger.storage import Scratch
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# No word is empty, so the empty word can mark where a document ends.
+_END = ""
 
 
 def words_of(text: Column) -> Column:
@@ -25,21 +28,36 @@ def words_of(text: Column) -> Column:
     folded = F.when(is_ascii, F.lower(text)).otherwise(
         F.translate(text, ascii_uppercase, ascii_lowercase)
     )
-    return F.regexp_extract_all(folded, F.lit(_WORD), 0)
+    return F.array_remove(F.split(folded, _BETWEEN_WORDS), "")
 
 
-def build_index(texts: DataFrame) -> DataFrame:
-    """Store a posting of ``doc_id``, ``position`` and ``term`` for every word, without a shuffle."""
-    # An outer explode, because the plain one would have each text split again as a filter.
-    words = F.posexplode_outer(words_of(F.col("text"))).alias("position", "term")
-    postings = use_all_cores(texts).select("doc_id", words).where("position >= 0")
-    return Scratch(texts.sparkSession, "postings").materialise(postings)
+def build_index(texts: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
+    """Store a posting of ``doc_id``, ``position`` and ``term`` for every word, without a shuffle.
+
+    If the ``vocabulary`` of all later searches is known, as rows of ``word``, the lists of other
+    words can never be asked for and are left out.
+    """
+    scratch = Scratch(texts.sparkSession, "postings")
+    words = F.posexplode(F.array_append(words_of(F.col("text")), _END)).alias("position", "word")
+    term = F.xxhash64("word").alias("term")
+    postings = use_all_cores(texts).select("doc_id", words).select("doc_id", "position", term)
+    if vocabulary is not None:
+        wanted = vocabulary.select("word").union(texts.sparkSession.range(1).select(F.lit(_END)))
+        wanted = scratch.materialise(wanted.select(term).distinct())
+        postings = possible_partners(postings, wanted, "term")
+    return scratch.materialise(postings)
+
+
+def document_lengths(postings: DataFrame) -> DataFrame:
+    """``doc_id`` and ``n_words`` of every indexed document."""
+    ends = postings.where(F.col("term") == F.xxhash64(F.lit(_END)))
+    return ends.select("doc_id", F.col("position").cast("long").alias("n_words"))
 
 
 def search(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Every occurrence of the phrases: ``phrase_id``, ``doc_id``, ``start`` and ``end`` in words.
 
-    ``phrases`` has a unique ``phrase_id`` and its ``terms``. The list of a phrase's rarest term
+    ``phrases`` has a unique ``phrase_id`` and its ``words``. The list of a phrase's rarest term
     proposes where it could start. The next rarest list removes nearly all of these places, and the
     other lists are read only for the documents that remain.
 
@@ -63,10 +81,9 @@ def search(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
 
 def _by_rarity(postings: DataFrame, phrases: DataFrame, scratch: Scratch) -> DataFrame:
     """Each phrase's terms with their ``offset``, ranked from 1 by the length of their lists."""
-    listed = F.posexplode("terms").alias("offset", "term")
-    terms = phrases.select("phrase_id", F.size("terms").alias("length"), listed)
-    vocabulary = scratch.materialise(terms.select("term").distinct())
-    counts = possible_partners(postings, vocabulary, "term").groupBy("term").count()
+    listed = F.posexplode(F.transform("words", lambda word: F.xxhash64(word))).alias("offset", "term")
+    terms = scratch.materialise(phrases.select("phrase_id", F.size("words").alias("length"), listed))
+    counts = possible_partners(postings, terms, "term").groupBy("term").count()
     counted = enrich(terms, scratch.materialise(counts), ["term"], row_id=["phrase_id"])
     ranking = Window.partitionBy("phrase_id").orderBy("count", "offset")
     return counted.withColumn("rarity", F.row_number().over(ranking)).drop("count")

@@ -97,9 +97,8 @@ def _locate(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             for number, rule in enumerate(rules)
         }
     )
-    # An outer explode, because the plain one would have every pattern run again as a filter.
-    listed = F.posexplode_outer(F.concat(*(_matches(*rule) for rule in enumerate(rules))))
-    rows = matched.select("doc_id", listed).where("pos >= 0").select("doc_id", "pos", "col.*")
+    listed = F.posexplode(F.concat(*(_matches(*rule) for rule in enumerate(rules))))
+    rows = matched.select("doc_id", listed).select("doc_id", "pos", "col.*")
     to_test = (F.col("kind") == RANDOM) & ~F.col("secret").rlike(_WORD_OR_NUMBER)
     tested = randomness.with_battery(rows.withColumn("token", F.when(to_test, F.col("secret"))))
     return (
