@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from careledger.functions.expressions import quoted
 from careledger.operators.bloom import BloomFilter, possible_partners
-from careledger.operators.skew import is_small
 from careledger.sources.tables import table_location
 from careledger.storage import Scratch
 
@@ -52,15 +51,14 @@ def as_bytes(texts: DataFrame) -> DataFrame:
 
 def having_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
     """Inner join to a stored table of one row per ``doc_id``; rows without one are not shuffled."""
-    if is_small(findings):
-        return rows.join(F.broadcast(findings), "doc_id")
     return possible_partners(rows, findings, "doc_id").join(findings, "doc_id")
 
 
 def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
-    """Left join to a stored table of one row per ``doc_id``; rows without one are not shuffled."""
-    if is_small(findings):
-        return rows.join(F.broadcast(findings), "doc_id", "left")
+    """Left join to a stored table of one row per ``doc_id``; rows without one are not shuffled.
+
+    Findings hold lists whose size in memory no file size tells, so only their filter is broadcast.
+    """
     maybe, others = BloomFilter.of(findings, "doc_id").split(rows, "doc_id")
     return maybe.join(findings, "doc_id", "left").unionByName(others, allowMissingColumns=True)
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from careledger.llm import corpus, sketches
 from careledger.llm.components import connected_components
 from careledger.operators.bloom import possible_partners
-from careledger.operators.joins import enrich
+from careledger.operators.joins import enrich, with_partner
 from careledger.operators.sequences import earlier_count, look_back
 from careledger.operators.skew import use_all_cores
 from careledger.storage import Scratch
@@ -53,12 +53,12 @@ def mark_near_copies(
         sketched = _with_representatives(sketched, work)
         followers = _bucket_followers(sketched.where("size > 0 AND doc_id = representative"), work)
         involved = followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
-        involved_texts = corpus.having_findings(texts, work.materialise(involved))
+        involved_texts = with_partner(texts, work.materialise(involved), "doc_id")
         sets = work.materialise(sketches.set_table(involved_texts, shingle_words))
 
         roots = connected_components(_verify(followers.drop("bucket"), sets, least), work)
         unsettled = work.materialise(_in_mixed_buckets(followers, roots))
-        prefixes = _prefixes(corpus.having_findings(sets, unsettled), least, work)
+        prefixes = _prefixes(with_partner(sets, unsettled, "doc_id"), least, work)
         roots = _link_remaining(prefixes, sets, roots, least, work)
 
         roots = roots.withColumnRenamed("doc_id", "representative")
@@ -97,7 +97,7 @@ def _bucket_followers(sketched: DataFrame, work: Scratch) -> DataFrame:
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = corpus.with_findings(rows, roots)
+    joined = enrich(rows, roots, ["doc_id"], row_id=rows.columns)
     return joined.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
 
 

@@ -75,7 +75,7 @@ def assign_shards(
         moves = scratch.materialise(_admitted(movers, room))
         if moves.isEmpty():
             break
-        moved = corpus.with_findings(labels, moves)
+        moved = enrich(labels, moves, ["doc_id"], row_id=["doc_id"])
         labels = scratch.materialise(
             moved.select("doc_id", "size", F.coalesce("target", "shard").alias("shard"))
         )
