@@ -17,7 +17,12 @@ def trace_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
     ``links`` has one row per node. In every pass a node jumps to its ancestor's ancestor, and the
     result is written to shared storage, so the plan stays flat and a lost executor costs one pass.
     """
-    scratch = Scratch(links.sparkSession, "ancestry")
+    spark = links.sparkSession
+    with Scratch(spark, "ancestry") as passes:
+        return Scratch(spark, "roots").materialise(_jump_to_roots(links, node, parent, passes))
+
+
+def _jump_to_roots(links: DataFrame, node: str, parent: str, scratch: Scratch) -> DataFrame:
     reach = scratch.materialise(
         links.where(f"{parent} IS NOT NULL").selectExpr(
             node, f"{parent} AS root", "1L AS depth", "false AS settled"

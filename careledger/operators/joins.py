@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careledger.operators.bloom import BloomFilter, possible_partners
 from careledger.operators.columns import append_by_name, drop_null_keys, ensure_columns
-from careledger.operators.skew import hot_keys, is_small
+from careledger.operators.skew import Sample, hot_keys, is_small
 
 
 def enrich(
@@ -24,6 +25,8 @@ def enrich(
     row_id: Sequence[str],
     other_id: Sequence[str] = (),
     nulls_match: bool = False,
+    sample: Sample | None = None,
+    other_sample: Sample | None = None,
 ) -> DataFrame:
     """Left-join ``other``: a row comes once per partner, or once with nulls if it has none.
 
@@ -32,13 +35,15 @@ def enrich(
 
     ``other`` is broadcast only if the files behind it are small, never on an estimate. Otherwise
     the sides are sorted and merged, and each hot key becomes a grid of tasks that join one slice of
-    its left rows with one slice of its right rows.
+    its left rows with one slice of its right rows. Hot keys are found from a sample of each side,
+    which is taken here unless it is given.
     """
     if not nulls_match:
         other = drop_null_keys(other, on)
     if is_small(other):
         return _left_join(rows, F.broadcast(other), on, nulls_match)
-    grid = _hot_key_grid(hot_keys(rows, on), hot_keys(other, on) if other_id else None, on)
+    hot_partners = hot_keys(other, on, other_sample) if other_id else None
+    grid = _hot_key_grid(hot_keys(rows, on, sample), hot_partners, on)
     if grid is None:
         return _left_join(rows, other.hint("merge"), on, nulls_match)
 
@@ -66,18 +71,34 @@ def having_partner(
     return marked.where(F.isnotnull("_found") == keep).drop("_found")
 
 
+def with_partner(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Inner join to a table of one row per key. Rows without a partner leave before any shuffle."""
+    if is_small(other):
+        return rows.join(F.broadcast(other), key)
+    return possible_partners(rows, other, key).join(other, key)
+
+
+def without_partner(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not in ``other``. Only those that may be in it are shuffled."""
+    if is_small(other):
+        return rows.join(F.broadcast(other), key, "left_anti")
+    maybe, others = BloomFilter.of(other, key).split(rows, key)
+    return maybe.join(other, key, "left_anti").unionByName(others)
+
+
 def narrow_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Leave out rows of a large table that no row of a batch can match, without shuffling it.
 
     The batch's range of keys is pushed into the scan, which skips most files where keys rise with
-    time, and a small batch's keys are broadcast as well. Rows that cannot match may remain.
+    time. The rest is filtered by the keys themselves, or by their Bloom filter if they are many, so
+    a few rows that cannot match may remain.
     """
     if is_small(history):
         return history
-    keys = batch.select(key).where(F.col(key).cast("string") != "")
+    keys = batch.select(key)
     low, high = keys.agg(F.min(key), F.max(key)).first()
     in_range = history.where(F.col(key).between(F.lit(low), F.lit(high)))
-    return in_range.join(F.broadcast(keys), key, "left_semi") if is_small(batch) else in_range
+    return possible_partners(in_range, keys, key)
 
 
 def _left_join(

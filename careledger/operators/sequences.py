@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from careledger.functions.expressions import ColumnOrName, as_column, quoted
-from careledger.operators.skew import Cuts
+from careledger.operators.skew import Cuts, Sample
 
 
 @dataclass(frozen=True)
@@ -43,8 +43,13 @@ def previous_row(*names: str) -> LookBack:
 
 def earlier_count(condition: Column | None = None) -> LookBack:
     """How many earlier rows there are, or how many of them meet the condition."""
+    return earlier_sum(F.lit(1) if condition is None else F.when(condition, 1))
+
+
+def earlier_sum(column: ColumnOrName) -> LookBack:
+    """The total of the earlier rows, starting from 0."""
     return LookBack(
-        value=F.lit(1) if condition is None else F.when(condition, 1),
+        value=as_column(column),
         over_earlier=lambda value, window: F.zeroifnull(F.sum(value).over(_earlier(window))),
         of_chunk=lambda value, _: F.sum(value),
         with_carried=lambda own, carried: own + F.zeroifnull(carried),
@@ -67,15 +72,19 @@ def nulls_last(name: str) -> list[Column]:
 
 
 def look_back(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **wanted: LookBack
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    sample: Sample | None = None,
+    **wanted: LookBack,
 ) -> DataFrame:
     """Add one column per ``wanted`` aggregate, taken over the earlier rows with equal keys.
 
     ``order`` is ascending with nulls first, and must tell the rows of a group apart. Null keys
-    are equal to each other, as in any window.
+    are equal to each other, as in any window. A ``sample`` of the rows saves taking one here.
     """
     order = [as_column(term) for term in order]
-    cuts = Cuts.find(rows, keys, order)
+    cuts = Cuts.find(rows, keys, order, sample)
     if cuts is None:
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({n: w.over_earlier(w.value, window) for n, w in wanted.items()})

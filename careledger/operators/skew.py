@@ -10,9 +10,11 @@ The sample only decides how rows are spread. Results are the same whatever it fi
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -26,6 +28,8 @@ CHUNKS_PER_PARTITION = 4
 MAX_CHUNKS = 16_384
 SAMPLES_PER_CHUNK = 32
 _SMALL_INPUTS_PER_PARTITION = 8
+# Cuts travel as JSON, and must stay in order to the microsecond.
+_EXACT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def _setting(rows: DataFrame, name: str) -> int:
@@ -74,18 +78,43 @@ def _sampled(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
         finest.unpersist()
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+@dataclass(frozen=True)
+class Sample:
+    """Narrow columns of at most ``SAMPLES_PER_CHUNK * MAX_CHUNKS`` rows, give or take chance.
+
+    A job that puts one table through several windows and joins takes one and hands it to them all,
+    and so scans the table once.
+    """
+
+    rows: pa.Table
+    per_chunk: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Sample | None:
+        """None for an input that is too small to need one."""
+        if is_small(rows):
+            return None
+        with _sampled(rows) as (sample, per_chunk):
+            return cls(sample.toArrow(), per_chunk)
+
+    def hot_groups(self, keys: Sequence[str]) -> pa.Table:
+        """The keys that hold more than a chunk, with their number of ``chunks``."""
+        groups = self.rows.group_by(list(keys)).aggregate([([], "count_all")])
+        chunks = pc.divide(pc.add(groups["count_all"], self.per_chunk - 1), self.per_chunk)
+        counted = groups.select(list(keys)).append_column("chunks", chunks.cast(pa.int32()))
+        return counted.filter(pc.greater(chunks, 1))
+
+
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], sample: Sample | None = None
+) -> DataFrame | None:
     """The keys that hold more than a chunk, with their number of ``chunks``; None if none does.
 
     The result is a fixed local table, so that retried tasks all see the same keys.
     """
-    if is_small(rows):
-        return None
-    with _sampled(rows.select(*keys)) as (sample, per_chunk):
-        chunks = F.ceil(F.count("*") / per_chunk).cast("int").alias("chunks")
-        hot = sample.groupBy(*keys).agg(chunks).where("chunks > 1")
-        found = hot.toArrow()
-    return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
+    sample = sample or Sample.of(rows.select(*keys))
+    hot = sample and sample.hot_groups(keys)
+    return rows.sparkSession.createDataFrame(hot) if hot else None
 
 
 @dataclass(frozen=True)
@@ -102,26 +131,34 @@ class Cuts:
     may_be_hot: Column
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Cuts | None:
+    def find(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column],
+        shared: Sample | None = None,
+    ) -> Cuts | None:
         """Cut after every chunk's worth of a group's sampled rows; None if no group has any."""
-        if is_small(rows):
+        if is_small(rows) or shared and not shared.hot_groups(keys):
             return None
         # Places compare by hash first, which is quicker than by the keys.
         hashed = F.xxhash64(*keys)
         ranks = [column.alias(f"rank_{index}") for index, column in enumerate(order)]
         place = F.struct(hashed.alias("hash"), *ranks, F.struct(*keys).alias("group"))
-        places = rows.select(place.alias("place"))
+        source = rows.sparkSession.createDataFrame(shared.rows) if shared else rows
+        places = source.select(place.alias("place"))
+        sampling = nullcontext((places, shared.per_chunk)) if shared else _sampled(places)
         along = "OVER (PARTITION BY place.hash ORDER BY place)"
-        with _sampled(places) as (sample, per_chunk):
+        with sampling as (sample, per_chunk):
             # Should two groups share a hash, only one of them is cut.
             is_cut = f"""row_number() {along} % {per_chunk} = 0
                          AND place.group = first(place.group) {along}"""
             chosen = sample.withColumn("is_cut", F.expr(is_cut)).where("is_cut").orderBy("place")
-            cuts = chosen.select("place.hash", F.to_json("place").alias("json")).collect()
+            cuts = chosen.select("place.hash", F.to_json("place", _EXACT).alias("json")).collect()
         if not cuts:
             return None
         listed = F.lit("[" + ",".join(cut.json for cut in cuts) + "]")
-        bounds = F.from_json(listed, ArrayType(places.schema["place"].dataType))
+        bounds = F.from_json(listed, ArrayType(places.schema["place"].dataType), _EXACT)
         return cls(place, bounds, len(cuts), hashed.isin(sorted({cut.hash for cut in cuts})))
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:

@@ -15,6 +15,7 @@ from careledger.functions.dates import duration_minutes, parse_day_first, wait_d
 from careledger.operators.columns import append_by_name, incomplete_rows
 from careledger.operators.joins import enrich
 from careledger.operators.sequences import earlier_count, look_back
+from careledger.operators.skew import Sample
 from careledger.plans.appointments.inputs import (
     AppointmentInputs,
     clean_columns,
@@ -22,7 +23,12 @@ from careledger.plans.appointments.inputs import (
     parse_dates,
 )
 from careledger.plans.appointments.services import MAPPED, fill_mapping, map_services
-from careledger.plans.appointments.slots import SLOT_INPUT, copy_label, label_rebookings
+from careledger.plans.appointments.slots import (
+    SLOT_INPUT,
+    copy_label,
+    label_rebookings,
+    sample_bookings,
+)
 from careledger.plans.appointments.vocabulary import REFERRAL, SLOT
 
 FROM_AGENDA = (
@@ -54,11 +60,11 @@ def agenda_partners(agenda: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def pair_with_agenda(
-    bookings: DataFrame, partners: DataFrame, scope: Sequence[str] = ()
+    bookings: DataFrame, partners: DataFrame, scope: Sequence[str] = (), **samples: Sample | None
 ) -> DataFrame:
     """Each booking once per partner with its id, or once with nulls if it has none."""
     on = [*scope, "booking_id"]
-    return enrich(bookings, partners, on, row_id=["row_ord"], other_id=["agenda_row_ord"])
+    return enrich(bookings, partners, on, row_id=["row_ord"], other_id=["agenda_row_ord"], **samples)
 
 
 def appointment_rows(inputs: AppointmentInputs, labelled: bool = True) -> DataFrame:
@@ -91,15 +97,14 @@ def _labelled_pairs(inputs: AppointmentInputs) -> DataFrame:
     # Some columns are cleaned before the window and the rest after it. Together they generate a
     # method too long for the JVM to compile, and the stage would run interpreted.
     early = {*SLOT_INPUT, "visit_type", "affiliation"}
-    slotted = label_rebookings(_with_parsed_day(clean_columns(inputs.bookings, early)), scope)
-    bookings = clean_columns(slotted, set(layouts.BOOKINGS) - early)
-    partners = look_back(
-        agenda_partners(inputs.agenda, scope),
-        [*scope, "booking_id"],
-        ["agenda_row_ord"],
-        _earlier=earlier_count(),
-    )
-    pairs = pair_with_agenda(map_services(bookings, inputs.services), partners, scope)
+    sample = sample_bookings(inputs.bookings, scope)
+    dated = _with_parsed_day(clean_columns(inputs.bookings, early))
+    bookings = clean_columns(label_rebookings(dated, scope, sample), set(layouts.BOOKINGS) - early)
+    by_id, partners = [*scope, "booking_id"], agenda_partners(inputs.agenda, scope)
+    of_agenda = Sample.of(partners.select(*by_id, "agenda_row_ord"))
+    partners = look_back(partners, by_id, ["agenda_row_ord"], of_agenda, _earlier=earlier_count())
+    mapped = map_services(bookings, inputs.services)
+    pairs = pair_with_agenda(mapped, partners, scope, sample=sample, other_sample=of_agenda)
     label = F.when(F.col("_earlier") > 0, copy_label()).otherwise(F.col("rebooking"))
     return pairs.withColumn("rebooking", label).drop("_earlier")
 

@@ -14,23 +14,34 @@ from pyspark.sql import functions as F
 
 from careledger.functions.expressions import all_present
 from careledger.operators.sequences import LookBack, look_back, nulls_last, previous_row
+from careledger.operators.skew import Sample, is_small
 from careledger.plans.appointments.inputs import clean_report, parse_dates
 from careledger.plans.appointments.vocabulary import CANCELLED, NOT_REBOOKED, REBOOKED, SLOT
 
 SLOT_INPUT = ("row_ord", "booking_id", "status", *SLOT)
 
 
-def slot_bookings(bookings: DataFrame) -> DataFrame:
+def slot_bookings(bookings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The cleaned columns of raw bookings that place them in their slots."""
-    return parse_dates(clean_report(bookings, SLOT_INPUT), "appt_date")
+    return parse_dates(clean_report(bookings, [*scope, *SLOT_INPUT]), "appt_date")
 
 
-def within_slots(bookings: DataFrame, scope: Sequence[str] = (), **wanted: LookBack) -> DataFrame:
+def sample_bookings(bookings: DataFrame, scope: Sequence[str] = ()) -> Sample | None:
+    """One sample of raw bookings that shows both their crowded slots and their frequent ids."""
+    return None if is_small(bookings) else Sample.of(slot_bookings(bookings, scope))
+
+
+def within_slots(
+    bookings: DataFrame, scope: Sequence[str] = (), sample: Sample | None = None, **wanted: LookBack
+) -> DataFrame:
     """Add aggregates over the bookings that precede each one in its slot."""
-    return look_back(bookings, [*scope, *SLOT], [*nulls_last("booking_id"), "row_ord"], **wanted)
+    order = [*nulls_last("booking_id"), "row_ord"]
+    return look_back(bookings, [*scope, *SLOT], order, sample, **wanted)
 
 
-def label_rebookings(bookings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def label_rebookings(
+    bookings: DataFrame, scope: Sequence[str] = (), sample: Sample | None = None
+) -> DataFrame:
     """Add ``repeats_previous`` and ``rebooking`` to cleaned bookings with a parsed ``appt_date``.
 
     A booking with any part of its slot missing shares a slot with nobody.
@@ -41,7 +52,7 @@ def label_rebookings(bookings: DataFrame, scope: Sequence[str] = ()) -> DataFram
         .when(repeats & (F.col("status") == CANCELLED), NOT_REBOOKED)
         .otherwise(F.col("status"))
     )
-    ordered = within_slots(bookings, scope, _previous=previous_row("status"))
+    ordered = within_slots(bookings, scope, sample, _previous=previous_row("status"))
     return ordered.withColumns({"repeats_previous": repeats, "rebooking": label}).drop("_previous")
 
 

@@ -17,7 +17,12 @@ from careledger.operators.joins import enrich
 from careledger.plans.appointments.detail import agenda_partners
 from careledger.plans.appointments.inputs import AppointmentInputs, clean_report, with_wait_days
 from careledger.plans.appointments.services import fill_mapping, map_services
-from careledger.plans.appointments.slots import SLOT_INPUT, copy_label, label_rebookings
+from careledger.plans.appointments.slots import (
+    SLOT_INPUT,
+    copy_label,
+    label_rebookings,
+    sample_bookings,
+)
 from careledger.plans.appointments.vocabulary import EXTRA, NORMAL
 
 TALLY_INPUT = (*SLOT_INPUT, "payer", "booked_on", "visit_type", "affiliation", "service")
@@ -32,8 +37,10 @@ def tally_bookings(inputs: AppointmentInputs, labelled: bool = True) -> DataFram
     """One tally per booking. Reports that count no labels skip them, and with them a shuffle."""
     scope, by_id = inputs.scope, [*inputs.scope, "booking_id"]
     bookings = with_wait_days(clean_report(inputs.bookings, [*scope, *TALLY_INPUT]))
+    sample = sample_bookings(inputs.bookings, scope) if labelled else None
     if labelled:
-        bookings = label_rebookings(bookings, scope).withColumn("copy_rebooking", copy_label())
+        bookings = label_rebookings(bookings, scope, sample)
+        bookings = bookings.withColumn("copy_rebooking", copy_label())
     matches = (
         agenda_partners(inputs.agenda, scope)
         .groupBy(*by_id)
@@ -43,7 +50,7 @@ def tally_bookings(inputs: AppointmentInputs, labelled: bool = True) -> DataFram
         )
     )
     mapped = fill_mapping(map_services(bookings, inputs.services))
-    return enrich(mapped, matches, by_id, row_id=["row_ord"]).fillna({"copies": 1})
+    return enrich(mapped, matches, by_id, row_id=["row_ord"], sample=sample).fillna({"copies": 1})
 
 
 def tally_detail(detail: DataFrame) -> DataFrame:

@@ -73,6 +73,20 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(location)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another name in one step. It takes the place of any file of that name."""
+    (filesystem, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if not filesystem.exists(new.getParent()):
+        filesystem.mkdirs(new.getParent())
+    if not filesystem.rename(old, new):
+        # HDFS and object stores rename onto an existing file only through this other interface.
+        package = getattr(spark._jvm, "org.apache.hadoop.fs")
+        options = spark.sparkContext._gateway.new_array(package.Options.Rename, 1)
+        options[0] = package.Options.Rename.OVERWRITE
+        context = package.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf())
+        context.rename(old, new, options)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh location under the shared folder that the session names in ``spark.checkpoint.dir``.
 
@@ -93,16 +107,19 @@ class Scratch:
     """Intermediate tables of one job, written to shared storage so they outlive any executor.
 
     Used in a ``with`` block, it removes the folder that it made when the block ends. Jobs that
-    return a DataFrame reading from it use it without one.
+    return a DataFrame reading from it use it without one. The folder is always a new one, by
+    default in the session's shared folder and otherwise ``within`` the given one.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, within: str | None = None):
         self._spark = spark
-        self._folder = scratch_folder(spark, purpose)
+        self.folder = (
+            f"{within}/{purpose}-{uuid.uuid4().hex}" if within else scratch_folder(spark, purpose)
+        )
 
     def materialise(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return them as a plain columnar scan, without lineage."""
-        location = f"{self._folder}/{uuid.uuid4().hex}"
+        location = f"{self.folder}/{uuid.uuid4().hex}"
         rows.write.parquet(location)
         return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
@@ -110,5 +127,5 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        filesystem, path = _resolve(self._spark, self._folder)
+        filesystem, path = _resolve(self._spark, self.folder)
         filesystem.delete(path, True)
