@@ -35,15 +35,6 @@ def is_well_formed(text: Column, width: Column | None = None) -> Column:
     return F.rlike(text, F.concat(F.lit(before), more_fields, F.lit(after)))
 
 
-def flips_quoting(line: Column) -> Column:
-    """True if a line opens or closes a quoted value that spans lines.
-
-    Quotes in the middle of a value can do neither, and are not counted.
-    """
-    at_edges = F.regexp_replace(line, r'(?<=[^,"])"++(?=[^,\r])|[^"]++', "")
-    return line.contains('"') & (F.length(at_edges) % 2 == 1)
-
-
 def records(text: Column) -> Column:
     """The records of a well-formed text, without its empty lines."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 1)

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from careledger import storage
 from careledger.layouts import LayoutError, report_schema
 from careledger.operators.joins import enrich
-from careledger.operators.sequences import earlier_count, earlier_max, look_back
-from careledger.operators.skew import fits_one_partition
 from careledger.session import literal_frame
 from careledger.sources import csv_text
 from careledger.sources.landed import (
@@ -23,13 +21,19 @@ from careledger.sources.landed import (
     bind_records,
     file_verdicts,
     listed_files,
-    parse_files,
+    parse_workbooks,
 )
 
 # `row_ord` is the file's rank by name times this, plus the row's position in the file.
 _FILE_STRIDE = 1 << 42
-# A quote that is still open this far on is taken to be a fault, not the start of a value.
-_MAX_RECORD_BYTES = 1 << 29
+_CSV_OPTIONS = {
+    "multiLine": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    # Left to detect the line ending, Spark would rewrite those inside values.
+    "lineSep": "\n",
+    "columnNameOfCorruptRecord": "_misshapen",
+}
 
 
 def read_report(spark: SparkSession, location: str, layout: Sequence[str]) -> DataFrame:
@@ -65,80 +69,88 @@ def parquet_scan(spark: SparkSession, location: str, layout: Sequence[str]) -> D
 def csv_scan(spark: SparkSession, location: str, layout: Sequence[str]) -> DataFrame:
     """Read one CSV file or many, parsing them once into shared scratch space.
 
-    A large file is split over many tasks even if its values hold line breaks. That relies on its
-    quotes being paired, so a lone quote at the edge of a value is an error there.
+    Spark's reader streams each file through one task, since a value may hold line breaks. It is
+    lenient, so a scan of the raw lines checks beside it that no file is empty, cut off inside a
+    quoted value, or other than UTF-8.
     """
-    files = spark.read.load(location, "binaryFile")
-    if fits_one_partition(files):
-        return _read_whole_files(files, "csv", layout)
-    scratch, record = storage.Scratch(spark, "csv"), F.col("record")
-    fits = F.size("cells") == len(layout)
-    fits &= ~record.contains('"') | csv_text.is_well_formed(record, F.lit(len(layout)))
-    records = _join_lines(spark.read.text(location, lineSep="\n"), scratch)
-    split = records.withColumn("cells", csv_text.fields(record)).withColumn("fits", fits)
-    parsed = scratch.materialise(bind_records(split, ["_file", "row_no", "fits"], layout))
-    if fault := parsed.where("fits IS NOT TRUE").select("_file").first():
-        raise LayoutError(f"{fault[0]} has a record that is not {len(layout)} fields of UTF-8")
-    return _in_file_order(parsed.where("row_no > 0"), files, layout)
-
-
-def _join_lines(text: DataFrame, scratch: storage.Scratch) -> DataFrame:
-    """Each CSV ``record`` of a scan of lines, with a ``row_no`` that is 0 for a file's header.
-
-    A line continues a record if an odd number of the lines before it flip the quoting. Only such
-    records are grouped, and each is small.
+    columns = ", ".join(f"{name} string" for name in [*layout, "_misshapen"])
+    file = F.col("_metadata.file_path").alias("_file")
+    serial = F.monotonically_increasing_id().alias("_serial")
+
+    def parse(**options) -> DataFrame:
+        return spark.read.load(location, "csv", columns, **_CSV_OPTIONS, **options).select(
+            "*", file, serial
+        )
+
+    scratch, source = storage.Scratch(spark, "csv"), parse()
+    trimmed = parse(ignoreTrailingWhiteSpace=True)
+    records = _without_line_ends(scratch.materialise(source), trimmed, layout, scratch)
+    lines = spark.read.text(location, lineSep="\n").select(
+        file, "value", F.struct("_metadata.file_block_start", serial).alias("place")
+    )
+    files = scratch.materialise(_judge_csv(records, lines, layout))
+    _require_sound(files, source, layout)
+    numbered = enrich(records, files.drop("verdict"), ["_file"], row_id=["_serial"])
+    numbered = numbered.withColumn("row_no", F.col("_serial") - F.col("_header"))
+    return _in_file_order(numbered.where("row_no > 0"), source, layout)
+
+
+def _without_line_ends(
+    records: DataFrame, trimmed: DataFrame, layout: Sequence[str], scratch: storage.Scratch
+) -> DataFrame:
+    """Drop the CR that a CRLF leaves on an unquoted last value, or alone on a blank line.
+
+    Trimming spares quoted values, so a CR that is still there in ``trimmed`` belongs to its value.
     """
-    line, flips, place, opener = map(F.col, ["line", "flips", "place", "opener"])
-    split = F.col("_metadata.file_block_start").alias("split")
-    # Written out, so that every later pass sees each line in the same place.
-    lines = scratch.materialise(
-        text.select(
-            csv_text.decode(F.col("value")).alias("line"),
-            F.col("_metadata.file_path").alias("_file"),
-            F.struct(split, F.monotonically_increasing_id().alias("serial")).alias("place"),
-        ).withColumn("flips", F.ifnull(csv_text.flips_quoting(line), F.lit(False)))
+    (first, *_, last), place = map(F.col, layout), ["_file", "_serial"]
+    own = trimmed.where(last.endswith("\r")).select(*place, F.lit(True).alias("_quoted"))
+    is_blank = first.eqNullSafe("\r") & F.btrim("_misshapen", F.lit("\r\n")).eqNullSafe("")
+    marked = enrich(records.where(~is_blank), scratch.materialise(own), place, row_id=place)
+    value = F.when(F.col("_quoted"), last).otherwise(F.regexp_replace(last, r"\r\z", ""))
+    return marked.withColumn(layout[-1], F.when(value != "", value))
+
+
+def _judge_csv(records: DataFrame, lines: DataFrame, layout: Sequence[str]) -> DataFrame:
+    """Each file's ``verdict``, and the serial number of its ``_header``."""
+    parsed = records.groupBy("_file").agg(
+        F.min("_serial").alias("_header"),
+        F.count("_misshapen").alias("misshapen"),
+        F.max_by(F.concat_ws("", *layout).contains("\n"), "_serial").alias("ends_in_lines"),
+        F.max_by(F.col(layout[-1]).contains("\n"), "_serial").alias("ends_in_quotes"),
+    )
+    raw = lines.where(~F.col("value").isin("", "\r")).groupBy("_file")
+    raw = raw.agg(
+        F.every(F.is_valid_utf8("value")).alias("is_text"),
+        F.max_by("value", "place").alias("last_line"),
     )
-    is_filled = line.isNull() | ~line.isin("", "\r")
-    counted = look_back(
-        lines,
-        ["_file"],
-        [place.split, place.serial],
-        row_no=earlier_count(is_filled),
-        flipped=earlier_count(flips),
-        opener=earlier_max(F.when(flips, place)),
+    # A quote that never closes takes the rest of the file, so only the last record can hide one.
+    is_closed = F.when(F.col("ends_in_quotes"), F.col("last_line").rlike(r'"\r?\z')).otherwise(
+        F.col("ends_in_lines") | csv_text.is_well_formed(F.col("last_line"))
     )
-    continues = (F.col("flipped") % 2 == 1) & (place.split - opener.split < _MAX_RECORD_BYTES)
-    in_order = F.sort_array(F.collect_list(F.struct(place, line)))["line"]
-    whole = F.when(F.every(line.isNotNull()), F.array_join(in_order, "\n"))
-    joined = (
-        counted.where(continues | flips)
-        .groupBy("_file", F.when(continues, opener).otherwise(place))
-        .agg(F.min("row_no").alias("row_no"), whole.alias("line"))
-        .select("_file", "row_no", "line")
+    verdict = (
+        F.when(~(F.col("is_text") & is_closed), "unreadable")
+        .when(F.col("misshapen") > 0, "wrong_width")
+        .otherwise("ok")
     )
-    single = counted.where(is_filled & ~continues & ~flips).select(*joined.columns)
-    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return single.union(joined).select("_file", "row_no", record.alias("record"))
+    return parsed.join(raw, "_file").select("_file", "_header", verdict.alias("verdict"))
 
 
 def workbook_scan(spark: SparkSession, location: str, layout: Sequence[str]) -> DataFrame:
     """Read the first sheet of one workbook or many, parsing them once into shared scratch space."""
-    return _read_whole_files(spark.read.load(location, "binaryFile"), "xlsx", layout)
-
-
-def _read_whole_files(files: DataFrame, file_format: str, layout: Sequence[str]) -> DataFrame:
+    files = spark.read.load(location, "binaryFile")
     described = files.selectExpr(
-        "_metadata.file_path AS _file",
-        "content",
-        f"'{file_format}' AS format",
-        f"{len(layout)} AS width",
+        "_metadata.file_path AS _file", "content", "'xlsx' AS format", f"{len(layout)} AS width"
     )
-    parsed = storage.Scratch(files.sparkSession, file_format).materialise(parse_files(described))
+    parsed = storage.Scratch(spark, "xlsx").materialise(parse_workbooks(described))
+    _require_sound(file_verdicts(parsed), files, layout)
+    return _in_file_order(bind_records(parsed, ["_file", "row_no"], layout), files, layout)
+
+
+def _require_sound(verdicts: DataFrame, scan: DataFrame, layout: Sequence[str]) -> None:
     first_fault = F.expr("min(concat(_file, ' is ', nullif(verdict, 'ok')))")
-    count, fault = file_verdicts(parsed).agg(F.count("*"), first_fault).first()
-    if fault or count < max(len(files.inputFiles()), 1):
+    count, fault = verdicts.agg(F.count("*"), first_fault).first()
+    if fault or count < max(len(scan.inputFiles()), 1):
         raise LayoutError(f"{fault or 'a file is empty'}; expected {len(layout)} columns")
-    return _in_file_order(bind_records(parsed, ["_file", "row_no"], layout), files, layout)
 
 
 def _in_file_order(records: DataFrame, files: DataFrame, layout: Sequence[str]) -> DataFrame:

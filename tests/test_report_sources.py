@@ -36,9 +36,7 @@ def test_row_order_follows_file_names_and_then_position(spark, tmp_path, ending)
     assert values(rows.orderBy("row_ord"), "service") == list("abcdefgh")
 
 
-def test_one_csv_with_line_breaks_in_its_values_is_split_over_many_tasks(
-    spark, tmp_path, as_if_large
-):
+def test_quotes_and_line_breaks_survive_in_a_csv_of_many_splits(spark, tmp_path, either_size):
     chance = random.Random(6)
     pieces = ['"', ",", "\n", "\r\n", "\n\n", "\r", "é", "plain", "plain", "plain"]
     records = [
@@ -85,11 +83,19 @@ def test_one_faulty_record_fails_the_file(spark, tmp_path, record, either_size):
         load_lookup(spark, str(tmp_path / "s"))
 
 
-@pytest.mark.parametrize("first", ['5",b,c,d', '5",b,c,d,e'])
-def test_lone_quotes_never_merge_the_records_of_a_split_file_unnoticed(
-    spark, tmp_path, as_if_large, first
-):
-    (tmp_path / "s.csv").write_text(f'h,h,h,h\n{first}\na,b,c,d\n6",b,c,d\n')
+def test_a_csv_reads_alike_at_every_size(spark, tmp_path, either_size):
+    (tmp_path / "1.csv").write_text('h,h,h,h\naguja 5",b,c,d\n"a\n\ufeffz",b,c,d\n6",b,c,d\n')
+    rows = csv_scan(spark, f"{tmp_path}/*.csv", SERVICES)
+    assert values(rows.orderBy("row_ord"), "service") == ['aguja 5"', "a\n\ufeffz", '6"']
+    (tmp_path / "2.csv").touch()
+    with pytest.raises(LayoutError, match="empty"):
+        csv_scan(spark, f"{tmp_path}/*.csv", SERVICES)
+
+
+# Each ending is made up to be faulty.
+@pytest.mark.parametrize("ending", ['5",b,c,d,e\n6",b,c,d\n', 'a,b,c,"cut', 'a,b,c,"cut\noff'])
+def test_lone_quotes_never_hide_a_fault(spark, tmp_path, ending):
+    (tmp_path / "s.csv").write_text(f"h,h,h,h\n{ending}")
     with pytest.raises(LayoutError):
         load_lookup(spark, str(tmp_path / "s"))
 
