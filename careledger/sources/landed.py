@@ -106,9 +106,8 @@ def parse_workbooks(files: DataFrame, with_records: bool = True) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, (content, width) in enumerate(zip(batch["content"], batch["width"])):
-                verdict, blocks = _read_sheet(content.as_py(), width.as_py())
-                count = sum(map(len, blocks)) if verdict == "ok" else None
-                for row_no, cells in _numbered(blocks if with_records else []):
+                verdict, count, blocks = _read_sheet(content.as_py(), width.as_py(), with_records)
+                for row_no, cells in _numbered(blocks):
                     size = len(cells)
                     file = batch.select(carried).take(pa.repeat(index, size)).columns
                     outcome = pa.repeat(verdict, size), pa.repeat(pa.scalar(count, "int64"), size)
@@ -126,19 +125,20 @@ def _numbered(blocks: list[pa.Array]) -> Iterator[tuple[pa.Array, pa.Array]]:
         first += len(cells)
 
 
-def _read_sheet(content: bytes, width: int) -> tuple[str, list[pa.Array]]:
-    """A workbook's verdict and, if it is accepted, its data rows in blocks."""
+def _read_sheet(content: bytes, width: int, keep: bool) -> tuple[str, int | None, list[pa.Array]]:
+    """A workbook's verdict and, if it is accepted, its row count and any rows to ``keep``."""
     try:
         rows = filter(any, first_sheet(io.BytesIO(content)))
         header = next(rows, None)
         if header is None:
-            return "unreadable", []
+            return "unreadable", None, []
         fits = any(header[width - 1 : width]) and not any(header[width:])
-        blocks = []
+        count, blocks = 0, []
         while block := list(islice(rows, _RECORDS_PER_BATCH)):
-            fits = fits and not any(any(row[width:]) for row in block)
-            cells = [[cell or None for cell in row[:width]] for row in block]
-            blocks.append(pa.array(cells, pa.list_(pa.string())))
+            count, fits = count + len(block), fits and not any(any(row[width:]) for row in block)
+            if keep and fits:
+                cells = [[cell or None for cell in row[:width]] for row in block]
+                blocks.append(pa.array(cells, pa.list_(pa.string())))
     except UNREADABLE:
-        return "unreadable", []
-    return ("ok", blocks) if fits else ("wrong_width", [])
+        return "unreadable", None, []
+    return ("ok", count, blocks) if fits else ("wrong_width", None, [])

@@ -8,14 +8,14 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import BinaryIO
 from xml.etree import ElementTree
 
 # What reading raises on a file that is cut off, encrypted or not a workbook at all.
 UNREADABLE = (
     zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError,
-    OverflowError, RuntimeError, ValueError,
+    RuntimeError, ValueError,
 )
 
 # The built-in number formats of the file standard that show a date or a time.
@@ -32,7 +32,8 @@ def first_sheet(source: BinaryIO) -> Iterator[list[str | None]]:
     """Yield each row's cells by position, with None for an omitted cell.
 
     Date cells become ``dd/MM/yyyy`` and time cells ``HH:mm:ss``; other numbers keep their stored
-    digits. One block of rows is held in memory at a time.
+    digits, as does any value that is no date in spite of its style. One block of rows is held in
+    memory at a time.
     """
     with zipfile.ZipFile(source) as package:
         book_part = _links(package, "")["officeDocument"]
@@ -45,7 +46,8 @@ def first_sheet(source: BinaryIO) -> Iterator[list[str | None]]:
         if "sharedStrings" in links:
             shared = [_text(item) for item in _children(package, links["sharedStrings"], "*")]
         if "styles" in links:
-            formats = _date_formats(book, ElementTree.fromstring(package.read(links["styles"])))
+            formats = _date_formats(ElementTree.fromstring(package.read(links["styles"])))
+        from_1904 = any(pr.get("date1904") in ("1", "true") for pr in book.findall("{*}workbookPr"))
 
         for row in _children(package, sheet_part, "*/{*}sheetData"):
             cells: list[str | None] = []
@@ -56,10 +58,8 @@ def first_sheet(source: BinaryIO) -> Iterator[list[str | None]]:
                 elif value := cell.findtext(value_tag):
                     if kind == "s":
                         value = shared[int(value)]
-                    elif kind == "n" and (show := formats.get(cell.get("s", "0"))):
-                        value = show(float(value))
-                    elif kind == "d":
-                        value = _day_first(dt.datetime.fromisoformat(value))
+                    elif kind in ("n", "d"):
+                        value = _as_shown(value, kind == "d", formats.get(cell.get("s", "0")), from_1904)
                 letters = cell.get("r", "").rstrip("0123456789")
                 if not letters or (index := column_index(letters)) == len(cells):
                     cells.append(value)
@@ -111,28 +111,41 @@ def _column_index(letters: str) -> int:
     return index - 1
 
 
-def _day_first(day: dt.date) -> str:
-    return f"{day.day:02}/{day.month:02}/{day.year:04}"
+def _as_shown(value: str, is_iso: bool, style: str | None, from_1904: bool) -> str:
+    """A number or ISO moment as the date or time that its style shows, or else as it is stored."""
+    try:
+        if is_iso:
+            return _iso_text(value, style)
+        return _serial_text(float(value), style, from_1904) if style else value
+    except (OverflowError, ValueError):
+        return value
+
 
+def _iso_text(value: str, style: str | None) -> str:
+    if ":" in value[:4]:
+        return _iso_text(f"1900-01-01T{value.lstrip('T')}", "clock")
+    moment = dt.datetime.fromisoformat(value)
+    if style in ("clock", "elapsed"):
+        return f"{moment + dt.timedelta(seconds=0.5):%H:%M:%S}"
+    return _day_first(moment)
 
-def _date_formats(
-    book: ElementTree.Element, styles: ElementTree.Element
-) -> dict[str, Callable[[float], str]]:
-    """For each cell style that shows a date or a time, the function that spells its number."""
-    from_1904 = any(item.get("date1904") in ("1", "true") for item in book.findall("{*}workbookPr"))
 
-    def date(serial: float) -> str:
+def _serial_text(serial: float, style: str, from_1904: bool) -> str:
+    if style == "date":
         # The 1900 epoch counts a 29 February 1900 that never was.
         epoch = dt.date(1904, 1, 1) if from_1904 else dt.date(1899, 12, 30 + (0 < serial < 60))
         return _day_first(epoch + dt.timedelta(days=serial // 1))
+    minutes, seconds = divmod(int(serial * 86400 + 0.5), 60)
+    hours = minutes // 60 if style == "elapsed" else minutes // 60 % 24
+    return f"{hours:02}:{minutes % 60:02}:{seconds:02}"
 
-    def elapsed(serial: float) -> str:
-        minutes, seconds = divmod(int(serial * 86400 + 0.5), 60)
-        return f"{minutes // 60:02}:{minutes % 60:02}:{seconds:02}"
 
-    def clock(serial: float) -> str:
-        return elapsed(int(serial * 86400 + 0.5) % 86400 / 86400)
+def _day_first(day: dt.date) -> str:
+    return f"{day.day:02}/{day.month:02}/{day.year:04}"
+
 
+def _date_formats(styles: ElementTree.Element) -> dict[str, str]:
+    """The cell styles that show a ``date``, a ``clock`` time or ``elapsed`` time."""
     codes = _BUILT_IN_FORMATS | {
         item.get("numFmtId"): _FORMAT_LITERALS.sub("", item.get("formatCode", "").lower())
         for item in styles.findall("{*}numFmts/{*}numFmt")
@@ -141,7 +154,7 @@ def _date_formats(
     for index, style in enumerate(styles.findall("{*}cellXfs/{*}xf")):
         code = codes.get(style.get("numFmtId"), "")
         if "d" in code or "y" in code:
-            formats[str(index)] = date
+            formats[str(index)] = "date"
         elif "h" in code or "s" in code:
-            formats[str(index)] = elapsed if "[" in code else clock
+            formats[str(index)] = "elapsed" if "[" in code else "clock"
     return formats

@@ -86,6 +86,22 @@ def test_workbook_cells(spark):
     assert parse(spark, books, "xlsx") == [records("01/02/2026"), records("02/02/2030")]
 
 
+def test_an_odd_date_or_time_cell_does_not_reject_its_workbook(spark):
+    styles = '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="21"/></cellXfs>'
+    shown = {
+        '<c s="1"><v>20260310</v></c>': "20260310",
+        '<c s="2"><v>1E+999</v></c>': "1E+999",
+        '<c t="d"><v>08:30:00</v></c>': "08:30:00",
+        '<c t="d" s="2"><v>1899-12-31T08:29:59.6</v></c>': "08:30:00",
+        '<c t="d" s="1"><v>2026-03-10T08:30:00</v></c>': "10/03/2026",
+        '<c t="d" s="1"><v>soon</v></c>': "soon",
+    }
+    content = package_bytes(f"<row>{''.join(shown)}</row>" * 2, styles=styles)
+    files = literal_frame(spark, [(content, "xlsx", 6)], "content binary, format string, width int")
+    assert parse_files(files).select("verdict", "cells").collect() == [("ok", [*shown.values()])]
+    assert parse_files(files, with_records=False).select("row_count", "cells").first() == (1, None)
+
+
 def test_workbook_verdicts(spark):
     # Made up for the test, several of them corrupt on purpose.
     many = [(str(n), None) for n in range(12_000)]
