@@ -5,14 +5,15 @@ Both leave out rows with a null key, since such a row belongs to no group of a r
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careledger.functions.expressions import quoted
 from careledger.operators.columns import drop_null_keys
+from careledger.session import literal_frame
 from careledger.storage import Scratch
 
 
@@ -27,18 +28,39 @@ def group_count(rows: DataFrame, keys: Sequence[str], name: str = "row_count") -
 
 @dataclass(frozen=True)
 class Crosstab:
-    """A table with one row per group, and the name of the column that holds each category."""
+    """The filled ``cells`` of a grid of groups against the ``categories``."""
 
-    wide: DataFrame
+    cells: DataFrame
     keys: Sequence[str]
-    columns: dict[str, str]
+    categories: DataFrame
 
-    def long(self, category: str, value: str) -> DataFrame:
-        """The same grid with one row per group and category."""
-        labels = F.lit(list(self.columns)).cast("array<string>")
-        values = F.array(*map(quoted, self.columns.values()))
-        cells = F.explode(F.map_from_arrays(labels, values))
-        return self.wide.select(*self.keys, cells.alias(category, value))
+    def long(self, value: str) -> DataFrame:
+        """The whole grid with one row per group and category, however many categories there are."""
+        (category,) = self.categories.columns
+        labels = self.categories.agg(F.collect_list(category)).scalar()
+        grid = self._by_group().withColumn("_labels", labels)
+        grid = grid.withColumn(category, F.explode("_labels"))
+        return grid.select(*self.keys, category, _cell(F.col(category)).alias(value))
+
+    def wide_tables(self) -> Iterator[DataFrame]:
+        """The grid with one row per group and one column per category, in order of their names.
+
+        Beyond ``spark.sql.pivotMaxValues`` categories, the columns continue in further tables.
+        """
+        most = int(self.cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+        ordered = self.categories.orderBy(*self.categories.columns).toLocalIterator()
+        for labels in batched((row[0] for row in ordered), most):
+            columns = _column_names(labels, self.keys).items()
+            filled = [_cell(F.lit(label)).alias(name) for label, name in columns]
+            yield self._by_group().select(*self.keys, *filled)
+
+    def _by_group(self) -> DataFrame:
+        entries = F.collect_list(F.struct(*self.categories.columns, "_cell"))
+        return self.cells.groupBy(*self.keys).agg(F.map_from_entries(entries).alias("_cells"))
+
+
+def _cell(label: Column) -> Column:
+    return F.zeroifnull(F.try_element_at("_cells", label))
 
 
 def crosstab(
@@ -51,7 +73,7 @@ def crosstab(
     """Count rows, or sum ``value``, per group and text category; an empty cell is 0.
 
     The categories are those observed plus the ``required`` ones. Rows with a null category are
-    left out. More categories than ``spark.sql.pivotMaxValues`` is an error, as in any pivot.
+    left out.
     """
     spark = rows.sparkSession
     cells = Scratch(spark, "crosstab").materialise(
@@ -59,19 +81,8 @@ def crosstab(
         .groupBy(*keys, category)
         .agg(_total(value).alias("_cell"))
     )
-    most = int(spark.conf.get("spark.sql.pivotMaxValues"))
-    observed = [row[0] for row in cells.select(category).distinct().take(most + 1)]
-    if len(observed) > most:
-        raise ValueError(f"{category} has over {most} values; raise spark.sql.pivotMaxValues")
-
-    columns = _column_names(sorted({*observed, *required}), keys)
-    by_category = F.map_from_entries(F.collect_list(F.struct(category, "_cell")))
-    wide = cells.groupBy(*keys).agg(by_category.alias("_cells"))
-    filled = [
-        F.zeroifnull(F.try_element_at("_cells", F.lit(label))).alias(name)
-        for label, name in columns.items()
-    ]
-    return Crosstab(wide.select(*keys, *filled), keys, columns)
+    always = literal_frame(spark, [(label,) for label in required], "label string")
+    return Crosstab(cells, keys, cells.select(category).union(always).distinct())
 
 
 def _column_names(categories: Sequence[str], keys: Sequence[str]) -> dict[str, str]:

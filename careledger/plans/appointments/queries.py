@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from careledger.functions.dates import duration_minutes
@@ -118,9 +116,9 @@ def status_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide table of groups against every observed status, and return it in long form."""
     table = summary.cross_statuses(tally_bookings(_inputs(spark, data_dir), labelled=False))
     location = scratch_folder(spark, "status-crosstab")
-    table.wide.write.parquet(location)
-    written = replace(table, wide=spark.read.schema(table.wide.schema).parquet(location))
-    return written.long("status", "appointments")
+    for number, wide in enumerate(table.wide_tables(), 1):
+        wide.write.parquet(f"{location}/{number}")
+    return table.long("appointments")
 
 
 def rebooking_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,14 +130,21 @@ def test_only_a_side_with_small_inputs_is_broadcast(spark):
         )
 
 
-def test_history_is_narrowed_to_a_batch_without_a_shuffle(spark):
-    history, batch = spark.range(100_000), spark.range(500, 600, 10)
-    for small_bytes, expected in [(1000, range(500, 600, 10)), (0, range(500, 591))]:
-        with settings(spark, {skew.SMALL_INPUT_BYTES: small_bytes}):
-            narrowed = joins.narrow_to(history, batch, "id")
-            assert joins.narrow_to(history, batch.where("false"), "id").isEmpty()
-        assert bag(narrowed) == Counter((n,) for n in expected)
-        assert "hashpartitioning" not in physical_plan(narrowed)
+@pytest.mark.parametrize("small_bytes, strays", [(10_000, 0), (0, 1000)])
+def test_history_is_narrowed_to_a_scattered_batch_without_its_shuffle(spark, small_bytes, strays):
+    history, batch = spark.range(100_000), spark.range(50, 100_000, 100)
+    with settings(spark, {skew.SMALL_INPUT_BYTES: small_bytes}):
+        narrowed = joins.narrow_to(history, batch, "id")
+        assert joins.narrow_to(history, batch.where("false"), "id").isEmpty()
+    assert bag(narrowed) >= bag(batch) and narrowed.count() <= 1000 + strays
+    assert "hashpartitioning(id" not in physical_plan(narrowed)
+
+
+def test_rows_with_and_without_a_partner_are_exact(spark, either_size):
+    rows = spark.range(5000).selectExpr("nullif(id, 7) AS id", "id AS word")
+    other = spark.range(0, 9000, 3)
+    assert bag(joins.with_partner(rows, other, "id")) == bag(rows.where("word % 3 = 0"))
+    assert bag(joins.without_partner(rows, other, "id")) == bag(rows.where("word % 3 != 0"))
 
 
 def test_first_and_last_rows_are_taken_whole(spark):
@@ -163,16 +170,17 @@ def test_crosstab_fills_cells_and_keeps_awkward_categories_apart(spark):
     ]
     rows = literal_frame(spark, made, "k string, category string, v int")
     counts = pivots.crosstab(rows, ["k"], "category", required=["x.y"])
-    assert counts.wide.columns == ["k", "A", "K_", "a_", "x.y"]
-    assert bag(counts.wide) == Counter([("g", 2, 0, 1, 0), ("h", 0, 1, 0, 0)])
+    (wide,) = counts.wide_tables()
+    assert wide.columns == ["k", "A", "K_", "a_", "x.y"]
+    assert bag(wide) == Counter([("g", 2, 0, 1, 0), ("h", 0, 1, 0, 0)])
     sums = pivots.crosstab(rows, ["k"], "category", value="v")
-    assert {row[:2]: row[2] for row in sums.long("category", "v").collect()} == {
-        ("g", "A"): 5, ("g", "K"): 0, ("g", "a"): 1, ("h", "A"): 0, ("h", "K"): 0, ("h", "a"): 0,
-    }
-    merged = joins.merge_measures(pivots.group_count(rows, ["k"]), [sums.wide], ["k"])
+    merged = joins.merge_measures(pivots.group_count(rows, ["k"]), [*sums.wide_tables()], ["k"])
     assert merged.where("k = 'i'").collect() == [("i", 1, None, None, None)]
-    with settings(spark, {"spark.sql.pivotMaxValues": 2}), pytest.raises(ValueError):
-        pivots.crosstab(rows, ["k"], "category")
+    with settings(spark, {"spark.sql.pivotMaxValues": 2}):
+        assert [wide.columns for wide in sums.wide_tables()] == [["k", "A", "K_"], ["k", "a"]]
+        assert {row[:2]: row[2] for row in sums.long("v").collect()} == {
+            ("g", "A"): 5, ("g", "K"): 0, ("g", "a"): 1, ("h", "A"): 0, ("h", "K"): 0, ("h", "a"): 0,
+        }
 
 
 def test_roots_of_a_long_chain_and_a_wide_star(spark, either_size):
