@@ -4,43 +4,52 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.operators.pivots import group_count
 from careledger.plans.appointments.inputs import clean_report, parse_dates
 
 
-def forecast_days(
-    bookings: DataFrame, first_day: dt.date, last_day: dt.date, weeks: int = 12
-) -> DataFrame:
+def forecast_days(bookings: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """A ``forecast`` for every day and every site known before the first, beside the ``actual``.
 
-    A day's forecast is the mean of the middle half of that weekday's counts in the ``weeks`` before
-    the first day. That follows the weekly rhythm and ignores holidays and one-off peaks.
+    A day's forecast is the mean of the middle half of that weekday's counts, over the site's whole
+    history. That follows the weekly rhythm and ignores holidays and one-off peaks. Days before a
+    site's first and weeks without any of its bookings are times when it was closed, not zeros. A
+    weekday that a new site has not seen yet gets the site's mean day.
     """
-    history_start = first_day - dt.timedelta(weeks=weeks)
     dated = parse_dates(clean_report(bookings, ["site", "appt_date"]), "appt_date")
-    day = F.col("appt_date")
-    in_view = F.when(day.between(history_start, last_day), F.struct("appt_date", "booked"))
+    day, is_past = F.col("day"), F.col("day") < 0
+    # Days are counted from the first to forecast, so the calendar bounds each site's map.
     sites = (
         group_count(dated, ["site", "appt_date"], "booked")
+        .withColumn("day", F.datediff("appt_date", F.lit(first_day)))
         .groupBy("site")
-        .agg(F.map_from_entries(F.collect_list(in_view)).alias("counts"), F.min(day).alias("since"))
-        .where(F.col("since") < first_day)
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct(day, "booked"))).alias("counts"),
+            F.collect_set(F.when(is_past, day - F.pmod(day, 7))).alias("open_weeks"),
+            F.sum(F.when(is_past, F.col("booked"))).alias("total"),
+            F.min(day).alias("since"),
+        )
+        .where("since < 0")
     )
-    days = sites.withColumn("appt_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
 
-    def booked_on(date):
-        return F.zeroifnull(F.try_element_at("counts", date))
-
-    first_alike = F.date_add(F.lit(history_start), F.datediff(day, F.lit(first_day)) % 7)
-    history = F.transform(
-        F.lit(list(range(weeks))), lambda week: booked_on(F.date_add(first_alike, week * 7))
-    )
-    kept = weeks - 2 * (weeks // 4)
-    middle = F.slice(F.sort_array(history), weeks // 4 + 1, kept)
-    forecast = F.aggregate(middle, F.lit(0.0), lambda total, count: total + count) / kept
-    return days.select(
-        "site", "appt_date", booked_on(day).alias("actual"), forecast.alias("forecast")
+    def booked_on(number: Column) -> Column:
+        return F.zeroifnull(F.try_element_at("counts", number))
+
+    alike = F.transform("open_weeks", lambda week: week + day % 7)
+    history = F.transform(F.filter(alike, lambda number: number >= F.col("since")), booked_on)
+    middle = "slice(history, int(size(history) / 4) + 1, size(history) - 2 * int(size(history) / 4))"
+    typical = "try_divide(aggregate(middle, 0D, (total, count) -> total + count), size(middle))"
+    return (
+        sites.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit((last_day - first_day).days))))
+        .withColumn("history", F.sort_array(history))
+        .withColumn("middle", F.expr(middle))
+        .select(
+            "site",
+            F.date_add(F.lit(first_day), day).alias("appt_date"),
+            booked_on(day).alias("actual"),
+            F.expr(f"coalesce({typical}, total / -since) AS forecast"),
+        )
     )
