@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from careledger.functions.calendar import month_key, or_undated
 from careledger.functions.dates import format_day_first
 from careledger.layouts import DETAIL_HEADERS, SUMMARY_HEADERS
-from careledger.operators.skew import is_small
 from careledger.plans.appointments import detail
 from careledger.plans.appointments.inputs import AppointmentInputs
 from careledger.plans.appointments.quality import failing_rows, require_valid, validate_reports
@@ -28,8 +27,6 @@ _DETAIL_LAYOUT = {
     "headers": DETAIL_HEADERS,
     "order": ["appt_day" if name == "appt_date" else name for name in detail.DETAIL_ORDER],
     "hidden": ("appt_day", *_POSITIONS),
-    # A full sheet of 48 columns is a minute's work for one task, and too heavy to open.
-    "sheet_rows": 250_000,
 }
 _SHEET_LAYOUTS = {
     "detail": _DETAIL_LAYOUT,
@@ -65,9 +62,9 @@ def build_sheets(inputs: AppointmentInputs, scratch: Scratch) -> dict[str, DataF
     return reports | {"detail": _with_day_first_dates(reports["detail"])}
 
 
-def report_workbooks(spark: SparkSession, root: str, report: str) -> WorkbookDatasets:
+def report_workbooks(spark: SparkSession, root: str, report: str, **options) -> WorkbookDatasets:
     """Workbooks with the headers and row order of one of the five reports."""
-    return WorkbookDatasets(spark, root, **_SHEET_LAYOUTS[report])
+    return WorkbookDatasets(spark, root, **_SHEET_LAYOUTS[report], **options)
 
 
 def run_appointment_job(
@@ -78,7 +75,7 @@ def run_appointment_job(
     output: str,
     strict: bool = False,
 ) -> DataFrame:
-    """Read the three inputs and publish the five reports as workbooks in ``output/reports``.
+    """Read the three inputs and publish the five reports as ``output/reports/NAME.xlsx``.
 
     The five replace the last run's together. Rows with an invalid date or duration are processed
     with a null there and copied to ``output/invalid_rows``; with ``strict`` they stop the job
@@ -87,14 +84,14 @@ def run_appointment_job(
     inputs = AppointmentInputs.from_locations(spark, bookings, agenda, services)
     if strict:
         require_valid(failing_rows(inputs.reports))
-    bundle = WorkbookDatasets(spark, f"{output}/reports")
+    bundle = WorkbookDatasets(spark, f"{output}/reports", fixed_names=True)
     base = bundle.manifest()
     with Scratch(spark, "appointments") as scratch:
         sheets = build_sheets(inputs, scratch)
 
         def write(name: str) -> list[Piece]:
             rows = sheets[name].withColumn("dataset", F.lit(name))
-            return report_workbooks(spark, bundle.root, name).write(rows, [name])
+            return report_workbooks(spark, bundle.root, name, fixed_names=True).write(rows, [name])
 
         review = partial(validate_reports, inputs.reports, f"{output}/invalid_rows")
         *written, _ = run_together(spark, [*[partial(write, name) for name in sheets], review])
@@ -118,9 +115,8 @@ def export_summary(summary: DataFrame, root: str) -> WorkbookDatasets:
 
 def _export(rows: DataFrame, root: str, report: str, names: Sequence[str] = ()) -> WorkbookDatasets:
     spark = rows.sparkSession
-    workbooks = WorkbookDatasets(spark, root, keep_empty_text=False, **_SHEET_LAYOUTS[report])
-    with Scratch(spark, "export") as scratch:
-        workbooks.overwrite(rows if is_small(rows) else scratch.materialise(rows), names)
+    workbooks = report_workbooks(spark, root, report, keep_empty_text=False, fixed_names=True)
+    workbooks.overwrite(rows, names)
     return workbooks
 
 

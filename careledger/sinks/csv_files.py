@@ -4,18 +4,16 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from careledger import storage
+from careledger.sinks.parts import PART, in_parts, rows_per_file
 from careledger.sinks.publication import BLANK_PARTITION, Piece, Publication, new_run, schema_text
 
-# A file with quoted line breaks is read by one task, so none is allowed to grow large.
-ROWS_PER_FILE = 1_000_000
-
 _OPTIONS = {
     "header": True,
     "escape": '"',
@@ -38,7 +36,8 @@ class CsvDatasets(Publication):
     def write(self, rows: DataFrame, names: Collection[str] = ()) -> list[Piece]:
         run = new_run()
         arranged = rows if len(names) == 1 else self._gather(rows, names)
-        writer = arranged.write.options(**_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE)
+        # A file with quoted line breaks is read by one task, so none is allowed to grow large.
+        writer = arranged.write.options(**_OPTIONS, maxRecordsPerFile=rows_per_file(self.spark))
         writer.partitionBy(self.key).csv(f"{self.root}/{run}")
         pieces = self._partition_pieces(run, rows.schema)
         for name in sorted(set(names) - {piece.dataset for piece in pieces}):
@@ -46,12 +45,34 @@ class CsvDatasets(Publication):
         return pieces
 
     def _header_only(self, run: str, name: str, schema: StructType) -> Piece:
-        header = io.StringIO()
-        writer = csv.writer(header, quoting=csv.QUOTE_ALL, lineterminator="\n")
-        writer.writerow(column for column in schema.names if column != self.key)
         folder = f"{run}/{self.key}={quote(name, safe='') or BLANK_PARTITION}"
-        storage.create_text(self.spark, f"{self.root}/{folder}/part-00000.csv", header.getvalue())
+        columns = [column for column in schema.names if column != self.key]
+        _write_header(self.spark, f"{self.root}/{folder}", columns)
         return Piece(name, folder, schema_text(schema), rows=0)
 
     def _scan(self, pieces: list[Piece], schema: StructType) -> DataFrame:
         return self._scan_partitions(pieces, schema, format="csv", **_OPTIONS)
+
+
+def write_files(rows: DataFrame, key: str, folder: str) -> list[str]:
+    """Write the one dataset that ``key`` names in as few files as hold it, and list them."""
+    spark, size = rows.sparkSession, rows_per_file(rows.sparkSession)
+    with in_parts(rows, key, (), size) as arranged:
+        writer = arranged.drop(key).write.options(**_OPTIONS, maxRecordsPerFile=size)
+        writer.partitionBy(PART).csv(folder)
+    count = sum(name.startswith(f"{PART}=") for name in storage.list_names(spark, folder))
+    parts = [f"{folder}/{PART}={number}" for number in range(count)]
+    files = [f"{part}/{name}" for part in parts for name in storage.list_names(spark, part)]
+    return files or [_write_header(spark, folder, rows.drop(key).columns)]
+
+
+def read_files(spark: SparkSession, locations: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of files that were written here with these columns, wherever they now stand."""
+    return spark.read.load(list(locations), "csv", schema, **_OPTIONS)
+
+
+def _write_header(spark: SparkSession, folder: str, columns: Sequence[str]) -> str:
+    header, location = io.StringIO(), f"{folder}/part-00000.csv"
+    csv.writer(header, quoting=csv.QUOTE_ALL, lineterminator="\n").writerow(columns)
+    storage.create_text(spark, location, header.getvalue())
+    return location

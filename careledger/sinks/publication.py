@@ -148,12 +148,14 @@ class Publication(ABC):
         self.commit(base, rows.schema, pieces, replacing=names, stamps=stamps)
         return pieces
 
-    def overwrite(self, rows: DataFrame, names: Collection[str] = ()) -> list[Piece]:
+    def overwrite(
+        self, rows: DataFrame, names: Collection[str] = (), stamps: Mapping[str, str] | None = None
+    ) -> list[Piece]:
         """Make the whole publication hold exactly these rows."""
         base = self.manifest()
         pieces = self.write(rows, names)
         everything = {piece.dataset for piece in base.pieces} | set(base.stamps)
-        self.commit(base, rows.schema, pieces, replacing=everything)
+        self.commit(base, rows.schema, pieces, replacing=everything, stamps=stamps)
         return pieces
 
     def append(
@@ -189,9 +191,15 @@ class Publication(ABC):
             stamps=kept_stamps | dict(stamps or {}),
             batches=base.batches | ({batch.writer: batch.number} if batch else {}),
         )
-        storage.create_text(
-            self.spark, self._manifest_location(manifest.version), manifest.to_json()
-        )
+        location = self._manifest_location(manifest.version)
+        if storage.exists(self.spark, location):
+            raise FileExistsError(location)
+        # Before the manifest, so that a run which stops in between is done again by its restart.
+        self._expose(pieces, replaced | {piece.dataset for piece in pieces})
+        storage.create_text(self.spark, location, manifest.to_json())
+
+    def _expose(self, pieces: list[Piece], changed: set[str]) -> None:
+        """Show the changed datasets to any readers that do not follow the manifest."""
 
     def _manifest_location(self, version: int) -> str:
         return f"{self.root}/manifests/{version:010}.json"

@@ -21,24 +21,25 @@ from pyspark.sql.types import StructType
 
 from careledger.functions.expressions import quoted
 from careledger.functions.text import without_blanks
-from careledger.operators.skew import is_small
 from careledger.sinks.cell_values import cell_kind, from_cell, to_cell
+from careledger.sinks.fixed_names import FixedNames
+from careledger.sinks.parts import PART, SHEET_ROWS, in_parts, rows_per_file
 from careledger.sinks.publication import Piece, Publication, new_run, schema_text
-from careledger.sinks.sheet_markup import TEXT, read_sheet, row_markup, write_sheet
+from careledger.sinks.sheet_markup import TEXT, open_filesystem, read_sheet, row_markup, write_sheet
 
-# A sheet has 1,048,576 rows, and the header takes one.
-SHEET_ROWS = 1_048_575
+_COPY = ".copy"
 _POSITION = "_position"
 
 
 class WorkbookDatasets(Publication):
-    """One workbook per dataset, continued in further files when it outgrows a sheet or a task.
+    """One workbook per dataset, continued in further files after every ``sheet_rows`` rows.
 
     Values read back exactly as written, to the microsecond; without ``keep_empty_text``, empty text
     reads as null like any other blank cell. ``headers`` gives columns their published names.
     ``order`` sorts each dataset, ascending with nulls last, across all its files; ``hidden``
-    columns may take part in the order but are not written. Ordering a large input takes three
-    passes over it, so materialise one that is costly to compute.
+    columns may take part in the order but are not written.
+
+    With ``fixed_names``, a copy of each current workbook stands at ``root/DATASET.xlsx``.
     """
 
     def __init__(
@@ -50,10 +51,13 @@ class WorkbookDatasets(Publication):
         headers: Mapping[str, str] | None = None,
         order: Sequence[str] = (),
         hidden: Sequence[str] = (),
-        sheet_rows: int = SHEET_ROWS,
+        sheet_rows: int | None = None,
         keep_empty_text: bool = True,
+        fixed_names: bool = False,
     ):
         super().__init__(spark, root, key)
+        self.fixed_names = fixed_names
+        sheet_rows = rows_per_file(spark) if sheet_rows is None else sheet_rows
         if not 0 < sheet_rows <= SHEET_ROWS:
             raise ValueError(f"a sheet holds from 1 to {SHEET_ROWS} data rows")
         self.headers, self.order, self.hidden = headers or {}, order, hidden
@@ -65,14 +69,15 @@ class WorkbookDatasets(Publication):
         kinds = [cell_kind(field.dataType) for field in fields]
         titles = [pa.array([self.headers.get(field.name, field.name)]) for field in fields]
         (header,) = row_markup(titles, [TEXT] * len(titles))
-        files = _Files(self.root, f"{new_run()}/{self.key}", header, kinds, self.sheet_rows)
+        prefix = f"{new_run()}/{self.key}"
+        files = _Files(self.root, prefix, header, kinds, self.sheet_rows, self.fixed_names)
         cells = [f"{to_cell(quoted(f.name), f.dataType)} AS _{i}" for i, f in enumerate(fields)]
-        written = (
-            self._arrange(rows, names)
-            .selectExpr(quoted(self.key), *cells)
-            .mapInArrow(files.write_partition, "name string, path string, rows bigint")
-            .collect()
-        )
+        with in_parts(rows, self.key, self.order, self.sheet_rows) as arranged:
+            written = (
+                arranged.selectExpr(quoted(self.key), PART, *cells)
+                .mapInArrow(files.write_partition, "name string, path string, rows bigint")
+                .collect()
+            )
         for name in set(names) - {file.name for file in written}:
             written.append(files.write(name, "empty", iter(())))
         text = schema_text(schema)
@@ -83,18 +88,12 @@ class WorkbookDatasets(Publication):
         rows = super().read(names)
         return rows.withColumnRenamed(_POSITION, position) if position else rows.drop(_POSITION)
 
-    def _arrange(self, rows: DataFrame, names: Collection[str]) -> DataFrame:
-        ascending = [F.asc_nulls_last(name) for name in self.order]
-        if not self.order or is_small(rows):
-            return self._gather(rows, names).sortWithinPartitions(self.key, *ascending)
-        sizes = dict(rows.groupBy(self.key).count().collect())
-        # Only a dataset that outgrows a sheet is cut into ranges; the others stay in one file.
-        outgrown = F.col(self.key).isin([n for n, size in sizes.items() if size > self.sheet_rows])
-        ranges = [F.when(outgrown, F.col(name)).asc_nulls_last() for name in self.order]
-        sheets = sum(sizes.values()) * 5 // (self.sheet_rows * 4) + 1
-        tasks = max(sheets, self.spark.sparkContext.defaultParallelism)
-        spread = rows.repartitionByRange(tasks, self.key, *ranges)
-        return spread.sortWithinPartitions(self.key, *ascending)
+    def _expose(self, pieces: list[Piece], changed: set[str]) -> None:
+        if self.fixed_names:
+            folder = FixedNames(self.spark, self.root)
+            for name in changed:
+                copies = [f"{self.root}/{p.path}{_COPY}" for p in pieces if p.dataset == name]
+                folder.place(f"{name}.xlsx", copies)
 
     def _empty(self, schema: StructType) -> DataFrame:
         return super()._empty(schema).drop(*self.hidden).withColumn(_POSITION, F.expr("0L"))
@@ -120,6 +119,19 @@ class WorkbookDatasets(Publication):
         return rows.selectExpr(*columns, f"position AS {_POSITION}")
 
 
+def read_files(spark: SparkSession, locations: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of workbooks that were written here with these columns, wherever they now stand."""
+    width = len(schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content in itertools.chain.from_iterable(batch[0] for batch in batches):
+            yield from (pa.record_batch({"cells": c}) for c in read_sheet(content.as_py(), width))
+
+    files = spark.read.load(list(locations), "binaryFile").select("content")
+    values = [from_cell(f"get(cells, {index})", f.dataType) for index, f in enumerate(schema)]
+    return files.mapInArrow(read, "cells array<string>").selectExpr(*values).toDF(*schema.names)
+
+
 @dataclass(frozen=True)
 class _Files:
     """What a task needs to write one run's workbooks. It reports one row per file."""
@@ -129,25 +141,30 @@ class _Files:
     header: bytes
     kinds: Sequence[int | None]
     sheet_rows: int
+    with_copy: bool
 
     def write(self, name: str, part: str, rows: Iterator[bytes]) -> tuple[str, str, int]:
         safe = quote(name, safe="")[:150]
         path = f"{self.prefix}={safe}/{safe.lstrip('._')}-{part}.xlsx"
-        return name, path, write_sheet(f"{self.root}/{path}", self.header, rows, self.sheet_rows)
+        count = write_sheet(f"{self.root}/{path}", self.header, rows, self.sheet_rows)
+        if self.with_copy:
+            filesystem, written = open_filesystem(f"{self.root}/{path}")
+            filesystem.copy_file(written, written + _COPY)
+        return name, path, count
 
     def write_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, sheets = TaskContext.get(), itertools.count()
+        attempt = TaskContext.get().taskAttemptId()
         named_rows = itertools.chain.from_iterable(
-            zip(batch[0].to_pylist(), row_markup(batch.columns[1:], self.kinds))
+            zip(*batch.select([0, 1]).to_pydict().values(), row_markup(batch.columns[2:], self.kinds))
             for batch in batches
         )
-        for name, group in itertools.groupby(named_rows, itemgetter(0)):
-            rows = map(itemgetter(1), group)
+        for (name, part), group in itertools.groupby(named_rows, itemgetter(0, 1)):
+            rows = map(itemgetter(2), group)
             # A file takes as many rows as fit, and the next row begins another. Every attempt at a
             # task names its own files, so only those of the attempt that finished are committed.
-            for first in rows:
-                part = f"{task.partitionId():07}-{next(sheets):05}-{task.taskAttemptId()}"
-                file = self.write(name, part, itertools.chain([first], rows))
+            for sheet, first in enumerate(rows):
+                number = f"{part:07}-{sheet:05}-{attempt}"
+                file = self.write(name, number, itertools.chain([first], rows))
                 yield pa.record_batch([[value] for value in file], ["name", "path", "rows"])
 
 
