@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.layouts import REPORTS
+from careledger.operators.joins import with_partner
 from careledger.sinks.tables import StoredTable
 from careledger.sources.landed import (
     FORMATS,
@@ -44,11 +45,12 @@ def parse_preferred(described: DataFrame) -> DataFrame:
     """Parse each folder's reports from their CSV if one is present, else from their workbook.
 
     Presence alone decides: a faulty CSV does not fall back to a workbook that may be stale. The
-    choice is made on names, so a workbook that loses is never opened.
+    choice is made on names first, so a workbook that loses is neither shuffled nor opened.
     """
-    with_csv = described.where("format = 'csv'").select("folder", "report")
-    lone = described.where("format = 'xlsx'").join(with_csv, ["folder", "report"], "left_anti")
-    return parse_csv(described).unionByName(parse_workbooks(lone))
+    workbooks, with_csv = described.where("format = 'xlsx'"), described.where("format = 'csv'")
+    lone = workbooks.join(with_csv, ["folder", "report"], "left_anti").select("path")
+    chosen = Scratch(described.sparkSession, "chosen-paths").materialise(lone)
+    return parse_csv(described).unionByName(parse_workbooks(with_partner(workbooks, chosen, "path")))
 
 
 def unusable_reports(described: DataFrame, parsed: DataFrame, reports: Sequence[str]) -> DataFrame:
@@ -63,7 +65,7 @@ def unusable_reports(described: DataFrame, parsed: DataFrame, reports: Sequence[
 def faulty_files(files: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rejected files with their bytes and ``verdict``, ready for a quarantine."""
     faults = verdicts.where(FAULTY).select("path", "verdict")
-    return files.select("path", "content").join(faults, "path")
+    return with_partner(files.select("path", "content"), faults, "path")
 
 
 def check_files(files: DataFrame, quarantine: str) -> DataFrame:

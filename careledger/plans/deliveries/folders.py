@@ -11,12 +11,14 @@ from careledger.plans.appointments.exports import build_reports
 from careledger.plans.appointments.inputs import AppointmentInputs
 from careledger.plans.deliveries.files import describe_files, parse_preferred, unusable_reports
 from careledger.session import run_together
-from careledger.sinks.tables import StoredTable, hash_bucket
+from careledger.sinks.versions import VersionedTable
 from careledger.sources.landed import bind_records
 from careledger.storage import Scratch
 
 
-def report_on_folders(files: DataFrame, services: DataFrame, output: str) -> dict[str, StoredTable]:
+def report_on_folders(
+    files: DataFrame, services: DataFrame, output: str
+) -> dict[str, VersionedTable]:
     """Write the five reports, and the list of ``skipped`` folders, as tables keyed by folder.
 
     A folder is skipped if either report is missing or faulty. Whatever the tables held for the
@@ -32,11 +34,10 @@ def report_on_folders(files: DataFrame, services: DataFrame, output: str) -> dic
         )
         inputs = AppointmentInputs(bookings, agenda, services, scope=("folder",))
         results = build_reports(inputs, scratch) | {"skipped": skipped}
-        tables = {name: StoredTable(spark, f"{output}/{name}", key="bucket") for name in results}
+        tables = {name: VersionedTable(spark, f"{output}/{name}", "folder") for name in results}
 
         def store(name: str) -> None:
-            rows = results[name].withColumn("bucket", hash_bucket(spark, "folder"))
-            tables[name].replace_matching(rows, described.select("folder"))
+            tables[name].replace(results[name], described)
             tables[name].compact()
 
         run_together(spark, [partial(store, name) for name in tables])

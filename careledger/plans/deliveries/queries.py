@@ -39,7 +39,7 @@ def landed_folder_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the appointment job on every delivery, and return the stored summaries."""
     services, output = read_table(spark, data_dir, "services"), scratch_folder(spark, "deliveries")
     tables = report_on_folders(_files(spark, data_dir), services, output)
-    return tables["summary"].read().drop("bucket")
+    return tables["summary"].read()
 
 
 def download_links(spark: SparkSession, data_dir: str) -> DataFrame:

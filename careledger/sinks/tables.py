@@ -6,10 +6,10 @@ from collections import Counter
 from collections.abc import Collection
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from careledger.operators.joins import narrow_to, with_partner, without_partner
 from careledger.sinks.publication import Batch, Piece, Publication, new_run
 
 MAX_PIECES = 32
@@ -47,43 +47,33 @@ class StoredTable(Publication):
     def replace_matching(
         self, rows: DataFrame, withdrawn: DataFrame, batch: Batch | None = None
     ) -> None:
-        """Add rows, and drop the stored rows that equal a ``withdrawn`` row in all of its columns.
+        """Add rows, and drop the stored rows that hold a value of ``withdrawn``'s one column.
 
         Only the partitions that hold a dropped row are rewritten.
         """
-        stale = []
+        (column,), stale = withdrawn.columns, []
         if self.exists():
-            stale = self.keys_of(self.read().join(withdrawn, withdrawn.columns, "left_semi"))
+            nearby = narrow_to(self.read(), withdrawn, column)
+            stale = self.keys_of(with_partner(nearby, withdrawn, column))
         if stale:
-            rows = rows.unionByName(
-                self.read(stale).join(withdrawn, withdrawn.columns, "left_anti")
-            )
+            rows = rows.unionByName(without_partner(self.read(stale), withdrawn, column))
         self.append(rows, batch, replacing=stale)
 
-    def compact(self, max_pieces: int = MAX_PIECES) -> None:
+    def compact(self, max_pieces: int = MAX_PIECES) -> bool:
         """Merge the pieces that appends have left in a partition, once there are too many.
 
         Only pieces of one generation are merged, so a row is rewritten a logarithmic number of
-        times and a long history is not copied again for every few batches.
+        times and a long history is not copied again for every few batches. True if any were merged.
         """
         base = self.manifest()
         counts = Counter((piece.dataset, piece.merges) for piece in base.pieces)
         crowded = [p for p in base.pieces if counts[p.dataset, p.merges] > max_pieces]
         if not crowded:
-            return
+            return False
         merges = min(piece.merges for piece in crowded)
         merged = {piece for piece in crowded if piece.merges == merges}
         rows = self._read_pieces(merged)
         written = [piece._replace(merges=merges + 1) for piece in self.write(rows)]
         remaining = replace(base, pieces=[piece for piece in base.pieces if piece not in merged])
         self.commit(remaining, rows.schema, written, replacing=())
-
-
-def hash_bucket(spark: SparkSession, column: str) -> Column:
-    """A partition key from a column with too many values to give each a partition.
-
-    There are as many buckets as shuffle partitions. :meth:`StoredTable.replace_matching` finds rows
-    by value, so that number may change from one run to the next.
-    """
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(column), buckets).cast("string")
+        return True

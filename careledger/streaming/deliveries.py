@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from careledger.layouts import BOOKINGS
+from careledger.operators.joins import narrow_to
 from careledger.plans.deliveries.files import describe_files, faulty_files
 from careledger.sinks.publication import Batch
-from careledger.sinks.tables import StoredTable, hash_bucket
+from careledger.sinks.tables import StoredTable
+from careledger.sinks.versions import VersionedTable
 from careledger.sources.landed import bind_records, file_verdicts, parse_files
 from careledger.storage import Scratch
 from careledger.streaming.runner import StreamJob
@@ -20,12 +22,12 @@ def landed_report_stream(files: DataFrame, root: str) -> StreamJob:
     ``root/arrivals``. Faulty ones are copied to ``root/quarantine`` and the stream carries on.
     """
     spark = files.sparkSession
-    records = StoredTable(spark, f"{root}/result", key="bucket")
+    records = VersionedTable(spark, f"{root}/result", "folder")
     arrivals = StoredTable(spark, f"{root}/arrivals", key="format")
     quarantine = StoredTable(spark, f"{root}/quarantine", key="verdict")
 
     def absorb(landed: DataFrame, batch: Batch) -> None:
-        if records.manifest().holds(batch):
+        if records.log.manifest().holds(batch):
             return
         with Scratch(spark, "landed-reports") as scratch:
             parsed = scratch.materialise(parse_files(landed))
@@ -33,15 +35,13 @@ def landed_report_stream(files: DataFrame, root: str) -> StreamJob:
             arrivals.append(verdicts, batch)
             quarantine.append(faulty_files(landed, verdicts), batch)
 
-            outranked = arrivals.read(["csv"]).selectExpr("folder", "'xlsx' AS format")
+            with_csv = narrow_to(arrivals.read(["csv"]), verdicts, "folder")
+            outranked = with_csv.selectExpr("folder", "'xlsx' AS format")
             current = parsed.join(outranked, ["folder", "format"], "left_anti")
             rows = bind_records(current, ["folder", "format", "row_no"], BOOKINGS)
-            superseded = verdicts.where("format = 'csv'").select("folder")
-            records.replace_matching(
-                rows.withColumn("bucket", hash_bucket(spark, "folder")), superseded, batch
-            )
+            records.replace(rows, file_verdicts(current), batch)
         for table in (records, arrivals, quarantine):
             table.compact()
 
     reports = describe_files(files).where("report = 'bookings'")
-    return StreamJob(reports, root, absorb, lambda: records.read().drop("bucket"))
+    return StreamJob(reports, root, absorb, records.read)

@@ -2,7 +2,8 @@
 
 A stream-to-stream outer join needs a watermark, and cannot take back an unmatched row once it is
 out. Here both sides are kept in a table, so a partner may be any amount late. Each batch appends
-only its new pairs, and rewrites only the bookings that are still waiting for a partner.
+only its new pairs and rewrites nothing: a booking that had to wait for its partner keeps its
+unmatched row, which readers skip once it has a matched one.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.operators.columns import append_by_name
-from careledger.operators.joins import having_partner, narrow_to
+from careledger.operators.joins import having_partner, narrow_to, without_partner
 from careledger.plans.appointments.detail import PAIR_COLUMNS, agenda_partners, pair_with_agenda
 from careledger.plans.appointments.inputs import clean_report
 from careledger.sinks.publication import Batch
@@ -35,17 +36,22 @@ def enrichment_stream(bookings: DataFrame, agenda: DataFrame, root: str) -> Stre
             # The result is committed first; until then `received` holds only earlier batches.
             if not enriched.manifest().holds(batch):
                 pairs = _new_pairs(new, narrow_to(received.read_or_empty(new), new, "booking_id"))
-                waiting = _with_ids_of(enriched.read_or_empty(pairs, ["waiting"]), new, keep=False)
-                enriched.append(pairs.unionByName(waiting), batch, replacing=["waiting"])
-            received.append(new.where("booking_id IS NOT NULL"), batch)
+                enriched.append(pairs, batch)
+            # Clustered by id, so that a later batch's range of ids skips most row groups.
+            received.append(new.dropna(subset="booking_id").orderBy("side", "booking_id"), batch)
         received.compact()
         enriched.compact()
 
+    def read() -> DataFrame:
+        matched = enriched.read(["matched"]).select("row_ord")
+        waiting = without_partner(enriched.read(["waiting"]), matched, "row_ord")
+        return enriched.read(["matched", "without_id"]).unionByName(waiting).select(*PAIR_COLUMNS)
+
     sides = append_by_name(
         clean_report(bookings, ["row_ord", "booking_id"]).withColumn("side", F.lit("bookings")),
         agenda_partners(agenda).withColumn("side", F.lit("agenda")),
     )
-    return StreamJob(sides, root, absorb, lambda: enriched.read().select(*PAIR_COLUMNS))
+    return StreamJob(sides, root, absorb, read)
 
 
 def _bookings(rows: DataFrame) -> DataFrame:
@@ -56,8 +62,8 @@ def _partners(rows: DataFrame) -> DataFrame:
     return rows.where("side = 'agenda'").drop("side", "row_ord")
 
 
-def _with_ids_of(bookings: DataFrame, new: DataFrame, keep: bool = True) -> DataFrame:
-    return having_partner(bookings, _partners(new), ["booking_id"], row_id=["row_ord"], keep=keep)
+def _with_ids_of(bookings: DataFrame, new: DataFrame) -> DataFrame:
+    return having_partner(bookings, _partners(new), ["booking_id"], row_id=["row_ord"])
 
 
 def _new_pairs(new: DataFrame, old: DataFrame) -> DataFrame:

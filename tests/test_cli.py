@@ -7,6 +7,7 @@ import pytest
 
 from careledger.cli import main
 from careledger.sinks.tables import StoredTable
+from careledger.sinks.versions import VersionedTable
 from tests.support import stored_rows
 
 
@@ -80,4 +81,4 @@ def test_deliveries(spark, run, tiny, out, tmp_path):
         (tmp_path / "in" / file["path"]).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / file["path"]).write_bytes(file["content"])
     run("deliveries --landing {tmp}/in --services {data}/services.parquet")
-    assert not StoredTable(spark, f"{out}/summary", key="bucket").read().isEmpty()
+    assert not VersionedTable(spark, f"{out}/summary", "folder").read().isEmpty()

@@ -6,6 +6,7 @@ import zipfile
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -17,6 +18,7 @@ from careledger.sinks import workbooks
 from careledger.sinks.csv_files import CsvDatasets
 from careledger.sinks.publication import Batch
 from careledger.sinks.tables import StoredTable
+from careledger.sinks.versions import VersionedTable
 from careledger.sinks.workbooks import WorkbookDatasets
 from careledger.sources.sheet_reader import first_sheet
 from tests.files import csv_rows, sheet_rows
@@ -169,12 +171,47 @@ def test_an_ordered_dataset_runs_on_across_full_sheets(spark, out, either_size):
     published.overwrite(rows)
     sheets = [sheet_rows(file.read_bytes()) for file in local_files(published, "long")]
     assert all(sheet[0] == ["Número"] and len(sheet) <= 101 for sheet in sheets)
+    assert [piece.rows for piece in published.manifest().pieces] == [100] * 11 + [2]
     assert [int(n) for sheet in sheets for (n,) in sheet[1:]] == list(range(1, 1000))
     assert len(local_files(published, "exact")) == len(local_files(published, "short")) == 1
     placed = published.read(["long"], position="at").select("at", "n")
     assert dict(placed.collect()) == {n: n for n in range(1, 1000)} | {1000: None}
 
 
+def test_fixed_names_follow_every_commit_and_nothing_else(spark, out, monkeypatch):
+    def visible():
+        files = Path(out).glob("*.xlsx")
+        return {file.name: len(sheet_rows(file.read_bytes())) - 1 for file in files}
+
+    published = WorkbookDatasets(spark, out, sheet_rows=2, fixed_names=True)
+    published.overwrite(numbers(spark, a=range(5), **{"../b": [1]}))
+    first = {"a.xlsx": 2, "a~2.xlsx": 2, "a~3.xlsx": 1, "%2E.%2Fb.xlsx": 1}
+    assert visible() == first
+    with stop_at_commit(monkeypatch), pytest.raises(Stopped):
+        published.replace(numbers(spark, a=[7]), ["a"])
+    assert visible() == first
+    published.replace(numbers(spark, a=[7]), ["a"])
+    assert visible() == {"a.xlsx": 1, "%2E.%2Fb.xlsx": 1}
+    published.overwrite(numbers(spark, a=[]), ["a"])
+    assert visible() == {"a.xlsx": 0}
+
+
+def test_replacing_a_few_keys_rewrites_no_stored_row(spark, out, either_size):
+    def rows(keys, value):
+        return spark.range(keys * 3).selectExpr(f"string(id % {keys}) AS folder", f"{value} AS n")
+
+    table = VersionedTable(spark, out, "folder")
+    table.replace(rows(1000, 1), rows(1000, 1))
+    before = table.log.manifest().pieces
+    table.replace(rows(20, 2), rows(30, 2))
+    assert set(before) <= set(table.log.manifest().pieces)
+    assert bag(table.read().select("n")) == {(1,): 970 * 3, (2,): 20 * 3}
+
+    table.replace(rows(1000, 3), rows(1000, 3))
+    table.compact(max_pieces=2)
+    assert bag(table.read()) == bag(rows(1000, 3)) and table.log.read(["rows"]).count() == 3000
+
+
 def test_a_workbook_scan_is_sized_by_its_files(spark, out):
     published = WorkbookDatasets(spark, out)
     published.overwrite(numbers(spark, a=range(5000)))
