@@ -5,6 +5,8 @@ The day is part of both the slot and the summary's key, so a day can be recomput
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,6 +24,9 @@ from careledger.plans.incremental.derived import DailyResult
 from careledger.sinks.publication import Batch
 from careledger.sinks.tables import StoredTable
 
+# The stamp that says where the lookup is kept from which the stored summary was last built.
+_LOOKUP = "lookup"
+
 
 def _summary_by_day(inputs: AppointmentInputs) -> DataFrame:
     return summarise(tally_bookings(inputs)).withColumn("day", day_key("appt_date"))
@@ -29,7 +34,7 @@ def _summary_by_day(inputs: AppointmentInputs) -> DataFrame:
 
 def _summary_of_some_days(bookings: DataFrame, agenda: DataFrame, services: DataFrame) -> DataFrame:
     """A booking's partner may be dated on any day, so the agenda is narrowed by id, not by date."""
-    reachable = narrow_to(agenda, bookings, "booking_id")
+    reachable = narrow_to(agenda, bookings.where("booking_id <> ''"), "booking_id")
     return _summary_by_day(AppointmentInputs(bookings, reachable, services))
 
 
@@ -54,24 +59,41 @@ def add_load(inputs: AppointmentInputs, number: int, root: str) -> DailyResult:
 
 
 def publish_summary(inputs: AppointmentInputs, target: str) -> StoredTable:
-    """Replace the table at ``target`` with the whole summary."""
+    """Replace the table at ``target`` with the whole summary, and keep its lookup beside it."""
     table = StoredTable(inputs.bookings.sparkSession, target, key="day")
-    table.overwrite(_summary_by_day(inputs))
+    stamps = _keep_lookup(table, inputs.services)
+    applied = replace(inputs, services=_kept_lookup(table, stamps))
+    table.overwrite(_summary_by_day(applied), stamps=stamps)
     return table
 
 
+def _keep_lookup(table: StoredTable, services: DataFrame) -> dict[str, str]:
+    path = f"lookups/{uuid.uuid4().hex}"
+    services.write.parquet(f"{table.root}/{path}")
+    return {_LOOKUP: path}
+
+
+def _kept_lookup(table: StoredTable, stamps: dict[str, str]) -> DataFrame:
+    return table.spark.read.parquet(f"{table.root}/{stamps[_LOOKUP]}")
+
+
 def restate_summary(inputs: AppointmentInputs, edited: DataFrame, target: str) -> DataFrame:
     """Bring a summary published from ``inputs`` in line with an ``edited`` lookup.
 
+    The edit is compared with the lookup that the stored summary was last built from, and takes its
+    place in the same commit, so edits may follow, repeat or undo each other.
+
     Only the days with a service whose mapping changed are recomputed. Returns the groups whose
     number of appointments moved, with ``assigned_before`` and ``assigned_after``.
     """
     table = StoredTable(edited.sparkSession, target, key="day")
-    day = day_key(parse_day_first("appt_date"))
-    days = table.keys_of(_remapped(inputs, edited).select(day.alias("day")).dropna())
+    applied = replace(inputs, services=_kept_lookup(table, table.manifest().stamps))
+    stamps = _keep_lookup(table, edited)
+    edited, day = _kept_lookup(table, stamps), day_key(parse_day_first("appt_date"))
+    days = table.keys_of(_remapped(applied, edited).select(day.alias("day")).dropna())
     before = table.read(days)
     affected = inputs.bookings.where(day.isin(days))
-    table.replace(_summary_of_some_days(affected, inputs.agenda, edited), days)
+    table.replace(_summary_of_some_days(affected, inputs.agenda, edited), days, stamps)
     return _moved_groups(before, table.read(days))
 
 

@@ -149,3 +149,7 @@ def test_an_edited_lookup_restates_only_the_days_that_use_a_changed_service(spar
     assert bag(stored.read().drop("day")) == bag(
         summarise(tally_bookings(replace(inputs, services=edited)))
     )
+    for later in (lookup({"same": "E", "moved": "C"}), inputs.services):
+        summaries.restate_summary(inputs, later, out)
+        fresh = summarise(tally_bookings(replace(inputs, services=later)))
+        assert bag(stored.read().drop("day")) == bag(fresh)
