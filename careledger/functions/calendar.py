@@ -15,6 +15,8 @@ from careledger.functions.expressions import ColumnOrName, as_column
 
 REPORTING_ZONE = "America/Bogota"
 UNDATED = "undated"
+# Spark spells a date by way of a 64-bit count of microseconds. A month is spared for widening.
+_MAX_EPOCH_DAY = 2**63 // 86_400_000_000 - 32
 
 
 class DateWindow(NamedTuple):
@@ -33,9 +35,17 @@ def local_date(utc_time: ColumnOrName, zone: str = REPORTING_ZONE) -> Column:
 def day_window(
     today: Column, start_day: Column | int, end_day: Column | int, add_day: Column | int
 ) -> DateWindow:
-    """Start and end as offsets from today; the upper bound is an offset from the end."""
-    end = F.date_add(today, end_day)
-    return DateWindow(F.date_add(today, start_day), end, F.date_add(end, add_day))
+    """Start and end as offsets from today; the upper bound is an offset from the end.
+
+    A bound is null only if no date can hold it, some 290,000 years away.
+    """
+
+    def shifted(day: Column, days: Column | int) -> Column:
+        number = F.unix_date(day).cast("long") + days
+        return F.when(F.abs(number) <= _MAX_EPOCH_DAY, F.date_from_unix_date(number.cast("int")))
+
+    end = shifted(today, end_day)
+    return DateWindow(shifted(today, start_day), end, shifted(end, add_day))
 
 
 def month_window(days: DateWindow) -> DateWindow:

@@ -32,11 +32,15 @@ def _arrivals(sources: Mapping[str, DataFrame]) -> DataFrame:
 def extract_volumes(plan: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
     """Per planned run, the rows of its window recorded before its night began, and those after."""
     runs = plan.where(F.col("window_start").isNotNull() & F.col("source").isin(*sources))
-    days = "explode_outer(if(window_start > window_end, NULL, sequence(window_start, window_end)))"
-    in_time = F.col("recorded_on") < F.col("run_date")
+    arrivals, in_time = _arrivals(sources), F.col("recorded_on") < F.col("run_date")
+    # A window may be open-ended, so a run lists only the days on which its source has rows. There
+    # is one such list per source, and the calendar bounds it.
+    active = arrivals.groupBy("source").agg(F.collect_set("day").alias("days"))
+    days = "explode_outer(filter(days, day -> day BETWEEN window_start AND window_end))"
     return (
-        runs.selectExpr("job_id", "run_date", "source", f"{days} AS day")
-        .join(_arrivals(sources), ["source", "day"], "left")
+        runs.join(F.broadcast(active), "source", "left")
+        .selectExpr("job_id", "run_date", "source", f"{days} AS day")
+        .join(arrivals, ["source", "day"], "left")
         .groupBy("job_id", "run_date")
         .agg(
             sum_or_zero(F.when(in_time, F.col("arrived"))).alias("seen_rows"),

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.functions.dates import wall_time
+from careledger.operators.joins import narrow_to
+from careledger.operators.sequences import last_per_key
 from careledger.plans.extracts.windows import Days, Run, rows_of_runs
 from careledger.plans.indicators.inpatient import READMISSION_DAYS, with_previous_stay
 from careledger.sources.extracts import within_days
@@ -21,26 +23,18 @@ from careledger.sources.extracts import within_days
 def current_issues(issues: DataFrame, date_column: str, runs: Sequence[Run]) -> DataFrame:
     """Each issue's highest revision that a run sees, if that revision is dated in its window.
 
-    A revision dated outside the window still supersedes earlier ones, so it goes through the
-    shuffle too, but only as its two key numbers.
+    Whole rows are read only for the windows. A revision dated outside still supersedes earlier
+    ones, so the history of those issues is read too, but only for its three key columns.
     """
-    views = [
-        F.struct(
-            F.lit(run.dataset).alias("dataset"),
-            (F.col("recorded_at") <= wall_time(run.instant)).alias("seen"),
-            within_days(issues, date_column, *run.days).alias("inside"),
-        )
-        for run in runs
-    ]
-    row = F.when(F.col("inside"), F.struct(*issues.columns))
-    return (
-        issues.select("*", F.inline(F.array(*views)))
-        .where("seen")
-        .groupBy("dataset", "issue_id")
-        .agg(F.max_by(row, "revision").alias("current"))
-        .where("current IS NOT NULL")
-        .select("dataset", "current.*")
+    dated = rows_of_runs(issues, date_column, runs)
+    history = narrow_to(issues.select("issue_id", "revision", "recorded_at"), dated, "issue_id")
+    seen = [F.col("recorded_at") <= wall_time(run.instant) for run in runs]
+    by_run = F.array(*[F.max(F.when(is_seen, F.col("revision"))) for is_seen in seen])
+    highest = history.groupBy("issue_id").agg(
+        F.map_from_arrays(F.lit([run.dataset for run in runs]), by_run).alias("_highest")
     )
+    latest = last_per_key(dated, ["dataset", "issue_id"], "revision").join(highest, "issue_id")
+    return latest.where("revision = _highest[dataset]").select(*dated.columns)
 
 
 def readmitted_stays(stays: DataFrame, date_column: str, runs: Sequence[Run]) -> DataFrame:

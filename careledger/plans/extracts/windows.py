@@ -21,9 +21,6 @@ from careledger.sources.extracts import event_day, within_days
 # A backfill commits half a year of daily datasets at a time, so a stop loses no more than that.
 RUNS_PER_COMMIT = 186
 
-# A day offset beyond this leaves the calendar, and counts as unset.
-_MAX_OFFSET = 700_000
-
 # The column that dates each known source's rows. Stock is a current state, and has none.
 SOURCE_DATES = {
     "bookings": "appt_date",
@@ -106,13 +103,11 @@ def resolve_windows(jobs: DataFrame) -> DataFrame:
     days = calendar.day_window(F.col("run_date"), *map(F.col, offsets))
     grain, year = F.col("grain"), F.col("fixed_year")
     is_snapshot, has_year = grain == "snapshot", year.isNotNull()
-    in_range = [F.col(name).between(-_MAX_OFFSET, _MAX_OFFSET) for name in offsets]
-    lacks_offset = ~all_present(offsets) | ~F.least(*in_range)
     choices = zip(calendar.year_window(year), calendar.month_window(days), days)
     bounds = {
         f"window_{name}": F.when(is_snapshot, None)
         .when(has_year, of_year)
-        .when(lacks_offset, None)
+        .when(~all_present(offsets), None)
         .when(F.col("monthly"), of_months)
         .otherwise(of_days)
         for name, (of_year, of_months, of_days) in zip(days._fields, choices)
@@ -182,6 +177,8 @@ def rows_of_runs(rows: DataFrame, date_column: str, runs: Sequence[Run]) -> Data
     has one row per run and day, so its size follows from the arguments and not from the data.
     """
     spanned = rows.where(within_days(rows, date_column, *span_of(runs)))
+    if "recorded_at" in rows.columns:
+        spanned = spanned.where(F.col("recorded_at") <= wall_time(max(r.instant for r in runs)))
     if len(runs) == 1:
         (run,) = runs
         placed = spanned.withColumns(

@@ -5,16 +5,29 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StringType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    IntegralType,
+    NumericType,
+    StringType,
+    TimestampType,
+)
 
 from careledger.functions.calendar import REPORTING_ZONE
-from careledger.functions.dates import parse_day_first
+from careledger.functions.dates import day_first_spellings, parse_day_first
 from careledger.functions.expressions import quoted
 
 ONE_DAY = dt.timedelta(days=1)
+# A text date is filtered at its source by listing its spellings. A longer window than this skips
+# too little to be worth the list, and is only filtered afterwards.
+_MAX_LISTED_DAYS = 3660
+# Some databases take at most 1,000 values in a list.
+_DAYS_PER_LIST = 250
 
 
 @dataclass(frozen=True)
@@ -39,7 +52,7 @@ class DatabaseTable:
     """A table or view, read over up to ``connections`` parallel connections.
 
     With a numeric ``split_column`` each connection takes a range of it. Otherwise a window is
-    split into equal spans of time.
+    split by its dates, and the whole table by its first whole-number column.
     """
 
     database: Database
@@ -47,38 +60,68 @@ class DatabaseTable:
     split_column: str | None = None
     connections: int = 16
 
-    def read(self, spark: SparkSession, slices: list[str] | None = None) -> DataFrame:
-        """The table, split by its split column, or else by the given SQL conditions."""
-        split = {"predicates": slices}
-        if self.split_column:
-            column = f'"{self.split_column}"'
-            bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.table}"
-            low, high = self.database.query(spark, bounds).first()
-            split = {
-                "column": self.split_column,
-                "lowerBound": int(low or 0),
-                "upperBound": int(high or 0),
-                "numPartitions": self.connections,
-            }
-        properties = self.database.properties
-        return spark.read.jdbc(self.database.url, self.table, properties=properties, **split)
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The whole table. Spark adds any later filter to each connection's statement."""
+        whole = self._scan(spark)
+        numbered = (field.name for field in whole.schema if isinstance(field.dataType, IntegralType))
+        name = self.split_column or next(numbered, None)
+        if name is None:
+            return whole
+        bounds = f"MIN({_sql_name(name)}) AS low, MAX({_sql_name(name)}) AS high"
+        low, high = self.database.query(spark, f"SELECT {bounds} FROM {self.table}").first()
+        return self._scan(spark, name, int(low or 0), int(high or 0), self.connections)
 
     def read_window(
         self, spark: SparkSession, date_column: str, first_day: dt.date, last_day: dt.date
     ) -> DataFrame:
         """At least the window's rows, split for parallel reading; the caller filters them."""
-        whole = self.read(spark)
-        column = whole.select(quoted(date_column)).schema[0]
-        if self.split_column or last_day < first_day or isinstance(column.dataType, StringType):
-            return whole
-        start, span = dt.datetime.combine(first_day, dt.time()), last_day + ONE_DAY - first_day
-        literal = "{d '%Y-%m-%d'}" if column.dataType == DateType() else "{ts '%Y-%m-%d %H:%M:%S'}"
-        moments = (start + span * step / self.connections for step in range(self.connections + 1))
-        edges = sorted({moment.strftime(literal) for moment in moments})
-        name = f'"{column.name}"'
-        return self.read(
-            spark, [f"{name} >= {a} AND {name} < {b}" for a, b in zip(edges, edges[1:])]
-        )
+        if self.split_column:
+            return self.read(spark)
+        column = self._scan(spark).select(quoted(date_column)).schema[0]
+        slices = window_slices(column.name, column.dataType, first_day, last_day, self.connections)
+        return self._scan(spark, predicates=slices) if slices else self.read(spark)
+
+    def _scan(self, spark: SparkSession, *ranges, predicates: list[str] | None = None) -> DataFrame:
+        url, properties = self.database.url, self.database.properties
+        return spark.read.jdbc(url, self.table, *ranges, predicates=predicates, properties=properties)
+
+
+def window_slices(
+    column: str, kind: DataType, first_day: dt.date, last_day: dt.date, count: int
+) -> list[str] | None:
+    """About ``count`` SQL conditions that share out a window's rows; None if none can be given."""
+    name = _sql_name(column)
+    if last_day < first_day:
+        return ["1 = 0"]
+    if isinstance(kind, StringType):
+        days = _listed_days(first_day, last_day)
+        size = days and min(-(-len(days) // count), _DAYS_PER_LIST)
+        return days and [f"{name} IN ({', '.join(some)})" for some in batched(days, size)]
+    if isinstance(kind, NumericType):
+        years = _whole_years(first_day, last_day)
+        edges = sorted({years.start + len(years) * step // count for step in range(count + 1)})
+        return [f"{name} >= {a} AND {name} < {b}" for a, b in pairwise(edges)] or ["1 = 0"]
+    start, span = dt.datetime.combine(first_day, dt.time()), last_day - first_day + ONE_DAY
+    moments = [(start + span * step / count).isoformat(" ", "seconds") for step in range(count)]
+    edges = sorted({f"{{d '{m[:10]}'}}" if kind == DateType() else f"{{ts '{m}'}}" for m in moments})
+    # The outer slices are open, and so lose nothing if the database keeps another time zone.
+    lower = [f"{name} IS NOT NULL", *(f"{name} >= {edge}" for edge in edges[1:])]
+    upper = [*(f" AND {name} < {edge}" for edge in edges[1:]), ""]
+    return [low + high for low, high in zip(lower, upper)]
+
+
+def _whole_years(first_day: dt.date, last_day: dt.date) -> range:
+    """The years whose 1 January lies in the window."""
+    return range(first_day.year + (first_day > dt.date(first_day.year, 1, 1)), last_day.year + 1)
+
+
+def _listed_days(first_day: dt.date, last_day: dt.date) -> list[str] | None:
+    """For each day of a window that can be listed, its spellings as SQL literals."""
+    days = range(first_day.toordinal(), last_day.toordinal() + 1)
+    if len(days) > _MAX_LISTED_DAYS:
+        return None
+    spelt = (day_first_spellings(dt.date.fromordinal(day)) for day in days)
+    return [", ".join(map(_sql_text, spellings)) for spellings in spelt]
 
 
 # A DataFrame, a database table, or the location of a Parquet table.
@@ -114,11 +157,13 @@ def within_days(rows: DataFrame, date_column: str, first_day: dt.date, last_day:
     """True if :func:`event_day` lies in the window, in a form that a source can filter by."""
     column = F.col(quoted(date_column))
     kind = rows.select(column).schema[0].dataType
+    if isinstance(kind, StringType) and (days := _listed_days(first_day, last_day)):
+        return F.expr(f"{quoted(date_column)} IN ({', '.join(days)})")
     if isinstance(kind, (StringType, DateType)):
         return event_day(rows, date_column).between(first_day, last_day)
     if isinstance(kind, NumericType):
-        first_year = first_day.year + (first_day > dt.date(first_day.year, 1, 1))
-        return column.between(first_year, last_day.year)
+        years = _whole_years(first_day, last_day)
+        return column.between(years.start, years.stop - 1)
     # A cast to a zoneless timestamp ignores the zone, so one spelling serves both kinds.
     start, stop = (
         F.concat(day.cast("string"), F.lit(f" 00:00:00 {REPORTING_ZONE}")).cast(kind)
@@ -166,7 +211,7 @@ class DatabaseProcedures:
 
     def statement(self, name: str, *arguments: str) -> str:
         """The SQL that calls a routine with these arguments."""
-        routine = ".".join('"' + part.replace('"', '""') + '"' for part in name.split("."))
+        routine = ".".join(map(_sql_name, name.split(".")))
         listed = ", ".join(map(_sql_text, arguments))
         call = _sql_text(f"EXEC {routine} {listed}".rstrip())
         return self.template.format(name=routine, arguments=listed, call=call)
@@ -177,3 +222,7 @@ class DatabaseProcedures:
 
 def _sql_text(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
+
+
+def _sql_name(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'

@@ -1,14 +1,21 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
+import datetime as dt
 import re
 
 import pytest
+from pyspark.sql.types import IntegerType, StringType
 
+from careledger.operators import skew
 from careledger.operators.skew import SMALL_INPUT_BYTES
 from careledger.plans.appointments import queries as appointments
 from careledger.plans.deliveries.files import describe_files
 from careledger.plans.extracts import queries as extracts
+from careledger.plans.extracts.jobs import CONSUMPTION
+from careledger.plans.extracts.selections import current_issues
+from careledger.plans.extracts.windows import Days, plan_runs
 from careledger.plans.indicators import queries as indicators
+from careledger.sources.extracts import window_slices
 from careledger.sources.landed import parse_csv
 from careledger.sources.tables import read_table
 from tests.support import physical_plan, settings
@@ -30,6 +37,36 @@ def test_a_window_filter_reaches_the_scan(spark, tiny):
     )
 
 
+def test_one_night_of_a_text_date_reaches_the_scan(spark, tiny):
+    plan = physical_plan(extracts.window_extract(spark, tiny, "agenda", Days.of(dt.date(2026, 2, 1))))
+    assert "PushedFilters: [In(appt_date, [01/02/2026,01/2/2026,1/02/2026,1/2/2026])]" in plan
+
+
+def test_a_database_is_asked_for_years_as_numbers_and_for_text_dates_by_spelling():
+    year = dt.date(2026, 1, 1), dt.date(2026, 12, 31)
+    assert window_slices("year", IntegerType(), *year, 16) == ['"year" >= 2026 AND "year" < 2027']
+    assert window_slices("day", StringType(), dt.date(2025, 12, 9), dt.date(2025, 12, 11), 2) == [
+        """"day" IN ('09/12/2025', '9/12/2025', '10/12/2025')""",
+        """"day" IN ('11/12/2025')""",
+    ]
+
+
+def test_whole_issues_are_read_only_for_the_window(spark, tiny):
+    runs = plan_runs(spark, CONSUMPTION, Days(dt.date(2026, 2, 1), dt.date(2026, 2, 2)))
+    plan = physical_plan(current_issues(read_table(spark, tiny, "pharmacy_issues"), "issued_at", runs))
+    assert plan.count("FileScan") == 2
+    assert "ReadSchema: struct<issue_id:bigint,revision:int,recorded_at:timestamp_ntz>" in plan
+    assert re.search(r"PushedFilters: .*LessThan\(issued_at.*LessThanOrEqual\(recorded_at", plan)
+
+
+def test_each_report_is_sampled_once(spark, tiny, monkeypatch):
+    sampled, calls = skew._sampled, []
+    monkeypatch.setattr(skew, "_sampled", lambda rows: calls.append(rows) or sampled(rows))
+    with settings(spark, {SMALL_INPUT_BYTES: 10_000}):
+        appointments.appointment_detail(spark, tiny)
+    assert len(calls) == 2
+
+
 def test_landed_csv_is_parsed_without_python_or_a_shuffle(spark, tiny):
     plan = physical_plan(parse_csv(describe_files(read_table(spark, tiny, "report_files"))))
     assert not re.search("Python|Arrow|Exchange", plan)
