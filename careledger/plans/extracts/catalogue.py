@@ -3,28 +3,38 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from careledger.operators.columns import append_by_name
+from careledger import storage
+from careledger.operators.columns import append_by_name, cut_long_text
+from careledger.plans.extracts.production import production_report
 from careledger.plans.extracts.publishing import FILE_FORMATS, named
 from careledger.plans.extracts.windows import SOURCE_DATES, Days, resolve_windows, with_run_dates
 from careledger.session import literal_frame, run_together
-from careledger.sinks.tables import StoredTable
 from careledger.sources.extracts import Procedures, Source, snapshot_extract, window_extract
 
 # Given a resolved descriptor, returns its rows, or None if it does not know the job's source.
 Extractor = Callable[[SparkSession, Row], DataFrame | None]
 
+# The transforms that a descriptor can name, unless others are given.
+TRANSFORMS = {"production_report": production_report}
+
 _log = logging.getLogger(__name__)
 _RECORD = """run_date string, job_id bigint, dataset string, status string, row_count bigint,
              column_count int, message string"""
 
 
+class FailedJobsError(RuntimeError):
+    """Some of a night's jobs raised an error. The others have run, and all are on record."""
+
+
 class _Outcome(NamedTuple):
     status: str
     row_count: int | None = None
@@ -67,7 +77,7 @@ def from_procedures(
         if job.fixed_year is not None:
             return [(str(job.fixed_year),)]
         window = _window(job)
-        beyond = dt.date.fromisoformat(job.window_upper) - window.last
+        beyond = job.window_upper - window.last
         spans = (days_per_call and window.split(days_per_call)) or [window]
         return [(f"{first:%Y%m%d}", f"{last + beyond:%Y%m%d}") for first, last in spans]
 
@@ -80,8 +90,40 @@ def from_procedures(
     return extract
 
 
+def shaped(
+    extractor: Extractor, transforms: Mapping[str, Callable[[DataFrame], DataFrame]] = TRANSFORMS
+) -> Extractor:
+    """Let each descriptor name a ``transform`` for its rows, and then ask to ``cut_text``.
+
+    Both columns are optional, and nothing is done where they are absent or null.
+    """
+
+    def extract(spark: SparkSession, job: Row) -> DataFrame | None:
+        rows, choices = extractor(spark, job), job.asDict()
+        if rows is None:
+            return None
+        if name := choices.get("transform"):
+            rows = transforms[name](rows)
+        return cut_long_text(rows) if choices.get("cut_text") else rows
+
+    return extract
+
+
 def _window(job: Row) -> Days:
-    return Days(dt.date.fromisoformat(job.window_start), dt.date.fromisoformat(job.window_end))
+    return Days(job.window_start, job.window_end)
+
+
+def jobs_of_night(descriptors: DataFrame, run_date: dt.date) -> list[Row]:
+    """The descriptors with their datasets and windows for one run date.
+
+    No source dates a row outside the years 1 to 9999, so an open-ended window stops there.
+    """
+    earliest, latest = (F.lit(day.isoformat()).cast("date") for day in (dt.date.min, dt.date.max))
+    bounds = {
+        name: F.when(F.isnotnull(name), F.least(F.greatest(name, earliest), latest))
+        for name in ("window_start", "window_end", "window_upper")
+    }
+    return resolve_windows(with_run_dates(descriptors, run_date)).withColumns(bounds).collect()
 
 
 def run_catalogue(
@@ -95,12 +137,10 @@ def run_catalogue(
 
     Each job publishes in ``target/job_<id>``, in its format, or as XLSX if that is unknown. Its
     status is ``published``, ``invalid``, ``unknown_source`` or ``failed``, and no job stops
-    another. With ``resume``, a job that has already published for this night is not run again.
+    another. Each outcome is recorded as its job ends, so a night that stops keeps them. With
+    ``resume``, a job that has already published for this night is not run again.
     """
     spark, night = descriptors.sparkSession, run_date.isoformat()
-    resolved = resolve_windows(with_run_dates(descriptors, run_date))
-    # As text, so that a date beyond Python's range fails its own job and not the whole night.
-    bounds = {n: resolved[n].cast("string") for n in ("window_start", "window_end", "window_upper")}
 
     def publish(job: Row) -> _Outcome:
         if job.dataset is None:
@@ -120,10 +160,32 @@ def run_catalogue(
         except Exception as error:
             _log.exception("extract job %s failed", job.job_id)
             outcome = _Outcome("failed", message=f"{type(error).__name__}: {error}")
-        return night, job.job_id, job.dataset, *outcome
+        entry = night, job.job_id, job.dataset, *outcome
+        location_of = partial(_attempt_location, target, run_date, f"job_{job.job_id}")
+        earlier = storage.last_numbered(spark, location_of)
+        storage.create_text(spark, location_of(earlier + 1), json.dumps(entry))
+        return entry
+
+    attempts = [partial(attempt, job) for job in jobs_of_night(descriptors, run_date)]
+    return literal_frame(spark, run_together(spark, attempts), _RECORD)
+
+
+def read_record(spark: SparkSession, target: str, run_date: dt.date) -> DataFrame:
+    """The latest outcome of each job that has ended for a night, also while others still run."""
+    entries = []
+    for job in storage.list_names(spark, f"{target}/run_record/{run_date}"):
+        location_of = partial(_attempt_location, target, run_date, job)
+        if latest := storage.last_numbered(spark, location_of):
+            entries.append(json.loads(storage.read_text(spark, location_of(latest))))
+    return literal_frame(spark, entries, _RECORD)
+
+
+def require_no_failure(record: DataFrame) -> DataFrame:
+    """The record itself, or an error with the message of every job that failed."""
+    if failed := record.where("status = 'failed'").select("job_id", "message").collect():
+        raise FailedJobsError("; ".join(f"job {job}: {message}" for job, message in failed))
+    return record
+
 
-    jobs = resolved.withColumns(bounds).collect()
-    outcomes = run_together(spark, [partial(attempt, job) for job in jobs])
-    record = StoredTable(spark, f"{target}/run_record", key="run_date")
-    record.replace(literal_frame(spark, outcomes, _RECORD), [night])
-    return record.read([night])
+def _attempt_location(target: str, run_date: dt.date, job: str, number: int) -> str:
+    return f"{target}/run_record/{run_date}/{job}/{number:05}.json"

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careledger.operators.columns import cut_long_text
 from careledger.plans.appointments.exports import build_sheets, report_workbooks
 from careledger.plans.appointments.inputs import AppointmentInputs
 from careledger.plans.extracts import publishing
@@ -21,7 +22,8 @@ from careledger.plans.extracts.selections import current_issues, readmitted_stay
 from careledger.plans.extracts.windows import Days, NightlyJob, Run, pending_runs, publish_runs
 from careledger.session import run_together
 from careledger.sinks.publication import Publication
-from careledger.sources.extracts import ONE_DAY, Source, snapshot_extract, window_extract
+from careledger.sinks.workbooks import WorkbookDatasets
+from careledger.sources.extracts import Source, snapshot_extract
 from careledger.storage import Scratch
 
 OUTPATIENT = NightlyJob("summary", "appt_date", dt.time(1, 0))
@@ -66,12 +68,15 @@ def publish_record_usage(
     spark: SparkSession, source: Source, target: str, nights: Nights, **options
 ) -> Publication:
     """Yesterday's clinical forms, as one dataset for histories and one for registers."""
-    days = [night - ONE_DAY for night in Days.of(nights)]
-    usage = window_extract(spark, source, RECORD_USAGE.date_column, *days)
-    for kind in RECORD_KINDS:
-        job = replace(RECORD_USAGE, name=f"{RECORD_USAGE.name}_{kind}")
-        of_kind = usage.where(F.col("record_kind") == kind)
-        published = publishing.extract_publish(spark, job, of_kind, target, nights, **options)
+    published = WorkbookDatasets(spark, target, fixed_names=True)
+    # A day's two datasets are written in one pass and committed together, so one stands for both.
+    planned, kind = RECORD_KINDS[0], F.col("record_kind")
+    job = replace(RECORD_USAGE, name=f"{RECORD_USAGE.name}_{planned}")
+    for runs in pending_runs(published, job, nights, **options):
+        rows = publishing.extract_runs(spark, job, source, runs).where(kind.isin(*RECORD_KINDS))
+        by_kind = rows.withColumn("dataset", F.replace("dataset", F.lit(planned), kind))
+        both = [r._replace(dataset=r.dataset.replace(planned, k)) for r in runs for k in RECORD_KINDS]
+        publish_runs(published, cut_long_text(by_kind), both)
     return published
 
 
@@ -128,11 +133,12 @@ def publish_outpatient(
 ) -> Publication:
     """Yesterday's appointment summary, from that day's rows of the two reports alone.
 
-    The sources have the declared layouts, ``row_ord`` included. Both extracts are staged as CSV
-    under ``target/staging``. The detail and the three audits are kept under ``target/work``, and
-    only the summary is published.
+    The sources have the declared layouts. One without ``row_ord``, such as a database table, is
+    numbered in the order in which it is read. Both extracts are staged as CSV under
+    ``target/staging``. The detail and the three audits are kept under ``target/work``, and only the
+    summary is published.
     """
-    published = report_workbooks(spark, target, "summary")
+    published = report_workbooks(spark, target, "summary", fixed_names=True)
     sources, lookup = {"bookings": bookings, "agenda": agenda}, snapshot_extract(spark, services)
     for runs in pending_runs(published, OUTPATIENT, nights, **options):
         with Scratch(spark, "outpatient") as scratch:
@@ -145,16 +151,17 @@ def _summarise_days(
 ) -> DataFrame:
     spark = services.sparkSession
 
-    def staged(name: str) -> DataFrame:
-        staging = publishing.FILE_FORMATS["csv"](spark, f"{target}/staging/{name}")
-        rows = staging.read(publishing.stage(staging, name, OUTPATIENT, sources[name], runs))
-        of_summary = F.regexp_replace("dataset", f"^{name}", OUTPATIENT.name)
-        return scratch.materialise(rows.withColumn("dataset", of_summary))
+    def numbered(rows: DataFrame) -> DataFrame:
+        if "row_ord" in rows.columns:
+            return rows
+        return scratch.materialise(rows.withColumn("row_ord", F.monotonically_increasing_id()))
 
     def keep(name: str) -> None:
         publish_runs(report_workbooks(spark, f"{target}/work/{name}", name), sheets[name], runs)
 
-    bookings, agenda = run_together(spark, [partial(staged, name) for name in sources])
-    sheets = build_sheets(AppointmentInputs(bookings, agenda, services, ("dataset",)), scratch)
+    staging = publishing.staging_in(spark, target, "csv")
+    extracts = publishing.stage(spark, OUTPATIENT, sources, runs, staging, scratch)
+    inputs = map(numbered, [extracts["bookings"], extracts["agenda"], services])
+    sheets = build_sheets(AppointmentInputs(*inputs, scope=("dataset",)), scratch)
     run_together(spark, [partial(keep, name) for name in sheets if name != "summary"])
     return sheets["summary"]

@@ -7,7 +7,9 @@ to replace each dataset matters, and those runs share one scan of the source.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +26,13 @@ from careledger.plans.extracts.windows import (
     rows_of_runs,
     span_of,
 )
+from careledger.session import run_together
 from careledger.sinks.csv_files import CsvDatasets
 from careledger.sinks.publication import Publication
 from careledger.sinks.tables import StoredTable
 from careledger.sinks.workbooks import WorkbookDatasets
 from careledger.sources.extracts import Source, snapshot_extract, window_extract, year_extract
+from careledger.storage import Scratch
 
 Transform = Callable[[Mapping[str, DataFrame]], Mapping[str, DataFrame]]
 
@@ -63,7 +67,7 @@ def extract_publish(
 
     ``select`` picks the runs' rows from the whole source, where a date filter is not enough.
     """
-    published = WorkbookDatasets(spark, target)
+    published = WorkbookDatasets(spark, target, fixed_names=True)
     for runs in pending_runs(published, job, nights, resume, runs_per_commit):
         if select:
             rows = select(snapshot_extract(spark, source), job.date_column, runs)
@@ -74,12 +78,33 @@ def extract_publish(
 
 
 def stage(
-    staging: Publication, name: str, job: NightlyJob, source: Source, runs: Sequence[Run]
-) -> list[str]:
-    """Keep each run's extract as ``name_START_END``, and return those names in the runs' order."""
-    staged = [run._replace(dataset=run.days.label(name)) for run in runs]
-    publish_runs(staging, extract_runs(staging.spark, job, source, staged), staged)
-    return [run.dataset for run in staged]
+    spark: SparkSession,
+    job: NightlyJob,
+    sources: Mapping[str, Source],
+    runs: Sequence[Run],
+    staging: Callable[[str], Publication],
+    scratch: Scratch,
+) -> dict[str, DataFrame]:
+    """Extract each source once, and keep every run's rows in its staging as ``name_START_END``.
+
+    Returns the extracts as stored in ``scratch``, led by each run's ``dataset``. The job goes on
+    from these, so the staged files are a record for people and are never parsed again.
+    """
+
+    def extract(name: str) -> DataFrame:
+        rows = scratch.materialise(extract_runs(spark, job, sources[name], runs))
+        staged = [run._replace(dataset=run.days.label(name)) for run in runs]
+        labels = json.dumps({run.dataset: own.dataset for run, own in zip(runs, staged)})
+        label = F.from_json(F.lit(labels), "map<string, string>")[F.col("dataset")]
+        publish_runs(staging(name), rows.withColumn("dataset", label), staged)
+        return rows
+
+    return dict(zip(sources, run_together(spark, [partial(extract, name) for name in sources])))
+
+
+def staging_in(spark: SparkSession, target: str, file_format: str) -> Callable[[str], Publication]:
+    """For each source's name, its publication under ``target/staging``."""
+    return lambda name: FILE_FORMATS[file_format](spark, f"{target}/staging/{name}")
 
 
 def apply_transform(
@@ -107,18 +132,21 @@ def extract_transform_publish(
 ) -> WorkbookDatasets:
     """Stage each night's extracts under ``target/staging``, transform them, and publish ``result``.
 
-    The transform sees one window at a time, read from the staged files. If it fails, the published
-    datasets stay as they were.
+    The transform sees one window at a time. If it fails, the published datasets stay as they were.
     """
-    published = WorkbookDatasets(spark, target)
-    staging = {n: FILE_FORMATS[staging_format](spark, f"{target}/staging/{n}") for n in sources}
+    published = WorkbookDatasets(spark, target, fixed_names=True)
+    staging = staging_in(spark, target, staging_format)
+
+    def transformed(extracts: Mapping[str, DataFrame], run: Run) -> DataFrame:
+        own = F.col("dataset") == run.dataset
+        inputs = {name: rows.where(own).drop("dataset") for name, rows in extracts.items()}
+        return named(apply_transform(inputs, transform, result), run.dataset)
+
     for runs in pending_runs(published, job, nights, resume, runs_per_commit):
-        staged = {name: stage(staging[name], name, job, sources[name], runs) for name in sources}
-        results = []
-        for index, run in enumerate(runs):
-            inputs = {n: staging[n].read([staged[n][index]]).drop("dataset") for n in sources}
-            results.append(named(apply_transform(inputs, transform, result), run.dataset))
-        publish_runs(published, append_by_name(*results), runs)
+        with Scratch(spark, "extracts") as scratch:
+            extracts = stage(spark, job, sources, runs, staging, scratch)
+            results = [transformed(extracts, run) for run in runs]
+            publish_runs(published, append_by_name(*results), runs)
     return published
 
 
@@ -126,7 +154,8 @@ def publish_whole(
     rows: DataFrame, name: str, target: str, file_format: str = "xlsx"
 ) -> Publication:
     """Replace one dataset with these rows, uncut, and leave the target's other datasets alone."""
-    published = FILE_FORMATS[file_format](rows.sparkSession, target)
+    options = {"fixed_names": True} if file_format == "xlsx" else {}
+    published = FILE_FORMATS[file_format](rows.sparkSession, target, **options)
     published.replace(named(rows, name), [name])
     return published
 

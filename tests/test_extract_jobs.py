@@ -8,7 +8,7 @@ import pytest
 
 from careledger.plans.extracts import catalogue, jobs, publishing
 from careledger.plans.extracts.production import production_report
-from careledger.plans.extracts.windows import Days, plan_runs
+from careledger.plans.extracts.windows import Days, plan_runs, resolve_windows, with_run_dates
 from careledger.session import literal_frame
 from careledger.sinks.csv_files import CsvDatasets
 from careledger.sinks.workbooks import WorkbookDatasets
@@ -188,6 +188,8 @@ def test_a_bad_job_stops_no_other_and_a_restart_runs_only_the_unfinished(spark,
         "published", "failed", "invalid", "unknown_source", "invalid"
     ]
     assert "unreachable" in first[1].message
+    with pytest.raises(catalogue.FailedJobsError, match="job 2.*unreachable"):
+        catalogue.require_no_failure(catalogue.read_record(spark, out, NIGHT))
     second = run(record_usage=usage.where("false"), discharges=stays)
     assert second[0] == first[0] and second[0].row_count == usage.count()
     assert second[1].status == "published"
@@ -196,6 +198,43 @@ def test_a_bad_job_stops_no_other_and_a_restart_runs_only_the_unfinished(spark,
     assert file.suffix == ".xlsx"
 
 
+def test_a_stopped_night_keeps_the_outcomes_of_its_finished_jobs(spark, out):
+    def extract(spark, job):
+        if job.source == "stop":
+            raise SystemExit
+        return spark.range(3)
+
+    descriptors = table(spark, "extract_jobs", [descriptor("done"), descriptor("stop")])
+    with pytest.raises(SystemExit):
+        catalogue.run_catalogue(descriptors, extract, out, NIGHT)
+    record = catalogue.read_record(spark, out, NIGHT)
+    assert record.select("job_id", "status", "row_count").collect() == [(1, "published", 3)]
+
+
+def test_far_offsets_resolve_and_an_open_ended_job_extracts(spark, tiny, out):
+    descriptors = table(spark, "extract_jobs", [
+        descriptor("bookings", monthly=True, add_day=2_000_000_000),
+        descriptor("bookings", end_day=999_999),
+        descriptor("discharges", start_day=-999_999, end_day=9_999_999, grain="year"),
+    ])
+    names = values(resolve_windows(with_run_dates(descriptors, NIGHT)).orderBy("job_id"), "dataset")
+    far = NIGHT + dt.timedelta(999_999)
+    assert names[:2] == ["bookings_20260201_20260228", f"bookings_20260201_{far:%Y%m%d}"]
+    sources = {name: read_table(spark, tiny, name) for name in ("bookings", "discharges")}
+    record = catalogue.run_catalogue(descriptors, catalogue.from_tables(sources), out, NIGHT)
+    month, onwards, ever = values(record.orderBy("job_id"), "row_count")
+    assert 0 < month < onwards and ever == sources["discharges"].dropna(subset="discharged_at").count()
+
+
+def test_reports_without_row_numbers_give_the_same_summary(spark, tiny, out):
+    numbered = [read_table(spark, tiny, name) for name in ("bookings", "agenda", "services")]
+    plain = [rows.orderBy("row_ord").drop("row_ord") for rows in numbered]
+    nights = Days(NIGHT, NIGHT + dt.timedelta(14))
+    expected = bag(jobs.publish_outpatient(spark, *numbered, f"{out}/a", nights).read())
+    published = jobs.publish_outpatient(spark, *plain, f"{out}/b", nights)
+    assert expected and bag(published.read()) == expected
+
+
 def test_routines_get_their_window_or_year_and_any_result_lands(spark, out):
     spark.sql("""CREATE OR REPLACE TEMPORARY FUNCTION
                  echo(a STRING DEFAULT NULL, b STRING DEFAULT NULL)
