@@ -16,7 +16,7 @@ from careledger.plans.appointments import queries as appointment_queries
 from careledger.plans.appointments.inputs import AppointmentInputs
 from careledger.plans.deliveries import files, folders
 from careledger.plans.deliveries import queries as delivery_queries
-from careledger.plans.extracts import catalogue, jobs, publishing
+from careledger.plans.extracts import catalogue, dashboards, jobs, publishing
 from careledger.plans.extracts import queries as extract_queries
 from careledger.plans.extracts.selections import current_issues
 from careledger.plans.extracts.windows import SOURCE_DATES, Days
@@ -61,6 +61,28 @@ NIGHTLY = {
 }
 
 
+def _source(spark: SparkSession, args: Arguments, name: str) -> extracts.Source:
+    """The table of that name in the database at --url, or else in the data folder."""
+    if args.url and name != "services":
+        return _database_table(args, name)
+    return read_table(spark, args.data, name)
+
+
+def _database_table(args: Arguments, name: str) -> extracts.DatabaseTable:
+    database = extracts.Database(args.url)
+    return extracts.DatabaseTable(database, name, args.split_column, args.connections)
+
+
+def _catalogue(spark: SparkSession, args: Arguments) -> tuple[DataFrame, catalogue.Extractor]:
+    """The descriptors, with any optional columns that they have, and how to extract their rows."""
+    sources = {
+        name: _database_table(args, name) if args.url else table_location(args.data, name)
+        for name in SOURCE_DATES
+    }
+    descriptors = spark.read.parquet(table_location(args.data, "extract_jobs"))
+    return descriptors, catalogue.shaped(catalogue.from_tables(sources))
+
+
 def appointments(spark: SparkSession, args: Arguments) -> None:
     """Write the five appointment workbooks from two reports and the lookup."""
     inputs = args.bookings, args.agenda, args.services
@@ -83,7 +105,7 @@ def deliveries(spark: SparkSession, args: Arguments) -> None:
 def nightly(spark: SparkSession, args: Arguments) -> None:
     """Run a standing extract for one night, or for every night up to --until."""
     publish, *tables = NIGHTLY[args.job]
-    sources = [read_table(spark, args.data, table) for table in tables]
+    sources = [_source(spark, args, table) for table in tables]
     publish(
         spark, *sources, args.output, Days(args.date, args.until or args.date), resume=args.resume
     )
@@ -91,31 +113,33 @@ def nightly(spark: SparkSession, args: Arguments) -> None:
 
 def inventory(spark: SparkSession, args: Arguments) -> None:
     """Replace the snapshot of the pharmacy inventory."""
-    jobs.publish_inventory(spark, read_table(spark, args.data, "pharmacy_stock"), args.output)
+    jobs.publish_inventory(spark, _source(spark, args, "pharmacy_stock"), args.output)
 
 
 def obligations(spark: SparkSession, args: Arguments) -> None:
     """Publish one fiscal year of contract obligations."""
-    source = read_table(spark, args.data, "obligations")
+    source = _source(spark, args, "obligations")
     jobs.publish_obligations(spark, source, args.output, args.year)
 
 
 def night(spark: SparkSession, args: Arguments) -> int:
     """Run every job of the descriptor table for one night; exits with 1 if any failed."""
-    extractor = catalogue.from_tables(
-        {name: table_location(args.data, name) for name in SOURCE_DATES}
-    )
-    descriptors = read_table(spark, args.data, "extract_jobs")
-    record = catalogue.run_catalogue(descriptors, extractor, args.output, args.date, args.resume)
+    record = catalogue.run_catalogue(*_catalogue(spark, args), args.output, args.date, args.resume)
     record.groupBy("status").count().show()
     return 0 if record.where("status = 'failed'").isEmpty() else 1
 
 
+def deliver(spark: SparkSession, args: Arguments) -> None:
+    """Deliver every job of the descriptor table into one folder, under fixed file names."""
+    nights = Days(args.date, args.until or args.date).each()
+    dashboards.deliver_nights(*_catalogue(spark, args), args.output, nights).show(truncate=False)
+
+
 def window(spark: SparkSession, args: Arguments) -> None:
     """Publish a date window of any Parquet table, or of a database table given --url."""
     days, source = Days(args.date, args.until or args.date), args.source
     if args.url:
-        source = extracts.DatabaseTable(extracts.Database(args.url), args.source)
+        source = _database_table(args, args.source)
     rows = extracts.window_extract(spark, source, args.column, *days)
     publishing.publish_whole(rows, days.label(args.name), args.output, args.format)
 
@@ -205,7 +229,9 @@ _OPTIONS = {
     "--source": {"required": True, "help": "Parquet location, or table name with --url"},
     "--column": {"required": True, "help": "the source's date column"},
     "--name": {"required": True, "help": "stem of the published name"},
-    "--url": {"help": "JDBC address of the database"},
+    "--url": {"help": "JDBC address of a database to read the source tables from"},
+    "--split-column": {"help": "whole-number column that shares a table among the connections"},
+    "--connections": {"type": int, "default": extracts.DatabaseTable.connections},
     "--date": {"required": True, "type": dt.date.fromisoformat, "help": "YYYY-MM-DD"},
     "--until": {"type": dt.date.fromisoformat, "help": "last date of a range"},
     "--year": {"required": True, "type": int},
@@ -215,15 +241,17 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on an invalid date or duration"},
     "--resume": {"action": "store_true", "help": "skip what a stopped run already published"},
 }
+_DATABASE = "--url --split-column --connections"
 _COMMANDS = {
     appointments: "--bookings --agenda --services --strict",
     validate: "--data --strict",
     deliveries: "--landing --services",
-    nightly: "job --data --date --until --resume",
-    inventory: "--data",
-    obligations: "--data --year",
-    night: "--data --date --resume",
-    window: "--source --url --column --name --date --until --format",
+    nightly: f"job --data {_DATABASE} --date --until --resume",
+    inventory: f"--data {_DATABASE}",
+    obligations: f"--data {_DATABASE} --year",
+    night: f"--data {_DATABASE} --date --resume",
+    deliver: f"--data {_DATABASE} --date --until",
+    window: f"--source {_DATABASE} --column --name --date --until --format",
     refresh: "--data --date --look-back",
     merge: "--data",
     load: "--data --number",

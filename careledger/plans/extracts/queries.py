@@ -10,8 +10,9 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from careledger.plans.extracts import audits, catalogue, jobs, publishing
+from careledger.plans.extracts import audits, catalogue, dashboards, jobs, publishing
 from careledger.plans.extracts.production import production_report
 from careledger.plans.extracts.windows import SOURCE_DATES, Days, resolve_windows, with_run_dates
 from careledger.sources import extracts
@@ -99,12 +100,33 @@ def obligations_yearly(spark: SparkSession, data_dir: str, year: int = 2026) ->
 def catalogue_night_run(
     spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2026, 3, 10)
 ) -> DataFrame:
-    """Run one night of every job descriptor, and return each job's outcome."""
+    """Run one night of every job descriptor, and return each job's outcome; raises if any failed."""
     descriptors = read_table(spark, data_dir, "extract_jobs")
     target = scratch_folder(spark, "night")
     extractor = catalogue.from_tables(_tables(spark, data_dir, SOURCE_DATES))
     record = catalogue.run_catalogue(descriptors, extractor, target, run_date)
-    return record.select("job_id", "dataset", "status", "row_count")
+    return catalogue.require_no_failure(record).select("job_id", "dataset", "status", "row_count")
+
+
+def dashboard_file_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    nights: Days = Days(dt.date(2026, 3, 1), dt.date(2026, 3, 2)),
+) -> DataFrame:
+    """Deliver every descriptor's dataset under a fixed file name, and return each file's figures.
+
+    The clinical sources have their long text cut, and billed services go out as their report.
+    """
+    source = F.col("source")
+    descriptors = read_table(spark, data_dir, "extract_jobs").withColumns(
+        {
+            "cut_text": source.isin(*_CUT_SOURCES),
+            "transform": F.when(source == "production_lines", "production_report"),
+        }
+    )
+    extractor = catalogue.shaped(catalogue.from_tables(_tables(spark, data_dir, SOURCE_DATES)))
+    target = scratch_folder(spark, "dashboards")
+    return dashboards.deliver_nights(descriptors, extractor, target, nights.each())
 
 
 def window_extract(
