@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.functions.calendar import month_key
-from careledger.operators.columns import drop_null_keys
+from careledger.operators.columns import append_by_name, blank_to_null, drop_null_keys
 from careledger.operators.joins import enrich
-from careledger.operators.sequences import earlier_count, look_back
+from careledger.operators.sequences import earlier_count, earlier_max, earlier_sum, look_back
+from careledger.operators.skew import Sample
 from careledger.plans.appointments.detail import agenda_partners
 from careledger.plans.appointments.inputs import clean_report, parse_dates, with_wait_days
 from careledger.plans.appointments.vocabulary import ATTENDED, NO_SHOW
@@ -40,6 +41,44 @@ def rebooking_episodes(bookings: DataFrame) -> DataFrame:
     return episodes.withColumn("total_wait", F.datediff("attended_on", "first_booked_on"))
 
 
+def follow_ups(stays: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Each discharge with the patient's next attended appointment, and the no-shows before it.
+
+    Only appointments on a later day count. No pairs are formed: each patient's timeline is read
+    backwards, so that a discharge finds the nearest visit behind it, and the no-shows in between
+    are the difference of two running counts.
+    """
+    columns = ["row_ord", "patient_id", "appt_date", "status", "specialty_name"]
+    dated = parse_dates(clean_report(bookings, columns), "appt_date")
+    visit = F.when(F.col("status") == ATTENDED, F.struct("row_ord", "specialty_name"))
+    days = (
+        drop_null_keys(dated, ["patient_id", "appt_date"])
+        .where(F.col("status").isin(ATTENDED, NO_SHOW))
+        .groupBy("patient_id", F.col("appt_date").alias("day"))
+        .agg(F.min(visit).alias("visit"), F.count_if(F.col("status") == NO_SHOW).alias("missed"))
+    )
+    discharges = blank_to_null(stays, ["patient_id", "site"]).selectExpr(
+        "stay_id", "site", "patient_id", "date(discharged_at) AS day"
+    )
+    timeline = append_by_name(discharges.where("day IS NOT NULL"), days)
+    timeline = timeline.withColumn("nearness", -F.unix_date("day"))
+    keys, backwards = ["patient_id"], ["nearness", F.isnull("stay_id"), "stay_id"]
+    sample = Sample.of(timeline.select(*keys, "nearness", "stay_id"))
+    counted = look_back(timeline, keys, backwards, sample, missed_later=earlier_sum("missed"))
+    attended = "struct(nearness, visit, missed_later + missed AS missed_since)"
+    nearest = earlier_max(F.expr(f"if(visit IS NULL, NULL, {attended})"))
+    linked = look_back(counted, keys, backwards, sample, next=nearest)
+    return linked.where("stay_id IS NOT NULL").selectExpr(
+        "stay_id",
+        "site",
+        "day AS discharged_on",
+        "next.visit.row_ord AS followup_row_ord",
+        "next.visit.specialty_name AS followup_specialty",
+        "nearness - next.nearness AS days_to_followup",
+        "missed_later - coalesce(next.missed_since, 0) AS no_shows",
+    )
+
+
 def access_by_locality(bookings: DataFrame, agenda: DataFrame) -> DataFrame:
     """Attendance, no-shows and waits per month, locality and nationality; null is a value too.
 

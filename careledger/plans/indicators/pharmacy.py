@@ -1,4 +1,4 @@
-"""How long the pharmacy's stock will last."""
+"""How long the pharmacy's stock will last, and how much of it will expire first."""
 
 from __future__ import annotations
 
@@ -9,9 +9,22 @@ from pyspark.sql import functions as F
 
 from careledger.functions.expressions import sum_or_zero
 from careledger.operators.columns import append_by_name, drop_null_keys
-from careledger.operators.sequences import last_per_key
+from careledger.operators.joins import enrich
+from careledger.operators.sequences import earlier_max, earlier_sum, last_per_key, look_back
 from careledger.sources.extracts import within_days
 
+_DRUG = ("store_id", "drug_code")
+
+
+def _issued(issues: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """The store, drug and ``consumed`` quantity of each current issue between the two days."""
+    revisions = issues.select("issue_id", "revision", *_DRUG, "issued_at", "quantity")
+    return (
+        last_per_key(revisions, ["issue_id"], "revision")
+        .where(within_days(issues, "issued_at", first_day, last_day))
+        .select(*_DRUG, F.col("quantity").alias("consumed"))
+    )
+
 
 def stock_cover(
     issues: DataFrame, stock: DataFrame, first_day: dt.date, last_day: dt.date
@@ -21,16 +34,10 @@ def stock_cover(
     Each issue counts in its highest revision, and returns subtract. A lot that expires by the last
     day is not usable. Without net consumption there is no rate, and so no cover.
     """
-    keys, days = ["store_id", "drug_code"], (last_day - first_day).days + 1
-    revisions = issues.select("issue_id", "revision", *keys, "issued_at", "quantity")
-    consumed = (
-        last_per_key(revisions, ["issue_id"], "revision")
-        .where(within_days(issues, "issued_at", first_day, last_day))
-        .select(*keys, F.col("quantity").alias("consumed"))
-    )
+    consumed, days = _issued(issues, first_day, last_day), (last_day - first_day).days + 1
     is_expired, on_hand = F.col("expires_on") <= last_day, F.col("on_hand")
     lots = stock.select(
-        *keys,
+        *_DRUG,
         F.when(is_expired, 0).otherwise(on_hand).alias("usable_stock"),
         F.when(is_expired, on_hand).alias("expired_stock"),
     )
@@ -38,5 +45,32 @@ def stock_cover(
         sum_or_zero(name).alias(name) for name in ("consumed", "usable_stock", "expired_stock")
     ]
     cover = F.expr(f"if(consumed > 0, usable_stock * {days} / consumed, NULL)")
-    per_drug = drop_null_keys(append_by_name(consumed, lots), keys).groupBy(*keys).agg(*totals)
+    per_drug = drop_null_keys(append_by_name(consumed, lots), _DRUG).groupBy(*_DRUG).agg(*totals)
     return per_drug.withColumn("days_of_cover", cover)
+
+
+def expiry_risk(
+    issues: DataFrame, stock: DataFrame, first_day: dt.date, last_day: dt.date
+) -> DataFrame:
+    """Per lot in stock, the units and value that will expire unused after the last day.
+
+    Demand goes on at the rate consumed between the two days, and is met from the lot that expires
+    first. The units lost up to a lot are then the greatest surplus of stock over demand at any
+    expiry so far, so two running aggregates replace a walk through the lots.
+    """
+    rates = _issued(issues, first_day, last_day).groupBy(*_DRUG).agg(F.sum("consumed").alias("used"))
+    columns = ["lot_id", *_DRUG, "expires_on", "on_hand"]
+    lots = stock.where("on_hand > 0").select(*columns, "unit_cost")
+    order = [F.isnull("expires_on"), "expires_on", "lot_id"]
+    queued = look_back(
+        enrich(lots, rates, _DRUG, row_id=["lot_id"]), _DRUG, order, ahead=earlier_sum("on_hand")
+    )
+    days_left = f"greatest(datediff(expires_on, DATE '{last_day}'), 0)"
+    demand = f"greatest(used, 0) * {days_left} DIV {(last_day - first_day).days + 1}"
+    surplus = queued.withColumn("surplus", F.expr(f"ahead + on_hand - {demand}"))
+    lost = "if(expires_on IS NULL, 0, greatest(surplus - greatest(lost_before, 0), 0))"
+    return look_back(surplus, _DRUG, order, lost_before=earlier_max("surplus")).selectExpr(
+        *columns,
+        f"int({lost}) AS expiring_units",
+        "CAST(expiring_units * unit_cost AS decimal(28,2)) AS expiring_value",
+    )

@@ -8,9 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careledger.plans.appointments.inputs import AppointmentInputs
 from careledger.plans.appointments.tallies import tally_bookings
-from careledger.plans.indicators import inpatient, patients, pharmacy, slots, waits
+from careledger.plans.indicators import (
+    census,
+    contracts,
+    inpatient,
+    patients,
+    pharmacy,
+    slots,
+    waits,
+)
 from careledger.sources.tables import read_table
 
+FIRST_DAY, LAST_DAY = dt.date(2025, 12, 1), dt.date(2026, 3, 31)
+
 
 def wait_indicator_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly waiting-time indicator per site, specialty group and visit type."""
@@ -73,11 +83,40 @@ def inpatient_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pharmacy_stock_cover(
-    spark: SparkSession,
-    data_dir: str,
-    first_day: dt.date = dt.date(2025, 12, 1),
-    last_day: dt.date = dt.date(2026, 3, 31),
+    spark: SparkSession, data_dir: str, first_day: dt.date = FIRST_DAY, last_day: dt.date = LAST_DAY
 ) -> DataFrame:
     """Days of stock left per store and drug."""
     issues, stock = (read_table(spark, data_dir, n) for n in ("pharmacy_issues", "pharmacy_stock"))
     return pharmacy.stock_cover(issues, stock, first_day, last_day)
+
+
+def pharmacy_expiry_risk(
+    spark: SparkSession, data_dir: str, first_day: dt.date = FIRST_DAY, last_day: dt.date = LAST_DAY
+) -> DataFrame:
+    """The units and value of each lot that will expire unused at the current rate of consumption."""
+    issues, stock = (read_table(spark, data_dir, n) for n in ("pharmacy_issues", "pharmacy_stock"))
+    return pharmacy.expiry_risk(issues, stock, first_day, last_day)
+
+
+def bed_occupancy_daily(
+    spark: SparkSession, data_dir: str, last_day: dt.date = LAST_DAY
+) -> DataFrame:
+    """The patients in bed per day, site and ward, with admissions, discharges and the day's peak."""
+    return census.bed_occupancy(read_table(spark, data_dir, "discharges"), last_day)
+
+
+def waiting_list_daily(
+    spark: SparkSession, data_dir: str, first_day: dt.date = FIRST_DAY, last_day: dt.date = LAST_DAY
+) -> DataFrame:
+    """Each day's pending appointments per site and specialty, and how long they have waited."""
+    return census.waiting_list(read_table(spark, data_dir, "bookings"), first_day, last_day)
+
+
+def discharge_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every discharge with the patient's next attended appointment, and those missed meanwhile."""
+    return patients.follow_ups(*(read_table(spark, data_dir, n) for n in ("discharges", "bookings")))
+
+
+def obligations_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The obligations, commitments and amounts of each contract and fiscal year."""
+    return contracts.obligation_totals(read_table(spark, data_dir, "obligations"))

@@ -139,3 +139,97 @@ SELECT store_id, drug_code, CAST(coalesce(quantity, 0) AS BIGINT) AS consumed,
        CASE WHEN consumed > 0 THEN usable_stock * 121 / consumed END AS days_of_cover
 FROM used FULL JOIN held USING (store_id, drug_code)
 WHERE store_id IS NOT NULL AND drug_code IS NOT NULL"""
+
+PHARMACY_EXPIRY_RISK = f"""
+WITH RECURSIVE lots AS (
+    SELECT s.*, row_number() OVER (PARTITION BY s.store_id, s.drug_code
+                                   ORDER BY expires_on NULLS LAST, lot_id) AS turn,
+           greatest(coalesce(consumed, 0), 0) * greatest(expires_on - DATE '2026-03-31', 0) // 121
+               AS demand
+    FROM pharmacy_stock s LEFT JOIN ({PHARMACY_STOCK_COVER}) USING (store_id, drug_code)
+    WHERE on_hand > 0),
+walk AS (
+    SELECT lot_id, store_id, drug_code, turn, least(demand, on_hand) AS supplied,
+           least(demand, on_hand) AS total
+    FROM lots WHERE turn = 1
+    UNION ALL
+    SELECT l.lot_id, l.store_id, l.drug_code, l.turn, least(l.demand - w.total, l.on_hand),
+           w.total + least(l.demand - w.total, l.on_hand)
+    FROM walk w JOIN lots l ON l.turn = w.turn + 1 AND l.store_id IS NOT DISTINCT FROM w.store_id
+                           AND l.drug_code IS NOT DISTINCT FROM w.drug_code)
+SELECT lot_id, lots.store_id, lots.drug_code, expires_on, on_hand,
+       CAST(CASE WHEN expires_on IS NULL THEN 0 ELSE on_hand - supplied END AS INT)
+           AS expiring_units,
+       CAST(expiring_units * CAST(unit_cost AS DECIMAL(28, 2)) AS DECIMAL(28, 2)) AS expiring_value
+FROM lots JOIN walk USING (lot_id)"""
+
+BED_OCCUPANCY_DAILY = """
+WITH stays AS (
+    SELECT [site, ward] AS place, patient_id, admitted_at,
+           coalesce(discharged_at, 'infinity') AS discharged_at
+    FROM discharges WHERE admitted_at < coalesce(discharged_at, 'infinity')),
+days AS (
+    SELECT place, unnest(generate_series(date_trunc('day', min(admitted_at)),
+                                         TIMESTAMP '2026-03-31', INTERVAL 1 DAY)) AS midnight
+    FROM stays GROUP BY place),
+instants AS (SELECT place, midnight AS instant FROM days UNION SELECT place, admitted_at FROM stays),
+peaks AS (
+    SELECT place, date_trunc('day', instant) AS midnight, max(in_bed) AS peak
+    FROM (SELECT i.place, instant, count(admitted_at) AS in_bed
+          FROM instants i LEFT JOIN stays s
+            ON s.place = i.place AND admitted_at <= instant AND instant < discharged_at
+          GROUP BY ALL)
+    GROUP BY ALL),
+flagged AS (
+    SELECT *, midnight + INTERVAL 1 DAY AS next, admitted_at < next AND discharged_at >= next AS stays_on
+    FROM days JOIN peaks USING (place, midnight) JOIN stays USING (place))
+SELECT CAST(midnight AS DATE) AS census_date, place[1] AS site, place[2] AS ward,
+       count(*) FILTER (admitted_at >= midnight AND admitted_at < next) AS admissions,
+       count(*) FILTER (discharged_at >= midnight AND discharged_at < next) AS discharges,
+       count(*) FILTER (stays_on) AS in_bed,
+       count(DISTINCT patient_id) FILTER (stays_on) AS patients, max(peak) AS peak_in_bed
+FROM flagged GROUP BY midnight, place"""
+
+WAITING_LIST_DAILY = f"""
+SELECT list_date, site, specialty_name, count(*) AS waiting,
+       count(DISTINCT patient_id) AS patients, avg(list_date - booked_on) AS mean_days_waited,
+       CAST(max(list_date - booked_on) AS INT) AS max_days_waited
+FROM ({DATED_BOOKINGS})
+JOIN (SELECT DATE '2025-12-01' + CAST(range AS INT) AS list_date FROM range(121))
+  ON booked_on <= list_date AND list_date < appt_date
+WHERE status IS DISTINCT FROM 'Cancelada' GROUP BY ALL"""
+
+DISCHARGE_FOLLOWUP = f"""
+WITH stays AS (
+    SELECT stay_id, nullif(site, '') AS site, patient_id, CAST(discharged_at AS DATE) AS discharged_on
+    FROM discharges WHERE discharged_at IS NOT NULL),
+later AS (
+    SELECT stay_id, b.* FROM stays JOIN ({DATED_BOOKINGS}) b USING (patient_id)
+    WHERE appt_date > discharged_on),
+visits AS (
+    SELECT stay_id, row_ord, specialty_name, appt_date FROM later WHERE status = 'Atendida'
+    QUALIFY row_number() OVER (PARTITION BY stay_id ORDER BY appt_date, row_ord) = 1)
+SELECT stay_id, site, discharged_on, row_ord AS followup_row_ord,
+       specialty_name AS followup_specialty,
+       CAST(appt_date - discharged_on AS INT) AS days_to_followup,
+       (SELECT count(*) FROM later
+        WHERE later.stay_id = stays.stay_id AND status = 'Incumplida'
+          AND (visits.appt_date IS NULL OR later.appt_date < visits.appt_date)) AS no_shows
+FROM stays LEFT JOIN visits USING (stay_id)"""
+
+OBLIGATIONS_BY_CONTRACT = """
+WITH entries AS (
+    SELECT contract_no, fiscal_year, obligation_id, commitment_id, amount,
+           min(contractor) AS contractor
+    FROM obligations GROUP BY ALL),
+spread AS (
+    SELECT *, count(DISTINCT commitment_id)
+                  OVER (PARTITION BY contract_no, fiscal_year, obligation_id) AS parts
+    FROM entries)
+SELECT contract_no, fiscal_year, min(contractor) AS contractor,
+       count(DISTINCT obligation_id) AS obligations, count(DISTINCT commitment_id) AS commitments,
+       count(DISTINCT obligation_id) FILTER (parts > 1) AS split_obligations,
+       CAST(coalesce(sum(amount) FILTER (amount > 0), 0) AS DECIMAL(28, 2)) AS gross_amount,
+       CAST(coalesce(sum(amount) FILTER (amount < 0), 0) AS DECIMAL(28, 2)) AS reversed_amount,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28, 2)) AS net_amount
+FROM spread GROUP BY ALL"""

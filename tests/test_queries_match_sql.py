@@ -82,6 +82,11 @@ STATED = {
     indicators.readmission_chains: indicators_sql.READMISSION_CHAINS,
     indicators.inpatient_monthly: indicators_sql.INPATIENT_MONTHLY,
     indicators.pharmacy_stock_cover: indicators_sql.PHARMACY_STOCK_COVER,
+    indicators.pharmacy_expiry_risk: indicators_sql.PHARMACY_EXPIRY_RISK,
+    indicators.bed_occupancy_daily: indicators_sql.BED_OCCUPANCY_DAILY,
+    indicators.waiting_list_daily: indicators_sql.WAITING_LIST_DAILY,
+    indicators.discharge_followup: indicators_sql.DISCHARGE_FOLLOWUP,
+    indicators.obligations_by_contract: indicators_sql.OBLIGATIONS_BY_CONTRACT,
 }
 
 
