@@ -24,17 +24,16 @@ def find_contamination(
     share a ``doc_id`` are one document, rows without one are left out, other columns are ignored
     and an empty table gives no rows (see ``corpus``).
     """
-    scratch = Scratch(docs.sparkSession, "decontamination")
-    windows = scratch.materialise(_windows(benchmark, window))
-    postings = build_index(corpus.texts_of(docs), windows.select(F.explode("words").alias("word")))
-    found = search(postings, windows.select("phrase_id", "words").distinct(), slop)
-    hits = scratch.materialise(_hits(found, windows.select("phrase_id", "item_id")))
-    return corpus.with_findings(document_lengths(postings), hits).select(
-        "doc_id",
-        "n_words",
-        F.coalesce("hit_positions", F.array()).alias("hit_positions"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-    )
+    with Scratch(docs.sparkSession, "index") as work:
+        windows = work.materialise(_windows(benchmark, window))
+        vocabulary = windows.select(F.explode("words").alias("word"))
+        postings = build_index(corpus.texts_of(docs), work, vocabulary)
+        found = search(postings, windows.select("phrase_id", "words").distinct(), work, slop)
+        hits = work.materialise(_hits(found, windows.select("phrase_id", "item_id")))
+        every_doc = corpus.with_findings(document_lengths(postings), hits).withColumns(
+            {name: F.coalesce(name, F.array()) for name in ("hit_positions", "item_ids")}
+        )
+        return Scratch(docs.sparkSession, "contamination").materialise(every_doc)
 
 
 def drop_contaminated(

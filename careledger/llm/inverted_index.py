@@ -31,13 +31,14 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(folded, _BETWEEN_WORDS), "")
 
 
-def build_index(texts: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
+def build_index(
+    texts: DataFrame, scratch: Scratch, vocabulary: DataFrame | None = None
+) -> DataFrame:
     """Store a posting of ``doc_id``, ``position`` and ``term`` for every word, without a shuffle.
 
     If the ``vocabulary`` of all later searches is known, as rows of ``word``, the lists of other
     words can never be asked for and are left out.
     """
-    scratch = Scratch(texts.sparkSession, "postings")
     words = F.posexplode(F.array_append(words_of(F.col("text")), _END)).alias("position", "word")
     term = F.xxhash64("word").alias("term")
     postings = use_all_cores(texts).select("doc_id", words).select("doc_id", "position", term)
@@ -54,7 +55,7 @@ def document_lengths(postings: DataFrame) -> DataFrame:
     return ends.select("doc_id", F.col("position").cast("long").alias("n_words"))
 
 
-def search(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
+def search(postings: DataFrame, phrases: DataFrame, scratch: Scratch, slop: int = 0) -> DataFrame:
     """Every occurrence of the phrases: ``phrase_id``, ``doc_id``, ``start`` and ``end`` in words.
 
     ``phrases`` has a unique ``phrase_id`` and its ``words``. The list of a phrase's rarest term
@@ -64,7 +65,6 @@ def search(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     With ``slop``, each term may stand up to so many words from where the rarest term puts it, and
     the occurrence spans all such words. Equally rare terms rank by their place in the phrase.
     """
-    scratch = Scratch(postings.sparkSession, "search")
     terms = scratch.materialise(_by_rarity(postings, phrases, scratch))
     rarest = terms.where("rarity = 1")
     lists = possible_partners(postings, rarest, "term")

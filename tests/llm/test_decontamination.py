@@ -5,6 +5,7 @@ from careledger.llm import corpus
 from careledger.llm.decontamination import find_contamination
 from careledger.llm.inverted_index import build_index, search
 from careledger.session import literal_frame
+from careledger.storage import Scratch
 from tests.llm.corpora import LONG_WORDS, ODD_ROWS, by_id, documents, prose, texts, words
 
 
@@ -50,7 +51,8 @@ def test_hits_equal_those_of_a_scan_for_every_window(spark, either_size):
 
 def test_proximity_admits_words_that_moved_a_little(spark):
     rows = enumerate(["a rare b c", "a x rare b c", "a rare c b", "a rare b x x c", "a b c " * 9])
-    postings = build_index(corpus.texts_of(documents(spark, list(rows))))
+    scratch = Scratch(spark, "test")
+    postings = build_index(corpus.texts_of(documents(spark, list(rows))), scratch)
     phrases = literal_frame(spark, [(1, "a rare b c".split())], "phrase_id long, words array<string>")
-    found = search(postings, phrases, slop=1).select("doc_id", "start", "end")
+    found = search(postings, phrases, scratch, slop=1).select("doc_id", "start", "end")
     assert sorted(found.collect()) == [(0, 0, 4), (1, 0, 5), (2, 0, 4)]
