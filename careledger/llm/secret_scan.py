@@ -16,6 +16,7 @@ from careledger.operators.skew import use_all_cores
 from careledger.storage import Scratch
 
 RANDOM = "random"
+_BLOCK_LENGTH = 4096
 _WORD_OR_NUMBER = r"^([A-Z]?[a-z]+|[A-Z]+|[0-9]+)$"
 
 
@@ -59,9 +60,8 @@ def find_secrets(
     are left out, other columns are ignored and an empty table gives no rows (see ``corpus``).
     """
     scratch, texts = Scratch(docs.sparkSession, "secrets"), corpus.texts_of(docs)
-    token = "[A-Za-z0-9+/_-]"
-    any_token = Rule(RANDOM, f"(?<!{token}){token}{{{min_token_length},}}")
-    found = scratch.materialise(_locate(use_all_cores(texts), [*rules, any_token]))
+    all_rules = [*rules, _any_token(min_token_length)]
+    found = scratch.materialise(_locate(use_all_cores(texts), all_rules))
     secrets = found.where(F.col("kind") != RANDOM).unionByName(
         randomness.not_rejected(found, false_discovery_rate)
     )
@@ -72,6 +72,14 @@ def find_secrets(
     return every_doc.withColumn("spans", F.coalesce("spans", F.array()))
 
 
+def _any_token(min_length: int) -> Rule:
+    """Whole runs of symbols. A very long one is tested in blocks, and the last takes a short tail."""
+    symbol = "[A-Za-z0-9+/_-]"
+    block = f"{symbol}{{{min_length},{max(min_length, _BLOCK_LENGTH)}}}+"
+    tail = f"{symbol}{{0,{min_length - 1}}}+(?!{symbol})"
+    return Rule(RANDOM, rf"(?:(?<!{symbol})|\G){block}(?:{tail})?")
+
+
 def _matches(number: int, rule: Rule) -> Column:
     """A rule's matches in the text: each one's secret, and how far it ends after the one before."""
 

@@ -61,6 +61,12 @@ def test_random_tokens_are_added_and_identifiers_are_not(spark):
     assert reported <= set(keys) and len(reported) >= 0.97 * len(keys)
 
 
+def test_a_very_long_token_is_reported_whole_in_blocks(spark):
+    blob = drawn(random.Random(0), "base64", 2 * 4096 + 7)
+    (row,) = find_secrets(documents(spark, [(1, f"é {blob}==")]), rules=()).collect()
+    assert [(span.start, span.end) for span in row.spans] == [(2, 4098), (4098, 8201)]
+
+
 def battery(spark, tokens):
     rows = literal_frame(spark, [(token,) for token in tokens], "token string")
     return randomness.with_battery(rows).toArrow()
