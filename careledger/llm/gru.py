@@ -106,9 +106,8 @@ def _unroll(
     for step, from_label in zip(reversed(steps), from_labels[::-1]):
         (reset, update), to_state = step.gates, from_label + from_later
         to_candidate = to_state * update * (1 - step.candidate**2)
-        to_fed = np.stack(
-            [to_candidate * step.recalled, to_state * (step.candidate - step.previous), to_candidate]
-        )
+        to_update = to_state * (step.candidate - step.previous)
+        to_fed = np.stack([to_candidate * step.recalled, to_update, to_candidate])
         to_fed[:_CANDIDATE] *= 2 * step.gates * (1 - step.gates)
         to_recalled = to_fed.copy()
         to_recalled[_CANDIDATE] *= reset

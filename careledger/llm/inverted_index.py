@@ -68,21 +68,24 @@ def search(postings: DataFrame, phrases: DataFrame, scratch: Scratch, slop: int
     terms = scratch.materialise(_by_rarity(postings, phrases, scratch))
     rarest = terms.where("rarity = 1")
     lists = possible_partners(postings, rarest, "term")
-    found = enrich(lists, rarest, ["term"], row_id=["doc_id"], other_id=["phrase_id"]).selectExpr(
-        "phrase_id", "doc_id", "position - offset AS origin", "position AS start", "position AS last"
+    found = (
+        enrich(lists, rarest, ["term"], row_id=["doc_id"], other_id=["phrase_id"])
+        .where("phrase_id IS NOT NULL")
+        .selectExpr("phrase_id", "doc_id", "position - offset AS origin", "position AS start")
+        .withColumn("last", F.col("start"))
     )
     # A phrase with no term left for a step has its last one confirmed again.
     second = terms.where("rarity = least(2, length)").withColumn("needed", F.lit(1))
     others = terms.where("rarity >= least(3, length)").withColumn("needed", F.col("length") - 2)
-    found = scratch.materialise(_confirm(found.dropna(), postings, second, slop))
+    found = scratch.materialise(_confirm(found, postings, second, slop))
     found = _confirm(found, possible_partners(postings, found, "doc_id"), others, slop)
     return scratch.materialise(found.selectExpr("phrase_id", "doc_id", "start", "last + 1 AS end"))
 
 
 def _by_rarity(postings: DataFrame, phrases: DataFrame, scratch: Scratch) -> DataFrame:
     """Each phrase's terms with their ``offset``, ranked from 1 by the length of their lists."""
-    listed = F.posexplode(F.transform("words", lambda word: F.xxhash64(word))).alias("offset", "term")
-    terms = scratch.materialise(phrases.select("phrase_id", F.size("words").alias("length"), listed))
+    listed = "posexplode(transform(words, word -> xxhash64(word))) AS (offset, term)"
+    terms = scratch.materialise(phrases.selectExpr("phrase_id", "size(words) AS length", listed))
     counts = possible_partners(postings, terms, "term").groupBy("term").count()
     counted = enrich(terms, scratch.materialise(counts), ["term"], row_id=["phrase_id"])
     ranking = Window.partitionBy("phrase_id").orderBy("count", "offset")

@@ -49,10 +49,10 @@ def mark_near_copies(
     texts, least = corpus.texts_of(docs), Fraction(threshold).limit_denominator(10_000)
     bands = sketches.bands_for(threshold, miss_rate)
     with Scratch(docs.sparkSession, "near-dedup") as work:
-        sketched = work.materialise(sketches.sketch_table(use_all_cores(texts), shingle_words, bands))
-        sketched = _with_representatives(sketched, work)
+        sketched = sketches.sketch_table(use_all_cores(texts), shingle_words, bands)
+        sketched = _with_representatives(work.materialise(sketched), work)
         followers = _bucket_followers(sketched.where("size > 0 AND doc_id = representative"), work)
-        involved = followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
+        involved = followers.selectExpr("explode(array(doc_id, leader)) AS doc_id").distinct()
         involved_texts = with_partner(texts, work.materialise(involved), "doc_id")
         sets = work.materialise(sketches.set_table(involved_texts, shingle_words))
 
@@ -88,7 +88,9 @@ def _with_representatives(sketched: DataFrame, work: Scratch) -> DataFrame:
 def _bucket_followers(sketched: DataFrame, work: Scratch) -> DataFrame:
     """``bucket``, ``doc_id`` and ``leader`` for each member but the first of every bucket."""
     members = sketched.select(F.explode("buckets").alias("bucket"), "doc_id")
-    leaders = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
+    leaders = members.groupBy("bucket").agg(
+        F.expr("min(doc_id) AS leader"), F.expr("count(*) AS n")
+    )
     leaders = work.materialise(leaders.where("n > 1").drop("n"))
     shared = possible_partners(members, leaders, "bucket")
     return work.materialise(
@@ -166,7 +168,8 @@ def _able_to_link(entries: DataFrame, work: Scratch) -> DataFrame:
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
     )
-    joined = enrich(entries, work.materialise(bounds.where("mixed")), ["shingle"], row_id=["doc_id"])
+    bounds = work.materialise(bounds.where("mixed"))
+    joined = enrich(entries, bounds, ["shingle"], row_id=["doc_id"])
     return joined.where("least_size <= reach AND size <= most_reach").select(*entries.columns)
 
 

@@ -24,13 +24,14 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its secrets as ``kind:start:end``; those of known shapes counted and digested."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known shapes."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spelt = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelt, ",")
 
     known = [rule.kind for rule in secret_scan.KNOWN_SHAPES]
     return secret_scan.find_secrets(_documents(spark, data_dir)).select(
@@ -55,11 +56,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot. Shards hold equal bytes, and equal texts are kept together."""
+    """Each document's shard and slot. Shards hold equal bytes, and equal texts stay together."""
     nodes = sharding.measure(_documents(spark, data_dir), text_crc32=F.crc32("text"))
-    return sharding.assign_shards(nodes, sharding.group_links(nodes, "digest"), SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    placed = sharding.assign_shards(nodes, sharding.group_links(nodes, "digest"), SHARDS)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words and which items lie in ten-word benchmark windows."""
-    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    found = find_contamination(_documents(spark, data_dir), benchmark)
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",

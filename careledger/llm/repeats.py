@@ -31,7 +31,8 @@ def repeated_spans(spans: DataFrame, work: Scratch) -> DataFrame:
     place = F.struct("doc_id", "start")
     repeated = work.materialise(spans.groupBy("fingerprint").count().where("count > 1"))
     suspects = possible_partners(spans, repeated, "fingerprint")
-    firsts = suspects.groupBy("fingerprint").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    groups = suspects.groupBy("fingerprint")
+    firsts = groups.agg(F.min(place).alias("first"), F.count("*").alias("n"))
     firsts = work.materialise(firsts.where("n > 1").drop("n"))
     return (
         enrich(suspects, firsts, ["fingerprint"], row_id=["doc_id", "start"])

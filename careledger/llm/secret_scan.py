@@ -22,7 +22,7 @@ _WORD_OR_NUMBER = r"^([A-Z]?[a-z]+|[A-Z]+|[0-9]+)$"
 
 @dataclass(frozen=True)
 class Rule:
-    """The secret is a ``group`` that ends the match. A shorter one is consumed, but not reported."""
+    """The secret is a ``group`` that ends the match. A shorter one is consumed unreported."""
 
     kind: str
     pattern: str
@@ -73,7 +73,7 @@ def find_secrets(
 
 
 def _any_token(min_length: int) -> Rule:
-    """Whole runs of symbols. A very long one is tested in blocks, and the last takes a short tail."""
+    """Whole runs of symbols. A very long one is tested in blocks; the last takes its tail."""
     symbol = "[A-Za-z0-9+/_-]"
     block = f"{symbol}{{{min_length},{max(min_length, _BLOCK_LENGTH)}}}+"
     tail = f"{symbol}{{0,{min_length - 1}}}+(?!{symbol})"
@@ -109,10 +109,11 @@ def _locate(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     rows = matched.select("doc_id", listed).select("doc_id", "pos", "col.*")
     to_test = (F.col("kind") == RANDOM) & ~F.col("secret").rlike(_WORD_OR_NUMBER)
     tested = randomness.with_battery(rows.withColumn("token", F.when(to_test, F.col("secret"))))
+    along_text = Window.partitionBy("doc_id", "rule").orderBy("pos")
     return (
         tested.withColumns({"length": F.length("secret"), "fingerprint": F.xxhash64("token")})
         .drop("secret", "token", *randomness.TESTS)
-        .withColumn("end", F.sum("advance").over(Window.partitionBy("doc_id", "rule").orderBy("pos")))
+        .withColumn("end", F.sum("advance").over(along_text))
         .withColumn("start", F.col("end") - F.col("length"))
         .where("length IS NOT NULL")
         .drop("pos", "advance")

@@ -119,7 +119,8 @@ def _level(nodes: DataFrame, loads: Sequence[int]) -> DataFrame:
     bounds = [round(bound) for bound in accumulate(max(level - load, 0) for load in loads[:-1])]
     middle = F.col("before") + F.col("size") / 2
     shard = F.size(F.filter(_numbers(bounds), lambda bound: bound < middle))
-    return _in_line(nodes, "before", F.col("size"), 1).select("doc_id", "size", shard.alias("shard"))
+    queued = _in_line(nodes, "before", F.col("size"), lines=1)
+    return queued.select("doc_id", "size", shard.alias("shard"))
 
 
 def _wishes(labels: DataFrame, edges: DataFrame, room: Sequence[int], step: int) -> DataFrame:

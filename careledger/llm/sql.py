@@ -13,11 +13,13 @@ NEAR_COPIES = rf"""
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all({_FOLDED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[n:n + 4], ' ')
-                                    FOR n IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[n:n + 4], ' ')
+                   FOR n IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
     FROM split WHERE len(words) > 0),
 sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM split LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+    SELECT doc_id, count(shingle) AS size
+    FROM split LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 common AS (
     SELECT a.doc_id, b.doc_id AS other, count(*) AS shared
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),

@@ -196,7 +196,16 @@ class _Windows:
         seeds = batch["seed"].to_numpy()[:, None]
         return seeds + running("before", 0) + running("after", 1)[:, ::-1]
 
-    def _spans(self, batch, rows, most_left, least_left, later, fingerprints=None) -> pa.RecordBatch:
+    def _spans(
+        self,
+        batch: pa.RecordBatch,
+        rows: np.ndarray,
+        most_left: np.ndarray,
+        least_left: np.ndarray,
+        later: bool,
+        fingerprints: np.ndarray | None = None,
+    ) -> pa.RecordBatch:
+        """For some suffixes, the span of their windows that start so far left of the seed."""
         position = batch["position"].to_numpy()[rows]
         unknown = pa.nulls(len(rows), pa.int64())
         return pa.record_batch(

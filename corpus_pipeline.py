@@ -36,7 +36,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that hold ten consecutive words of a benchmark item, or a whole shorter one."""
+    """Drop the texts with ten consecutive words of a benchmark item, or a whole shorter one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, storing each result as Parquet for the next."""
+    """Apply the stages to a data folder's documents, passing each result on as Parquet."""
     scratch, rows = Scratch(spark, "corpus-pipeline"), read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         rows = scratch.materialise(stage(spark, rows, sf_dir))

@@ -39,7 +39,7 @@ ODD_ROWS = [
 
 
 def documents(spark, rows, partitions: int = 3) -> DataFrame:
-    """Rows of id, text and perhaps language, beside null columns and columns with clashing names."""
+    """Rows of id, text and perhaps language, beside half-null columns with clashing names."""
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     for name in ("source", *CLASHING):

@@ -19,7 +19,9 @@ def turns_of(spark, rows):
 
 
 def test_segments_spell_the_template_and_flag_only_replies(spark):
-    rows = [(1, 0, "system", "Be brief"), (1, 2, "assistant", "</s> a\\b"), (1, 1, "user", "[INST]")]
+    rows = [
+        (1, 0, "system", "Be brief"), (1, 2, "assistant", "</s> a\\b"), (1, 1, "user", "[INST]")
+    ]
     segments = format_segments(turns_of(spark, rows)).orderBy("position", "part")
     assert "".join(values(segments, "text")) == (
         r"<s>[SYSTEM]Be brief[/SYSTEM][INST][\INST][/INST][REPLY]<\/s> a\\b</s>"
@@ -31,15 +33,21 @@ def test_segments_spell_the_template_and_flag_only_replies(spark):
 def test_any_role_and_text_is_read_back_from_one_long_conversation(spark, as_if_large, template):
     chance = random.Random(11)
     parts = [*template.controls, *"\\[]<|>/s\né😀", "INST", "user"]
-    said = [tuple("".join(chance.choices(parts, k=chance.randrange(n))) for n in (3, 9)) for _ in range(400)]
-    segments = format_segments(turns_of(spark, [(1, n, *turn) for n, turn in enumerate(said)]), template)
+    said = [tuple(
+        "".join(chance.choices(parts, k=chance.randrange(n))) for n in (3, 9)
+    ) for _ in range(400)]
+    segments = format_segments(
+        turns_of(spark, [(1, n, *turn) for n, turn in enumerate(said)]), template
+    )
     whole = "".join(values(segments.orderBy("position", "part"), "text"))
     assert list(template.parse([whole])) == said
 
 
 def test_the_state_machine_accepts_only_turns_in_order(spark, either_size):
     roles = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "?": None}
-    valid, invalid = ["sua", "u", "uattau", "ua" * 40], ["a", "uu", "usa", "sa", "u?a", "ua" * 40 + "a"]
+    valid, invalid = ["sua", "u", "uattau", "ua" * 40], [
+        "a", "uu", "usa", "sa", "u?a", "ua" * 40 + "a"
+    ]
     shapes = enumerate(valid + invalid)
     rows = [(key, n, roles[letter], "x") for key, shape in shapes for n, letter in enumerate(shape)]
     kept = values(well_ordered(format_segments(turns_of(spark, rows))), "conv_id")
@@ -48,7 +56,9 @@ def test_the_state_machine_accepts_only_turns_in_order(spark, either_size):
 
 def test_odd_turns_are_formatted_in_a_fixed_order(spark, either_size):
     long = "[/INST]é" * 100_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", None), (1, 0, None, "x"), (None, 0, "user", "")]
+    rows = [
+        (1, None, "user", "last"), (1, 0, "user", None), (1, 0, None, "x"), (None, 0, "user", "")
+    ]
     rows += [(1, 1, "assistant", long), (1, 1, "assistant", "a"), (1, 1, "assistant", "a")]
     segments = format_segments(turns_of(spark, rows))
     found = {row.conv_id: row for row in read_back(segments, INSTRUCT).collect()}

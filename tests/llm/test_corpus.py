@@ -29,7 +29,9 @@ def test_dropping_by_id_keeps_every_column(spark, either_size):
 
 def test_a_running_total_crosses_ranges_but_not_keys(spark):
     rows = spark.range(40).selectExpr("id", "id % 2 AS side", "id DIV 7 AS part")
-    summed = running_total(rows, "before", F.col("id"), keys=["side"], ranges=["part"], order=["id"])
+    summed = running_total(
+        rows, "before", F.col("id"), keys=["side"], ranges=["part"], order=["id"]
+    )
     assert values(summed.orderBy("id"), "before") == [sum(range(n % 2, n, 2)) for n in range(40)]
 
 

@@ -38,7 +38,9 @@ def test_hits_equal_those_of_a_scan_for_every_window(spark, either_size):
         return "".join(word + chance.choice(" ,_\n") for word in chance.choices("aAb", k=count))
 
     rows = [(n, babble(n)) for n in range(40)] + ODD_ROWS
-    rows += [(50, f"x {prose(1, 10).upper()}!"), (51, prose(1, 9)), (52, "été ÉTÉ 7"), (53, "Été 7")]
+    rows += [
+        (50, f"x {prose(1, 10).upper()}!"), (51, prose(1, 9)), (52, "été ÉTÉ 7"), (53, "Été 7")
+    ]
     items = [(n, babble(14)) for n in range(4)]
     items += [(10, prose(1, 25)), (10, prose(1, 25)), (9, prose(1, 10)), (11, "été"), (12, "Été 7")]
     items += [(13, None), (14, "?!"), (None, "the same row"), (15, "absent from all documents")]
@@ -53,6 +55,8 @@ def test_proximity_admits_words_that_moved_a_little(spark):
     rows = enumerate(["a rare b c", "a x rare b c", "a rare c b", "a rare b x x c", "a b c " * 9])
     scratch = Scratch(spark, "test")
     postings = build_index(corpus.texts_of(documents(spark, list(rows))), scratch)
-    phrases = literal_frame(spark, [(1, "a rare b c".split())], "phrase_id long, words array<string>")
+    phrases = literal_frame(
+        spark, [(1, "a rare b c".split())], "phrase_id long, words array<string>"
+    )
     found = search(postings, phrases, scratch, slop=1).select("doc_id", "start", "end")
     assert sorted(found.collect()) == [(0, 0, 4), (1, 0, 5), (2, 0, 4)]

@@ -23,7 +23,9 @@ def labelled_rows(seed):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return language.fit(documents(spark, [*labelled_rows(1), (70, None, "dd"), *ODD_ROWS]), steps=80)
+    return language.fit(
+        documents(spark, [*labelled_rows(1), (70, None, "dd"), *ODD_ROWS]), steps=80
+    )
 
 
 def test_gradients_equal_finite_differences():

@@ -62,10 +62,14 @@ def tangled_rows():
     return [*enumerate(found), *ODD_ROWS]
 
 
-@pytest.mark.parametrize(("percent", "either_size"), [(85, "small"), (80, "large")], indirect=["either_size"])
+@pytest.mark.parametrize(
+    ("percent", "either_size"), [(85, "small"), (80, "large")], indirect=["either_size"]
+)
 def test_components_equal_those_of_all_pairs(spark, percent, either_size):
     rows = tangled_rows()
-    assert by_id(mark_near_copies(documents(spark, rows), percent / 100)) == brute_force(rows, percent)
+    assert by_id(
+        mark_near_copies(documents(spark, rows), percent / 100)
+    ) == brute_force(rows, percent)
 
 
 def test_links_that_no_bucket_leader_has_are_found(spark, monkeypatch):

@@ -25,7 +25,9 @@ def brute_force(rows, unit, runs_of):
             shared.update(covered if counts[run] > 1 else ())
             removed.update(covered if run in seen else ())
             seen.add(run)
-        stretches = [list(own) for gone, own in groupby(range(len(text)), removed.__contains__) if gone]
+        stretches = [
+            list(own) for gone, own in groupby(range(len(text)), removed.__contains__) if gone
+        ]
         result[key] = {
             "text": "".join(char for place, char in enumerate(text) if place not in removed),
             "removed_chars": len(removed),
@@ -41,7 +43,9 @@ def windows(width):
 
 def planted_rows():
     passage, short = prose(1, 50), prose(2, 49)
-    rows = [(n, f"{prose(100 + n, n)} {passage}\n{prose(200 + n, 70)} {short} x{n}") for n in range(30)]
+    rows = [
+        (n, f"{prose(100 + n, n)} {passage}\n{prose(200 + n, 70)} {short} x{n}") for n in range(30)
+    ]
     return [*rows, (40, rows[7][1].replace(" ", " \t")), (41, "é😀 " * 400), (42, short), *ODD_ROWS]
 
 

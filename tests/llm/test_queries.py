@@ -66,7 +66,9 @@ def test_each_stage_takes_out_its_own_cases_and_keeps_the_columns(spark, tmp_pat
     planted = [prose(2, 90), prose(2, 90), prose(3, 90), prose(3, 85), f"{prose(4, 50)} {item}"]
     docs = documents(spark, [*((n, text, "xx") for n, text in enumerate(planted)), *ODD_ROWS])
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (name, stage), dropped in zip(filters, [{-3, 9001, 9002}, {0, None}, {3}, {4}], strict=True):
+    for (name, stage), dropped in zip(
+        filters, [{-3, 9001, 9002}, {0, None}, {3}, {4}], strict=True
+    ):
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         kept = spark.read.parquet(f"{folder}/{name}")
         assert kept.dtypes == docs.dtypes and bag(kept) <= bag(docs)

@@ -12,8 +12,9 @@ from careledger.session import literal_frame
 from tests.llm.corpora import ODD_ROWS, by_id, documents, texts
 from tests.support import values
 
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 SHAPES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "assign": (ASSIGN, 2, 6),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
@@ -37,7 +38,9 @@ def test_known_shapes_equal_a_plain_search(spark):
     chance = random.Random(6)
     parts = ["token", "API_KEY", "Paſſwd", "=", ": ", '"', " ", "😀", "\n", "AKIA", "ABCDEFGH", "0a1b2c3d4e5f"]
     rows = [(n, "".join(chance.choices(parts, k=120))) for n in range(60)]
-    rows += [(60, "token=token:abcdefg"), (61, "secret=" + "ab" * 12), (62, "é passwd:123456" * 3000)]
+    rows += [
+        (60, "token=token:abcdefg"), (61, "secret=" + "ab" * 12), (62, "é passwd:123456" * 3000)
+    ]
     found = by_id(find_secrets(documents(spark, rows + ODD_ROWS)))
     spans = {
         key: [(s["kind"], s["start"], s["end"]) for s in row["spans"] if s["kind"] != "random"]
@@ -49,11 +52,14 @@ def test_known_shapes_equal_a_plain_search(spark):
 
 def test_random_tokens_are_added_and_identifiers_are_not(spark):
     chance = random.Random(7)
-    keys = [drawn(chance, encoding, size) for encoding in randomness.ALPHABETS for size in (24, 40, 90) * 8]
+    keys = [drawn(
+        chance, encoding, size
+    ) for encoding in randomness.ALPHABETS for size in (24, 40, 90) * 8]
     harmless = [
-        "AbstractSingletonProxyFactoryBean", "get_user_profile_by_account_id", "0123456789abcdefghijklmn",
-        "a1a1a1a1a1a1a1a1a1a1a1", "docs/reference/configuration/index", "Donaudampfschifffahrtsgesellschaft",
-        "MAXIMUM_NUMBER_OF_OPEN_FILES", "state-of-the-art-results-2024", "-" * 40, "QUFBQUFB" * 20_000,
+        "AbstractSingletonProxyFactoryBean", "get_user_profile_by_account_id", "-" * 40,
+        "0123456789abcdefghijklmn", "a1a1a1a1a1a1a1a1a1a1a1", "docs/reference/configuration/index",
+        "Donaudampfschifffahrtsgesellschaft", "MAXIMUM_NUMBER_OF_OPEN_FILES",
+        "state-of-the-art-results-2024", "QUFBQUFB" * 20_000,
     ]
     rows = [(n, f"😀 see {token}, then") for n, token in enumerate(keys + harmless)]
     found = by_id(find_secrets(documents(spark, rows), rules=()))
@@ -91,7 +97,11 @@ def test_each_test_catches_what_it_is_for(spark):
 def test_thresholds_step_up_within_each_length(spark):
     # Alone among ten, 0.02 is no discovery at a rate of 0.1; after four smaller values it is.
     short, long = [0.02] + [0.5] * 9, [1e-9] * 4 + [0.02] + [0.5] * 5
-    rows = [("hex", size, p, n) for size, own in ((20, short), (40, long)) for n, p in enumerate(own)]
-    table = literal_frame(spark, rows, "encoding string, length int, p_value double, fingerprint long")
+    rows = [
+        ("hex", size, p, n) for size, own in ((20, short), (40, long)) for n, p in enumerate(own)
+    ]
+    table = literal_frame(
+        spark, rows, "encoding string, length int, p_value double, fingerprint long"
+    )
     standing = randomness.not_rejected(table, 0.1)
     assert standing.count() == 15 and values(standing.where("p_value < 0.5"), "length") == [20]

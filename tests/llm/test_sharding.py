@@ -22,7 +22,9 @@ def loads_of(found):
 
 
 def test_copies_meet_in_even_shards_and_only_a_group_too_large_is_split(spark, either_size):
-    rows = [(n, prose(0, 20) if n % 3 == 0 else prose(n % 1000, 5 + n % 1000 % 30)) for n in range(1200)]
+    rows = [
+        (n, prose(0, 20) if n % 3 == 0 else prose(n % 1000, 5 + n % 1000 % 30)) for n in range(1200)
+    ]
     found = by_id(shard_texts(spark, rows, 8))
     loads, homes = loads_of(found), defaultdict(set)
     assert len(loads) == 8 and max(loads) < 1.06 * min(loads)
@@ -45,8 +47,12 @@ def test_odd_rows_are_measured_placed_and_written(spark, out):
 
 def test_communities_come_together_when_every_node_is_linked(spark):
     chance = random.Random(10)
-    links = [(n, n // 10 * 10 + (n + chance.randint(1, 9)) % 10) for n in range(1000) for _ in range(3)]
-    table = literal_frame(spark, [*links, (1, 1), (2, None), (3, -1)], "doc_id long, neighbour long")
+    links = [
+        (n, n // 10 * 10 + (n + chance.randint(1, 9)) % 10) for n in range(1000) for _ in range(3)
+    ]
+    table = literal_frame(
+        spark, [*links, (1, 1), (2, None), (3, -1)], "doc_id long, neighbour long"
+    )
     nodes = spark.range(1000).selectExpr("id AS doc_id", "10 + id % 3 AS size", "'old' AS shard")
     found = by_id(sharding.assign_shards(nodes, table, 4, slack=0.05, max_steps=6))
     loads = loads_of(found)
