@@ -37,7 +37,9 @@ def parse_day_first(column: ColumnOrName, strict: bool = False) -> Column:
 
 def day_first_spellings(day: dt.date) -> list[str]:
     """Every text that :func:`parse_day_first` reads as this day: at most four."""
-    return sorted({f"{day.day:0{d}}/{day.month:0{m}}/{day.year:04}" for d in (1, 2) for m in (1, 2)})
+    return sorted(
+        {f"{day.day:0{d}}/{day.month:0{m}}/{day.year:04}" for d in (1, 2) for m in (1, 2)}
+    )
 
 
 def duration_minutes(column: ColumnOrName, strict: bool = False) -> Column:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 def rises_and_falls(spans: DataFrame, start: str, stop: str, moment: str = "day") -> DataFrame:
     """Each span as a ``change`` of 1 at its start, and of -1 at its stop unless that is null."""
-    ends = f"inline(array(({start} AS at, 1 AS by), ({stop} AS at, -1 AS by))) AS ({moment}, change)"
-    return spans.selectExpr("*", ends).where(F.isnotnull(moment))
+    ends = f"array(({start} AS {moment}, 1 AS change), ({stop} AS {moment}, -1 AS change))"
+    return spans.selectExpr("*", f"inline({ends})").where(F.isnotnull(moment))
 
 
 def so_far(column: str, keys: Sequence[str]) -> Column:

@@ -64,7 +64,9 @@ def pair_with_agenda(
 ) -> DataFrame:
     """Each booking once per partner with its id, or once with nulls if it has none."""
     on = [*scope, "booking_id"]
-    return enrich(bookings, partners, on, row_id=["row_ord"], other_id=["agenda_row_ord"], **samples)
+    return enrich(
+        bookings, partners, on, row_id=["row_ord"], other_id=["agenda_row_ord"], **samples
+    )
 
 
 def appointment_rows(inputs: AppointmentInputs, labelled: bool = True) -> DataFrame:

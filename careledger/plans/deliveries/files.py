@@ -49,8 +49,9 @@ def parse_preferred(described: DataFrame) -> DataFrame:
     """
     workbooks, with_csv = described.where("format = 'xlsx'"), described.where("format = 'csv'")
     lone = workbooks.join(with_csv, ["folder", "report"], "left_anti").select("path")
-    chosen = Scratch(described.sparkSession, "chosen-paths").materialise(lone)
-    return parse_csv(described).unionByName(parse_workbooks(with_partner(workbooks, chosen, "path")))
+    paths = Scratch(described.sparkSession, "chosen-paths").materialise(lone)
+    chosen = with_partner(workbooks, paths, "path")
+    return parse_csv(described).unionByName(parse_workbooks(chosen))
 
 
 def unusable_reports(described: DataFrame, parsed: DataFrame, reports: Sequence[str]) -> DataFrame:

@@ -75,7 +75,9 @@ def publish_record_usage(
     for runs in pending_runs(published, job, nights, **options):
         rows = publishing.extract_runs(spark, job, source, runs).where(kind.isin(*RECORD_KINDS))
         by_kind = rows.withColumn("dataset", F.replace("dataset", F.lit(planned), kind))
-        both = [r._replace(dataset=r.dataset.replace(planned, k)) for r in runs for k in RECORD_KINDS]
+        both = [
+            r._replace(dataset=r.dataset.replace(planned, k)) for r in runs for k in RECORD_KINDS
+        ]
         publish_runs(published, cut_long_text(by_kind), both)
     return published
 

@@ -100,7 +100,7 @@ def obligations_yearly(spark: SparkSession, data_dir: str, year: int = 2026) ->
 def catalogue_night_run(
     spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2026, 3, 10)
 ) -> DataFrame:
-    """Run one night of every job descriptor, and return each job's outcome; raises if any failed."""
+    """Run one night of every job descriptor, and return the outcomes; raises if any failed."""
     descriptors = read_table(spark, data_dir, "extract_jobs")
     target = scratch_folder(spark, "night")
     extractor = catalogue.from_tables(_tables(spark, data_dir, SOURCE_DATES))

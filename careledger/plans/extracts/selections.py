@@ -17,7 +17,6 @@ from careledger.operators.joins import narrow_to
 from careledger.operators.sequences import last_per_key
 from careledger.plans.extracts.windows import Days, Run, rows_of_runs
 from careledger.plans.indicators.inpatient import READMISSION_DAYS, with_previous_stay
-from careledger.sources.extracts import within_days
 
 
 def current_issues(issues: DataFrame, date_column: str, runs: Sequence[Run]) -> DataFrame:

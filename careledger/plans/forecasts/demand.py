@@ -40,7 +40,8 @@ def forecast_days(bookings: DataFrame, first_day: dt.date, last_day: dt.date) ->
 
     alike = F.transform("open_weeks", lambda week: week + day % 7)
     history = F.transform(F.filter(alike, lambda number: number >= F.col("since")), booked_on)
-    middle = "slice(history, int(size(history) / 4) + 1, size(history) - 2 * int(size(history) / 4))"
+    quarter = "int(size(history) / 4)"
+    middle = f"slice(history, {quarter} + 1, size(history) - 2 * {quarter})"
     typical = "try_divide(aggregate(middle, 0D, (total, count) -> total + count), size(middle))"
     return (
         sites.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit((last_day - first_day).days))))

@@ -34,7 +34,7 @@ def bed_occupancy(stays: DataFrame, last_day: dt.date) -> DataFrame:
     )
     within_day = look_back(instants, [*keys, "day"], ["instant"], earlier=earlier_sum("change"))
     patients = distinct_changes(changes, keys, "patient_id", "patients")
-    # The night before's count holds for a while, unless something changes at the stroke of midnight.
+    # The night before's count holds for a while, unless something changes exactly at midnight.
     carried_over = "if(bool_or(instant = CAST(day AS timestamp_ntz)), NULL, 0)"
     daily = (
         append_by_name(within_day, patients, every_day(changes, keys, last_day))
@@ -83,7 +83,8 @@ def waiting_list(bookings: DataFrame, first_day: dt.date, last_day: dt.date) ->
         .agg(*[F.sum(name).alias(name) for name in levels], F.min("oldest_leaving").alias("oldest"))
     )
     # If anyone is waiting, so is the oldest of all the bookings that leave on a later day.
-    later = Window.partitionBy(*keys).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy(*keys).orderBy(F.desc("day"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     return (
         daily.withColumns({name: so_far(name, keys) for name in levels})
         .withColumn("oldest", F.min("oldest").over(later))

@@ -58,7 +58,8 @@ def expiry_risk(
     first. The units lost up to a lot are then the greatest surplus of stock over demand at any
     expiry so far, so two running aggregates replace a walk through the lots.
     """
-    rates = _issued(issues, first_day, last_day).groupBy(*_DRUG).agg(F.sum("consumed").alias("used"))
+    issued = _issued(issues, first_day, last_day)
+    rates = issued.groupBy(*_DRUG).agg(F.sum("consumed").alias("used"))
     columns = ["lot_id", *_DRUG, "expires_on", "on_hand"]
     lots = stock.where("on_hand > 0").select(*columns, "unit_cost")
     order = [F.isnull("expires_on"), "expires_on", "lot_id"]

@@ -93,7 +93,7 @@ def pharmacy_stock_cover(
 def pharmacy_expiry_risk(
     spark: SparkSession, data_dir: str, first_day: dt.date = FIRST_DAY, last_day: dt.date = LAST_DAY
 ) -> DataFrame:
-    """The units and value of each lot that will expire unused at the current rate of consumption."""
+    """The units and value of each lot that will expire unused at the current rate of use."""
     issues, stock = (read_table(spark, data_dir, n) for n in ("pharmacy_issues", "pharmacy_stock"))
     return pharmacy.expiry_risk(issues, stock, first_day, last_day)
 
@@ -101,7 +101,7 @@ def pharmacy_expiry_risk(
 def bed_occupancy_daily(
     spark: SparkSession, data_dir: str, last_day: dt.date = LAST_DAY
 ) -> DataFrame:
-    """The patients in bed per day, site and ward, with admissions, discharges and the day's peak."""
+    """The patients in bed per day, site and ward, with admissions, discharges and the peak."""
     return census.bed_occupancy(read_table(spark, data_dir, "discharges"), last_day)
 
 
@@ -114,7 +114,8 @@ def waiting_list_daily(
 
 def discharge_followup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every discharge with the patient's next attended appointment, and those missed meanwhile."""
-    return patients.follow_ups(*(read_table(spark, data_dir, n) for n in ("discharges", "bookings")))
+    stays, bookings = (read_table(spark, data_dir, name) for name in ("discharges", "bookings"))
+    return patients.follow_ups(stays, bookings)
 
 
 def obligations_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,7 +172,8 @@ days AS (
     SELECT place, unnest(generate_series(date_trunc('day', min(admitted_at)),
                                          TIMESTAMP '2026-03-31', INTERVAL 1 DAY)) AS midnight
     FROM stays GROUP BY place),
-instants AS (SELECT place, midnight AS instant FROM days UNION SELECT place, admitted_at FROM stays),
+instants AS (
+    SELECT place, midnight AS instant FROM days UNION SELECT place, admitted_at FROM stays),
 peaks AS (
     SELECT place, date_trunc('day', instant) AS midnight, max(in_bed) AS peak
     FROM (SELECT i.place, instant, count(admitted_at) AS in_bed
@@ -181,7 +182,8 @@ peaks AS (
           GROUP BY ALL)
     GROUP BY ALL),
 flagged AS (
-    SELECT *, midnight + INTERVAL 1 DAY AS next, admitted_at < next AND discharged_at >= next AS stays_on
+    SELECT *, midnight + INTERVAL 1 DAY AS next,
+           admitted_at < next AND discharged_at >= next AS stays_on
     FROM days JOIN peaks USING (place, midnight) JOIN stays USING (place))
 SELECT CAST(midnight AS DATE) AS census_date, place[1] AS site, place[2] AS ward,
        count(*) FILTER (admitted_at >= midnight AND admitted_at < next) AS admissions,
@@ -201,7 +203,8 @@ WHERE status IS DISTINCT FROM 'Cancelada' GROUP BY ALL"""
 
 DISCHARGE_FOLLOWUP = f"""
 WITH stays AS (
-    SELECT stay_id, nullif(site, '') AS site, patient_id, CAST(discharged_at AS DATE) AS discharged_on
+    SELECT stay_id, nullif(site, '') AS site, patient_id,
+           CAST(discharged_at AS DATE) AS discharged_on
     FROM discharges WHERE discharged_at IS NOT NULL),
 later AS (
     SELECT stay_id, b.* FROM stays JOIN ({DATED_BOOKINGS}) b USING (patient_id)

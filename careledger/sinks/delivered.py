@@ -20,8 +20,8 @@ def deliver(rows: DataFrame, folder: FixedNames, file_name: str) -> None:
         if file_name.endswith(".csv"):
             written = csv_files.write_files(keyed, _KEY, drafts.folder)
         else:
-            pieces = workbooks.WorkbookDatasets(folder.spark, drafts.folder, _KEY).write(keyed, ["draft"])
-            written = [f"{drafts.folder}/{piece.path}" for piece in pieces]
+            sheets = workbooks.WorkbookDatasets(folder.spark, drafts.folder, _KEY)
+            written = [f"{sheets.root}/{piece.path}" for piece in sheets.write(keyed, ["draft"])]
         folder.place(file_name, written)
 
 

@@ -41,7 +41,9 @@ class VersionedTable:
     def _superseded(self) -> DataFrame:
         versions = F.sort_array(F.collect_set("version")).alias("versions")
         by_key = self.log.read(["index"]).groupBy(self.key).agg(versions)
-        return by_key.selectExpr(self.key, "explode(slice(versions, 1, size(versions) - 1)) version")
+        return by_key.selectExpr(
+            self.key, "explode(slice(versions, 1, size(versions) - 1)) version"
+        )
 
     def _current(self, rows: DataFrame) -> DataFrame:
         entry = F.struct(self.key, "version").alias("_entry")

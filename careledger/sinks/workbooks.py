@@ -155,7 +155,7 @@ class _Files:
     def write_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         attempt = TaskContext.get().taskAttemptId()
         named_rows = itertools.chain.from_iterable(
-            zip(*batch.select([0, 1]).to_pydict().values(), row_markup(batch.columns[2:], self.kinds))
+            zip(batch[0].tolist(), batch[1].tolist(), row_markup(batch.columns[2:], self.kinds))
             for batch in batches
         )
         for (name, part), group in itertools.groupby(named_rows, itemgetter(0, 1)):

@@ -63,7 +63,9 @@ class DatabaseTable:
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole table. Spark adds any later filter to each connection's statement."""
         whole = self._scan(spark)
-        numbered = (field.name for field in whole.schema if isinstance(field.dataType, IntegralType))
+        numbered = (
+            field.name for field in whole.schema if isinstance(field.dataType, IntegralType)
+        )
         name = self.split_column or next(numbered, None)
         if name is None:
             return whole
@@ -83,7 +85,9 @@ class DatabaseTable:
 
     def _scan(self, spark: SparkSession, *ranges, predicates: list[str] | None = None) -> DataFrame:
         url, properties = self.database.url, self.database.properties
-        return spark.read.jdbc(url, self.table, *ranges, predicates=predicates, properties=properties)
+        return spark.read.jdbc(
+            url, self.table, *ranges, predicates=predicates, properties=properties
+        )
 
 
 def window_slices(
@@ -103,7 +107,9 @@ def window_slices(
         return [f"{name} >= {a} AND {name} < {b}" for a, b in pairwise(edges)] or ["1 = 0"]
     start, span = dt.datetime.combine(first_day, dt.time()), last_day - first_day + ONE_DAY
     moments = [(start + span * step / count).isoformat(" ", "seconds") for step in range(count)]
-    edges = sorted({f"{{d '{m[:10]}'}}" if kind == DateType() else f"{{ts '{m}'}}" for m in moments})
+    edges = sorted(
+        {f"{{d '{m[:10]}'}}" if kind == DateType() else f"{{ts '{m}'}}" for m in moments}
+    )
     # The outer slices are open, and so lose nothing if the database keeps another time zone.
     lower = [f"{name} IS NOT NULL", *(f"{name} >= {edge}" for edge in edges[1:])]
     upper = [*(f" AND {name} < {edge}" for edge in edges[1:]), ""]

@@ -59,7 +59,8 @@ def first_sheet(source: BinaryIO) -> Iterator[list[str | None]]:
                     if kind == "s":
                         value = shared[int(value)]
                     elif kind in ("n", "d"):
-                        value = _as_shown(value, kind == "d", formats.get(cell.get("s", "0")), from_1904)
+                        style = formats.get(cell.get("s", "0"))
+                        value = _as_shown(value, kind == "d", style, from_1904)
                 letters = cell.get("r", "").rstrip("0123456789")
                 if not letters or (index := column_index(letters)) == len(cells):
                     cells.append(value)

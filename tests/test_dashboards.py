@@ -13,7 +13,8 @@ from tests.files import csv_rows, sheet_rows
 from tests.support import settings, stored_rows
 
 MARCH = [dt.date(2026, 3, 1), dt.date(2026, 3, 2)]
-DESCRIPTOR = "job_id long, name string, source string, format string, cut_text boolean, transform string"
+DESCRIPTOR = """job_id long, name string, source string, format string, cut_text boolean,
+                transform string"""
 TRANSFORMS = {
     "first": lambda rows: rows.where("n = 0").select("n"),
     "none": lambda rows: rows.where("false"),

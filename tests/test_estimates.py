@@ -104,7 +104,9 @@ def test_forecast_beats_each_sites_mean(spark, data_root, scale, ratio):
 def test_a_new_site_is_forecast_from_its_own_days_alone(spark):
     days = {"opened": range(8, 29), "days_old": range(26, 29), "mistyped": range(8, 29)}
     rows = [{"site": site, "appt_date": f"{day}/2/2026"} for site in days for day in days[site]]
-    bookings = table(spark, "bookings", rows * 100 + [{"site": "mistyped", "appt_date": "1/1/2000"}])
+    bookings = table(
+        spark, "bookings", rows * 100 + [{"site": "mistyped", "appt_date": "1/1/2000"}]
+    )
     forecast = demand.forecast_days(bookings, CUT_OFF, CUT_OFF.replace(day=31))
     assert values(forecast, "forecast") == [100] * 93
 

@@ -223,7 +223,9 @@ def test_far_offsets_resolve_and_an_open_ended_job_extracts(spark, tiny, out):
     sources = {name: read_table(spark, tiny, name) for name in ("bookings", "discharges")}
     record = catalogue.run_catalogue(descriptors, catalogue.from_tables(sources), out, NIGHT)
     month, onwards, ever = values(record.orderBy("job_id"), "row_count")
-    assert 0 < month < onwards and ever == sources["discharges"].dropna(subset="discharged_at").count()
+    assert 0 < month < onwards and ever == sources["discharges"].dropna(
+        subset="discharged_at"
+    ).count()
 
 
 def test_reports_without_row_numbers_give_the_same_summary(spark, tiny, out):

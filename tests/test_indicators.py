@@ -100,7 +100,9 @@ def test_access_counts_each_agenda_match_and_keeps_the_unmatched(spark):
     )
     agenda = rows_of(spark, "agenda", "booking_id", *zip("1112"), locality_name="L")
     assert bag(patients.access_by_locality(booked, agenda)) == Counter(
-        [("202602", "L", None, 4, 1, 3, 1, 0.25, 4.0), ("202602", None, None, 1, 1, 0, 0, None, None)]
+        [("202602", "L", None, 4, 1, 3, 1, 0.25, 4.0), (
+            "202602", None, None, 1, 1, 0, 0, None, None
+        )]
     )
 
 
@@ -113,7 +115,9 @@ def test_a_readmission_comes_within_exactly_360_hours(spark):
         spark, "inpatient_consults", "consult_id answered_at", (1, at(1, 9)), (1, at(1, 9)),
         (2, at(1, 5)), stay_id=1, requested_at=at(1, 6),
     )
-    assert inpatient.monthly_figures(stays, consults).collect() == [("202602", "S", 4, 2.0, 1, 2, 3.0)]
+    assert inpatient.monthly_figures(stays, consults).collect() == [
+        ("202602", "S", 4, 2.0, 1, 2, 3.0)
+    ]
 
 
 def drug_issues(spark):
@@ -137,7 +141,9 @@ def test_cover_counts_current_revisions_and_unexpired_lots(spark):
 
 def test_lots_meet_demand_in_order_of_expiry(spark):
     # Two units a day: the second lot supplies 2, the third all its 3, and the fourth 20 - 5.
-    stock = lots(spark, (day(31, 3), 7), (day(1, 4), 6), (day(10, 4), 3), (day(10, 4), 30), (None, 4))
+    stock = lots(
+        spark, (day(31, 3), 7), (day(1, 4), 6), (day(10, 4), 3), (day(10, 4), 30), (None, 4)
+    )
     risk = pharmacy.expiry_risk(drug_issues(spark), stock, *SEASON).orderBy("lot_id")
     assert [row[-2:] for row in risk.collect()] == [(n, Decimal(n) / 10) for n in (7, 4, 0, 15, 0)]
 
@@ -145,19 +151,27 @@ def test_lots_meet_demand_in_order_of_expiry(spark):
 def late_forms(spark):
     """Written on the last of January, and recorded around local midnight 1 and 15 days later."""
     recorded = [at(1, 5, -1), at(1, 5), at(15, 5, -1), at(15, 5)]
-    forms = rows_of(spark, "record_usage", "recorded_at", *zip(recorded), written_at=at(31, month=1))
+    forms = rows_of(
+        spark, "record_usage", "recorded_at", *zip(recorded), written_at=at(31, month=1)
+    )
     return {"record_usage": forms}
 
 
 def test_lateness_is_counted_in_local_days_after_the_month(spark):
-    assert audits.missed_rows(late_forms(spark)).collect() == [("record_usage", "202601", 4, 3, 1, 15)]
+    assert audits.missed_rows(late_forms(spark)).collect() == [
+        ("record_usage", "202601", 4, 3, 1, 15)
+    ]
 
 
 def test_a_run_sees_the_rows_recorded_before_its_night(spark):
     january = day(1, 1), day(31, 1)
     runs = [(1, day(1), *january), (1, day(15), *january), (2, day(1), *reversed(january))]
-    plan = literal_frame(spark, runs, "job_id long, run_date date, window_start date, window_end date")
-    volumes = audits.extract_volumes(plan.selectExpr("*", "'record_usage' source"), late_forms(spark))
+    plan = literal_frame(
+        spark, runs, "job_id long, run_date date, window_start date, window_end date"
+    )
+    volumes = audits.extract_volumes(
+        plan.selectExpr("*", "'record_usage' source"), late_forms(spark)
+    )
     assert sorted(volumes.collect()) == [(1, day(1), 1, 3), (1, day(15), 3, 1), (2, day(1), 0, 0)]
 
 
@@ -169,7 +183,8 @@ def test_the_cut_spares_exactly_a_thousand_code_points(spark):
 def test_a_bed_freed_at_midnight_or_at_an_admission_is_not_counted_twice(spark):
     stays = rows_of(
         spark, "discharges", "patient_id admitted_at discharged_at", ("P", at(1, 8), at(2)),
-        ("P", at(1, 9), at(2, 9)), ("Q", at(2, 9), at(2, 10)), ("Q", at(4), None), ("R", at(3), at(3)),
+        ("P", at(1, 9), at(2, 9)), ("Q", at(2, 9), at(2, 10)), ("Q", at(4), None),
+        ("R", at(3), at(3)),
     )
     days = census.bed_occupancy(stays, day(5)).orderBy("census_date")
     assert [row[3:] for row in days.collect()] == [
@@ -184,16 +199,24 @@ def test_a_booking_waits_until_the_day_before_its_appointment(spark):
         ("2/2/2026", "2/2/2026", None), patient_id="P",
     )
     days = census.waiting_list(booked, day(1), day(3)).orderBy("list_date")
-    assert [row[3:] for row in days.collect()] == [(1, 1, 10.0, 10), (2, 1, 5.5, 11), (1, 1, 1.0, 1)]
+    assert [row[3:] for row in days.collect()] == [
+        (1, 1, 10.0, 10), (2, 1, 5.5, 11), (1, 1, 1.0, 1)
+    ]
 
 
 def test_a_follow_up_and_its_no_shows_lie_strictly_between_the_days(spark):
-    visits = [(1, "ATENDIDA"), (1, "INCUMPLIDA"), (2, "INCUMPLIDA"), (5, "INCUMPLIDA"), (5, "ATENDIDA")]
+    visits = [
+        (1, "ATENDIDA"), (1, "INCUMPLIDA"), (2, "INCUMPLIDA"), (5, "INCUMPLIDA"), (5, "ATENDIDA")
+    ]
     visits += [(5, "ATENDIDA"), (9, "INCUMPLIDA"), (9, "INCUMPLIDA")]
     dated = [(f"{number}/2/2026", status) for number, status in visits]
-    stays = rows_of(spark, "discharges", "discharged_at", [at(1, 9)], [at(5)], [None], patient_id="P")
+    stays = rows_of(
+        spark, "discharges", "discharged_at", [at(1, 9)], [at(5)], [None], patient_id="P"
+    )
     linked = patients.follow_ups(stays, bookings(spark, "appt_date status", *dated, patient_id="P"))
-    assert [row[3:] for row in linked.orderBy("stay_id").collect()] == [(5, "M", 4, 1), (None, None, None, 2)]
+    assert [row[3:] for row in linked.orderBy("stay_id").collect()] == [
+        (5, "M", 4, 1), (None, None, None, 2)
+    ]
 
 
 def test_an_obligation_adds_its_parts_but_not_its_copies(spark):
@@ -202,7 +225,9 @@ def test_an_obligation_adds_its_parts_but_not_its_copies(spark):
         spark, "obligations", "obligation_id commitment_id amount contractor", (1, 1, ten, "b"),
         (1, 1, ten, "Z"), (1, 2, ten, None), (2, 2, Decimal(-3), "b"), (2, None, None, "b"),
     )
-    assert contracts.obligation_totals(obligations).collect() == [(None, None, "Z", 2, 2, 1, 20, -3, 17)]
+    assert contracts.obligation_totals(obligations).collect() == [
+        (None, None, "Z", 2, 2, 1, 20, -3, 17)
+    ]
 
 
 def test_an_id_is_listed_with_its_first_disagreement(spark):
@@ -213,6 +238,7 @@ def test_an_id_is_listed_with_its_first_disagreement(spark):
         ("5", "1/2/2026", None), ("6", "01/02/2026", "atendida"), ("7", None, None), ("", *same),
     )
     assert sorted(quality.reconcile_ids(booked, agenda).collect()) == [
-        ("1", 1, 0, "missing_in_agenda"), ("2", 0, 1, "missing_in_bookings"), ("3", 1, 2, "repeated"),
+        ("1", 1, 0, "missing_in_agenda"), ("2", 0, 1, "missing_in_bookings"),
+        ("3", 1, 2, "repeated"),
         ("4", 1, 1, "date_differs"), ("5", 1, 1, "status_differs"),
     ]

@@ -179,7 +179,8 @@ def test_crosstab_fills_cells_and_keeps_awkward_categories_apart(spark):
     with settings(spark, {"spark.sql.pivotMaxValues": 2}):
         assert [wide.columns for wide in sums.wide_tables()] == [["k", "A", "K_"], ["k", "a"]]
         assert {row[:2]: row[2] for row in sums.long("v").collect()} == {
-            ("g", "A"): 5, ("g", "K"): 0, ("g", "a"): 1, ("h", "A"): 0, ("h", "K"): 0, ("h", "a"): 0,
+            ("g", "A"): 5, ("g", "K"): 0, ("g", "a"): 1, ("h", "A"): 0, ("h", "K"): 0,
+            ("h", "a"): 0,
         }
 
 

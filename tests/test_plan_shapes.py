@@ -38,7 +38,9 @@ def test_a_window_filter_reaches_the_scan(spark, tiny):
 
 
 def test_one_night_of_a_text_date_reaches_the_scan(spark, tiny):
-    plan = physical_plan(extracts.window_extract(spark, tiny, "agenda", Days.of(dt.date(2026, 2, 1))))
+    plan = physical_plan(
+        extracts.window_extract(spark, tiny, "agenda", Days.of(dt.date(2026, 2, 1)))
+    )
     assert "PushedFilters: [In(appt_date, [01/02/2026,01/2/2026,1/02/2026,1/2/2026])]" in plan
 
 
@@ -53,7 +55,9 @@ def test_a_database_is_asked_for_years_as_numbers_and_for_text_dates_by_spelling
 
 def test_whole_issues_are_read_only_for_the_window(spark, tiny):
     runs = plan_runs(spark, CONSUMPTION, Days(dt.date(2026, 2, 1), dt.date(2026, 2, 2)))
-    plan = physical_plan(current_issues(read_table(spark, tiny, "pharmacy_issues"), "issued_at", runs))
+    plan = physical_plan(
+        current_issues(read_table(spark, tiny, "pharmacy_issues"), "issued_at", runs)
+    )
     assert plan.count("FileScan") == 2
     assert "ReadSchema: struct<issue_id:bigint,revision:int,recorded_at:timestamp_ntz>" in plan
     assert re.search(r"PushedFilters: .*LessThan\(issued_at.*LessThanOrEqual\(recorded_at", plan)
