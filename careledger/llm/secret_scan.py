@@ -59,15 +59,15 @@ def find_secrets(
     A null or empty text has no spans. Rows that share an id are one document, rows without an id
     are left out, other columns are ignored and an empty table gives no rows (see ``corpus``).
     """
-    scratch, texts = Scratch(docs.sparkSession, "secrets"), corpus.texts_of(docs)
-    all_rules = [*rules, _any_token(min_token_length)]
-    found = scratch.materialise(_locate(use_all_cores(texts), all_rules))
-    secrets = found.where(F.col("kind") != RANDOM).unionByName(
-        randomness.not_rejected(found, false_discovery_rate)
-    )
+    texts, all_rules = corpus.texts_of(docs), [*rules, _any_token(min_token_length)]
     span = F.struct("start", "rule", "end", "kind", "encoding", "p_value")
     spans = F.transform(F.sort_array(F.collect_list(span)), lambda one: one.dropFields("rule"))
-    by_doc = scratch.materialise(secrets.groupBy("doc_id").agg(spans.alias("spans")))
+    with Scratch(docs.sparkSession, "secret-scan") as work:
+        found = work.materialise(_locate(use_all_cores(texts), all_rules))
+        random = randomness.not_rejected(found, false_discovery_rate)
+        secrets = found.where(F.col("kind") != RANDOM).unionByName(random)
+        by_doc = secrets.groupBy("doc_id").agg(spans.alias("spans"))
+        by_doc = Scratch(docs.sparkSession, "secrets").materialise(by_doc)
     every_doc = corpus.with_findings(texts.select("doc_id"), by_doc)
     return every_doc.withColumn("spans", F.coalesce("spans", F.array()))
 

@@ -58,34 +58,28 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    scratch, sized = Scratch(nodes.sparkSession, "sharding"), nodes.select("doc_id", "size")
     links = links.select("doc_id", "neighbour").where("doc_id != neighbour")
-    edges = scratch.materialise(links.union(links.select("neighbour", "doc_id")).distinct())
-    linked = edges.select("doc_id").distinct().withColumn("linked", F.lit(True))
-    sized = scratch.materialise(sized.join(linked, "doc_id", "left"))
-    total, mean = sized.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.avg("size"))).first()
-
-    labels = scratch.materialise(_level(sized.where("linked"), [0] * shards))
-    for step in range(max_steps):
-        room = [int(total / shards * (1 + slack)) - load for load in _loads(labels, shards)]
-        wishes = scratch.materialise(_wishes(labels, edges, room, step))
-        if wishes.isEmpty():
-            break
-        movers = scratch.materialise(_unopposed(wishes, edges))
-        moves = scratch.materialise(_admitted(movers, room))
-        if moves.isEmpty():
-            break
-        moved = enrich(labels, moves, ["doc_id"], row_id=["doc_id"])
-        labels = scratch.materialise(
-            moved.select("doc_id", "size", F.coalesce("target", "shard").alias("shard"))
-        )
-
-    # Small documents come last, to even out what the large ones leave.
-    for batch in (F.col("size") > mean, F.col("size") <= mean):
-        filler = _level(sized.where(F.isnull("linked") & batch), _loads(labels, shards))
-        labels = labels.union(scratch.materialise(filler))
-    numbered = _in_line(labels, "slot", F.lit(1), shards, keys=["shard"])
-    return nodes.drop("shard", "slot").join(numbered.select("doc_id", "shard", "slot"), "doc_id")
+    with Scratch(nodes.sparkSession, "sharding") as work:
+        edges = work.materialise(links.union(links.select("neighbour", "doc_id")).distinct())
+        linked = edges.select("doc_id").distinct().withColumn("linked", F.lit(True))
+        sized = work.materialise(nodes.select("doc_id", "size").join(linked, "doc_id", "left"))
+        total, mean = sized.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.avg("size"))).first()
+
+        labels = work.materialise(_level(sized.where("linked"), [0] * shards))
+        capacity = int(total / shards * (1 + slack))
+        for step in range(max_steps):
+            room = [capacity - load for load in _loads(labels, shards)]
+            if (moved := _propagate(labels, edges, room, step, work)) is None:
+                break
+            labels = moved
+
+        # Small documents come last, to even out what the large ones leave.
+        for batch in (F.col("size") > mean, F.col("size") <= mean):
+            filler = _level(sized.where(F.isnull("linked") & batch), _loads(labels, shards))
+            labels = labels.union(work.materialise(filler))
+        numbered = _in_line(labels, "slot", F.lit(1), shards, keys=["shard"])
+        placed = nodes.drop("shard", "slot").join(numbered.drop("size", "stripe"), "doc_id")
+        return Scratch(nodes.sparkSession, "shards").materialise(placed)
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, location: str) -> None:
@@ -123,6 +117,20 @@ def _level(nodes: DataFrame, loads: Sequence[int]) -> DataFrame:
     return queued.select("doc_id", "size", shard.alias("shard"))
 
 
+def _propagate(
+    labels: DataFrame, edges: DataFrame, room: Sequence[int], step: int, work: Scratch
+) -> DataFrame | None:
+    """The labels after one step, or None if nothing can move."""
+    wishes = work.materialise(_wishes(labels, edges, room, step))
+    if wishes.isEmpty():
+        return None
+    moves = work.materialise(_admitted(work.materialise(_unopposed(wishes, edges)), room))
+    if moves.isEmpty():
+        return None
+    moved = enrich(labels, moves, ["doc_id"], row_id=["doc_id"])
+    return work.materialise(moved.selectExpr("doc_id", "size", "coalesce(target, shard) AS shard"))
+
+
 def _wishes(labels: DataFrame, edges: DataFrame, room: Sequence[int], step: int) -> DataFrame:
     """The nodes with more neighbours in another shard than in their own, and that ``target``."""
     theirs = labels.selectExpr("doc_id AS neighbour", "shard AS target")
