@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.llm import language, packing, secret_scan, sharding, tokens
+from careledger.llm import chat, language, packing, secret_scan, sharding, tokens
 from careledger.llm.corpus import read_table
 from careledger.llm.decontamination import find_contamination
 from careledger.llm.exact_dedup import mark_copies
@@ -23,6 +23,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+def chat_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations whose turns are in order, as text segments with loss flags."""
+    return chat.well_ordered(chat.format_segments(read_table(spark, data_dir, "conversations")))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of known shapes."""
 
@@ -43,10 +48,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    path = tokens.tokenizer_file(TOKENIZER, tokenizer_dir)
+    return tokens.token_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents lies among the sequences, with a checksum of its ids."""
-    path = tokens.tokenizer_file(TOKENIZER, tokenizer_dir)
-    pieces = tokens.token_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    pieces = _pieces(docs, tokenizer_dir)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -55,6 +64,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(_documents(spark, data_dir))
 
 
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The sequences themselves: their ids, and where each document lies in them."""
+    pieces = _pieces(_documents(spark, data_dir), tokenizer_dir)
+    return packing.assemble(packing.pack(pieces, SEQUENCE_TOKENS))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot. Shards hold equal bytes, and equal texts stay together."""
     nodes = sharding.measure(_documents(spark, data_dir), text_crc32=F.crc32("text"))

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from careledger.llm import queries, sql, tokens
+from careledger.llm.__main__ import main
 from careledger.session import literal_frame
 from tests.llm.corpora import ODD_ROWS, by_id, documents, prose
 from tests.llm.test_secret_scan import known_spans
@@ -48,6 +49,11 @@ def test_secret_spans_list_the_known_shapes(spark, small):
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(known)
 
 
+def test_the_command_line_writes_a_result(spark, tiny, out):
+    main(["chat_segments", "--data", tiny, "--output", out])
+    assert spark.read.parquet(out).count() == 3 * len(stored_rows(tiny, "conversations"))
+
+
 def test_the_pipeline_packs_the_ids_of_the_documents_that_it_keeps(spark, tiny):
     known = {doc["doc_id"]: doc["text"] for doc in stored_rows(tiny, "documents")}
     tokenizer = Tokenizer.from_file(tokens.tokenizer_file(queries.TOKENIZER))

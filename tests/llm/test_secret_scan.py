@@ -36,7 +36,8 @@ def drawn(chance, encoding, length):
 
 def test_known_shapes_equal_a_plain_search(spark):
     chance = random.Random(6)
-    parts = ["token", "API_KEY", "Paſſwd", "=", ": ", '"', " ", "😀", "\n", "AKIA", "ABCDEFGH", "0a1b2c3d4e5f"]
+    parts = ["token", "API_KEY", "Paſſwd", "=", ": ", '"', " ", "😀", "\n"]
+    parts += ["AKIA", "ABCDEFGH", "0a1b2c3d4e5f"]
     rows = [(n, "".join(chance.choices(parts, k=120))) for n in range(60)]
     rows += [
         (60, "token=token:abcdefg"), (61, "secret=" + "ab" * 12), (62, "é passwd:123456" * 3000)
