@@ -34,8 +34,15 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     carried along, but replaced if they are named like the results. Equal sizes are ranked by a hash
     of the id, and an empty table gives no rows.
     """
-    spark, scratch = pieces.sparkSession, Scratch(pieces.sparkSession, "packing")
-    pieces = scratch.materialise(pieces.drop("sequence_id", "offset"))
+    spark = pieces.sparkSession
+    with Scratch(spark, "packing") as work:
+        pieces = work.materialise(pieces.drop("sequence_id", "offset"))
+        packed = pieces.join(_places(pieces, capacity, work), ["doc_id", "piece"])
+        return Scratch(spark, "packed").materialise(packed)
+
+
+def _places(pieces: DataFrame, capacity: int, work: Scratch) -> DataFrame:
+    """Run steps until no piece waits. Each is stored, so a lost executor costs only that step."""
     state = pieces.selectExpr(
         "doc_id", "piece", "length AS size", "bigint(NULL) AS sequence_id", "0L AS offset"
     )
@@ -45,14 +52,14 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         state = state.where(f"NOT ({_PLACED})").drop("offset")
         waiting, gaps = _counts_by_size(state, capacity)
         if not waiting.any():
-            return pieces.join(reduce(DataFrame.unionByName, placed), ["doc_id", "piece"])
+            return reduce(DataFrame.unionByName, placed)
         needed = sequences_needed(waiting, gaps)
-        fresh = spark.range(opened, opened + needed).select(
+        fresh = pieces.sparkSession.range(opened, opened + needed).select(
             F.col("id").alias("sequence_id"), F.lit(capacity).alias("size")
         )
         opened, gaps[capacity] = opened + needed, gaps[capacity] + needed
         events = _events(state.unionByName(fresh, allowMissingColumns=True), waiting, gaps)
-        state = scratch.materialise(_fill_gaps(_match(events), capacity))
+        state = work.materialise(_fill_gaps(_match(events), capacity))
 
 
 def assemble(packed: DataFrame) -> DataFrame:
