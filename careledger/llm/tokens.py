@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from itertools import batched, chain
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -14,11 +13,17 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from careledger.llm import corpus
-from careledger.llm.batches import lists, slices, spread
+from careledger.llm.batches import slices, spread
 from careledger.operators.skew import use_all_cores
 
-_MAX_KNOWN_WORDS = 2_000_000
-_WORDS_PER_CALL = 256
+_IDS = pa.list_(pa.uint32())
+_MAX_KNOWN_WORDS = 1_000_000
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PUNCTUATION = r'!"#$%&()*+,./:;?'
+# Everything that the shortcuts assume about a tokenizer shows in this text.
+_PROBE = " The cat,\n sat.\t\r\nOn  1 2\x0bmats\x0c! " + " ".join(
+    f"{letter} A{letter}b{letter}{mark}{mark}" for letter, mark in zip(_LETTERS, _PUNCTUATION * 8)
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -27,51 +32,76 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """A tokenizer that, if it drops white space, encodes each distinct word only once."""
+    """A tokenizer that encodes each distinct word only once, if that gives the same ids.
+
+    It does for tokenizers that drop white space and case, and that split letters from punctuation.
+    Any other fails the probe, and is given whole texts.
+    """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        probe = " The cat,\n sat.\t\r\nOn  1 2\x0bmats\x0c! "
-        self._by_word = self._ids(probe) == [*chain(*map(self._ids, probe.split()))]
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one after the other, and the offsets between the texts."""
-        if not self._by_word:
-            ids = pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.uint32()))
-            return ids.flatten().to_numpy(), ids.offsets.to_numpy()
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.flatten().dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self.by_word = False
+        if tokenizer.normalizer is not None and tokenizer.pre_tokenizer is not None:
+            self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
+            found = _word_by_word(pa.array([_PROBE]), self._simplified)
+            self.by_word = found.to_pylist() == [self._ids(_PROBE)]
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        if self.by_word:
+            return _word_by_word(texts.cast(pa.string()), self._simplified)
+        return pa.array(map(self._ids, texts.to_pylist()), _IDS)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalised = self._tokenizer.normalizer.normalize_str(letter)
+        parts = self._tokenizer.pre_tokenizer.pre_tokenize_str(normalised)
+        return "".join(part for part, _ in parts)
+
+    def _simplified(self, words: pa.Array) -> pa.ListArray:
+        """Encode "Word," as "word" and ",", which leaves a third fewer distinct words."""
+        shape = f"^([{_LETTERS}]+)([{_PUNCTUATION}]*)$"
+        apart = pc.ascii_lower(pc.replace_substring_regex(words, f"[{_PUNCTUATION}]+$", r" \0"))
+        simplified = pc.if_else(pc.match_substring_regex(words, shape), apart, words)
+        return _word_by_word(simplified, self._remembered)
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
+    def _remembered(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > _MAX_KNOWN_WORDS:
-            self._forget()
+            self._words, self._word_ids = self._words[:0], self._word_ids[:0]
         # The few words asked for are hashed, and the many known ones only probe them.
         asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        learnt = map(self._encode_words, batched(new.to_pylist(), _WORDS_PER_CALL))
         self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, *learnt])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_new(new)])
         return self._word_ids.take(places)
 
-    def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
-        encoded = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
-        token_ends = [end for _, end in encoded.offsets]
-        owner = np.searchsorted(np.cumsum([len(word) + 1 for word in words]), token_ends)
-        return lists(np.array(encoded.ids, np.uint32), np.bincount(owner, minlength=len(words)))
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        """A word of plain letters needs no splitting, so it goes straight to the model."""
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        are_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+$")
+        for word, is_plain in zip(*(a.to_numpy(zero_copy_only=False) for a in (words, are_plain))):
+            if is_plain:
+                ids += [token.id for token in tokenize(word.translate(self._spelling))]
+            else:
+                ids += self._ids(word)
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(ends, pa.array(ids, pa.uint32()))
+
+
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each text, given a way to encode the distinct words of them all."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    ids = encode(words.dictionary).take(words.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int) -> DataFrame:
@@ -81,15 +111,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
     32-bit numbers). A null or empty text is one piece that holds only ``end_id``. Other odd rows
     follow the rules in ``corpus``. Only the submitting machine needs the tokenizer's file.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    context = docs.sparkSession.sparkContext
+    definition = context.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker keeps its copy of a broadcast between tasks, and so the words that it has seen.
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder = Encoder(definition.value)
         for batch in slices(batches, 8 << 20):
-            ids, bounds = shared.value["encoder"].encode(batch["text"])
+            encoded = encoder.encode(batch["text"])
+            ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
             ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
             doc, piece = spread(-(-sizes // max_length))
             lengths = np.minimum(sizes[doc] - piece * max_length, max_length)

@@ -16,7 +16,10 @@ from careledger.llm.queries import TOKENIZER
 from careledger.session import literal_frame
 from tests.llm.corpora import ODD_ROWS, documents, prose, texts
 
-FRAGMENTS = [*" \t\n\x0b\x1c\x85\u00a0\u0301\u0323aeİΣß'.,7😀漢\u1100\u1161", "'s", "The", "<|endoftext|>"]
+FRAGMENTS = [
+    *"   \t\n\x0b\x1c\x85\u00a0\u0301\u030c\u0323aeJÉµªİΣß'.,$7😀漢\u1100\u1161",
+    "'s", "The", "<|endoftext|>", "<|ENDOFTEXT|>",
+]
 
 
 @functools.cache
@@ -27,17 +30,21 @@ def encoders(name):
 
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 @settings(deadline=None, max_examples=300, database=None)
-@given(strategies.lists(strategies.lists(strategies.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+@given(
+    strategies.lists(strategies.lists(strategies.sampled_from(FRAGMENTS)).map("".join), min_size=1)
+)
 def test_remembering_words_changes_no_id(name, some_texts):
     tokenizer, encoder = encoders(name)
-    ids, bounds = encoder.encode(pa.array(some_texts))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in some_texts]
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+    assert encoder.by_word == (name == TOKENIZER)
+    assert encoder.encode(pa.array(some_texts)).to_pylist() == expected
 
 
 def test_sequences_give_back_every_document(spark):
     rows, capacity = [*((n, prose(n, n * 9)) for n in range(40)), (50, "a " * 511), *ODD_ROWS], 512
-    pieces = tokens.token_pieces(documents(spark, rows), tokens.tokenizer_file(TOKENIZER), capacity, 1)
+    pieces = tokens.token_pieces(
+        documents(spark, rows), tokens.tokenizer_file(TOKENIZER), capacity, 1
+    )
     found = defaultdict(dict)
     for sequence in packing.assemble(packing.pack(pieces, capacity)).collect():
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
