@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from careledger.operators.pivots import group_count
 from careledger.plans.appointments.inputs import clean_report, parse_dates
 
+_CLOSED_AFTER_DAYS = 91
+
 
 def forecast_days(bookings: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """A ``forecast`` for every day and every site known before the first, beside the ``actual``.
 
     A day's forecast is the mean of the middle half of that weekday's counts, over the site's whole
     history. That follows the weekly rhythm and ignores holidays and one-off peaks. Days before a
-    site's first and weeks without any of its bookings are times when it was closed, not zeros. A
-    weekday that a new site has not seen yet gets the site's mean day.
+    site's first are not zeros, nor is a gap of over a quarter between two of its bookings, such as
+    follows a mistyped year. A weekday that a new site has not seen yet gets the site's mean day.
     """
     dated = parse_dates(clean_report(bookings, ["site", "appt_date"]), "appt_date")
     day, is_past = F.col("day"), F.col("day") < 0
@@ -28,11 +30,12 @@ def forecast_days(bookings: DataFrame, first_day: dt.date, last_day: dt.date) ->
         .groupBy("site")
         .agg(
             F.map_from_entries(F.collect_list(F.struct(day, "booked"))).alias("counts"),
-            F.collect_set(F.when(is_past, day - F.pmod(day, 7))).alias("open_weeks"),
+            F.sort_array(F.collect_set(F.when(is_past, day - F.pmod(day, 7)))).alias("busy_weeks"),
             F.sum(F.when(is_past, F.col("booked"))).alias("total"),
             F.min(day).alias("since"),
         )
         .where("since < 0")
+        .withColumn("open_weeks", _with_quiet_weeks(F.col("busy_weeks")))
     )
 
     def booked_on(number: Column) -> Column:
@@ -54,3 +57,13 @@ def forecast_days(bookings: DataFrame, first_day: dt.date, last_day: dt.date) ->
             F.expr(f"coalesce({typical}, total / -since) AS forecast"),
         )
     )
+
+
+def _with_quiet_weeks(busy: Column) -> Column:
+    """The first days of the weeks with bookings, and of those after them that count as zeros."""
+
+    def until_next(week: Column, following: Column) -> Column:
+        quiet = F.sequence(week, F.zeroifnull(following) - 7, F.lit(7))
+        return F.when(following - week > _CLOSED_AFTER_DAYS, F.array(week)).otherwise(quiet)
+
+    return F.flatten(F.zip_with(busy, F.slice(busy, 2, F.size(busy)), until_next))
