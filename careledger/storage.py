@@ -106,9 +106,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 class Scratch:
     """Intermediate tables of one job, written to shared storage so they outlive any executor.
 
-    Used in a ``with`` block, it removes the folder that it made when the block ends. Jobs that
-    return a DataFrame reading from it use it without one. The folder is always a new one, by
-    default in the session's shared folder and otherwise ``within`` the given one.
+    The folder is always a new one, in the session's shared folder or else ``within`` the given one.
+    Used in a ``with`` block, it is removed when the block ends. Jobs that return a DataFrame
+    reading from it use it without one, and it is then removed when the application ends.
     """
 
     def __init__(self, spark: SparkSession, purpose: str, within: str | None = None):
@@ -121,6 +121,8 @@ class Scratch:
         """Compute the rows once and return them as a plain columnar scan, without lineage."""
         location = f"{self.folder}/{uuid.uuid4().hex}"
         rows.write.parquet(location)
+        filesystem, path = _resolve(self._spark, self.folder)
+        filesystem.deleteOnExit(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
     def __enter__(self) -> Scratch:
