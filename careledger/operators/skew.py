@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 # Session settings.
 SMALL_INPUT_BYTES = "spark.careledger.smallInputBytes"
@@ -87,6 +87,7 @@ class Sample:
     """
 
     rows: pa.Table
+    schema: StructType
     per_chunk: int
 
     @classmethod
@@ -95,7 +96,7 @@ class Sample:
         if is_small(rows):
             return None
         with _sampled(rows) as (sample, per_chunk):
-            return cls(sample.toArrow(), per_chunk)
+            return cls(sample.toArrow(), rows.schema, per_chunk)
 
     def hot_groups(self, keys: Sequence[str]) -> pa.Table:
         """The keys that hold more than a chunk, with their number of ``chunks``."""
@@ -113,8 +114,10 @@ def hot_keys(
     The result is a fixed local table, so that retried tasks all see the same keys.
     """
     sample = sample or Sample.of(rows.select(*keys))
-    hot = sample and sample.hot_groups(keys)
-    return rows.sparkSession.createDataFrame(hot) if hot else None
+    if sample is None or not (hot := sample.hot_groups(keys)):
+        return None
+    schema = StructType([sample.schema[key] for key in keys]).add("chunks", "integer")
+    return rows.sparkSession.createDataFrame(hot, schema)
 
 
 @dataclass(frozen=True)
@@ -145,7 +148,7 @@ class Cuts:
         hashed = F.xxhash64(*keys)
         ranks = [column.alias(f"rank_{index}") for index, column in enumerate(order)]
         place = F.struct(hashed.alias("hash"), *ranks, F.struct(*keys).alias("group"))
-        source = rows.sparkSession.createDataFrame(shared.rows) if shared else rows
+        source = rows.sparkSession.createDataFrame(shared.rows, shared.schema) if shared else rows
         places = source.select(place.alias("place"))
         sampling = nullcontext((places, shared.per_chunk)) if shared else _sampled(places)
         along = "OVER (PARTITION BY place.hash ORDER BY place)"
