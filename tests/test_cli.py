@@ -8,6 +8,8 @@ import pytest
 from careledger.cli import main
 from careledger.sinks.tables import StoredTable
 from careledger.sinks.versions import VersionedTable
+from careledger.sources.extracts import Database, DatabaseTable
+from careledger.sources.tables import read_table
 from tests.support import stored_rows
 
 
@@ -31,7 +33,8 @@ def run(spark, tiny, out, tmp_path):
         ("nightly production --data {data} --date 2026-02-01 --resume", "production_202601-*.xlsx"),
         ("inventory --data {data}", "inventory-*.xlsx"),
         ("obligations --data {data} --year 2025", "obligations_2025-*.xlsx"),
-        ("night --data {data} --date 2026-03-10", "run_date=2026-03-10"),
+        ("night --data {data} --date 2026-03-10", "run_record/2026-03-10/job_1/*.json"),
+        ("deliver --data {data} --date 2026-03-10", "inventory.xlsx"),
         ("window --source {data}/discharges.parquet --column admitted_at --name stays"
          " --date 2026-01-01 --until 2026-01-31 --format csv",
          "dataset=stays_20260101_20260131/*.csv"),
@@ -49,6 +52,22 @@ def test_command(run, out, command, written):
     assert list(Path(out).rglob(written))
 
 
+def test_a_standing_job_takes_its_source_from_a_database_address(
+    spark, run, tiny, out, monkeypatch
+):
+    asked = []
+
+    def read_window(table, *_):
+        asked.append(table)
+        return read_table(spark, tiny, table.table)
+
+    monkeypatch.setattr(DatabaseTable, "read_window", read_window)
+    options = "--url jdbc:example --split-column stay_id --connections 3"
+    assert run(f"nightly discharges --data {{tmp}} {options} --date 2026-02-01") == 0
+    assert asked == [DatabaseTable(Database("jdbc:example"), "discharges", "stay_id", 3)]
+    assert Path(out, "discharges_20260101_20260131.xlsx").is_file()
+
+
 def test_status_tells_current_files_from_superseded_runs(run, capsys):
     for _ in range(2):
         run("inventory --data {data}")
