@@ -119,13 +119,13 @@ def _prefixes(sets: DataFrame, least: Fraction, work: Scratch) -> DataFrame:
     """The shingles that could be the rarest one which a set shares with a similar set.
 
     If it is, the overlap is at most the number of shingles from it on, and so the partner's size at
-    most the entry's ``reach``. Entries of one shingle are ranked, the likeliest to link first.
+    most the entry's ``reach``.
     """
     members = sets.select("doc_id", F.size("shingles").alias("size"), "shingles")
     members = members.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     counts = work.materialise(members.groupBy("shingle").count().where("count > 1"))
     top, bottom = least.as_integer_ratio()
-    entries = work.materialise(
+    return work.materialise(
         enrich(members, counts, ["shingle"], row_id=["doc_id"])
         .where("count IS NOT NULL")
         .groupBy("doc_id", "size")
@@ -135,19 +135,21 @@ def _prefixes(sets: DataFrame, least: Fraction, work: Scratch) -> DataFrame:
         .where(f"reach * {bottom} >= size * {top}L")
         .drop("commoner")
     )
-    return look_back(entries, ["shingle"], [F.expr("size - reach"), "doc_id"], rank=earlier_count())
 
 
 def _link_remaining(
     entries: DataFrame, sets: DataFrame, roots: DataFrame, least: Fraction, work: Scratch
 ) -> DataFrame:
-    """Compare each shingle's entries with ever more of its first ones, until none can link.
+    """Compare each shingle's entries with ever more of its likeliest ones, until none can link.
 
     The components are brought up to date in between, which usually ends a large group at once.
     """
-    pivots = _PIVOT_GROWTH
+    pivots, likeliest_first = _PIVOT_GROWTH, [F.expr("size - reach"), "doc_id"]
     while True:
-        entries = work.materialise(_able_to_link(_with_component(entries, roots), work))
+        able = _able_to_link(_with_component(entries, roots), work)
+        entries = work.materialise(
+            look_back(able, ["shingle"], likeliest_first, rank=earlier_count())
+        )
         if entries.count() == 0:
             return roots
         first = entries.where(F.col("rank") < pivots).selectExpr("shingle", "struct(*) AS pivot")
