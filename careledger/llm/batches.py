@@ -9,17 +9,38 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_OVERHEAD = 512
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the rows' session hand Python 4 MiB at a time, unless its user has chosen a size.
+
+    With Spark's default, ten thousand documents lie in the JVM and again in the Python worker.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, str(4 << 20))
+    return rows
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, since a worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The rows in slices of about ``size`` bytes of ``text``, which bounds a task's arrays."""
     for batch in filter(len, batches):
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _ROW_OVERHEAD) // size
-        for start, end in pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1), len(batch)]):
+        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _ROW_OVERHEAD)
+        number = (filled - 1) * max(round(filled[-1] / size), 1) // filled[-1]
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(number)) + 1), len(batch)]):
             yield batch.slice(start, end - start)
+    release_memory()
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.functions.expressions import quoted
+from careledger.llm.batches import in_small_batches
 from careledger.operators.bloom import BloomFilter, possible_partners
 from careledger.sources.tables import table_location
 from careledger.storage import Scratch
@@ -45,8 +46,8 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def as_bytes(texts: DataFrame) -> DataFrame:
-    """The same rows with ``text`` as UTF-8 bytes, which a task need not decode."""
-    return texts.withColumn("text", F.col("text").cast("binary"))
+    """The same rows for a Python task, with ``text`` as UTF-8 bytes that it need not decode."""
+    return in_small_batches(texts).withColumn("text", F.col("text").cast("binary"))
 
 
 def having_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.llm import gru
-from careledger.llm.batches import lists, offsets_of, slices, spread
+from careledger.llm.batches import in_small_batches, lists, offsets_of, slices, spread
 from careledger.llm.corpus import text_or_empty
 from careledger.operators.skew import use_all_cores
 
@@ -126,7 +126,7 @@ def _crops(
 
 
 def _predict(docs: DataFrame, carried: Column, model: LanguageModel) -> DataFrame:
-    rows = use_all_cores(docs.select(carried.alias("row"), "text")).select(
+    rows = use_all_cores(in_small_batches(docs).select(carried.alias("row"), "text")).select(
         "row", _has_letter().alias("has_letter"), _probabilities(model).alias("probabilities")
     )
     score, known = F.array_max("probabilities"), F.col("has_letter") & bool(model.languages)
@@ -145,7 +145,7 @@ def _probabilities(model: LanguageModel) -> Column:
         return F.array().cast("array<double>")
 
     def pooled(texts: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"text": texts})], 4 << 20)
+        parts = slices([pa.record_batch({"text": texts})])
         found = np.vstack([model.text_probabilities(part["text"].to_pylist()) for part in parts])
         return lists(found.ravel(), np.full(len(found), len(model.languages)))
 

@@ -56,7 +56,8 @@ def mark_near_copies(
         involved_texts = with_partner(texts, work.materialise(involved), "doc_id")
         sets = work.materialise(sketches.set_table(involved_texts, shingle_words))
 
-        roots = connected_components(_verify(followers.drop("bucket"), sets, least), work)
+        links = work.materialise(_verify(followers.drop("bucket"), sets, least))
+        roots = connected_components(links, work)
         unsettled = work.materialise(_in_mixed_buckets(followers, roots))
         prefixes = _prefixes(with_partner(sets, unsettled, "doc_id"), least, work)
         roots = _link_remaining(prefixes, sets, roots, least, work)

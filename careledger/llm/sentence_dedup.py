@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from careledger.llm import corpus
-from careledger.llm.batches import hashes_of, mix, offsets_of, slices, spread
+from careledger.llm.batches import hashes_of, in_small_batches, mix, offsets_of, slices, spread
 from careledger.llm.repeats import cut_later_spans, repeated_spans
 from careledger.operators.skew import use_all_cores
 from careledger.storage import Scratch
@@ -64,7 +64,7 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
 
     texts, schema = corpus.texts_of(docs), "doc_id long, start int, end int, fingerprint long"
     with Scratch(docs.sparkSession, "sentence-dedup") as work:
-        spans = work.materialise(use_all_cores(texts).mapInArrow(hashed, schema))
+        spans = work.materialise(in_small_batches(use_all_cores(texts)).mapInArrow(hashed, schema))
         return cut_later_spans(texts, repeated_spans(spans, work), SENTENCE)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from careledger.llm import corpus
-from careledger.llm.batches import slices, spread
+from careledger.llm.batches import in_small_batches, release_memory, slices, spread
 from careledger.operators.skew import use_all_cores
 
 _IDS = pa.list_(pa.uint32())
@@ -116,8 +116,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition.value)
-        for batch in slices(batches, 8 << 20):
+        for batch in slices(batches, 4 << 20):
             encoded = encoder.encode(batch["text"])
+            release_memory()
             ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
             ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
             doc, piece = spread(-(-sizes // max_length))
@@ -134,4 +135,4 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
             )
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return use_all_cores(corpus.texts_of(docs)).mapInArrow(cut, schema)
+    return in_small_batches(use_all_cores(corpus.texts_of(docs))).mapInArrow(cut, schema)
