@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from careledger.llm.corpus import text_or_empty
 from careledger.operators.joins import enrich
 from careledger.operators.sequences import earlier_count, look_back, nulls_last, previous_row
+from careledger.operators.skew import hot_keys
 from careledger.storage import Scratch
 
 _ESCAPE = "\\"
@@ -119,16 +120,14 @@ def validate_turns(turns: DataFrame, order: TurnOrder) -> DataFrame:
     separate turns. A null role or text is empty, and the rows without ``conv_id`` are one
     conversation. Other columns are ignored.
     """
-    rows = turns.select(
-        "conv_id",
-        "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
-        text_or_empty().alias("text"),
-        F.monotonically_increasing_id().alias("copy"),
-    )
-    # Once stored, the numbers that tell equal rows apart are the same for every retried task.
-    rows = Scratch(turns.sparkSession, "turns").materialise(rows)
-    sequence = [*nulls_last("turn"), "role", "text", "copy"]
+    role = F.coalesce("role", F.lit("")).alias("role")
+    rows = turns.select("conv_id", "turn", role, text_or_empty().alias("text"))
+    sequence = [*nulls_last("turn"), "role", "text"]
+    if hot_keys(rows, ["conv_id", "turn"]) is not None:
+        # A crowd of equal rows can be split only if they carry numbers that a retry cannot change.
+        numbered = rows.withColumn("copy", F.monotonically_increasing_id())
+        rows = Scratch(turns.sparkSession, "turns").materialise(numbered)
+        sequence.append("copy")
     walked = look_back(
         rows, ["conv_id"], sequence, position=earlier_count(), last=previous_row("role")
     )
