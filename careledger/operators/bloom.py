@@ -3,7 +3,7 @@
 The filter is blocked: a 64-bit hash picks one 64-bit word, and one bit in each quarter of it. Only
 words with a bit set are stored. Sizes are powers of two, so a filter of any size can be folded
 onto ``MAX_WORDS`` words, which bounds the broadcast. A fuller filter passes more rows that have no
-partner, but never stops one that has.
+partner, but never stops one that has. Clusters with memory to spare can raise the bound.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from careledger.operators.skew import is_small
 
 MAX_WORDS = 1 << 21
+# The session setting that changes it. A broadcast word takes about 32 bytes of memory.
+MAX_FILTER_WORDS = "spark.careledger.maxFilterWords"
 SECTORS, SECTOR_BITS = 4, 16
 _KEYS_PER_WORD = 6
 
@@ -26,6 +28,14 @@ def words_for(keys: int, keys_per_word: int = _KEYS_PER_WORD) -> int:
     return 1 << (keys // keys_per_word).bit_length()
 
 
+def _broadcast_words(rows: DataFrame) -> int:
+    """The largest power of two within the session's bound."""
+    bound = int(rows.sparkSession.conf.get(MAX_FILTER_WORDS, str(MAX_WORDS)))
+    if bound < 1:
+        raise ValueError(f"{MAX_FILTER_WORDS} must be positive")
+    return 1 << (bound.bit_length() - 1)
+
+
 def word_of(hashed: Column, size: int) -> Column:
     return hashed.bitwiseAND(size - 1)
 
@@ -56,7 +66,7 @@ class BloomFilter:
 
     def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key is not. Neither shuffles."""
-        size, hashed = min(self.size, MAX_WORDS), F.xxhash64(rows[key])
+        size, hashed = min(self.size, _broadcast_words(rows)), F.xxhash64(rows[key])
         folded = self.words.groupBy(word_of(F.col("word"), size).alias("word")).agg(
             F.bit_or("bits").alias("bits")
         )

@@ -144,18 +144,16 @@ class Cuts:
         """Cut after every chunk's worth of a group's sampled rows; None if no group has any."""
         if is_small(rows) or shared and not shared.hot_groups(keys):
             return None
-        # Places compare by hash first, which is quicker than by the keys.
+        # Places compare by hash first, which is quick, and by the keys only if the hashes agree.
         hashed = F.xxhash64(*keys)
         ranks = [column.alias(f"rank_{index}") for index, column in enumerate(order)]
-        place = F.struct(hashed.alias("hash"), *ranks, F.struct(*keys).alias("group"))
+        place = F.struct(hashed.alias("hash"), F.struct(*keys).alias("group"), *ranks)
         source = rows.sparkSession.createDataFrame(shared.rows, shared.schema) if shared else rows
         places = source.select(place.alias("place"))
         sampling = nullcontext((places, shared.per_chunk)) if shared else _sampled(places)
-        along = "OVER (PARTITION BY place.hash ORDER BY place)"
+        along = "OVER (PARTITION BY place.group ORDER BY place)"
         with sampling as (sample, per_chunk):
-            # Should two groups share a hash, only one of them is cut.
-            is_cut = f"""row_number() {along} % {per_chunk} = 0
-                         AND place.group = first(place.group) {along}"""
+            is_cut = f"row_number() {along} % {per_chunk} = 0"
             chosen = sample.withColumn("is_cut", F.expr(is_cut)).where("is_cut").orderBy("place")
             cuts = chosen.select("place.hash", F.to_json("place", _EXACT).alias("json")).collect()
         if not cuts:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careledger.layouts import LayoutError
-from careledger.operators import columns, joins, pivots, sequences, skew
+from careledger.operators import bloom, columns, joins, pivots, sequences, skew
 from careledger.operators.ancestry import trace_roots
 from careledger.operators.nearest import nearest_word
 from careledger.session import literal_frame
@@ -83,6 +83,16 @@ def test_a_hot_group_is_spread_over_many_tasks(spark, as_if_large, unmerged_task
     assert numbered.where("n <> if(key = -1, id / 2, 0)").isEmpty()
 
 
+def test_hot_groups_that_share_a_hash_are_both_spread(spark, as_if_large, unmerged_tasks):
+    rows = spark.range(30_000).selectExpr(
+        "id", "if(id % 2 = 0, 'hot', NULL) AS a", "if(id % 2 = 1, 'hot', NULL) AS b"
+    )
+    assert rows.select(F.xxhash64("a", "b")).distinct().count() == 1
+    numbered = sequences.look_back(rows, ["a", "b"], ["id"], n=sequences.earlier_count())
+    assert largest_task_share(numbered) < 0.1
+    assert numbered.where("n <> id DIV 2").isEmpty()
+
+
 @pytest.mark.parametrize("nulls_match", [False, True])
 def test_enrich_equals_a_nested_loop(spark, either_size, nulls_match):
     chance = random.Random(2)
@@ -130,6 +140,15 @@ def test_only_a_side_with_small_inputs_is_broadcast(spark):
         )
 
 
+@pytest.mark.parametrize("words, least, most", [(1, 20_000, 20_000), (1000, 2000, 2200)])
+def test_a_larger_filter_passes_fewer_rows_and_none_loses_a_partner(spark, words, least, most):
+    rows, partners = spark.range(20_000), spark.range(0, 20_000, 10)
+    with settings(spark, {bloom.MAX_FILTER_WORDS: words}):
+        maybe, _ = bloom.BloomFilter.of(partners, "id").split(rows, "id")
+    passed = bag(maybe)
+    assert bag(partners) <= passed and least <= passed.total() <= most
+
+
 @pytest.mark.parametrize("small_bytes, strays", [(10_000, 0), (0, 1000)])
 def test_history_is_narrowed_to_a_scattered_batch_without_its_shuffle(spark, small_bytes, strays):
     history, batch = spark.range(100_000), spark.range(50, 100_000, 100)
