@@ -101,8 +101,11 @@ def _without_line_ends(
     """Drop the CR that a CRLF leaves on an unquoted last value, or alone on a blank line.
 
     Trimming spares quoted values, so a CR that is still there in ``trimmed`` belongs to its value.
+    That second parse is not run if no last value ends in a CR.
     """
     (first, *_, last), place = map(F.col, layout), ["_file", "_serial"]
+    if records.where(last.endswith("\r")).isEmpty():
+        trimmed = trimmed.limit(0)
     own = trimmed.where(last.endswith("\r")).select(*place, F.lit(True).alias("_quoted"))
     is_blank = first.eqNullSafe("\r") & F.btrim("_misshapen", F.lit("\r\n")).eqNullSafe("")
     marked = enrich(records.where(~is_blank), scratch.materialise(own), place, row_id=place)
