@@ -16,17 +16,27 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # The JVM would interpret a longer generated method; Spark then compiles the stage in parts.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job generates more classes than the hundred that Spark keeps, and a stream reuses them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds artifacts, and a class loader per session has the same code compiled for each.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording where each column expression was written takes several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the jobs. No result depends on its settings, so any other session will do."""
-    builder = SparkSession.builder.appName("careledger").config("spark.ui.enabled", "false")
-    # The JVM would interpret a longer generated method; Spark then compiles the stage in parts.
-    builder = builder.config("spark.sql.codegen.hugeMethodLimit", "8000")
+    builder = SparkSession.builder.appName("careledger")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map=DEFAULT_SETTINGS | dict(settings or {})).getOrCreate()
 
 
 def literal_frame(

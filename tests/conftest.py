@@ -20,8 +20,6 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             # Neither UTC nor the reporting zone, and with a clock change inside the test season.
             "spark.sql.session.timeZone": "America/Los_Angeles",
