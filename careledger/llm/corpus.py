@@ -31,13 +31,16 @@ def text_or_empty() -> Column:
 
 
 def one_per_id(docs: DataFrame) -> DataFrame:
-    """One whole row per ``doc_id``. Only the ids are shuffled, unless some id does repeat."""
+    """One whole row per ``doc_id``. Besides the ids, only rows whose id may repeat are shuffled."""
     named = docs.where(F.col("doc_id").isNotNull())
-    if named.groupBy("doc_id").count().where("count > 1").count() == 0:
+    repeated = named.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.count() == 0:
         return named
+    repeated = Scratch(docs.sparkSession, "repeated-ids").materialise(repeated)
+    suspects, unique = BloomFilter.of(repeated, "doc_id").split(named, "doc_id")
     row = F.struct(*map(quoted, docs.columns))
     chosen = F.max_by(row, F.struct("text", F.to_json(row)))
-    return named.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
+    return suspects.groupBy("doc_id").agg(chosen.alias("row")).select("row.*").union(unique)
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

@@ -16,11 +16,22 @@ from tests.llm.corpora import ODD_ROWS, by_id, documents, texts
 from tests.support import values
 
 
-def test_odd_rows_become_one_text_per_id(spark):
+def test_odd_rows_become_one_text_per_id(spark, either_size):
     found = by_id(corpus.texts_of(documents(spark, ODD_ROWS)))
     assert {key: row["text"] for key, row in found.items()} == texts(ODD_ROWS)
 
 
+def test_a_repeated_id_leaves_the_other_rows_where_they_are(spark):
+    docs = spark.range(0, 3000, numPartitions=3).selectExpr(
+        "if(id % 3 = 0, -1, id) AS doc_id", "string(id) AS text", "id DIV 1000 AS home"
+    )
+    rows = corpus.one_per_id(docs).withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 2001
+    assert [row.text for row in rows if row.doc_id == -1] == ["999"]
+    moves = {(row.home, row.task) for row in rows if row.doc_id != -1}
+    assert len(moves) == len({task for _, task in moves}) == 3
+
+
 def test_dropping_by_id_keeps_every_column(spark, either_size):
     docs = documents(spark, [(n, str(n)) for n in range(200)])
     kept = corpus.without(docs, spark.range(0, 400, 3).toDF("doc_id"))
