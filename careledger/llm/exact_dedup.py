@@ -9,17 +9,25 @@ and grouped by their full SHA-256 digest, so a false positive costs time but cha
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.llm import corpus
+from careledger.llm.batches import lists
+from careledger.llm.running import stripe_count
 from careledger.operators import bloom
 from careledger.operators.joins import enrich
 from careledger.storage import Scratch
 
+_PARTS = "segment long, places array<int>, seen array<long>, twice array<long>"
+_MAX_SEGMENT_WORDS = 1 << 22
+_BATCHES_AT_ONCE = 50
+
 
 def mark_copies(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
@@ -54,30 +62,49 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 def repeated_values(rows: DataFrame, key: str) -> bloom.BloomFilter:
     """A filter that holds every value that occurs more than once.
 
-    The filter of all values grows with the table, and stays spread over the executors. Words in
-    which no value can have repeated are dropped before the rest is folded for the broadcast.
+    The filter of all values grows with the table, so it is cut into segments that stay spread over
+    the executors. Tasks exchange their parts of each segment, not their rows. Words in which no
+    value can have repeated are dropped before the rest is folded for the broadcast.
     """
     size, hashed = bloom.words_for(rows.count(), keys_per_word=1), F.xxhash64(key)
-    by_task = rows.select(
-        bloom.word_of(hashed, size).alias("word"), bloom.bits_of(hashed).alias("bits")
-    ).mapInArrow(_task_filter, "word long, seen long, twice long")
-    others = Window.partitionBy("word").orderBy("seen").rowsBetween(Window.unboundedPreceding, -1)
-    seen_elsewhere = F.col("seen").bitwiseAND(F.zeroifnull(F.bit_or("seen").over(others)))
+    width = min(-(-size // stripe_count(rows)), _MAX_SEGMENT_WORDS)
     words = (
-        by_task.select("word", seen_elsewhere.bitwiseOR(F.col("twice")).alias("bits"))
-        .groupBy("word")
-        .agg(F.bit_or("bits").alias("bits"))
-        .where(F.bit_count("bits") >= bloom.SECTORS)
+        rows.select(bloom.word_of(hashed, size).alias("word"), bloom.bits_of(hashed).alias("bits"))
+        .mapInArrow(partial(_segment_parts, width=width), _PARTS)
+        .repartition("segment")
+        .sortWithinPartitions("segment")
+        .mapInArrow(partial(_set_twice, width=width), "word long, bits long")
     )
     return bloom.BloomFilter(Scratch(rows.sparkSession, "bloom").materialise(words), size)
 
 
-def _task_filter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words that a batch touches, with the bits that it sets and those that it sets twice."""
-    for batch in filter(len, batches):
-        batch = batch.sort_by("word")
-        words, starts = np.unique(batch["word"].to_numpy(), return_index=True)
-        flags = np.unpackbits(batch["bits"].to_numpy().view(np.uint8)).reshape(-1, 64)
-        times_set = np.add.reduceat(flags, starts, dtype=np.int32)
-        seen, twice = (np.packbits(times_set > n).view(np.int64) for n in (0, 1))
-        yield pa.record_batch({"word": words, "seen": seen, "twice": twice})
+def _segment_parts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Per segment, the words that some batches touch, with the bits set and those set twice."""
+    for some in batched(filter(len, batches), _BATCHES_AT_ONCE):
+        table = pa.Table.from_batches(some).sort_by("word")
+        words, starts = np.unique(table["word"].to_numpy(), return_index=True)
+        bits, twice = table["bits"].to_numpy(), np.zeros_like(words)
+        for bit in range(64):
+            twice |= (np.add.reduceat(bits >> bit & 1, starts) > 1).astype(np.int64) << bit
+        segments, counts = np.unique(words // width, return_counts=True)
+        yield pa.record_batch(
+            {
+                "segment": segments,
+                "places": lists((words % width).astype(np.int32), counts),
+                "seen": lists(np.bitwise_or.reduceat(bits, starts), counts),
+                "twice": lists(twice, counts),
+            }
+        )
+
+
+def _set_twice(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Merge one segment's parts at a time, and give the words that could hold a repeated value."""
+    parts = (part for batch in batches for part in zip(*batch.columns))
+    for segment, own in groupby(parts, lambda part: part[0].as_py()):
+        seen, twice = np.zeros((2, width), np.int64)
+        for _, *columns in own:
+            places, seen_here, twice_here = (column.values.to_numpy() for column in columns)
+            twice[places] |= twice_here | (seen[places] & seen_here)
+            seen[places] |= seen_here
+        places = np.flatnonzero(np.bitwise_count(twice.view(np.uint64)) >= bloom.SECTORS)
+        yield pa.record_batch({"word": segment * width + places, "bits": twice[places]})

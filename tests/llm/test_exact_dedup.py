@@ -1,9 +1,11 @@
 import hashlib
 
+import pytest
+
 from careledger.llm.exact_dedup import drop_copies, mark_copies, repeated_values
 from careledger.operators import bloom
 from tests.llm.corpora import ODD_ROWS, by_id, documents, texts
-from tests.support import values
+from tests.support import settings, values
 
 ROWS = [
     *ODD_ROWS,
@@ -49,3 +51,11 @@ def test_nearly_all_unique_rows_pass_the_filter_and_no_repeated_one_does(spark):
     passed = values(unique, "value")
     assert min(passed) >= 1000 and len(passed) > 18_900
     assert suspects.count() + len(passed) == 21_000
+
+
+@pytest.mark.parametrize("value", ["id DIV 2", "id % 1500"], ids=["adjacent", "far apart"])
+def test_a_repeat_is_suspected_wherever_its_rows_lie(spark, value):
+    rows = spark.range(0, 3000, numPartitions=1).selectExpr(f"{value} AS value")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        suspects, _ = repeated_values(rows, "value").split(rows, "value")
+    assert suspects.count() == 3000
