@@ -31,11 +31,11 @@ def text_or_empty() -> Column:
 
 
 def one_per_id(docs: DataFrame) -> DataFrame:
-    """One whole row per ``doc_id``. Besides the ids, only rows whose id may repeat are shuffled."""
+    """One whole row per ``doc_id``. Only rows whose id may repeat are shuffled."""
     named = docs.where(F.col("doc_id").isNotNull())
-    repeated = named.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.count() == 0:
+    if _ids_are_unique(named):
         return named
+    repeated = named.groupBy("doc_id").count().where("count > 1").select("doc_id")
     repeated = Scratch(docs.sparkSession, "repeated-ids").materialise(repeated)
     suspects, unique = BloomFilter.of(repeated, "doc_id").split(named, "doc_id")
     row = F.struct(*map(quoted, docs.columns))
@@ -43,6 +43,13 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     return suspects.groupBy("doc_id").agg(chosen.alias("row")).select("row.*").union(unique)
 
 
+def _ids_are_unique(docs: DataFrame) -> bool:
+    """Count the rows against a bit mask per 64 consecutive ids, which thus travel as one row."""
+    ids = docs.select(F.col("doc_id").cast("long"))
+    surplus = F.expr("count(*) - bit_count(bit_or(shiftleft(1L, int(doc_id & 63)))) AS surplus")
+    return ids.groupBy(F.shiftright("doc_id", 6)).agg(surplus).where("surplus > 0").count() == 0
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` under the corpus rules: unique ids, and no nulls."""
     return one_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))

@@ -21,6 +21,13 @@ def test_odd_rows_become_one_text_per_id(spark, either_size):
     assert {key: row["text"] for key, row in found.items()} == texts(ODD_ROWS)
 
 
+@pytest.mark.parametrize("again", [[], [63], [-(2**63)]])
+def test_ids_at_the_edges_of_a_mask_are_told_apart(spark, again):
+    ids = [-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**63 - 1]
+    docs = documents(spark, [(key, "text") for key in ids + again])
+    assert sorted(values(corpus.one_per_id(docs), "doc_id")) == ids
+
+
 def test_a_repeated_id_leaves_the_other_rows_where_they_are(spark):
     docs = spark.range(0, 3000, numPartitions=3).selectExpr(
         "if(id % 3 = 0, -1, id) AS doc_id", "string(id) AS text", "id DIV 1000 AS home"
