@@ -22,7 +22,7 @@ _WORD_OR_NUMBER = r"^([A-Z]?[a-z]+|[A-Z]+|[0-9]+)$"
 
 @dataclass(frozen=True)
 class Rule:
-    """The secret is a ``group`` that ends the match. A shorter one is consumed unreported."""
+    """A match is reported whole. One whose ``group`` is too short is consumed unreported."""
 
     kind: str
     pattern: str
@@ -52,9 +52,10 @@ def find_secrets(
     """Per document: ``doc_id`` and its ``spans``, sorted by start and then by order of the rules.
 
     A span has ``start`` and ``end`` (code points, end exclusive) and a ``kind``. Each rule matches
-    leftmost and without overlap, independently of the others. Every other token of at least
-    ``min_token_length`` characters, unless it is a plain word or number, goes through the tests in
-    ``randomness``; those that stand are of kind ``random``, with ``encoding`` and ``p_value``.
+    leftmost and without overlap, independently of the others, and its span is the whole match: an
+    assignment's begins at the keyword. Every other token of at least ``min_token_length``
+    characters, unless it is a plain word or number, goes through the tests in ``randomness``; those
+    that stand are of kind ``random``, with ``encoding`` and ``p_value``.
 
     A null or empty text has no spans. Rows that share an id are one document, rows without an id
     are left out, other columns are ignored and an empty table gives no rows (see ``corpus``).
@@ -84,12 +85,12 @@ def _matches(number: int, rule: Rule) -> Column:
     """A rule's matches in the text: each one's secret, and how far it ends after the one before."""
 
     def described(gap: Column, match: Column) -> Column:
-        secret = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
+        value = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
         return F.struct(
             F.lit(number).alias("rule"),
             F.lit(rule.kind).alias("kind"),
             (F.length(gap) + F.length(match)).alias("advance"),
-            F.when(F.length(secret) >= rule.min_length, secret).alias("secret"),
+            F.when(F.length(value) >= rule.min_length, match).alias("secret"),
         )
 
     matches = F.col(f"matches_{number}")

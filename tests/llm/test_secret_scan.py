@@ -22,7 +22,7 @@ SHAPES = {
 
 def known_spans(text):
     found = [
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, (pattern, group, least)) in enumerate(SHAPES.items())
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -48,7 +48,17 @@ def test_known_shapes_equal_a_plain_search(spark):
         for key, row in found.items()
     }
     assert spans == {key: known_spans(text) for key, text in texts(rows + ODD_ROWS).items()}
-    assert spans[60] == [] and spans[61] == [("assign", 7, 31), ("hex", 7, 31)]
+    assert spans[60] == [] and spans[61] == [("assign", 0, 31), ("hex", 7, 31)]
+
+
+def test_an_assignment_spans_its_keyword_but_only_its_value_must_be_long(spark):
+    rows = [(1, '😀 Api_Key" : "abcdef" x'), (2, "password = abcde"), (3, "token=AKIA" + "Z" * 16)]
+    found = by_id(find_secrets(documents(spark, rows)))
+    spans = {
+        key: [(s["kind"], s["start"], s["end"]) for s in row["spans"] if s["kind"] != "random"]
+        for key, row in found.items()
+    }
+    assert spans == {1: [("assign", 2, 20)], 2: [], 3: [("assign", 0, 26), ("access", 6, 26)]}
 
 
 def test_random_tokens_are_added_and_identifiers_are_not(spark):
