@@ -9,6 +9,7 @@ import re
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +22,8 @@ TEXT, NUMBER, DATE, TIMESTAMP = None, 0, 1, 2
 _MAX_SHEET_BYTES = 1_900_000_000
 # Stands for the row number until the row's place in a sheet is known. No escaped text holds it.
 _ROW = "<>"
+# How much markup a reader holds at a time.
+_BLOCK_BYTES = 1 << 20
 
 _SHEET = "xl/worksheets/sheet1.xml"
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -66,6 +69,12 @@ def open_filesystem(location: str) -> tuple[FileSystem, str]:
     return filesystem, f"{base.rstrip('/')}/{path}"
 
 
+def open_file(location: str) -> BinaryIO:
+    """A qualified location's file, for reading any part of it without loading the rest."""
+    filesystem, path = open_filesystem(location)
+    return filesystem.open_input_file(path)
+
+
 def row_markup(columns: Sequence[pa.Array], kinds: Sequence[int | None]) -> list[bytes]:
     """The markup of each row of a batch, built a column at a time."""
     cells = [
@@ -103,14 +112,14 @@ def write_sheet(location: str, header: bytes, rows: Iterator[bytes], max_rows: i
     return count
 
 
-def read_sheet(content: bytes, width: int) -> Iterator[pa.Array]:
+def read_sheet(source: BinaryIO, width: int) -> Iterator[pa.Array]:
     """The data rows of a workbook that :func:`write_sheet` made, in blocks.
 
     Its markup is known, so one pattern finds the cells, many times faster than an XML parser.
     """
-    with zipfile.ZipFile(io.BytesIO(content)).open(_SHEET) as sheet:
+    with zipfile.ZipFile(source) as package, package.open(_SHEET) as sheet:
         unfinished, header_cells = b"", width
-        while block := sheet.read(1 << 23):
+        while block := sheet.read(_BLOCK_BYTES):
             rows, _, unfinished = (unfinished + block).rpartition(b"</row>")
             if found := _WRITTEN_CELL.findall(rows):
                 marked, header_cells = pa.array(found, pa.string())[header_cells:], 0

@@ -1,10 +1,11 @@
 """Datasets as compressed XLSX workbooks, written and read back by the executors.
 
-Executors write the files through Arrow's file systems: a shared mount, HDFS or an object store.
+Executors stream the files through Arrow's file systems: a shared mount, HDFS or an object store.
 """
 
 from __future__ import annotations
 
+import io
 import itertools
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
@@ -25,7 +26,14 @@ from careledger.sinks.cell_values import cell_kind, from_cell, to_cell
 from careledger.sinks.fixed_names import FixedNames
 from careledger.sinks.parts import PART, SHEET_ROWS, in_parts, rows_per_file
 from careledger.sinks.publication import Piece, Publication, new_run, schema_text
-from careledger.sinks.sheet_markup import TEXT, open_filesystem, read_sheet, row_markup, write_sheet
+from careledger.sinks.sheet_markup import (
+    TEXT,
+    open_file,
+    open_filesystem,
+    read_sheet,
+    row_markup,
+    write_sheet,
+)
 
 _COPY = ".copy"
 _POSITION = "_position"
@@ -108,7 +116,7 @@ class WorkbookDatasets(Publication):
             written[piece.dataset] += piece.rows
         fields = [field for field in schema if field.name != self.key]
         files = self.spark.read.load([f"{self.root}/{path}" for path in starts], "binaryFile")
-        rows = files.select(F.substring_index("path", "/", -4), "content").mapInArrow(
+        rows = files.select(F.substring_index("path", "/", -4), "path").mapInArrow(
             partial(_read_files, starts=starts, width=len(fields)),
             "name string, position bigint, cells array<string>",
         )
@@ -125,7 +133,8 @@ def read_files(spark: SparkSession, locations: Sequence[str], schema: StructType
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for content in itertools.chain.from_iterable(batch[0] for batch in batches):
-            yield from (pa.record_batch({"cells": c}) for c in read_sheet(content.as_py(), width))
+            for cells in read_sheet(io.BytesIO(content.as_py()), width):
+                yield pa.record_batch({"cells": cells})
 
     files = spark.read.load(list(locations), "binaryFile").select("content")
     values = [from_cell(f"get(cells, {index})", f.dataType) for index, f in enumerate(schema)]
@@ -168,12 +177,18 @@ class _Files:
                 yield pa.record_batch([[value] for value in file], ["name", "path", "rows"])
 
 
+def _blocks(location: str, width: int) -> Iterator[pa.Array]:
+    """A workbook's rows, streamed from its file so that a task's memory does not depend on it."""
+    with open_file(location) as source:
+        yield from read_sheet(source, width)
+
+
 def _read_files(
     batches: Iterator[pa.RecordBatch], starts: Mapping[str, tuple[str, int]], width: int
 ) -> Iterator[pa.RecordBatch]:
-    for path, content in itertools.chain.from_iterable(zip(*batch.columns) for batch in batches):
+    for path, location in itertools.chain.from_iterable(zip(*batch.columns) for batch in batches):
         name, first = starts[path.as_py()]
-        for cells in read_sheet(content.as_py(), width):
+        for cells in _blocks(location.as_py(), width):
             positions = pa.array(range(first, first + len(cells)), pa.int64())
             names = pa.repeat(name, len(cells))
             yield pa.record_batch({"name": names, "position": positions, "cells": cells})

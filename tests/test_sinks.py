@@ -218,6 +218,15 @@ def test_a_workbook_scan_is_sized_by_its_files(spark, out):
     assert input_bytes(published.read()) == local_files(published, "a")[0].stat().st_size
 
 
+def test_a_workbook_is_read_back_in_blocks_without_loading_its_file(spark, out):
+    rows = spark.range(9000).selectExpr("'a' AS dataset", "id", "repeat(md5(string(id)), 9) AS t")
+    published = WorkbookDatasets(spark, out, order=["id"])
+    published.overwrite(rows)
+    read = published.read(position="at")
+    assert "content:binary" not in physical_plan(read)
+    assert bag(read) == bag(rows.selectExpr("*", "id + 1"))
+
+
 def test_files_left_by_a_lost_task_are_never_read(spark, out, monkeypatch):
     write_sheet = workbooks.write_sheet
 
