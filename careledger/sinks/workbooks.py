@@ -5,10 +5,9 @@ Executors stream the files through Arrow's file systems: a shared mount, HDFS or
 
 from __future__ import annotations
 
-import io
 import itertools
 from collections import Counter
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
@@ -37,6 +36,8 @@ from careledger.sinks.sheet_markup import (
 
 _COPY = ".copy"
 _POSITION = "_position"
+# How much cell text a writer marks up at a time. The markup is many times larger.
+_SLICE_BYTES = 2 << 20
 
 
 class WorkbookDatasets(Publication):
@@ -132,11 +133,11 @@ def read_files(spark: SparkSession, locations: Sequence[str], schema: StructType
     width = len(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for content in itertools.chain.from_iterable(batch[0] for batch in batches):
-            for cells in read_sheet(io.BytesIO(content.as_py()), width):
+        for location in itertools.chain.from_iterable(batch[0] for batch in batches):
+            for cells in _blocks(location.as_py(), width):
                 yield pa.record_batch({"cells": cells})
 
-    files = spark.read.load(list(locations), "binaryFile").select("content")
+    files = spark.read.load(list(locations), "binaryFile").select("path")
     values = [from_cell(f"get(cells, {index})", f.dataType) for index, f in enumerate(schema)]
     return files.mapInArrow(read, "cells array<string>").selectExpr(*values).toDF(*schema.names)
 
@@ -165,7 +166,7 @@ class _Files:
         attempt = TaskContext.get().taskAttemptId()
         named_rows = itertools.chain.from_iterable(
             zip(batch[0].tolist(), batch[1].tolist(), row_markup(batch.columns[2:], self.kinds))
-            for batch in batches
+            for batch in _slices(batches)
         )
         for (name, part), group in itertools.groupby(named_rows, itemgetter(0, 1)):
             rows = map(itemgetter(2), group)
@@ -177,6 +178,15 @@ class _Files:
                 yield pa.record_batch([[value] for value in file], ["name", "path", "rows"])
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in order, halved until each batch is small or a single row."""
+    for batch in batches:
+        if batch.nbytes > _SLICE_BYTES and (half := len(batch) // 2):
+            yield from _slices([batch[:half], batch[half:]])
+        else:
+            yield batch
+
+
 def _blocks(location: str, width: int) -> Iterator[pa.Array]:
     """A workbook's rows, streamed from its file so that a task's memory does not depend on it."""
     with open_file(location) as source:

@@ -9,6 +9,7 @@ from pathlib import Path
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from careledger import storage
@@ -16,6 +17,8 @@ from careledger.operators.skew import input_bytes
 from careledger.session import literal_frame
 from careledger.sinks import workbooks
 from careledger.sinks.csv_files import CsvDatasets
+from careledger.sinks.delivered import deliver, read_delivered
+from careledger.sinks.fixed_names import FixedNames
 from careledger.sinks.publication import Batch
 from careledger.sinks.tables import StoredTable
 from careledger.sinks.versions import VersionedTable
@@ -227,6 +230,22 @@ def test_a_workbook_is_read_back_in_blocks_without_loading_its_file(spark, out):
     assert bag(read) == bag(rows.selectExpr("*", "id + 1"))
 
 
+def test_a_delivered_workbook_is_read_without_loading_its_file(spark, out):
+    rows = spark.range(9000).selectExpr("id", "repeat(md5(string(id)), 20) AS t")
+    folder = FixedNames(spark, out)
+    deliver(rows, folder, "50% é.xlsx")
+    read = read_delivered(folder, "50% é.xlsx", rows.schema)
+    assert "content:binary" not in physical_plan(read)
+    assert bag(read) == bag(rows)
+
+
+def test_long_texts_are_marked_up_a_few_rows_at_a_time():
+    batch = pa.record_batch({"t": ["a"] * 500 + ["b" * 30_000] * 300 + ["c" * 3_000_000]})
+    slices = list(workbooks._slices([batch]))
+    assert all(part.nbytes <= 2 << 20 or len(part) == 1 for part in slices)
+    assert pa.Table.from_batches(slices) == pa.table(batch)
+
+
 def test_files_left_by_a_lost_task_are_never_read(spark, out, monkeypatch):
     write_sheet = workbooks.write_sheet
 
