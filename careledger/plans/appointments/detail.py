@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from careledger import layouts
 from careledger.functions.dates import duration_minutes, parse_day_first, wait_days
-from careledger.operators.columns import append_by_name, incomplete_rows
+from careledger.functions.expressions import quoted
+from careledger.operators.bundles import unbundle, with_bundle
+from careledger.operators.columns import append_by_name, incomplete_rows, text_columns
 from careledger.operators.joins import enrich
 from careledger.operators.sequences import earlier_count, look_back
 from careledger.operators.skew import Sample
@@ -96,19 +98,24 @@ def _plain_pairs(inputs: AppointmentInputs) -> DataFrame:
 
 def _labelled_pairs(inputs: AppointmentInputs) -> DataFrame:
     scope = inputs.scope
-    # Some columns are cleaned before the window and the rest after it. Together they generate a
+    # Columns are cleaned before the window, after it or after the joins. Together they generate a
     # method too long for the JVM to compile, and the stage would run interpreted.
-    early = {*SLOT_INPUT, "visit_type", "affiliation"}
+    midway, late = {"affiliation", "service"}, {"booked_on", "birth_date", "duration"}
+    early = set(layouts.BOOKINGS) - midway - late
     sample = sample_bookings(inputs.bookings, scope)
     dated = _with_parsed_day(clean_columns(inputs.bookings, early))
-    bookings = clean_columns(label_rebookings(dated, scope, sample), set(layouts.BOOKINGS) - early)
+    # The texts that neither the window nor a join looks at cross both shuffles as one column.
+    carried = [name for name in text_columns(dated) if name not in {*scope, *SLOT_INPUT, *midway}]
+    bundled = with_bundle(dated, list(map(quoted, carried))).drop(*carried)
+    bookings = clean_columns(label_rebookings(bundled, scope, sample), midway)
     by_id, partners = [*scope, "booking_id"], agenda_partners(inputs.agenda, scope)
     of_agenda = Sample.of(partners.select(*by_id, "agenda_row_ord"))
     partners = look_back(partners, by_id, ["agenda_row_ord"], of_agenda, _earlier=earlier_count())
-    mapped = map_services(bookings, inputs.services)
-    pairs = pair_with_agenda(mapped, partners, scope, sample=sample, other_sample=of_agenda)
+    pairs = pair_with_agenda(bookings, partners, scope, sample=sample, other_sample=of_agenda)
     label = F.when(F.col("_earlier") > 0, copy_label()).otherwise(F.col("rebooking"))
-    return pairs.withColumn("rebooking", label).drop("_earlier")
+    labelled = pairs.withColumn("rebooking", label).drop("_earlier")
+    mapped = map_services(labelled, inputs.services)
+    return clean_columns(unbundle(mapped, carried), late)
 
 
 def detail_report(rows: DataFrame, *carried: str) -> DataFrame:

@@ -21,6 +21,7 @@ from careledger.plans.extracts.production import production_step
 from careledger.plans.extracts.selections import current_issues, readmitted_stays
 from careledger.plans.extracts.windows import Days, NightlyJob, Run, pending_runs, publish_runs
 from careledger.session import run_together
+from careledger.sinks.csv_files import writing_in_place
 from careledger.sinks.publication import Publication
 from careledger.sinks.workbooks import WorkbookDatasets
 from careledger.sources.extracts import Source, snapshot_extract
@@ -162,7 +163,8 @@ def _summarise_days(
         publish_runs(report_workbooks(spark, f"{target}/work/{name}", name), sheets[name], runs)
 
     staging = publishing.staging_in(spark, target, "csv")
-    extracts = publishing.stage(spark, OUTPATIENT, sources, runs, staging, scratch)
+    with writing_in_place(spark):
+        extracts = publishing.stage(spark, OUTPATIENT, sources, runs, staging, scratch)
     inputs = map(numbered, [extracts["bookings"], extracts["agenda"], services])
     sheets = build_sheets(AppointmentInputs(*inputs, scope=("dataset",)), scratch)
     run_together(spark, [partial(keep, name) for name in sheets if name != "summary"])

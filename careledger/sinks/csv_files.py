@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from careledger import storage
+from careledger.operators.skew import is_small
 from careledger.sinks.parts import PART, in_parts, rows_per_file
 from careledger.sinks.publication import BLANK_PARTITION, Piece, Publication, new_run, schema_text
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 200
 _OPTIONS = {
     "header": True,
     "escape": '"',
@@ -30,6 +34,23 @@ _OPTIONS = {
 }
 
 
+@contextmanager
+def writing_in_place(spark: SparkSession) -> Iterator[None]:
+    """Let each task keep a file open per dataset, so that writing needs no shuffle and no sort.
+
+    A dataset then has a file from every task that held some of its rows. A number of open files
+    that the session's user has chosen is left alone.
+    """
+    if spark.conf.get(_OPEN_FILES, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES, str(_MAX_OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES)
+
+
 class CsvDatasets(Publication):
     """UTF-8 CSV with a header in every file. Empty text reads back as null; all else is exact."""
 
@@ -44,6 +65,10 @@ class CsvDatasets(Publication):
             pieces.append(self._header_only(run, name, rows.schema))
         return pieces
 
+    def _gather(self, rows: DataFrame, names: Collection[str]) -> DataFrame:
+        in_place = 0 < len(names) < int(self.spark.conf.get(_OPEN_FILES)) and not is_small(rows)
+        return rows if in_place else super()._gather(rows, names)
+
     def _header_only(self, run: str, name: str, schema: StructType) -> Piece:
         folder = f"{run}/{self.key}={quote(name, safe='') or BLANK_PARTITION}"
         columns = [column for column in schema.names if column != self.key]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,27 +24,36 @@ def rows_per_file(spark: SparkSession) -> int:
 
 
 @contextmanager
-def in_parts(rows: DataFrame, key: str, order: Sequence[str], size: int) -> Iterator[DataFrame]:
+def in_parts(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    size: int,
+    compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Iterator[DataFrame]:
     """Arrange rows for a writer that starts a file for each ``key``, ``PART`` and ``size`` rows.
 
     Every file but a dataset's last is then full. The rows of a dataset that needs several files are
     numbered, so that each file can have its own task. A small input is not counted first; it is a
     single part that its writer cuts at the same rows.
+
+    ``compact`` gives the rows the form in which they are shuffled and reach the writer. It may
+    replace any of their columns but ``key`` and ``order``.
     """
     spark, ascending = rows.sparkSession, [F.asc_nulls_last(name) for name in order]
     cores = spark.sparkContext.defaultParallelism
     if is_small(rows):
-        arranged = rows.repartition(cores, key).sortWithinPartitions(key, *ascending)
+        arranged = compact(rows).repartition(cores, key).sortWithinPartitions(key, *ascending)
         yield arranged.withColumn(PART, F.lit(0))
         return
     with Scratch(spark, "parts") as scratch:
         stored = scratch.materialise(rows.withColumn("_serial", F.monotonically_increasing_id()))
         sizes = dict(stored.groupBy(key).count().collect())
         outgrown = [name for name, count in sizes.items() if count > size]
-        parted = stored.where(~F.col(key).isin(outgrown)).withColumn("_before", F.lit(0))
+        parted = compact(stored.where(~F.col(key).isin(outgrown))).withColumn("_before", F.lit(0))
         if outgrown:
             terms = [*(term for name in order for term in nulls_last(name)), "_serial"]
-            long = stored.where(F.col(key).isin(outgrown))
+            long = compact(stored.where(F.col(key).isin(outgrown)))
             parted = parted.unionByName(look_back(long, [key], terms, _before=earlier_count()))
         parted = parted.withColumn(PART, F.expr(f"_before DIV {size}")).drop("_serial", "_before")
         files = sum(-(-count // size) for count in sizes.values())

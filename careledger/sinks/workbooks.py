@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from careledger.functions.expressions import quoted
 from careledger.functions.text import without_blanks
+from careledger.operators.bundles import BUNDLE, bundled_columns, with_bundle
 from careledger.sinks.cell_values import cell_kind, from_cell, to_cell
 from careledger.sinks.fixed_names import FixedNames
 from careledger.sinks.parts import PART, SHEET_ROWS, in_parts, rows_per_file
@@ -80,10 +81,15 @@ class WorkbookDatasets(Publication):
         (header,) = row_markup(titles, [TEXT] * len(titles))
         prefix = f"{new_run()}/{self.key}"
         files = _Files(self.root, prefix, header, kinds, self.sheet_rows, self.fixed_names)
-        cells = [f"{to_cell(quoted(f.name), f.dataType)} AS _{i}" for i, f in enumerate(fields)]
-        with in_parts(rows, self.key, self.order, self.sheet_rows) as arranged:
+        cells = [F.expr(to_cell(quoted(field.name), field.dataType)) for field in fields]
+        unsorted = [field.name for field in fields if field.name not in self.order]
+
+        def bundled(whole: DataFrame) -> DataFrame:
+            return with_bundle(whole, cells).drop(*unsorted)
+
+        with in_parts(rows, self.key, self.order, self.sheet_rows, bundled) as arranged:
             written = (
-                arranged.selectExpr(quoted(self.key), PART, *cells)
+                arranged.selectExpr(quoted(self.key), PART, BUNDLE)
                 .mapInArrow(files.write_partition, "name string, path string, rows bigint")
                 .collect()
             )
@@ -162,10 +168,13 @@ class _Files:
             filesystem.copy_file(written, written + _COPY)
         return name, path, count
 
+    def markup(self, bundles: pa.Array) -> list[bytes]:
+        return row_markup(bundled_columns(bundles, len(self.kinds)), self.kinds)
+
     def write_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         attempt = TaskContext.get().taskAttemptId()
         named_rows = itertools.chain.from_iterable(
-            zip(batch[0].tolist(), batch[1].tolist(), row_markup(batch.columns[2:], self.kinds))
+            zip(batch[0].tolist(), batch[1].tolist(), self.markup(batch[2]))
             for batch in _slices(batches)
         )
         for (name, part), group in itertools.groupby(named_rows, itemgetter(0, 1)):

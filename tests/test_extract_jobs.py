@@ -6,15 +6,17 @@ from decimal import Decimal
 
 import pytest
 
+from careledger.operators.skew import SMALL_INPUT_BYTES
 from careledger.plans.extracts import catalogue, jobs, publishing
 from careledger.plans.extracts.production import production_report
 from careledger.plans.extracts.windows import Days, plan_runs, resolve_windows, with_run_dates
 from careledger.session import literal_frame
 from careledger.sinks.csv_files import CsvDatasets
+from careledger.sinks.publication import Publication
 from careledger.sinks.workbooks import WorkbookDatasets
 from careledger.sources.extracts import spark_procedures, window_extract
 from careledger.sources.tables import read_table
-from tests.support import Stopped, bag, local_files, stop_at_commit, table, values
+from tests.support import Stopped, bag, local_files, settings, stop_at_commit, table, values
 
 SEASON = Days(dt.date(2025, 12, 2), dt.date(2026, 4, 1))
 NIGHT, YESTERDAY = dt.date(2026, 2, 2), dt.datetime(2026, 2, 1, 9)
@@ -165,6 +167,22 @@ def test_the_outpatient_night_stages_and_keeps_its_work_but_publishes_the_summar
     assert values(published.read(), "dataset") == [second]
 
 
+def test_large_outpatient_extracts_are_staged_without_a_shuffle(spark, out, monkeypatch):
+    days = ["1/2/2026", "2/2/2026"] * 10
+    visits = [{"booking_id": str(n), "appt_date": day} for n, day in enumerate(days)]
+    reports = [table(spark, name, visits) for name in ("bookings", "agenda")]
+    services = table(spark, "services", [{"service": "s"}])
+    monkeypatch.setattr(Publication, "_gather", lambda *_: pytest.fail("an extract was shuffled"))
+    with settings(spark, {SMALL_INPUT_BYTES: 0}):
+        jobs.publish_outpatient(spark, *reports, services, out, Days(NIGHT, dt.date(2026, 2, 3)))
+    staged = CsvDatasets(spark, f"{out}/staging/agenda").read()
+    assert bag(staged.select("dataset", "appt_date")) == {
+        ("agenda_20260201_20260201", "1/2/2026"): 10,
+        ("agenda_20260202_20260202", "2/2/2026"): 10,
+    }
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def descriptor(source, **others):
     return {"name": source, "source": source, "start_day": -1, "end_day": -1, "add_day": 1} | others
 

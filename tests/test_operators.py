@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careledger.layouts import LayoutError
-from careledger.operators import bloom, columns, joins, pivots, sequences, skew
+from careledger.operators import bloom, bundles, columns, joins, pivots, sequences, skew
 from careledger.operators.ancestry import trace_roots
 from careledger.operators.nearest import nearest_word
 from careledger.session import literal_frame
@@ -25,6 +25,20 @@ def largest_task_share(rows):
     return max(sizes.values()) / sizes.total()
 
 
+def test_bundled_texts_come_back_exactly(spark):
+    texts = [None, "", " ", "é😀", "\x1f", "\x1b", "\x1b41", "a\x1fb", "\x00\n"]
+    pairs = [(a, b) for a in texts for b in texts]
+    rows = literal_frame(spark, pairs, "a string, b string")
+    bundled = bundles.with_bundle(rows, ["a", "b"]).drop("a", "b")
+    assert bag(bundles.unbundle(bundled.repartition(2), ["a", "b"])) == Counter(pairs)
+    in_task = bundles.bundled_columns(bundled.toArrow()[0].combine_chunks(), 2)
+    assert Counter(zip(*(column.to_pylist() for column in in_task))) == Counter(pairs)
+
+    # Made up for the test: the two bytes of one letter, torn apart into two invalid texts.
+    torn = bundles.with_bundle(spark.sql("SELECT string(x'c3') a, string(x'a9') b"), ["a", "b"])
+    assert bundles.unbundle(torn, ["c", "d"]).selectExpr("hex(c)", "hex(d)").first() == ("C3", "A9")
+
+
 def test_projections(spark):
     rows = literal_frame(
         spark,

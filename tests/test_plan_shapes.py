@@ -31,6 +31,13 @@ def test_the_summary_reads_few_columns_and_joins_only_the_agenda_and_the_lookup(
     assert (plan.count("Join"), plan.count("Window ")) == (2, 1)
 
 
+def test_the_detail_shuffles_the_texts_that_it_only_carries_as_one_column(spark, tiny, capsys):
+    with settings(spark, {SMALL_INPUT_BYTES: 10_000}):
+        appointments.appointment_detail(spark, tiny).explain("formatted")
+    widths = re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)
+    assert max(map(int, widths)) <= 13
+
+
 def test_a_window_filter_reaches_the_scan(spark, tiny):
     assert re.search(
         r"PushedFilters: .*LessThan\(served_at", physical_plan(extracts.window_extract(spark, tiny))
