@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from careledger.functions.expressions import ColumnOrName, as_column
 
 _DAY_FIRST = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
+# Days that every month has: such a text is a date without asking the calendar.
+_SURE_DAY_FIRST = r"\A(?:0?[1-9]|1[0-9]|2[0-8])/(?:0?[1-9]|1[0-2])/[12][0-9]{3}\z"
 _DURATION = r"\A(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
 
 
@@ -35,6 +37,12 @@ def parse_day_first(column: ColumnOrName, strict: bool = False) -> Column:
     return _or_fail(parsed, text, "date") if strict else parsed
 
 
+def is_day_first(column: ColumnOrName) -> Column:
+    """True if :func:`parse_day_first` reads the text as a date. Most texts need no parsing."""
+    text = as_column(column)
+    return text.rlike(_SURE_DAY_FIRST) | parse_day_first(text).isNotNull()
+
+
 def day_first_spellings(day: dt.date) -> list[str]:
     """Every text that :func:`parse_day_first` reads as this day: at most four."""
     return sorted(
@@ -53,6 +61,11 @@ def duration_minutes(column: ColumnOrName, strict: bool = False) -> Column:
     return _or_fail(parsed, text, "duration") if strict else parsed
 
 
+def is_duration(column: ColumnOrName) -> Column:
+    """True if :func:`duration_minutes` reads the text as a duration."""
+    return as_column(column).rlike(_DURATION)
+
+
 def format_day_first(column: ColumnOrName) -> Column:
     """A date as the ``dd/MM/yyyy`` text that the reports use."""
     return F.date_format(column, "dd/MM/yyyy")

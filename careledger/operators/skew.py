@@ -50,6 +50,14 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _setting(rows, SMALL_INPUT_BYTES)
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """True if the rows are only picked and derived from Parquet, and so are cheap to read again."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter") and plan.deterministic():
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+
+
 def fits_one_partition(rows: DataFrame) -> bool:
     """True if the inputs together are no more than Spark would give to a single task."""
     return input_bytes(rows) <= _SMALL_INPUTS_PER_PARTITION * _setting(rows, SMALL_INPUT_BYTES)

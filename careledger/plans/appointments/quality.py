@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careledger.functions.dates import duration_minutes, parse_day_first
+from careledger.functions.dates import duration_minutes, is_day_first, is_duration, parse_day_first
 from careledger.functions.text import normalise_key, title_case
 from careledger.operators.columns import append_by_name, incomplete_rows
 from careledger.operators.nearest import nearest_word
@@ -26,6 +26,7 @@ _PARSERS = {
     "preferred_date": parse_day_first,
     "duration": duration_minutes,
 }
+_ACCEPTS = {parse_day_first: is_day_first, duration_minutes: is_duration}
 
 
 class InvalidValueError(ValueError):
@@ -38,7 +39,7 @@ def _tagged(reports: Mapping[str, DataFrame]) -> DataFrame:
 
 def failing_rows(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The whole rows with an invalid date or duration, and their ``report``."""
-    fails = F.greatest(*[(F.col(n) != "") & parse(n).isNull() for n, parse in _PARSERS.items()])
+    fails = F.greatest(*[(F.col(n) != "") & ~_ACCEPTS[parse](n) for n, parse in _PARSERS.items()])
     return _tagged(reports).where(fails)
 
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from careledger.operators.sequences import earlier_count, look_back, nulls_last
-from careledger.operators.skew import is_small
+from careledger.operators.skew import is_small, is_stored
+from careledger.session import literal_frame
 from careledger.storage import Scratch
 
 # A sheet has 1,048,576 rows, and the header takes one.
@@ -47,16 +48,52 @@ def in_parts(
         yield arranged.withColumn(PART, F.lit(0))
         return
     with Scratch(spark, "parts") as scratch:
-        stored = scratch.materialise(rows.withColumn("_serial", F.monotonically_increasing_id()))
-        sizes = dict(stored.groupBy(key).count().collect())
-        outgrown = [name for name, count in sizes.items() if count > size]
+        stored = rows if is_stored(rows) else scratch.materialise(rows)
+        files = {name: -(-count // size) for name, count in stored.groupBy(key).count().collect()}
+        outgrown = [name for name, count in files.items() if count > 1]
         parted = compact(stored.where(~F.col(key).isin(outgrown))).withColumn("_before", F.lit(0))
         if outgrown:
-            terms = [*(term for name in order for term in nulls_last(name)), "_serial"]
             long = compact(stored.where(F.col(key).isin(outgrown)))
-            parted = parted.unionByName(look_back(long, [key], terms, _before=earlier_count()))
-        parted = parted.withColumn(PART, F.expr(f"_before DIV {size}")).drop("_serial", "_before")
-        files = sum(-(-count // size) for count in sizes.values())
-        # Spare tasks make it rare for two files to hash to the same one.
-        spread = parted.repartition(max(4 * files, cores), key, PART)
-        yield spread.sortWithinPartitions(key, PART, *ascending)
+            parted = parted.unionByName(_numbered(long, key, order, scratch))
+        parted = parted.withColumn(PART, F.expr(f"_before DIV {size}"))
+        spread = _task_per_file(parted, key, files)
+        yield spread.sortWithinPartitions("_before", *ascending).drop("_before")
+
+
+def _numbered(rows: DataFrame, key: str, order: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Add ``_before``, the number of earlier rows of the same dataset.
+
+    The rows are sorted across many tasks and stored with their place in their task. One count per
+    dataset and task then turns that into their place in the dataset.
+    """
+    serial = F.monotonically_increasing_id
+    if order:
+        # A sort reads its input twice, first for its ranges. The serial lets tasks share ties.
+        terms = [key, *map(F.asc_nulls_last, order), "_serial"]
+        lined_up = scratch.materialise(rows.withColumn("_serial", serial())).orderBy(*terms)
+    else:
+        lined_up = rows.sortWithinPartitions(key)
+    placed = lined_up.withColumns({"_serial": serial(), "_task": F.spark_partition_id()})
+    stored = scratch.materialise(placed)
+    runs = stored.groupBy(key, "_task").agg(
+        F.count("*").alias("_rows"), F.min("_serial").alias("_first")
+    )
+    earlier = F.sum("_rows").over(Window.partitionBy(key).orderBy("_task")) - F.col("_rows")
+    shifts = runs.select(key, "_task", (earlier - F.col("_first")).alias("_shift"))
+    return (
+        stored.join(F.broadcast(shifts), [key, "_task"])
+        .withColumn("_before", F.col("_serial") + F.col("_shift"))
+        .drop("_serial", "_task", "_shift")
+    )
+
+
+def _task_per_file(parted: DataFrame, key: str, files: Mapping[str, int]) -> DataFrame:
+    """Give every file exactly one task, knowing how many files each dataset has."""
+    firsts = literal_frame(
+        parted.sparkSession,
+        list(zip(files, accumulate(files.values(), initial=0))),
+        "_dataset string, _first_file int",
+    )
+    listed = parted.join(F.broadcast(firsts), F.col(key) == F.col("_dataset"), "left")
+    task = (F.col("_first_file") + F.col(PART)).cast("int")
+    return listed.repartitionById(max(sum(files.values()), 1), task).drop(*firsts.columns)

@@ -130,7 +130,7 @@ def read_sheet(source: BinaryIO, width: int) -> Iterator[pa.Array]:
 
 def _cells(column: pa.Array, kind: int | None, opening: str) -> pa.Array:
     """A column's cells, with each distinct value marked up once."""
-    encoded, join = column.dictionary_encode(), pc.binary_join_element_wise
+    encoded, join = column.dictionary_encode(null_encoding="encode"), pc.binary_join_element_wise
     values = encoded.dictionary
     tag = pc.if_else(
         pc.match_substring_regex(values, r"^\s|\s$"), '<t xml:space="preserve">', "<t>"
@@ -141,7 +141,7 @@ def _cells(column: pa.Array, kind: int | None, opening: str) -> pa.Array:
         is_number = pc.match_substring_regex(values, r"^-?[0-9.]+(E[-+]?[0-9]+)?$")
         numbers = join(f'{opening} s="{kind}"><v>', values, "</v></c>", "")
         cells = pc.if_else(is_number, numbers, cells)
-    return cells.take(encoded.indices).fill_null(f"{opening}/>")
+    return cells.fill_null(f"{opening}/>").take(encoded.indices)
 
 
 def _rewrite(values: pa.Array, pattern: str, change: Callable[[str], str]) -> pa.Array:

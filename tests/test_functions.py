@@ -119,3 +119,15 @@ def test_the_local_day_starts_at_five_utc(spark):
         spark, lambda column: calendar.local_date(F.col(column).cast("timestamp_ntz")), moments
     )
     assert days == [dt.date(2026, 3, 7), dt.date(2026, 3, 8)]
+
+
+def test_the_quick_checks_accept_exactly_what_the_parsers_read(spark):
+    numbers = sorted({f"{n:0{width}}" for n in range(33) for width in (1, 2)})
+    years = ("0000", "0999", "1900", "2024", "9999", "24", "2024\n")
+    days = [f"{d}/{m}/{y}" for d in numbers for m in numbers if int(m) < 14 for y in years]
+    durations = ["0:0:0", "23:59:59", "24:00:00", "1:60:00", "00:20", " 00:20:00", ""]
+    for accepts, parse, texts in (
+        (dates.is_day_first, dates.parse_day_first, days),
+        (dates.is_duration, dates.duration_minutes, durations),
+    ):
+        assert apply(spark, accepts, texts) == [v is not None for v in apply(spark, parse, texts)]

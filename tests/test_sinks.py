@@ -13,19 +13,20 @@ import pyarrow as pa
 import pytest
 
 from careledger import storage
-from careledger.operators.skew import input_bytes
+from careledger.operators.skew import input_bytes, is_stored
 from careledger.session import literal_frame
 from careledger.sinks import workbooks
 from careledger.sinks.csv_files import CsvDatasets
 from careledger.sinks.delivered import deliver, read_delivered
 from careledger.sinks.fixed_names import FixedNames
+from careledger.sinks.parts import PART, in_parts
 from careledger.sinks.publication import Batch
 from careledger.sinks.tables import StoredTable
 from careledger.sinks.versions import VersionedTable
 from careledger.sinks.workbooks import WorkbookDatasets
 from careledger.sources.sheet_reader import first_sheet
 from tests.files import csv_rows, sheet_rows
-from tests.support import Stopped, bag, local_files, physical_plan, stop_at_commit, values
+from tests.support import Stopped, bag, local_files, physical_plan, settings, stop_at_commit, values
 
 each_sink = pytest.mark.parametrize("sink", [StoredTable, CsvDatasets, WorkbookDatasets])
 
@@ -181,6 +182,35 @@ def test_an_ordered_dataset_runs_on_across_full_sheets(spark, out, either_size):
     assert dict(placed.collect()) == {n: n for n in range(1, 1000)} | {1000: None}
 
 
+@pytest.mark.parametrize("order", [["n"], []])
+def test_every_file_is_full_and_has_exactly_one_task(spark, as_if_large, order):
+    name = "CASE WHEN id < 30 THEN 'c' WHEN id % 2 = 0 THEN 'a' ELSE 'b' END AS dataset"
+    rows = spark.range(0, 530, 1, 7).selectExpr(name, "nullif(id % 3, 0) AS n", "id")
+    with (
+        settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}),
+        in_parts(rows, "dataset", order, 100) as arranged,
+    ):
+        tasks = arranged.rdd.glom().collect()
+    assert sorted(map(len, tasks)) == [30, 50, 50, 100, 100, 100, 100]
+    assert all(len({(row.dataset, row[PART]) for row in task}) == 1 for task in tasks)
+    written = sorted(itertools.chain(*tasks), key=lambda row: (row.dataset, row[PART]))
+    assert sorted(row.id for row in written) == list(range(530))
+    places = [(row.dataset, *((row[n] is None, row[n]) for n in order)) for row in written]
+    assert places == sorted(places)
+
+
+def test_stored_rows_are_not_stored_again_on_their_way_to_files(
+    spark, out, as_if_large, monkeypatch
+):
+    stored = storage.Scratch(spark, "test").materialise(numbers(spark, a=[3, 1, 2], b=[4]))
+    assert not is_stored(stored.distinct()) and not is_stored(stored.where("rand() < 0.5"))
+    monkeypatch.setattr(storage.Scratch, "materialise", lambda *_: pytest.fail("stored again"))
+    published = WorkbookDatasets(spark, out, order=["n"])
+    published.overwrite(stored.where("n > 1").selectExpr("dataset", "n * 10 AS n"))
+    read = published.read(position="at")
+    assert sorted(read.collect()) == [("a", 20, 1), ("a", 30, 2), ("b", 40, 1)]
+
+
 def test_fixed_names_follow_every_commit_and_nothing_else(spark, out, monkeypatch):
     def visible():
         files = Path(out).glob("*.xlsx")
