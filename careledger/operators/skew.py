@@ -86,6 +86,12 @@ def _sampled(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
         finest.unpersist()
 
 
+def is_drawn(rows: DataFrame) -> Column:
+    """True for rows picked at the finest rate, so that a scan with other work can sample too."""
+    least = _setting(rows, MIN_CHUNK_ROWS)
+    return F.rand(seed=0) < SAMPLES_PER_CHUNK / least
+
+
 @dataclass(frozen=True)
 class Sample:
     """Narrow columns of at most ``SAMPLES_PER_CHUNK * MAX_CHUNKS`` rows, give or take chance.
@@ -106,6 +112,15 @@ class Sample:
         with _sampled(rows) as (sample, per_chunk):
             return cls(sample.toArrow(), rows.schema, per_chunk)
 
+    @classmethod
+    def of_drawn(cls, drawn: DataFrame, count: int) -> Sample:
+        """A large input's sample, from the ``count`` stored rows that :func:`is_drawn` picked."""
+        per_chunk = min(SAMPLES_PER_CHUNK, _setting(drawn, MIN_CHUNK_ROWS))
+        partitions = int(drawn.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        wanted = per_chunk * min(CHUNKS_PER_PARTITION * partitions, MAX_CHUNKS)
+        thinned = drawn.sample(fraction=wanted / max(count, wanted), seed=1 << 32)
+        return cls(thinned.toArrow(), drawn.schema, per_chunk)
+
     def hot_groups(self, keys: Sequence[str]) -> pa.Table:
         """The keys that hold more than a chunk, with their number of ``chunks``."""
         groups = self.rows.group_by(list(keys)).aggregate([([], "count_all")])

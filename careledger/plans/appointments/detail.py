@@ -6,8 +6,9 @@ Audits copy rows for someone to review; they never take them out of the detail.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from careledger import layouts
@@ -17,7 +18,7 @@ from careledger.operators.bundles import unbundle, with_bundle
 from careledger.operators.columns import append_by_name, incomplete_rows, text_columns
 from careledger.operators.joins import enrich
 from careledger.operators.sequences import earlier_count, look_back
-from careledger.operators.skew import Sample
+from careledger.operators.skew import Sample, is_drawn, is_small
 from careledger.plans.appointments.inputs import (
     AppointmentInputs,
     clean_columns,
@@ -32,6 +33,7 @@ from careledger.plans.appointments.slots import (
     sample_bookings,
 )
 from careledger.plans.appointments.vocabulary import REFERRAL, SLOT
+from careledger.storage import Scratch
 
 FROM_AGENDA = (
     "assignment_type", "nationality", "neighbourhood_code", "neighbourhood_name", "locality_code",
@@ -48,11 +50,33 @@ PAIR_COLUMNS = ("row_ord", "agenda_row_ord", "booking_id", *FROM_AGENDA)
 # An open slot has no `row_ord`, so with nulls last it follows the bookings that it ties with.
 DETAIL_ORDER = (*SLOT, "booking_id", "row_ord", "agenda_row_ord")
 
+_IS_OPEN = "booked_on IS NULL OR booked_on = ''"
+
+
+@dataclass(frozen=True)
+class AgendaExcerpt:
+    """Raw agenda rows that include every open slot, and a sample of the agenda's partners."""
+
+    rows: DataFrame
+    sample: Sample | None = None
+
+
+def excerpt_agenda(inputs: AppointmentInputs, scratch: Scratch) -> AgendaExcerpt:
+    """Set a large agenda's open slots aside in the scan that samples it. A small one is kept."""
+    agenda, scope = inputs.agenda, inputs.scope
+    if is_small(agenda):
+        return AgendaExcerpt(agenda)
+    agenda = agenda.select(*scope, "row_ord", "booking_id", "booked_on", *OPEN_SLOT_COLUMNS)
+    marked = agenda.withColumn("_drawn", is_drawn(agenda) & F.expr("booking_id <> ''"))
+    kept, seen = marked.where(F.col("_drawn") | F.expr(_IS_OPEN)), Observation()
+    stored = scratch.materialise(kept.observe(seen, F.count_if("_drawn").alias("drawn")))
+    drawn = stored.where("_drawn").selectExpr(*scope, "booking_id", "row_ord AS agenda_row_ord")
+    return AgendaExcerpt(stored.drop("_drawn"), Sample.of_drawn(drawn, seen.get["drawn"]))
+
 
 def open_slot_rows(agenda: DataFrame, *carried: str) -> DataFrame:
     """The agenda's entries that nobody booked, without their date, time or payer."""
-    unbooked = agenda.where("booked_on IS NULL OR booked_on = ''")
-    return clean_report(unbooked, [*carried, *OPEN_SLOT_COLUMNS])
+    return clean_report(agenda.where(_IS_OPEN), [*carried, *OPEN_SLOT_COLUMNS])
 
 
 def agenda_partners(agenda: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -71,15 +95,19 @@ def pair_with_agenda(
     )
 
 
-def appointment_rows(inputs: AppointmentInputs, labelled: bool = True) -> DataFrame:
+def appointment_rows(
+    inputs: AppointmentInputs, labelled: bool = True, excerpt: AgendaExcerpt | None = None
+) -> DataFrame:
     """Every booking and open slot, cleaned and enriched: what the row-level reports select from.
 
     ``appt_date`` is parsed, with its text kept as ``appt_date_text``; the mapping is not filled
-    yet. Without ``labelled`` there is no ``rebooking``, which saves the audits a shuffle.
+    yet. Without ``labelled`` there is no ``rebooking``, which saves the audits a shuffle. With an
+    ``excerpt``, the whole agenda is read only for the join.
     """
-    booked = _labelled_pairs(inputs) if labelled else _plain_pairs(inputs)
+    excerpt = excerpt or AgendaExcerpt(inputs.agenda)
+    booked = _labelled_pairs(inputs, excerpt.sample) if labelled else _plain_pairs(inputs)
     # Open slots have neither id nor date, so they skip both shuffles.
-    slots = open_slot_rows(inputs.agenda, *inputs.scope, "row_ord")
+    slots = open_slot_rows(excerpt.rows, *inputs.scope, "row_ord")
     unbooked = map_services(slots, inputs.services).withColumnRenamed("row_ord", "agenda_row_ord")
     return append_by_name(booked, unbooked).withColumn("duration", duration_minutes("duration"))
 
@@ -96,7 +124,7 @@ def _plain_pairs(inputs: AppointmentInputs) -> DataFrame:
     return pair_with_agenda(bookings, agenda_partners(inputs.agenda, inputs.scope), inputs.scope)
 
 
-def _labelled_pairs(inputs: AppointmentInputs) -> DataFrame:
+def _labelled_pairs(inputs: AppointmentInputs, of_agenda: Sample | None) -> DataFrame:
     scope = inputs.scope
     # Columns are cleaned before the window, after it or after the joins. Together they generate a
     # method too long for the JVM to compile, and the stage would run interpreted.
@@ -109,7 +137,7 @@ def _labelled_pairs(inputs: AppointmentInputs) -> DataFrame:
     bundled = with_bundle(dated, list(map(quoted, carried))).drop(*carried)
     bookings = clean_columns(label_rebookings(bundled, scope, sample), midway)
     by_id, partners = [*scope, "booking_id"], agenda_partners(inputs.agenda, scope)
-    of_agenda = Sample.of(partners.select(*by_id, "agenda_row_ord"))
+    of_agenda = of_agenda or Sample.of(partners.select(*by_id, "agenda_row_ord"))
     partners = look_back(partners, by_id, ["agenda_row_ord"], of_agenda, _earlier=earlier_count())
     pairs = pair_with_agenda(bookings, partners, scope, sample=sample, other_sample=of_agenda)
     label = F.when(F.col("_earlier") > 0, copy_label()).otherwise(F.col("rebooking"))

@@ -103,9 +103,11 @@ def run_appointment_job(
 
 def export_detail(inputs: AppointmentInputs, root: str) -> WorkbookDatasets:
     """Replace the export at ``root`` with one workbook of the detail per month, in slot order."""
-    rows = detail.detail_report(detail.appointment_rows(inputs), *_POSITIONS)
     name = F.concat(F.lit("detail_"), or_undated(month_key("appt_date")))
-    return _export(_with_day_first_dates(rows.withColumn("dataset", name)), root, "detail")
+    with Scratch(inputs.agenda.sparkSession, "detail") as scratch:
+        rows = detail.appointment_rows(inputs, excerpt=detail.excerpt_agenda(inputs, scratch))
+        named = detail.detail_report(rows, *_POSITIONS).withColumn("dataset", name)
+        return _export(_with_day_first_dates(named), root, "detail")
 
 
 def export_summary(summary: DataFrame, root: str) -> WorkbookDatasets:

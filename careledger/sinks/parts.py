@@ -6,9 +6,10 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from careledger.functions.expressions import quoted
 from careledger.operators.skew import is_small, is_stored
 from careledger.session import literal_frame
 from careledger.storage import Scratch
@@ -18,6 +19,8 @@ SHEET_ROWS = 1_048_575
 # The session setting that lowers it.
 ROWS_PER_FILE = "spark.careledger.rowsPerFile"
 PART = "_part"
+# So many datasets can be counted while their rows are stored. More take a scan of their own.
+_TRACKED_DATASETS = 10_000
 
 
 def rows_per_file(spark: SparkSession) -> int:
@@ -31,6 +34,7 @@ def in_parts(
     order: Sequence[str],
     size: int,
     compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    counts: Mapping[str, int] | None = None,
 ) -> Iterator[DataFrame]:
     """Arrange rows for a writer that starts a file for each ``key``, ``PART`` and ``size`` rows.
 
@@ -39,7 +43,8 @@ def in_parts(
     single part that its writer cuts at the same rows.
 
     ``compact`` gives the rows the form in which they are shuffled and reach the writer. It may
-    replace any of their columns but ``key`` and ``order``.
+    replace any of their columns but ``key`` and ``order``. The exact ``counts`` of every dataset's
+    rows, if they are known, save the scan that would count stored rows.
     """
     spark, ascending = rows.sparkSession, [F.asc_nulls_last(name) for name in order]
     cores = spark.sparkContext.defaultParallelism
@@ -48,8 +53,10 @@ def in_parts(
         yield arranged.withColumn(PART, F.lit(0))
         return
     with Scratch(spark, "parts") as scratch:
-        stored = rows if is_stored(rows) else scratch.materialise(rows)
-        files = {name: -(-count // size) for name, count in stored.groupBy(key).count().collect()}
+        stored, counts = (rows, counts) if is_stored(rows) else _store_counting(rows, key, scratch)
+        if counts is None:
+            counts = dict(stored.groupBy(key).count().collect())
+        files = {name: -(-count // size) for name, count in counts.items()}
         outgrown = [name for name, count in files.items() if count > 1]
         parted = compact(stored.where(~F.col(key).isin(outgrown))).withColumn("_before", F.lit(0))
         if outgrown:
@@ -60,6 +67,20 @@ def in_parts(
         yield spread.sortWithinPartitions("_before", *ascending).drop("_before")
 
 
+def _store_counting(
+    rows: DataFrame, key: str, scratch: Scratch
+) -> tuple[DataFrame, dict[str, int] | None]:
+    """Store the rows and count each dataset's on the way; None if there are too many datasets.
+
+    An observation cannot group, but ``approx_top_k`` is exact while it has room for every value.
+    """
+    seen, room = Observation(), _TRACKED_DATASETS
+    counts = F.expr(f"approx_top_k({quoted(key)}, {room}, {room}) AS counts")
+    is_exact = (F.size(F.collect_set(key)) < room).alias("is_exact")
+    stored = scratch.materialise(rows.observe(seen, counts, is_exact))
+    return stored, dict(seen.get["counts"]) if seen.get["is_exact"] else None
+
+
 def _numbered(rows: DataFrame, key: str, order: Sequence[str], scratch: Scratch) -> DataFrame:
     """Add ``_before``, the number of earlier rows of the same dataset.
 

@@ -73,7 +73,10 @@ class WorkbookDatasets(Publication):
         self.headers, self.order, self.hidden = headers or {}, order, hidden
         self.sheet_rows, self.keep_empty_text = sheet_rows, keep_empty_text
 
-    def write(self, rows: DataFrame, names: Collection[str] = ()) -> list[Piece]:
+    def write(
+        self, rows: DataFrame, names: Collection[str] = (), counts: Mapping[str, int] | None = None
+    ) -> list[Piece]:
+        """Give every dataset's exact number of rows as ``counts``, if known, to save a scan."""
         schema = StructType([field for field in rows.schema if field.name not in self.hidden])
         fields = [field for field in schema if field.name != self.key]
         kinds = [cell_kind(field.dataType) for field in fields]
@@ -87,7 +90,7 @@ class WorkbookDatasets(Publication):
         def bundled(whole: DataFrame) -> DataFrame:
             return with_bundle(whole, cells).drop(*unsorted)
 
-        with in_parts(rows, self.key, self.order, self.sheet_rows, bundled) as arranged:
+        with in_parts(rows, self.key, self.order, self.sheet_rows, bundled, counts) as arranged:
             written = (
                 arranged.selectExpr(quoted(self.key), PART, BUNDLE)
                 .mapInArrow(files.write_partition, "name string, path string, rows bigint")

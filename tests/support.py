@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -9,7 +10,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -70,6 +72,30 @@ def physical_plan(rows: DataFrame) -> str:
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def record_plans(monkeypatch) -> list[str]:
+    """A list that from now on gets the physical plan of everything counted, collected or stored."""
+    plans = []
+
+    def record(owner, action: str, rows_of) -> None:
+        run = getattr(owner, action)
+
+        def recorded(self, *arguments, **options):
+            plans.append(physical_plan(rows_of(self)))
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, recorded)
+
+    for action in ("collect", "count"):
+        record(ClassicDataFrame, action, lambda rows: rows)
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return plans
+
+
+def scans_of(plans: list[str], location: str) -> int:
+    """How many file scans of the plans read from a location that matches this pattern."""
+    return len(re.findall(rf"FileScan .*Location: \S+ paths\)\[[^]]*{location}", "\n".join(plans)))
+
+
 @contextmanager
 def settings(spark, changes: dict):
     before = {name: spark.conf.get(name, None) for name in changes}

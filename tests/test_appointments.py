@@ -9,13 +9,15 @@ from pathlib import Path
 import pytest
 
 from careledger import layouts
+from careledger.operators.skew import MIN_CHUNK_ROWS
 from careledger.plans.appointments import detail, exports, quality, summary
 from careledger.plans.appointments.inputs import AppointmentInputs, busiest_payer
 from careledger.plans.appointments.tallies import tally_bookings, tally_detail
 from careledger.sinks.tables import StoredTable
 from careledger.sinks.workbooks import WorkbookDatasets
+from careledger.storage import Scratch
 from tests.files import csv_bytes, sheet_rows, workbook_bytes
-from tests.support import Stopped, bag, local_files, stop_at_commit, table, values
+from tests.support import Stopped, bag, local_files, settings, stop_at_commit, table, values
 
 SHARED = {"site": "NORTE", "specialty_name": "MED", "doctor_name": "D1", "duration": "00:20:00"}
 BOOKINGS = """booking_id,booked_on,payer,appt_date,appt_time,visit_type,status,affiliation,service
@@ -138,6 +140,18 @@ def test_weights_give_the_same_summary_as_the_detail_in_any_partitioning(spark,
     assert expected and bag(summary.summarise(tally_bookings(shuffled))) == expected
 
 
+def test_an_agenda_excerpt_keeps_every_open_slot_and_shows_frequent_ids(spark, as_if_large):
+    odd = [{}, {}, {"booked_on": "", "booking_id": ""}, {"booking_id": "7", "site": ""}]
+    booked = [{"booking_id": id, "booked_on": " "} for id in [None, "", *["7"] * 900]]
+    inputs = inputs_of(spark, agenda=odd + booked)
+    with settings(spark, {MIN_CHUNK_ROWS: 200}), Scratch(spark, "test") as scratch:
+        excerpt = detail.excerpt_agenda(inputs, scratch)
+        assert excerpt.rows.count() < 300
+        slots = detail.open_slot_rows(excerpt.rows, "row_ord")
+        assert sorted(values(slots, "row_ord")) == [1, 2, 3, 4]
+    assert excerpt.sample.hot_groups(["booking_id"])["booking_id"].to_pylist() == ["7"]
+
+
 @pytest.fixture
 def files(tmp_path):
     """The worked case as a CSV booking report, a workbook agenda and a CSV lookup."""

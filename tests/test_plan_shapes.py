@@ -18,7 +18,7 @@ from careledger.plans.indicators import queries as indicators
 from careledger.sources.extracts import window_slices
 from careledger.sources.landed import parse_csv
 from careledger.sources.tables import read_table
-from tests.support import physical_plan, settings
+from tests.support import physical_plan, record_plans, scans_of, settings
 
 
 def columns_read(plan):
@@ -78,6 +78,13 @@ def test_each_report_is_sampled_once(spark, tiny, monkeypatch):
     assert len(calls) == 2
 
 
+def test_the_detail_export_reads_the_agenda_twice_and_its_own_rows_once(spark, tiny, monkeypatch):
+    plans = record_plans(monkeypatch)
+    with settings(spark, {SMALL_INPUT_BYTES: 10_000}):
+        appointments.detail_workbook_export(spark, tiny)
+    assert (scans_of(plans, "agenda.parquet"), scans_of(plans, "/parts-")) == (2, 1)
+
+
 def test_landed_csv_is_parsed_without_python_or_a_shuffle(spark, tiny):
     plan = physical_plan(parse_csv(describe_files(read_table(spark, tiny, "report_files"))))
     assert not re.search("Python|Arrow|Exchange", plan)

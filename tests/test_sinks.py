@@ -11,11 +11,12 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
 from careledger import storage
 from careledger.operators.skew import input_bytes, is_stored
 from careledger.session import literal_frame
-from careledger.sinks import workbooks
+from careledger.sinks import parts, workbooks
 from careledger.sinks.csv_files import CsvDatasets
 from careledger.sinks.delivered import deliver, read_delivered
 from careledger.sinks.fixed_names import FixedNames
@@ -199,6 +200,26 @@ def test_every_file_is_full_and_has_exactly_one_task(spark, as_if_large, order):
     assert places == sorted(places)
 
 
+@pytest.mark.parametrize("tracked", [2, 100])
+def test_every_dataset_gets_its_tasks_however_many_are_counted_while_storing(
+    spark, as_if_large, monkeypatch, tracked
+):
+    monkeypatch.setattr(parts, "_TRACKED_DATASETS", tracked)
+    rows = spark.range(0, 50, 1, 3).selectExpr("repeat('d', int(id % 20)) AS dataset", "id")
+    with in_parts(rows, "dataset", ["id"], 2) as arranged:
+        tasks = arranged.rdd.glom().collect()
+    assert sorted(map(len, tasks)) == [1] * 10 + [2] * 20
+    assert all(len({row.dataset for row in task}) == 1 for task in tasks)
+
+
+def test_stored_rows_are_not_counted_if_counts_are_given(spark, out, as_if_large, monkeypatch):
+    stored = storage.Scratch(spark, "test").materialise(numbers(spark, a=[3, 1, 2], b=[4]))
+    monkeypatch.setattr(GroupedData, "count", lambda *_: pytest.fail("counted again"))
+    published = WorkbookDatasets(spark, out, order=["n"], sheet_rows=2)
+    pieces = published.write(stored, ["a", "b", "c"], {"a": 3, "b": 1, "c": 0})
+    assert [(p.dataset, p.rows) for p in pieces] == [("a", 2), ("a", 1), ("b", 1), ("c", 0)]
+
+
 def test_stored_rows_are_not_stored_again_on_their_way_to_files(
     spark, out, as_if_large, monkeypatch
 ):
