@@ -61,14 +61,22 @@ class AgendaExcerpt:
     sample: Sample | None = None
 
 
-def excerpt_agenda(inputs: AppointmentInputs, scratch: Scratch) -> AgendaExcerpt:
-    """Set a large agenda's open slots aside in the scan that samples it. A small one is kept."""
-    agenda, scope = inputs.agenda, inputs.scope
+def excerpt_agenda(
+    inputs: AppointmentInputs, scratch: Scratch, also: Column | None = None
+) -> AgendaExcerpt:
+    """Set a large agenda's open slots aside in the scan that samples it. A small one is kept.
+
+    With ``also``, the rows that meet it are set aside too, and the excerpt has every column.
+    """
+    agenda, scope, wanted = inputs.agenda, inputs.scope, F.expr(_IS_OPEN)
     if is_small(agenda):
         return AgendaExcerpt(agenda)
-    agenda = agenda.select(*scope, "row_ord", "booking_id", "booked_on", *OPEN_SLOT_COLUMNS)
+    if also is None:
+        agenda = agenda.select(*scope, "row_ord", "booking_id", "booked_on", *OPEN_SLOT_COLUMNS)
+    else:
+        wanted |= also
     marked = agenda.withColumn("_drawn", is_drawn(agenda) & F.expr("booking_id <> ''"))
-    kept, seen = marked.where(F.col("_drawn") | F.expr(_IS_OPEN)), Observation()
+    kept, seen = marked.where(F.col("_drawn") | wanted), Observation()
     stored = scratch.materialise(kept.observe(seen, F.count_if("_drawn").alias("drawn")))
     drawn = stored.where("_drawn").selectExpr(*scope, "booking_id", "row_ord AS agenda_row_ord")
     return AgendaExcerpt(stored.drop("_drawn"), Sample.of_drawn(drawn, seen.get["drawn"]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.functions.calendar import month_key, or_undated
@@ -13,7 +13,12 @@ from careledger.functions.dates import format_day_first
 from careledger.layouts import DETAIL_HEADERS, SUMMARY_HEADERS
 from careledger.plans.appointments import detail
 from careledger.plans.appointments.inputs import AppointmentInputs
-from careledger.plans.appointments.quality import failing_rows, require_valid, validate_reports
+from careledger.plans.appointments.quality import (
+    failing_rows,
+    has_invalid_value,
+    require_valid,
+    validate_reports,
+)
 from careledger.plans.appointments.summary import summarise
 from careledger.plans.appointments.tallies import tally_detail
 from careledger.plans.appointments.vocabulary import GROUP
@@ -38,27 +43,43 @@ _SHEET_LAYOUTS = {
 REPORT_NAMES = tuple(_SHEET_LAYOUTS)
 
 
-def build_reports(inputs: AppointmentInputs, scratch: Scratch) -> dict[str, DataFrame]:
+def build_reports(
+    inputs: AppointmentInputs,
+    scratch: Scratch,
+    excerpt: detail.AgendaExcerpt | None = None,
+    counted: Observation | None = None,
+) -> dict[str, DataFrame]:
     """The five reports by name, led by the inputs' scope columns.
 
     The joins and the slot labels are computed once, into scratch space; each report then reads only
     the columns that it needs. The detail also keeps its rows' positions in the two inputs.
+    ``counted`` learns in that pass how many rows each report but the summary has.
     """
-    scope = inputs.scope
-    rows = scratch.materialise(detail.appointment_rows(inputs))
+    scope, excerpt = inputs.scope, excerpt or detail.AgendaExcerpt(inputs.agenda)
+    joined = detail.appointment_rows(inputs, excerpt=excerpt)
+    rows = scratch.materialise(joined.observe(counted, *_row_counts()) if counted else joined)
     detailed = detail.detail_report(rows, *scope, *_POSITIONS)
     return {
         "detail": detailed,
-        "open_slots": detail.open_slot_rows(inputs.agenda, *scope),
+        "open_slots": detail.open_slot_rows(excerpt.rows, *scope),
         "unmapped": detail.unmapped_report(rows, *scope),
         "visit_type_errors": detail.visit_type_report(rows, *scope),
         "summary": summarise(tally_detail(detailed), scope),
     }
 
 
-def build_sheets(inputs: AppointmentInputs, scratch: Scratch) -> dict[str, DataFrame]:
-    """The five reports as :func:`report_workbooks` expects them."""
-    reports = build_reports(inputs, scratch)
+def _row_counts() -> list[Column]:
+    return [
+        F.count("*").alias("detail"),
+        F.count_if(F.isnull("row_ord")).alias("open_slots"),
+        F.count_if("incomplete").alias("unmapped"),
+        F.count_if(detail.has_visit_type_error()).alias("visit_type_errors"),
+    ]
+
+
+def build_sheets(inputs: AppointmentInputs, scratch: Scratch, **options) -> dict[str, DataFrame]:
+    """The five reports of :func:`build_reports` as :func:`report_workbooks` expects them."""
+    reports = build_reports(inputs, scratch, **options)
     return reports | {"detail": _with_day_first_dates(reports["detail"])}
 
 
@@ -87,13 +108,18 @@ def run_appointment_job(
     bundle = WorkbookDatasets(spark, f"{output}/reports", fixed_names=True)
     base = bundle.manifest()
     with Scratch(spark, "appointments") as scratch:
-        sheets = build_sheets(inputs, scratch)
+        excerpt = detail.excerpt_agenda(inputs, scratch, also=has_invalid_value())
+        counted = Observation()
+        sheets = build_sheets(inputs, scratch, excerpt=excerpt, counted=counted)
+        counts = {name: {name: count} for name, count in counted.get.items()}
 
         def write(name: str) -> list[Piece]:
             rows = sheets[name].withColumn("dataset", F.lit(name))
-            return report_workbooks(spark, bundle.root, name, fixed_names=True).write(rows, [name])
+            workbooks = report_workbooks(spark, bundle.root, name, fixed_names=True)
+            return workbooks.write(rows, [name], counts.get(name))
 
-        review = partial(validate_reports, inputs.reports, f"{output}/invalid_rows")
+        suspects = inputs.reports | {"agenda": excerpt.rows}
+        review = partial(validate_reports, suspects, f"{output}/invalid_rows")
         *written, _ = run_together(spark, [*[partial(write, name) for name in sheets], review])
     pieces = [piece for report in written for piece in report]
     bundle.commit(base, sheets["summary"].schema, pieces, replacing=REPORT_NAMES)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.functions.dates import duration_minutes, is_day_first, is_duration, parse_day_first
@@ -37,10 +37,14 @@ def _tagged(reports: Mapping[str, DataFrame]) -> DataFrame:
     return append_by_name(*[rows.withColumn("report", F.lit(n)) for n, rows in reports.items()])
 
 
+def has_invalid_value() -> Column:
+    """True for a row of either report with an invalid date or duration."""
+    return F.greatest(*[(F.col(n) != "") & ~_ACCEPTS[parse](n) for n, parse in _PARSERS.items()])
+
+
 def failing_rows(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The whole rows with an invalid date or duration, and their ``report``."""
-    fails = F.greatest(*[(F.col(n) != "") & ~_ACCEPTS[parse](n) for n, parse in _PARSERS.items()])
-    return _tagged(reports).where(fails)
+    return _tagged(reports).where(has_invalid_value())
 
 
 def invalid_values(rows: DataFrame) -> DataFrame:

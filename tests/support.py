@@ -85,7 +85,7 @@ def record_plans(monkeypatch) -> list[str]:
 
         monkeypatch.setattr(owner, action, recorded)
 
-    for action in ("collect", "count"):
+    for action in ("collect", "count", "toArrow"):
         record(ClassicDataFrame, action, lambda rows: rows)
     record(DataFrameWriter, "parquet", lambda writer: writer._df)
     return plans

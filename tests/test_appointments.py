@@ -7,14 +7,17 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Observation
 
 from careledger import layouts
 from careledger.operators.skew import MIN_CHUNK_ROWS
 from careledger.plans.appointments import detail, exports, quality, summary
 from careledger.plans.appointments.inputs import AppointmentInputs, busiest_payer
 from careledger.plans.appointments.tallies import tally_bookings, tally_detail
+from careledger.sinks.parts import ROWS_PER_FILE
 from careledger.sinks.tables import StoredTable
 from careledger.sinks.workbooks import WorkbookDatasets
+from careledger.sources.tables import table_location
 from careledger.storage import Scratch
 from tests.files import csv_bytes, sheet_rows, workbook_bytes
 from tests.support import Stopped, bag, local_files, settings, stop_at_commit, table, values
@@ -192,6 +195,27 @@ def test_the_job_writes_five_workbooks_and_a_rerun_replaces_them(spark, files, o
     assert len(header) == 46
 
 
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_large_inputs_give_full_sheets_and_the_same_rows(spark, request, as_if_large, out, tables):
+    data_dir = request.getfixturevalue(tables)
+    inputs = AppointmentInputs.from_tables(spark, data_dir)
+    # So few rows are sampled that an excerpt holds little besides the rows that it must.
+    with settings(spark, {MIN_CHUNK_ROWS: 20_000, ROWS_PER_FILE: 400}):
+        exports.run_appointment_job(spark, *[table_location(data_dir, n) for n in WORKED], out)
+        with Scratch(spark, "test") as scratch:
+            counted = Observation()
+            reports = exports.build_reports(inputs, scratch, counted=counted)
+            counts = {name: rows.count() for name, rows in reports.items()}
+    assert counted.get | {"summary": counts["summary"]} == counts
+    published = WorkbookDatasets(spark, f"{out}/reports")
+    for name, count in counts.items():
+        sheets = [piece.rows for piece in published.manifest().pieces if piece.dataset == name]
+        assert sum(sheets) == count and set(sheets[:-1]) <= {400}
+    assert bag(published.read(["open_slots"]).drop("dataset")) == bag(reports["open_slots"])
+    review = StoredTable(spark, f"{out}/invalid_rows", key="report").read()
+    assert bag(review) == bag(quality.failing_rows(inputs.reports))
+
+
 def test_an_invalid_date_is_reported_or_stops_a_strict_run_before_any_write(spark, files, out):
     locations = files(bookings=[booking("1", "ATENDIDA", birth_date="31/02/2000")])
     with pytest.raises(quality.InvalidValueError, match="birth_date"):

@@ -85,6 +85,16 @@ def test_the_detail_export_reads_the_agenda_twice_and_its_own_rows_once(spark, t
     assert (scans_of(plans, "agenda.parquet"), scans_of(plans, "/parts-")) == (2, 1)
 
 
+def test_the_job_reads_the_agenda_twice_and_no_report_just_to_count_it(spark, tiny, monkeypatch):
+    plans = record_plans(monkeypatch)
+    with settings(spark, {SMALL_INPUT_BYTES: 10_000}):
+        appointments.appointment_reports(spark, tiny)
+    assert scans_of(plans, "agenda.parquet") == 2
+    # Four reports read the stored rows. The sample, the join, a report and the review read the
+    # agenda's excerpt.
+    assert scans_of(plans, "/appointments-") == 8
+
+
 def test_landed_csv_is_parsed_without_python_or_a_shuffle(spark, tiny):
     plan = physical_plan(parse_csv(describe_files(read_table(spark, tiny, "report_files"))))
     assert not re.search("Python|Arrow|Exchange", plan)
