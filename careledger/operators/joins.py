Restate only the edited service lines in lookup_change_backfill

Symptom: Restating the summary after a lookup edit shuffled more than publishing it from nothing.
Evidence: On 503,011 bookings the query shuffled 285 MB, 153 MB of it to restate. An edited service is booked on nearly every day, so almost all bookings went through the slot window, the agenda join and the aggregation again.
Fix: Recompute only the classes and lines that gain or lose a service, from their bookings and the others in the same slots. The remaining groups of the replaced days are carried over as stored, and are left out of the comparison too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 838 -> 662 s, shuffle 2.78 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.48 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 294 -> 294 MB; at 6 GB of input CPU 2195 -> 1958 s, shuffle 16.43 -> 11.01 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.72 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 386 -> 377 MB; with hot keys, at 1 GB of input CPU 757 -> 763 s, shuffle 2.84 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.49 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -86,18 +86,21 @@ def without_partner(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return maybe.join(other, key, "left_anti").unionByName(others)
 
 
-def narrow_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def narrow_to(history: DataFrame, batch: DataFrame, key: str, many_keys: bool = False) -> DataFrame:
     """Leave out rows of a large table that no row of a batch can match, without shuffling it.
 
     The batch's range of keys is pushed into the scan, which skips most files where keys rise with
     time. The rest is filtered by the keys themselves, or by their Bloom filter if they are many, so
-    a few rows that cannot match may remain.
+    a few rows that cannot match may remain. ``many_keys`` asks for the filter even if the batch's
+    files are small, as those of a few well-compressed columns are.
     """
     if is_small(history):
         return history
     keys = batch.select(key)
     low, high = keys.agg(F.min(key), F.max(key)).first()
     in_range = history.where(F.col(key).between(F.lit(low), F.lit(high)))
+    if many_keys:
+        return BloomFilter.of(keys, key).split(in_range, key)[0]
     return possible_partners(in_range, keys, key)
 
 

@@ -14,27 +14,38 @@ from pyspark.sql import functions as F
 
 from careledger.functions.calendar import day_key
 from careledger.functions.dates import parse_day_first
-from careledger.operators.joins import narrow_to
+from careledger.operators.bloom import possible_partners
+from careledger.operators.joins import having_partner, narrow_to
 from careledger.plans.appointments.inputs import AppointmentInputs, clean_report
-from careledger.plans.appointments.services import MAPPED, map_services
+from careledger.plans.appointments.services import (
+    MAPPED,
+    fill_mapping,
+    map_services,
+    winning_entries,
+)
 from careledger.plans.appointments.summary import summarise
-from careledger.plans.appointments.tallies import tally_bookings
-from careledger.plans.appointments.vocabulary import GROUP
+from careledger.plans.appointments.tallies import TALLY_INPUT, tally_bookings
+from careledger.plans.appointments.vocabulary import GROUP, SLOT
 from careledger.plans.incremental.derived import DailyResult
 from careledger.sinks.publication import Batch
 from careledger.sinks.tables import StoredTable
+from careledger.storage import Scratch
 
 # The stamp that says where the lookup is kept from which the stored summary was last built.
 _LOOKUP = "lookup"
+# The part of a group's key that the lookup decides. No measure depends on the lookup.
+_LINE = ("service_class", "service_line")
 
 
 def _summary_by_day(inputs: AppointmentInputs) -> DataFrame:
     return summarise(tally_bookings(inputs)).withColumn("day", day_key("appt_date"))
 
 
-def _summary_of_some_days(bookings: DataFrame, agenda: DataFrame, services: DataFrame) -> DataFrame:
+def _summary_of_some_days(
+    bookings: DataFrame, agenda: DataFrame, services: DataFrame, many_ids: bool = False
+) -> DataFrame:
     """A booking's partner may be dated on any day, so the agenda is narrowed by id, not by date."""
-    reachable = narrow_to(agenda, bookings.where("booking_id <> ''"), "booking_id")
+    reachable = narrow_to(agenda, bookings.where("booking_id <> ''"), "booking_id", many_ids)
     return _summary_by_day(AppointmentInputs(bookings, reachable, services))
 
 
@@ -83,18 +94,44 @@ def restate_summary(inputs: AppointmentInputs, edited: DataFrame, target: str) -
     The edit is compared with the lookup that the stored summary was last built from, and takes its
     place in the same commit, so edits may follow, repeat or undo each other.
 
-    Only the days with a service whose mapping changed are recomputed. Returns the groups whose
-    number of appointments moved, with ``assigned_before`` and ``assigned_after``.
+    Only the days with a service whose mapping changed are replaced. On those days, the lines that
+    gain or lose a service are recomputed, and the other groups are carried over as stored. Returns
+    the groups whose number of appointments moved, with ``assigned_before`` and ``assigned_after``.
     """
-    table = StoredTable(edited.sparkSession, target, key="day")
+    spark = edited.sparkSession
+    table = StoredTable(spark, target, key="day")
     applied = replace(inputs, services=_kept_lookup(table, table.manifest().stamps))
     stamps = _keep_lookup(table, edited)
     edited, day = _kept_lookup(table, stamps), day_key(parse_day_first("appt_date"))
     days = table.keys_of(_remapped(applied, edited).select(day.alias("day")).dropna())
+    lines = Scratch(spark, "lines").materialise(_edited_lines(applied.services, edited))
+    on_lines = partial(having_partner, other=lines, on=_LINE, row_id=GROUP)
     before = table.read(days)
     affected = inputs.bookings.where(day.isin(days))
-    table.replace(_summary_of_some_days(affected, inputs.agenda, edited), days, stamps)
-    return _moved_groups(before, table.read(days))
+    with Scratch(spark, "restated") as scratch:
+        needed = scratch.materialise(_bookings_behind(lines, affected, edited))
+        fresh = on_lines(_summary_of_some_days(needed, inputs.agenda, edited, many_ids=True))
+        table.replace(fresh.unionByName(on_lines(before, keep=False)), days, stamps)
+    return _moved_groups(on_lines(before), on_lines(table.read(days)))
+
+
+def _edited_lines(applied: DataFrame, edited: DataFrame) -> DataFrame:
+    """The classes and lines that gain or lose a service from one lookup to the other."""
+    entry = ["service_key", *_LINE]
+    was, now = (fill_mapping(winning_entries(lookup)).select(entry) for lookup in (applied, edited))
+    return was.unionByName(now).groupBy(entry).count().where("count = 1").select(*_LINE)
+
+
+def _bookings_behind(lines: DataFrame, bookings: DataFrame, services: DataFrame) -> DataFrame:
+    """The raw bookings on these lines and all others in their slots, which decide their labels.
+
+    A few more may remain. Groups on other lines come out incomplete from these bookings.
+    """
+    slot = F.xxhash64(*[parse_day_first(name) if name == "appt_date" else name for name in SLOT])
+    placed = bookings.select(*TALLY_INPUT, slot.alias("slot"))
+    mapped = map_services(clean_report(placed, ["row_ord", "service", "slot"]), services)
+    on_lines = having_partner(fill_mapping(mapped), lines, _LINE, row_id=["row_ord"])
+    return possible_partners(placed, on_lines, "slot").drop("slot")
 
 
 def _remapped(inputs: AppointmentInputs, edited: DataFrame) -> DataFrame:

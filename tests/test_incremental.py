@@ -12,7 +12,7 @@ from careledger.plans.appointments.tallies import tally_bookings
 from careledger.plans.extracts.selections import current_issues
 from careledger.plans.incremental import corrections, periods, summaries
 from careledger.sources.tables import read_table
-from tests.support import Stopped, bag, stop_at_commit, table
+from tests.support import Stopped, bag, stop_at_commit, table, values
 
 
 def issue(issue_id, revision, month, recorded_at=dt.datetime(2026, 1, 1)):
@@ -153,3 +153,55 @@ def test_an_edited_lookup_restates_only_the_days_that_use_a_changed_service(spar
         summaries.restate_summary(inputs, later, out)
         fresh = summarise(tally_bookings(replace(inputs, services=later)))
         assert bag(stored.read().drop("day")) == bag(fresh)
+
+
+def lookup_of(spark, classes):
+    return table(spark, "services", [{"service": s, "service_class": c} for s, c in classes])
+
+
+def test_an_edit_recomputes_only_its_lines_with_the_bookings_that_share_their_slots(
+    spark, out, monkeypatch
+):
+    def booking(booking_id, service, status, time, date="1/2/2026"):
+        slot = {"site": "S", "specialty_name": "M", "doctor_name": "D", "appt_time": time}
+        others = {"booking_id": booking_id, "service": service, "status": status, "payer": "A"}
+        return slot | others | {"appt_date": date}
+
+    bookings = [
+        booking("1", "same", "CANCELADA", "08:00", date="01/02/2026"),
+        booking("2", "moved", "ATENDIDA", "08:00"),
+        booking("3", "same", "ATENDIDA", "09:00"),
+        booking("4", "same", "ATENDIDA", "10:00"),
+    ]
+    lookup = lookup_of(spark, [("same", "C"), ("moved", "C")])
+    reports = table(spark, "bookings", bookings), table(spark, "agenda", [])
+    inputs = AppointmentInputs(*reports, lookup)
+    stored, tallied = summaries.publish_summary(inputs, out), []
+
+    def recorded(given):
+        tallied.extend(values(given.bookings, "booking_id"))
+        return tally_bookings(given)
+
+    monkeypatch.setattr(summaries, "tally_bookings", recorded)
+    summaries.restate_summary(inputs, lookup_of(spark, [("same", "C"), ("moved", "D")]), out)
+    assert sorted(tallied) == ["1", "2"]
+    groups = stored.read().select("service_class", "service_line", "assigned", "rebooked")
+    assert bag(groups) == Counter([("C", "same", 3, 0), ("D", "moved", 1, 1)])
+
+
+def test_edits_on_odd_rows_leave_the_summary_equal_to_a_fresh_one(spark, awkward, out, as_if_large):
+    def line(service, service_class, service_line="L"):
+        return {"service": service, "service_class": service_class, "service_line": service_line}
+
+    kept = [line("general", "C"), line("null", "C", None), line("NULL", "ignored")]
+    first = [*kept, line("odontologia", "C"), line(" ", "C", ""), line(None, "D")]
+    edited = [*kept, line("odontologia", None), line("odontología", "C"), line("", "E")]
+    inputs = AppointmentInputs.from_tables(spark, awkward)
+    inputs = replace(inputs, services=table(spark, "services", first))
+    stored, lookup = summaries.publish_summary(inputs, out), table(spark, "services", edited)
+    assert not summaries.restate_summary(inputs, lookup, out).isEmpty()
+    fresh = summarise(tally_bookings(replace(inputs, services=lookup)))
+    assert bag(stored.read().drop("day")) == bag(fresh)
+    before = stored.locations()
+    assert summaries.restate_summary(inputs, lookup, out).isEmpty()
+    assert not changed(before, stored)

@@ -173,6 +173,14 @@ def test_history_is_narrowed_to_a_scattered_batch_without_its_shuffle(spark, sma
     assert "hashpartitioning(id" not in physical_plan(narrowed)
 
 
+def test_many_keys_are_not_broadcast_even_from_a_small_batch(spark):
+    history, batch = spark.range(100_000), spark.range(50, 100_000, 100)
+    with settings(spark, {skew.SMALL_INPUT_BYTES: 10_000}):
+        narrowed = joins.narrow_to(history, batch, "id", many_keys=True)
+    assert bag(narrowed) >= bag(batch) and narrowed.count() <= 2000
+    assert "LeftSemi" not in physical_plan(narrowed)
+
+
 def test_rows_with_and_without_a_partner_are_exact(spark, either_size):
     rows = spark.range(5000).selectExpr("nullif(id, 7) AS id", "id AS word")
     other = spark.range(0, 9000, 3)
